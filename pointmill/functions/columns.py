@@ -42,6 +42,15 @@ def translate(key: Column, table: Mapping) -> Column:
     return F.try_element_at(F.create_map(*entries), key)
 
 
+def evaluated_once(column: Column) -> Column:
+    """The column, for `withColumn`, where it is costly and a later filter tests it.
+
+    Spark would copy the whole expression into the filter and work it out twice. It does not
+    look through a generator, and this one yields exactly one value per row.
+    """
+    return F.explode(F.array(column))
+
+
 def total(amount: Column | str, kind: DecimalType = TOTAL_MONEY) -> Column:
     """Exact sum that skips nulls and is null over no values."""
     return F.sum(amount).cast(kind.simpleString())

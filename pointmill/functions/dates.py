@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pointmill.functions.columns import first_match
 
 PLACEHOLDERS = (0, 99_999_999)
-THIRTY_DAY_MONTHS = (4, 6, 9, 11)
+DAYS_IN_MONTH = [31, 28, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31]
+LEAP_DAY = 229
 
 # First and last year taken to be written in the Buddhist era, which is 543 years ahead.
 BUDDHIST_ERA_YEARS = (2400, 2699)
@@ -52,19 +53,11 @@ def month_day_of(packed: Column) -> Column:
 
 def is_real_date(packed: Column) -> Column:
     """The number has eight digits and is a day of the Gregorian calendar. Never null."""
-    year, month = _year(packed), _month(packed)
-    leap_year = (year % 4 == 0) & ((year % 100 != 0) | (year % 400 == 0))
-    last_day = (
-        F.when(month == 2, leap_year.cast("int") + 28)
-        .when(month.isin(*THIRTY_DAY_MONTHS), 30)
-        .otherwise(31)
-    )
-    return (
-        packed.isNotNull()
-        & has_eight_digits(packed)
-        & month.between(1, 12)
-        & (packed % 100).between(1, last_day)
-    )
+    year = _year(packed)
+    is_leap_year = year % F.when(year % 100 == 0, 400).otherwise(4) == 0
+    in_every_year = (packed % 100).between(1, F.get(F.lit(DAYS_IN_MONTH), _month(packed) - 1))
+    is_day = in_every_year | ((packed % 10_000 == LEAP_DAY) & is_leap_year)
+    return (has_eight_digits(packed) & is_day).eqNullSafe(True)
 
 
 def to_date(packed: Column) -> Column:

@@ -15,7 +15,7 @@ MAX_CLUSTERS = 50
 MAX_ITERATIONS = 20
 FEATURES = {"att_age": "att_age", "term2": "term2", "log_cur_sa": "ln(cur_sa)"}
 
-# Covers are pooled in a grid this fine before k-means runs, so its passes do not grow with the book.
+# Covers are pooled in a grid this fine first, so the passes of k-means do not grow with the book.
 CELLS_PER_STANDARD_DEVIATION = 20
 
 
@@ -28,7 +28,9 @@ def clusterable_covers(inforce: DataFrame) -> DataFrame:
     )
 
 
-def assign_clusters(covers: DataFrame, max_clusters: int = MAX_CLUSTERS, seed: int = 0) -> DataFrame:
+def assign_clusters(
+    covers: DataFrame, max_clusters: int = MAX_CLUSTERS, seed: int = 0
+) -> DataFrame:
     """Add `cluster_id`, the nearest of the learned centres in standardised features."""
     features = _standardised_features(covers)
     if not features:

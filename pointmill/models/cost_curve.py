@@ -6,8 +6,6 @@ from pyspark.sql import functions as F
 from pointmill.functions.codes import SEX_CODES
 from pointmill.functions.columns import named, row_count
 
-PIVOT_AGE = 40
-
 
 def cost_curves(inforce: DataFrame) -> DataFrame:
     """Per plan and sex, the least-squares line of log cost per unit of cover on attained age.
@@ -16,11 +14,11 @@ def cost_curves(inforce: DataFrame) -> DataFrame:
     """
     age, log_rate = F.col("att_age"), F.expr("ln(double(ure_coi) / double(cur_sa))")
     slope = F.when(F.min(age) < F.max(age), F.regr_slope(log_rate, age))
-    rate_at_pivot = F.exp(F.avg(log_rate) + slope * (PIVOT_AGE - F.avg(age)))
+    rate_at_40 = F.exp(F.avg(log_rate) + slope * (40 - F.avg(age)))
     return (
         inforce.where("plan IS NOT NULL AND att_age IS NOT NULL")
         .where("sub_risk = 0 AND ure_coi > 0 AND cur_sa > 0")
         .where(F.col("sex").isin(*SEX_CODES))
         .groupBy("plan", "sex")
-        .agg(*named(row_count=row_count(), slope=slope), rate_at_pivot.alias(f"rate_at_{PIVOT_AGE}"))
+        .agg(*named(row_count=row_count(), slope=slope, rate_at_40=rate_at_40))
     )

@@ -7,19 +7,21 @@ not depend on their number.
 """
 
 import math
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pointmill.functions.amounts import is_paid_once, payments_per_year
-from pointmill.functions.columns import named
+from pointmill.functions.columns import evaluated_once, named
 from pointmill.functions.dates import months_before
 
 MONTHS_IN_FORCE = (12, 1200)
 GROWTH_FACTORS = (0.1, 3.0)
 
 MAX_NEWTON_STEPS = 16
-LAST_STEP = 1e-9
+LAST_STEP = 1e-8
+ROUNDING_ERROR = 1e-13
 
 # Below this, the geometric series is 0/0 to machine precision and its expansion is used instead.
 NO_GROWTH = 1e-8
@@ -38,9 +40,9 @@ def implied_growth(inforce: DataFrame, valuation_month: int) -> DataFrame:
     )
     scheduled = (
         inforce.where("op > 0 AND ure_tt_uv > 0")
-        .withColumn("months", months_before(F.col("doi"), F.lit(valuation_month)))
+        .withColumn("months", evaluated_once(months_before(F.col("doi"), F.lit(valuation_month))))
         .where(months.between(*MONTHS_IN_FORCE))
-        .withColumn("gap", interval)
+        .withColumn("gap", evaluated_once(interval))
         .where("gap IS NOT NULL")
         .selectExpr(
             "*",
@@ -54,6 +56,7 @@ def implied_growth(inforce: DataFrame, valuation_month: int) -> DataFrame:
     return scheduled.select(*kept, _growth_factor().alias("growth_factor"))
 
 
+@cache
 def _growth_factor() -> Column:
     count, apart, since_last, target = map(
         F.col, ("payment_count", "years_apart", "years_since_last", "log_target")
@@ -64,25 +67,28 @@ def _growth_factor() -> Column:
     def excess(x: Column) -> Column:
         """Log of the accumulated premiums less log of the fund value."""
         series = x * since_last + F.log(F.expm1(span * x) / F.expm1(apart * x))
-        return F.when(F.abs(x) < NO_GROWTH, F.log(count) + x * mean_years).otherwise(series) - target
+        expansion = F.log(count) + x * mean_years
+        return F.when(F.abs(x) < NO_GROWTH, expansion).otherwise(series) - target
 
     def slope(x: Column) -> Column:
         series = since_last - span / F.expm1(-span * x) + apart / F.expm1(-apart * x)
         return F.when(F.abs(x) < NO_GROWTH, mean_years).otherwise(series)
 
-    def improve(guess: Column, _: Column) -> Column:
-        x = guess["x"]
-        better = F.struct(*named(x=x - excess(x) / slope(x), previous=x))
-        return F.when(F.abs(x - guess["previous"]) < LAST_STEP, guess).otherwise(better)
+    lowest, highest = map(math.log, GROWTH_FACTORS)
+
+    def guess(x: Column, previous: Column) -> Column:
+        # A fund below the last premium has no root; the search then comes to rest out of range.
+        return F.struct(*named(x=F.greatest(x, F.lit(lowest - 1)), previous=previous))
+
+    def improve(last: Column, _: Column) -> Column:
+        x = last["x"]
+        has_settled = F.abs(x - last["previous"]) < LAST_STEP
+        return F.when(has_settled, last).otherwise(guess(x - excess(x) / slope(x), x))
+
+    def factor(last: Column) -> Column:
+        in_range = last["x"].between(lowest - ROUNDING_ERROR, highest + ROUNDING_ERROR)
+        return F.when(in_range, F.exp(last["x"]))
 
-    lowest, highest = (F.lit(math.log(factor)) for factor in GROWTH_FACTORS)
     # As if all premiums were paid at their mean date, which can only overstate the growth.
-    first = F.least((target - F.log(count)) / mean_years, highest)
-    root = F.aggregate(
-        F.array_repeat(F.lit(0), MAX_NEWTON_STEPS),
-        F.struct(*named(x=first, previous=F.lit(math.inf))),
-        improve,
-    )
-    rounding_error = 1e-13
-    has_root = (excess(lowest) <= rounding_error) & (excess(highest) >= -rounding_error)
-    return F.when(has_root, F.exp(root["x"]))
+    first = guess((target - F.log(count)) / mean_years, F.lit(math.inf))
+    return F.aggregate(F.array_repeat(F.lit(0), MAX_NEWTON_STEPS), first, improve, factor)

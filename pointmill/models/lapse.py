@@ -1,14 +1,13 @@
 """The chance that a policy in force is no longer so a month later, by logistic regression.
 
 All risk factors are yes or no, so however many policies there are, they fall into a few dozen
-combinations. The regression is fitted to these, weighted by their counts.
+combinations. Spark counts the policies and the exits of each, which is all that the fit needs.
 """
 
-import math
 from collections.abc import Sequence
+from functools import cache
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,16 +16,18 @@ from pointmill.functions.columns import named, row_count
 from pointmill.functions.dates import months_before
 from pointmill.operators.fields import fields
 from pointmill.operators.history import in_adjacent_month, policy_months
-from pointmill.workspace import persisted
 
 LONG_ARREARS_MONTHS = 3
 SETTLED_AFTER_MONTHS = 60
 
-# Just enough shrinkage to keep a factor finite that no leaver, or no stayer, has.
-RIDGE_PENALTY = 1e-4
+# Coefficients are pulled towards zero, which keeps them finite where nobody left or nobody stayed.
+FACTOR_PENALTY = 1.0
+INTERCEPT_PENALTY = 0.01
+NEWTON_STEPS = 50
 MAX_LOG_ODDS = 20
 
 
+@cache
 def risk_factors() -> dict[str, Column]:
     """Aggregates over a policy's in-force rows in one `val_month`, each 1.0 or 0.0."""
     month = F.col("val_month")
@@ -42,26 +43,35 @@ def risk_factors() -> dict[str, Column]:
     return {name: F.when(applies, 1.0).otherwise(0.0) for name, applies in factors.items()}
 
 
-def fit_exit_probability(inforce_by_month: DataFrame, months: Sequence[int]) -> Column:
-    """Learn from each month and the next; the result is an expression over the risk factors."""
+def exit_experience(inforce_by_month: DataFrame, months: Sequence[int]) -> DataFrame:
+    """Per combination of risk factors: policy months `exposed`, and `exits` by the next month."""
     factors = risk_factors()
-    outcomes = (
+    return (
         policy_months(inforce_by_month, months, **factors)
-        .withColumn("label", in_adjacent_month("place", 1).isNull().cast("double"))
+        .withColumn("leaves", in_adjacent_month("place", 1).isNull())
         .where(f"place < {len(months) - 1}")
-        .groupBy(*factors, "label")
-        .agg(row_count().alias("weight"))
-        .select(array_to_vector(F.array(*factors)).alias("features"), "label", "weight")
+        .groupBy(*factors)
+        .agg(*named(exposed=row_count(), exits=F.count_if("leaves")))
     )
-    with persisted(outcomes):
-        counts = dict(outcomes.groupBy("label").agg(F.sum("weight")).take(2))
-        stays, exits = counts.get(0.0, 0), counts.get(1.0, 0)
-        if stays and exits:
-            model = LogisticRegression(weightCol="weight", regParam=RIDGE_PENALTY).fit(outcomes)
-            terms = (F.col(name) * float(b) for name, b in zip(factors, model.coefficients))
-            log_odds = sum(terms, F.lit(model.intercept))
-        else:
-            log_odds = F.lit(math.log((exits + 1) / (stays + 1)))
+
+
+def fit_exit_probability(experience: DataFrame) -> Column:
+    """Fit the at most 32 rows of `exit_experience`, giving an expression over the risk factors."""
+    *factors, _, _ = experience.columns
+    cells = np.array(experience.collect(), float).reshape(-1, len(factors) + 2)
+    design, exposed, exits = np.insert(cells[:, :-2], 0, 1, axis=1), cells[:, -2], cells[:, -1]
+    penalty = np.diag([INTERCEPT_PENALTY] + [FACTOR_PENALTY] * len(factors))
+    coefficients = np.zeros(len(penalty))
+    for _ in range(NEWTON_STEPS):
+        rate = 1 / (1 + np.exp(-design @ coefficients))
+        gradient = design.T @ (exits - exposed * rate) - penalty @ coefficients
+        curvature = design.T * (exposed * rate * (1 - rate)) @ design + penalty
+        step = np.linalg.solve(curvature, gradient)
+        # Full steps overshoot when exits are rare.
+        coefficients += step / max(1, np.abs(step).max())
+
+    intercept, *slopes = coefficients.tolist()
+    log_odds = sum((F.col(name) * slope for name, slope in zip(factors, slopes)), F.lit(intercept))
     bounded = F.greatest(F.least(log_odds, F.lit(MAX_LOG_ODDS)), F.lit(-MAX_LOG_ODDS))
     return 1 / (1 + F.exp(-bounded))
 
@@ -71,7 +81,7 @@ def backtest(prior_inforce: DataFrame, months: Sequence[int], inforce: DataFrame
 
     `inforce` has no part in the scores.
     """
-    probability = fit_exit_probability(prior_inforce, months)
+    probability = fit_exit_probability(exit_experience(prior_inforce, months))
     stayers = inforce.selectExpr("polno", "true AS stayed").distinct()
     return (
         prior_inforce.where(F.col("val_month").isin(list(months[-1:])))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pointmill.functions.codes import IN_FORCE, normal_spelling
 from pointmill.functions.columns import named, total_or_zero
-from pointmill.operators.skew import spread_join
+from pointmill.operators.skew import sparse_join, spread_join
 from pointmill.schemas import COMPONENTS, LONG, columns, side_by_side
 
 IS_UPDATE = "change_kind = 'U'"
@@ -18,15 +18,10 @@ IS_DELETE = "change_kind = 'D'"
 AMENDED_COMPONENTS = side_by_side(COMPONENTS, columns(amend_no=LONG))
 
 
-def amended_policies(amendments: DataFrame) -> DataFrame:
-    """The different policy numbers that the amendments touch."""
-    return amendments.select("polno").distinct()
-
-
 def latest_amendments(amendments: DataFrame) -> DataFrame:
     """The rows of each policy's highest amendment, without redelivered copies."""
     highest = amendments.groupBy("polno").agg(F.max("amend_no").alias("highest"))
-    latest = spread_join(amendments, highest, "inner").where("amend_no >= highest")
+    latest = spread_join(amendments, highest, "inner").where("amend_no = highest")
     return latest.selectExpr(*amendments.columns).distinct()
 
 
@@ -37,7 +32,7 @@ def resent_components(latest: DataFrame) -> DataFrame:
 
 def apply_amendments(extract: DataFrame, amendments: DataFrame) -> DataFrame:
     """The raw extract with amended policies replaced, added or removed. Text stays as stored."""
-    untouched = spread_join(extract, amended_policies(amendments), "left_anti")
+    untouched = sparse_join(extract, amendments.select("polno").distinct(), "left_anti")
     resent = resent_components(latest_amendments(amendments))
     return untouched.unionByName(resent, allowMissingColumns=True)
 

@@ -121,8 +121,8 @@ def control_totals(components: DataFrame) -> DataFrame:
     )
 
     def subtotal(of: str) -> str:
-        sums = ", ".join(f"sum(IF(kind = '{of}', {name}, NULL)) AS {name}" for name in CONTROL_AMOUNTS)
-        return f"struct('{of}' AS kind, count_if(kind = '{of}') AS n, {sums})"
+        sums = (f"sum(IF(kind = '{of}', {name}, NULL)) AS {name}" for name in CONTROL_AMOUNTS)
+        return f"struct('{of}' AS kind, count_if(kind = '{of}') AS n, {', '.join(sums)})"
 
     subtotals = ", ".join(map(subtotal, ("not_in_force", "no_plan", "savings", "valued")))
     has_protection = F.bool_or((F.col("kind") == "valued") & codes.is_protection(plan))
@@ -142,7 +142,7 @@ def control_totals(components: DataFrame) -> DataFrame:
 
 
 def unit_price_outliers(inforce: DataFrame, factor: float = OUTLIER_FACTOR) -> DataFrame:
-    """Components whose implied unit price is off their plan's exact median by more than `factor`."""
+    """Components whose unit price is off their plan's exact median by more than `factor`."""
     priced = inforce.where("plan IS NOT NULL AND ure_tt_unt > 0 AND ure_tt_uv > 0").selectExpr(
         "polno",
         "plan",
@@ -150,10 +150,9 @@ def unit_price_outliers(inforce: DataFrame, factor: float = OUTLIER_FACTOR) -> D
         "ure_tt_uv",
         "double(ure_tt_uv) / double(ure_tt_unt) AS unit_price",
     )
-    medians = exact_medians(priced, "plan", "unit_price").withColumnRenamed("median", "median_price")
-    price, median = F.col("unit_price"), F.col("median_price")
+    price, median = F.col("unit_price"), F.col("median")
     return (
-        priced.join(medians, "plan")
+        priced.join(exact_medians(priced, "plan", "unit_price"), "plan")
         .where((price > median * factor) | (price < median / factor))
-        .selectExpr(*priced.columns, "median_price")
+        .selectExpr(*priced.columns, "median AS median_price")
     )

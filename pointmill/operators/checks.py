@@ -3,14 +3,35 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pointmill.functions.columns import any_of, quoted
+from pointmill.functions.columns import any_of, evaluated_once, quoted
 from pointmill.functions.dates import is_real_date
 from pointmill.operators.components import with_own_point
 from pointmill.operators.fields import fields
 from pointmill.operators.lookups import Lookups, with_channel, with_distributor
+from pointmill.operators.skew import broadcast_if_small
 
 MODEL_MATCH = "packcode_orig = model.packcode AND plan = model.product AND _dist = model.dist"
 
+# The faults that a model point can have, each with the condition that rules it out.
+POINT_RANGES = {
+    "no_model": "filename != ''",
+    "bad_premium": "annual_prem > 0",
+    "bad_cover": "sum_assured > 0",
+    "bad_age": "age_at_entry BETWEEN 0 AND 120",
+    "bad_term": "pol_term_y > 0",
+    "bad_payment_term": "prem_paybl_y > 0",
+}
+POINT_CHECK_COLUMNS = (
+    "polno",
+    "product",
+    "filename",
+    "annual_prem",
+    "sum_assured",
+    "age_at_entry",
+    "pol_term_y",
+    "prem_paybl_y",
+)
+
 
 def has_null(table: DataFrame) -> Column:
     """True for rows with a null in any column that the table has."""
@@ -45,7 +66,7 @@ def precheck_table(inforce: DataFrame, lookups: Lookups) -> DataFrame:
         "spcode",
         "dist AS _dist",
     )
-    models = lookups.product_models.alias("model")
+    models = broadcast_if_small(lookups.product_models).alias("model")
     return identified.join(models, F.expr(MODEL_MATCH), "left").drop("_dist")
 
 
@@ -67,10 +88,20 @@ def with_faults(inforce: DataFrame) -> DataFrame:
         "bad_premium": F.zeroifnull(field.annual_prem) <= 0,
         "bad_cover": F.zeroifnull(field.cur_sa) <= 0,
     }
-    return inforce.withColumn("reasons", fault_names(faults))
+    return inforce.withColumn("reasons", evaluated_once(fault_names(faults)))
 
 
 def quarantine(inforce: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The sound components, and the faulty ones whole with their `reasons`."""
     judged = with_faults(inforce)
     return judged.where("reasons = ''").drop("reasons"), judged.where("reasons != ''")
+
+
+def points_out_of_range(points: DataFrame) -> DataFrame:
+    """The model points that a projection cannot use, with the values at fault and `reasons`."""
+    faults = {name: F.expr(f"({sound}) IS NOT TRUE") for name, sound in POINT_RANGES.items()}
+    return (
+        points.selectExpr(*POINT_CHECK_COLUMNS)
+        .withColumn("reasons", evaluated_once(fault_names(faults)))
+        .where("reasons != ''")
+    )

@@ -6,7 +6,7 @@ could have billions, so pairs are counted and never formed: riders and bases are
 axis of cover, and a running count tells how many bases each rider is large enough for.
 """
 
-from functools import cache
+from functools import cache, partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -18,9 +18,18 @@ from pointmill.functions.amounts import annualised, payments_per_year
 from pointmill.functions.columns import first_match, named
 from pointmill.operators.fields import fields
 from pointmill.operators.ordering import MAX_ROWS_TO_SORT, running_totals
-from pointmill.operators.skew import Sizes, large_policies, repeat_rows, spread_join
+from pointmill.operators.skew import Sizes, large_policies, may_exceed, repeat_rows, spread_join
 from pointmill.settings import Basis
 
+# What is counted along a policy's axis, and the roles that count. A base's role is its suffix.
+TALLIES = {
+    "qualifying_hospital": ["qualifying_hospital"],
+    "qualifying_illness": ["qualifying_illness"],
+    "riders": ["qualifying_illness", "other_illness"],
+    "bases": list(scheme.SUFFIXES),
+    **{f"bases_{suffix}": [suffix] for suffix in scheme.SUFFIXES},
+}
+
 
 class _Terms(NamedTuple):
     """The scheme's terms applied to the columns of a component."""
@@ -87,7 +96,7 @@ def base_premiums(inforce: DataFrame) -> DataFrame:
     return spread_join(bases, rider_policies(inforce), "left_semi")
 
 
-def pair_count(counted: Column | bool = True) -> Column:
+def pair_count(counted: Column) -> Column:
     """Aggregate over a policy's `counted` in-force rows: its pairs, 0 unless it qualifies."""
     terms = _terms()
     pairs = F.count_if(terms.illness & counted) * F.count_if(terms.regular_base & counted)
@@ -99,48 +108,64 @@ def package_counts(inforce: DataFrame, sizes: Sizes) -> DataFrame:
 
     The label is null for pairs whose illness cover is too low.
     """
-    counters = {suffix: F.count_if(F.col("role") == suffix) for suffix in scheme.SUFFIXES}
-    tallies = (
-        _on_cover_axis(inforce, sizes)
-        .groupBy("polno", "bases", "policy_pairs", "cover", "packcode")
-        .agg(*named(riders=F.expr("count_if(role = 'rider')"), **counters))
-    )
-    cleared = {f"cleared_{suffix}": suffix for suffix in scheme.SUFFIXES}
-    may_be_long = max(sizes.values(), default=0) > MAX_ROWS_TO_SORT
-    riders = running_totals(tallies, ["polno"], "cover", cleared, banded=may_be_long)
-
-    outcomes = [f"concat(packcode, '{suffix}'), {count}" for count, suffix in cleared.items()]
-    outcomes.append(f"NULL, bases - ({' + '.join(cleared)})")
-    per_outcome = f"stack({len(outcomes)}, {', '.join(outcomes)}) AS (rpul_packcode, per_rider)"
+    cleared = [f"bases_{suffix}_so_far" for suffix in scheme.SUFFIXES]
+    labelled = [f"concat(packcode, '{suffix}'), {n}" for suffix, n in zip(scheme.SUFFIXES, cleared)]
+    outcomes = [*labelled, f"NULL, bases_overall - ({' + '.join(cleared)})"]
     return (
-        riders.selectExpr("polno", "policy_pairs", "riders", per_outcome)
-        .where("riders > 0 AND per_rider > 0")
+        _sweep(_on_cover_axis(inforce), sizes)
+        .where("riders > 0 AND qualifying_hospital_overall > 0 AND qualifying_illness_overall > 0")
+        .selectExpr(
+            "polno",
+            "riders",
+            "riders_overall * bases_overall AS policy_pairs",
+            f"stack({len(outcomes)}, {', '.join(outcomes)}) AS (rpul_packcode, per_rider)",
+        )
+        .where("per_rider > 0")
         .groupBy("polno", "rpul_packcode", "policy_pairs")
         .agg(F.expr("sum(riders * per_rider) AS pairs"))
     )
 
 
-def _on_cover_axis(inforce: DataFrame, sizes: Sizes) -> DataFrame:
-    """Riders of policies with pairs at the `cover` they have, and bases at the cover they ask for.
-
-    `role` is 'rider' or the suffix that the base awards. A component can have both roles.
-    """
+@cache
+def _roles() -> Column:
+    """A component's roles in the scheme as `role` and `cover`. A rider can be a base as well."""
     terms = _terms()
-    paired_policies = (
-        inforce.where(terms.qualifying_hospital | terms.illness | terms.regular_base)
-        .groupBy("polno")
-        .agg(*named(bases=F.count_if(terms.regular_base), policy_pairs=pair_count()))
-        .where("policy_pairs > 0")
+    rider = first_match(
+        {
+            "qualifying_hospital": terms.qualifying_hospital,
+            "qualifying_illness": terms.qualifying_illness,
+            "other_illness": terms.illness,
+        }
     )
-    as_rider = F.struct(*named(role=F.lit("rider"), cover=terms.counted_cover))
+    as_rider = F.struct(*named(role=rider, cover=F.when(terms.illness, terms.counted_cover)))
     as_base = F.struct(*named(role=terms.suffix, cover=terms.required_cover))
-    roles = F.array(F.when(terms.illness, as_rider), F.when(terms.regular_base, as_base))
-    placed = (
-        inforce.where(terms.illness | terms.regular_base)
-        .select("polno", "packcode", F.inline(roles))
-        .where("role IS NOT NULL")
+    return F.inline(F.array(as_rider, F.when(terms.regular_base, as_base)))
+
+
+def _on_cover_axis(inforce: DataFrame) -> DataFrame:
+    """Riders at the `cover` they have and bases at the cover they ask for, with their `TALLIES`."""
+    tallies = (
+        f"bigint(role IN ({', '.join(map(repr, roles))})) AS {name}"
+        for name, roles in TALLIES.items()
+    )
+    placed = inforce.select("polno", "packcode", _roles()).where("role IS NOT NULL")
+    return placed.selectExpr("polno", "packcode", "cover", *tallies)
+
+
+def _sweep(placed: DataFrame, sizes: Sizes) -> DataFrame:
+    """Total the tallies along each policy's axis. Large policies are condensed and cut in bands."""
+    by_suffix = [f"bases_{suffix}" for suffix in scheme.SUFFIXES]
+    others = [name for name in TALLIES if name not in by_suffix]
+    sweep = partial(running_totals, by="polno", order="cover", running=by_suffix, overall=others)
+    is_large = may_exceed(sizes, MAX_ROWS_TO_SORT)
+    if is_large is None:
+        return sweep(placed, banded=False)
+    condensed = (
+        placed.where(is_large)
+        .groupBy("polno", "packcode", "cover")
+        .agg(*(F.sum(name).alias(name) for name in TALLIES))
     )
-    return spread_join(placed, paired_policies, "inner", sizes)
+    return sweep(placed.where(~is_large), banded=False).unionByName(sweep(condensed))
 
 
 def commission_packages(inforce: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql.types import BinaryType
 
 from pointmill.functions.columns import named, row_count
 from pointmill.operators.ordering import top_per_group
-from pointmill.operators.skew import spread_join
 from pointmill.schemas import LONG, TEXT, columns
 
 COVER_PERCENTILES = (25, 50, 75, 90, 99)
@@ -23,7 +22,9 @@ POLICY_SKETCHES = columns(partner=TEXT, component_count=LONG, sketch=BinaryType(
 DRAWS_PER_STRATUM = 10
 
 
-def cover_quantiles(inforce: DataFrame, percentiles: Sequence[int] = COVER_PERCENTILES) -> DataFrame:
+def cover_quantiles(
+    inforce: DataFrame, percentiles: Sequence[int] = COVER_PERCENTILES
+) -> DataFrame:
     """Estimated percentiles of the current sum assured, per plan.
 
     The sketch holds whole cents, so each percentile is exactly one of the stored amounts.
@@ -65,7 +66,9 @@ def policy_counts_between(sketches: DataFrame, first_month: int, last_month: int
     )
 
 
-def stratified_sample(inforce: DataFrame, draws: int = DRAWS_PER_STRATUM, seed: int = 0) -> DataFrame:
+def stratified_sample(
+    inforce: DataFrame, draws: int = DRAWS_PER_STRATUM, seed: int = 0
+) -> DataFrame:
     """Draw policies from each package and plan, all with the same chance.
 
     The draw is by a hash of stratum and policy number, so it is the same whatever the order of
@@ -76,8 +79,3 @@ def stratified_sample(inforce: DataFrame, draws: int = DRAWS_PER_STRATUM, seed:
     drawn = top_per_group(members, ["stratum"], lottery, draws, "draw_no")
     sizes = members.groupBy("stratum").agg(row_count().alias("stratum_size"))
     return drawn.join(sizes, "stratum").selectExpr("stratum.*", "draw_no", "stratum_size", "polno")
-
-
-def components_of(inforce: DataFrame, policies: DataFrame) -> DataFrame:
-    """All in-force components of the policies that occur in `policies`."""
-    return spread_join(inforce, policies.select("polno").distinct(), "left_semi")

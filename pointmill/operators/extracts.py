@@ -9,9 +9,9 @@ import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, StringType, StructType
+from pyspark.sql.types import DataType, DecimalType, IntegralType, StringType, StructType
 
-from pointmill.functions.columns import first_match, named, row_count
+from pointmill.functions.columns import evaluated_once, first_match, named, row_count
 from pointmill.schemas import COMPONENTS, EXTRACT_LINES, INT, TEXT, columns, side_by_side
 
 SEPARATOR = "|"
@@ -24,27 +24,29 @@ REJECTED_LINES = side_by_side(EXTRACT_LINES, columns(outcome=TEXT))
 
 
 def _field_pattern(kind: DataType) -> str:
-    """What a field may look like. Casts alone would let through signs, exponents and lost digits."""
+    """What a field may look like. A cast would also take exponents, or round digits away."""
     if isinstance(kind, StringType):
         return f"[^{SEPARATOR}]*+"
-    fraction = rf"(?:\.[0-9]{{1,{kind.scale}}})?" if isinstance(kind, DecimalType) else ""
-    return f" *+(?:-?[0-9]++{fraction} *+)?"
+    digits = "[0-9]++"
+    if isinstance(kind, DecimalType):
+        whole, fraction = kind.precision - kind.scale, kind.scale
+        digits = rf"(?=[0-9])0*+[0-9]{{0,{whole}}}+(?:\.[0-9]{{1,{fraction}}}+)?"
+    return f" *+(?:-?{digits} *+)?"
 
 
 def _field_value(position: int, kind: DataType) -> str:
-    field = f"get(fields, {position})"
     if isinstance(kind, StringType):
-        return f"nullif(upper(rtrim({field})), '')"
-    return f"try_cast(nullif(trim({field}), '') AS {kind.simpleString()})"
+        return f"upper(nullif(rtrim(get(fields, {position})), ''))"
+    return f"try_cast(get(fields, {position}) AS {kind.simpleString()})"
 
 
 def _has_bad_number(schema: StructType) -> Column:
-    """Some number is malformed, or well formed but too large for its column."""
+    """Some number is malformed, or is a well-formed integer that its column cannot hold."""
     line = re.escape(SEPARATOR).join(_field_pattern(field.dataType) for field in schema)
     too_large = " OR ".join(
         f"({field.name} IS NULL AND trim(get(fields, {position})) != '')"
         for position, field in enumerate(schema)
-        if not isinstance(field.dataType, StringType)
+        if isinstance(field.dataType, IntegralType)
     )
     return ~F.col("line_text").rlike(rf"\A{line}\z") | F.expr(too_large)
 
@@ -72,7 +74,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("fields", F.split("line_text", re.escape(SEPARATOR)))
         .selectExpr("*", *values)
-        .withColumn("outcome", outcome)
+        .withColumn("outcome", evaluated_once(outcome))
         .drop("fields")
     )
 

@@ -26,7 +26,7 @@ def _is_live() -> Column:
 
 
 def policy_months(history: DataFrame, months: Sequence[int], **facts: Column) -> DataFrame:
-    """One row per policy and month that lists it: the aggregates `facts` and the month's `place`."""
+    """Per policy and month that lists it: the aggregates `facts` and the month's `place`."""
     return (
         history.groupBy("polno", "val_month")
         .agg(*named(**facts))
@@ -35,7 +35,7 @@ def policy_months(history: DataFrame, months: Sequence[int], **facts: Column) ->
 
 
 def in_adjacent_month(column: str, step: int) -> Column:
-    """A fact of the same policy a month later (1) or earlier (-1); null if it is not listed then."""
+    """A fact of the policy a month later (1) or earlier (-1); null if it is not listed then."""
     timeline = Window.partitionBy("polno").orderBy("place")
     is_adjacent = F.lead("place", step).over(timeline) == F.col("place") + step
     return F.when(is_adjacent, F.lead(column, step).over(timeline))
@@ -48,7 +48,7 @@ def _inforce_states(history: DataFrame, months: Sequence[int]) -> DataFrame:
 
 
 def movements(history: DataFrame, months: Sequence[int]) -> DataFrame:
-    """The roll-forward into each month but the first: policies, opening and closing cover by move."""
+    """For each month but the first: policies, opening cover and closing cover by movement."""
     was_live, is_live = F.col("count_before") > 0, F.col("inforce_count") > 0
     arrival = first_match(
         {
@@ -86,7 +86,7 @@ def movements(history: DataFrame, months: Sequence[int]) -> DataFrame:
 
 
 def spans(history: DataFrame, months: Sequence[int]) -> DataFrame:
-    """One row per longest run of successive months in which a policy's in-force cover is the same."""
+    """One row per longest run of successive months in which a policy's cover is unchanged."""
     state = ["inforce_count", "cur_sa"]
     # Along an unbroken run, the month's place and the count of months in this state rise together.
     run = F.col("place") - F.row_number().over(Window.partitionBy("polno", *state).orderBy("place"))
@@ -190,6 +190,7 @@ def late_reported(inforce: DataFrame, prior_extracts: DataFrame, month: int) ->
         months_late=months_before(first_doi, F.lit(month)),
         misses_new_business=year_of(first_doi) < month // 100,
     )
+    # Unlike an anti join, an outer join is sure to keep both sides reduced to a row per policy.
     return (
         inforce.groupBy("polno")
         .agg(*started)

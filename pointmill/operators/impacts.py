@@ -43,7 +43,9 @@ def age_rule_impact(inforce: DataFrame) -> DataFrame:
     """The business that the corrected age rule would make older, per plan, cause and change."""
     corrected = fields(Basis(age_rule=AgeRule.CORRECTED)).age_at_entry
     legacy = fields(Basis(age_rule=AgeRule.LEGACY)).age_at_entry
-    volumes = named(component_count=row_count(), policy_count=policy_count(), cur_sa=total("cur_sa"))
+    volumes = named(
+        component_count=row_count(), policy_count=policy_count(), cur_sa=total("cur_sa")
+    )
     return (
         inforce.withColumn("cause", legacy_exception(F.col("doi"), F.col("dob1")))
         .where("cause IS NOT NULL")

@@ -7,14 +7,21 @@ from pointmill.functions import codes
 from pointmill.functions.columns import first_match, named, policy_count, row_count
 from pointmill.operators.commission import pair_count
 from pointmill.operators.components import with_own_point
-from pointmill.operators.lookups import MODEL_KEY, Lookups, keyed_by_plan, with_lookups
+from pointmill.operators.lookups import (
+    MODEL_KEY,
+    Lookups,
+    keyed_by_plan,
+    with_distributor,
+    with_lookups,
+)
 
-# One row per lookup: whether the component misses it, and the key that it misses.
-MISSES = """stack(3,
-    'distributors',   dist_rows IS NULL,                      partner, NULL,     NULL, NULL,
-    'channels',       dist_rows > 0 AND channel_rows IS NULL, NULL,    NULL,     NULL, dist,
-    'product_models', dist_rows > 0 AND model_rows IS NULL,   NULL,    packcode, plan, dist
-) AS (lookup_name, is_missed, partner, packcode, plan, dist)"""
+# One row per lookup: how many of its rows match the component, and on which key. The count is
+# null for the lookups that an unknown partner never gets as far as.
+MATCHES_BY_LOOKUP = """stack(3,
+    'distributors',   nvl(dist_rows, 0),                           partner, NULL,     NULL, NULL,
+    'channels',       nvl2(dist_rows, nvl(channel_rows, 0), NULL), NULL,    NULL,     NULL, dist,
+    'product_models', nvl2(dist_rows, nvl(model_rows, 0), NULL),   NULL,    packcode, plan, dist
+) AS (lookup_name, lookup_rows, partner, packcode, plan, dist)"""
 
 
 def _with_match_counts(inforce: DataFrame, lookups: Lookups) -> DataFrame:
@@ -28,30 +35,45 @@ def _with_match_counts(inforce: DataFrame, lookups: Lookups) -> DataFrame:
         .agg(row_count().alias("dist_rows"))
         .withColumn("is_repeat", later_dist),
         lookups.channels.groupBy("dist").agg(row_count().alias("channel_rows")),
-        keyed_by_plan(lookups.product_models).groupBy(MODEL_KEY).agg(row_count().alias("model_rows")),
+        keyed_by_plan(lookups.product_models)
+        .groupBy(MODEL_KEY)
+        .agg(row_count().alias("model_rows")),
     )
     return with_lookups(inforce, counted)
 
 
+def _business_by_key(matched: DataFrame, condition: str) -> DataFrame:
+    """Components and policies for each lookup key whose number of `lookup_rows` is as asked."""
+    return (
+        matched.selectExpr("polno", MATCHES_BY_LOOKUP)
+        .where(condition)
+        .groupBy("lookup_name", "partner", "packcode", "plan", "dist", "lookup_rows")
+        .agg(*named(component_count=row_count(), policy_count=policy_count()))
+    )
+
+
 def missing_keys(inforce: DataFrame, lookups: Lookups) -> DataFrame:
     """The keys to add to each lookup, with the components and policies that wait on them.
 
-    A component whose partner is unknown is reported for the distributor lookup only.
+    Savings need no lookup of their own. A component whose partner is unknown is reported for the
+    distributor lookup only.
     """
-    return (
-        _with_match_counts(with_own_point(inforce), lookups)
-        .where("channel_rows IS NULL OR model_rows IS NULL")
-        .selectExpr("polno", MISSES)
-        .where("is_missed")
-        .groupBy("lookup_name", "partner", "packcode", "plan", "dist")
-        .agg(*named(component_count=row_count(), policy_count=policy_count()))
-    )
+    matched = _with_match_counts(with_own_point(inforce), lookups)
+    return _business_by_key(matched, "lookup_rows = 0").drop("lookup_rows")
+
+
+def repeated_keys(inforce: DataFrame, lookups: Lookups) -> DataFrame:
+    """The keys that a lookup lists more than once, with the business that they multiply."""
+    matched = _with_match_counts(inforce.where("plan IS NOT NULL"), lookups)
+    return _business_by_key(matched, "lookup_rows > 1")
 
 
-def model_usage(inforce: DataFrame, distributors: DataFrame, product_models: DataFrame) -> DataFrame:
-    """Per key of the model lookup: its rows, their variants, the components it serves, a verdict."""
+def model_usage(
+    inforce: DataFrame, distributors: DataFrame, product_models: DataFrame
+) -> DataFrame:
+    """Per key of the model lookup: its rows and variants, the components it serves, a verdict."""
     served = (
-        inforce.join(distributors.select("partner", "dist").distinct(), "partner")
+        with_distributor(inforce, distributors.select("partner", "dist").distinct())
         .groupBy(MODEL_KEY)
         .agg(row_count().alias("component_count"))
     )
@@ -83,7 +105,8 @@ def fanout(inforce: DataFrame, lookups: Lookups) -> DataFrame:
     plan = F.col("plan")
     counted = F.expr("is_repeat IS NOT TRUE")
     matches = F.expr("coalesce(dist_rows, 1) * coalesce(channel_rows, 1) * coalesce(model_rows, 1)")
-    own, protection, savings = codes.has_own_point(plan), codes.is_protection(plan), codes.is_savings(plan)
+    own = codes.has_own_point(plan)
+    protection, savings = codes.is_protection(plan), codes.is_savings(plan)
     per_policy = named(
         component_count=F.count_if(counted & own),
         savings_count=F.count_if(counted & savings),

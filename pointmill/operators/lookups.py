@@ -8,6 +8,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from pointmill.operators.skew import broadcast_if_small
+
 MODEL_KEY = ["packcode", "plan", "dist"]
 
 
@@ -21,12 +23,12 @@ class Lookups(NamedTuple):
 
 def with_distributor(rows: DataFrame, distributors: DataFrame) -> DataFrame:
     """Add `dist`, the distributor code of the selling partner."""
-    return rows.join(distributors, "partner", "left")
+    return rows.join(broadcast_if_small(distributors), "partner", "left")
 
 
 def with_channel(rows: DataFrame, channels: DataFrame) -> DataFrame:
     """Add `spcode`, the channel of the distributor."""
-    return rows.join(channels, "dist", "left")
+    return rows.join(broadcast_if_small(channels), "dist", "left")
 
 
 def keyed_by_plan(product_models: DataFrame) -> DataFrame:
@@ -36,7 +38,7 @@ def keyed_by_plan(product_models: DataFrame) -> DataFrame:
 
 def with_model(rows: DataFrame, product_models: DataFrame) -> DataFrame:
     """Add model names and terms, found by the package as sold, the plan and the distributor."""
-    return rows.join(keyed_by_plan(product_models), MODEL_KEY, "left")
+    return rows.join(broadcast_if_small(keyed_by_plan(product_models)), MODEL_KEY, "left")
 
 
 def with_lookups(rows: DataFrame, lookups: Lookups) -> DataFrame:

@@ -60,12 +60,11 @@ def build_model_points(
     attached = savings.attach_savings(components, to_merge, basis, sizes)
     described = (
         spread_join(attached, policy_facts, "left", sizes["all"])
-        .withColumn("copies", F.expr(COPIES))
-        .transform(repeat_rows, "copies")
         .transform(with_lookups, lookups)
         .withColumns(_component_columns(basis, valuation_year))
     )
-    merged = savings.with_merged_measures(described, basis)
+    # Repeating half-way also cuts the generated code into two methods that the JVM will compile.
+    merged = savings.with_merged_measures(repeat_rows(described, "copies"), basis)
     return merged.withColumns(_point_columns(basis)).to(MODEL_POINTS)
 
 
@@ -88,7 +87,7 @@ def _component_columns(basis: Basis, valuation_year: int) -> dict[str, Column]:
         "annual_prem_xh_pc": F.col("sub_risk"),
         "alloc_pc": field.alloc_pc,
         "sa_basic": base_cover.sa_basic(basis),
-        **{name: F.lit(value) for name, value in CONSTANT_COLUMNS.items()},
+        "copies": F.expr(COPIES),
     }
 
 
@@ -101,6 +100,7 @@ def _point_columns(basis: Basis) -> dict[str, Column]:
         "sa_basic": F.expr("sa_basic + init_sa_c"),
         "re_ind": reinsured_flag(product, cover),
         "rpr_reass_pc": reinsured_pc(product, cover),
+        **{name: F.lit(value) for name, value in CONSTANT_COLUMNS.items()},
     }
 
 

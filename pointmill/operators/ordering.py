@@ -1,8 +1,8 @@
 """Ranks, running totals and medians that never sort a whole group in one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pointmill.functions.columns import named, row_count
@@ -32,29 +32,42 @@ def magnitude_band(value: Column) -> Column:
 
 
 def running_totals(
-    rows: DataFrame, by: Sequence[str], order: str, totals: Mapping[str, str], banded: bool = True
+    rows: DataFrame,
+    by: str,
+    order: str,
+    running: Sequence[str],
+    overall: Sequence[str] = (),
+    banded: bool = True,
 ) -> DataFrame:
-    """Add running sums within the non-null keys `by`, rising by the number `order`, ties included.
+    """Sum columns within each non-null `by`, rising by the number `order`, nulls first.
 
-    `totals` maps each new column to the column it sums. Groups are cut into narrow bands of
-    `order` that are summed apart and then chained. Turn `banded` off only for groups that are
-    known to be small.
+    Adds `NAME_so_far`, ties included, for each name in `running`, and `NAME_overall` for each in
+    `overall`. Groups are cut into narrow bands of `order` that are summed apart and then chained,
+    so rows that tie should be aggregated first. Turn `banded` off only for small groups.
     """
+
+    def sums(names: Sequence[str], suffix: str, window: WindowSpec) -> dict[str, Column]:
+        return {f"{name}_{suffix}": F.sum(name).over(window) for name in names}
+
+    group = Window.partitionBy(by)
+    group_totals = sums(overall, "overall", group)
     if not banded:
-        so_far = Window.partitionBy(*by).orderBy(order)
-        return rows.withColumns({name: F.sum(of).over(so_far) for name, of in totals.items()})
-
-    band_key = [*by, "_band"]
-    lower_bands = Window.partitionBy(*by).orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
-    within_band = Window.partitionBy(*band_key).orderBy(order)
-    rows = rows.withColumn("_band", magnitude_band(F.col(order)))
-    brought_forward = (
-        rows.groupBy(*band_key)
-        .agg(*(F.sum(of).alias(name) for name, of in totals.items()))
-        .withColumns({name: F.zeroifnull(F.sum(name).over(lower_bands)) for name in totals})
+        return rows.withColumns(sums(running, "so_far", group.orderBy(order)) | group_totals)
+
+    rows, summed = rows.withColumn("_band", magnitude_band(F.col(order))), {*running, *overall}
+    lower_bands = group.orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
+    brought_forward = sums(running, "brought_forward", lower_bands)
+    in_band = sums(running, "in_band", Window.partitionBy(by, "_band").orderBy(order))
+    bands = (
+        rows.groupBy(by, "_band")
+        .agg(*(F.sum(name).alias(name) for name in sorted(summed)))
+        .select(by, "_band", *named(**brought_forward, **group_totals))
     )
-    chained = {name: F.col(name) + F.sum(of).over(within_band) for name, of in totals.items()}
-    return rows.join(brought_forward, band_key).withColumns(chained).drop("_band")
+    chained = {
+        f"{name}_so_far": F.zeroifnull(f"{name}_brought_forward") + in_band[f"{name}_in_band"]
+        for name in running
+    }
+    return rows.join(bands, [by, "_band"]).withColumns(chained).drop("_band", *brought_forward)
 
 
 def exact_medians(

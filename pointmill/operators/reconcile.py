@@ -29,6 +29,9 @@ POINT_TOLERANCES = {
     "alloc_pc": Decimal(0),
 }
 
+# Relative error allowed for summing in doubles, so that a value on the limit is not a finding.
+FLOAT_ERROR = 1e-12
+
 # The identifying columns by which a finding names its points.
 POINT_LABELS = (
     "polno",
@@ -103,31 +106,33 @@ def compare_model_points(
     by their total, which may differ by the tolerance once per point.
     """
     identity = [name for name in left.columns if name not in tolerances]
-    totals = totals_by_side({"left": left, "right": right}, identity, list(tolerances))
-
-    def finding(name: str, tolerance: Decimal) -> str:
-        a, b = f"left_{name}", f"right_{name}"
-        differs = f"coalesce(abs({a} - {b}) > {tolerance:f} * left_rows, NOT {a} <=> {b})"
-        values = f"CAST({a} AS DECIMAL(38, 6)), CAST({b} AS DECIMAL(38, 6))"
-        return f"IF({differs}, struct('{name}', {values}), NULL)"
-
-    findings = ", ".join(finding(name, tolerance) for name, tolerance in tolerances.items())
+    as_doubles = {name: F.expr(f"double({name})") for name in tolerances}
+    sides = {"left": left.withColumns(as_doubles), "right": right.withColumns(as_doubles)}
+    by_column = ", ".join(
+        f"struct('{name}' AS column_name, left_{name} AS left_value, right_{name} AS right_value,"
+        f" double({tolerance}) AS tolerance)"
+        for name, tolerance in tolerances.items()
+    )
+    a, b = F.col("left_value"), F.col("right_value")
+    allowed = F.expr("tolerance * left_rows") + FLOAT_ERROR * F.abs(a)
     verdict = first_match(
         {
             "only_left": F.col("right_rows").isNull(),
             "only_right": F.col("left_rows").isNull(),
             "count_differs": F.expr("left_rows != right_rows"),
-            "value_differs": F.col("column_name").isNotNull(),
+            "value_differs": (F.abs(a - b) > allowed) | (a.isNull() != b.isNull()),
         }
     )
     return (
-        totals.selectExpr(
+        totals_by_side(sides, identity, list(tolerances))
+        .selectExpr(
             *POINT_LABELS,
             "left_rows",
             "right_rows",
-            f"inline(IF(left_rows = right_rows, array({findings}), array(NULL)))"
-            " AS (column_name, left_value, right_value)",
+            f"inline_outer(IF(left_rows = right_rows, array({by_column}), NULL))",
         )
         .withColumn("verdict", verdict)
         .where("verdict IS NOT NULL")
+        .withColumns({"left_value": F.round(a, 6), "right_value": F.round(b, 6)})
+        .drop("tolerance")
     )

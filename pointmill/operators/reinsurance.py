@@ -65,7 +65,9 @@ def largest_risks(
     return ranked.select("partner", "risk_rank", "polno", "gross_sa", "retained_sa")
 
 
-def retention_limits(inforce: DataFrame, targets_pc: Sequence[int] = CESSION_TARGETS_PC) -> DataFrame:
+def retention_limits(
+    inforce: DataFrame, targets_pc: Sequence[int] = CESSION_TARGETS_PC
+) -> DataFrame:
     """For each target, the lowest whole retention that cedes at most that percent of life cover.
 
     Between two neighbouring sums assured the ceded total falls linearly with the retention. One
@@ -74,27 +76,27 @@ def retention_limits(inforce: DataFrame, targets_pc: Sequence[int] = CESSION_TAR
     """
     sums_assured = (
         _at_risk(inforce.where(F.col("plan") == LIFE_PLAN), STANDARD_BASIS)
-        .groupBy("plan", F.expr("bigint(gross) AS sa"))
+        .groupBy("plan", F.expr("CAST(gross AS DECIMAL(18, 0)) AS sa"))
         .agg(row_count().alias("n"))
-        .selectExpr("*", "-sa AS from_top", "CAST(sa AS DECIMAL(18, 0)) * n AS cover")
-    )
-    all_cover = sums_assured.agg(F.sum("cover")).scalar()
-    at_or_above = running_totals(
-        sums_assured, ["plan"], "from_top", {"n_above": "n", "cover_above": "cover"}
+        .selectExpr("*", "-sa AS from_top", "sa * n AS cover")
     )
     lowest_stretch = (
-        at_or_above.withColumn("target_pc", F.explode(F.lit(list(targets_pc))))
-        # Cover above the stretch less what may be ceded, in hundredths so that it stays whole.
-        .withColumn("to_retain", 100 * F.col("cover_above") - F.col("target_pc") * all_cover)
-        .where("to_retain <= CAST(sa AS DECIMAL(18, 0)) * n_above * 100")
+        running_totals(sums_assured, "plan", "from_top", running=["n", "cover"], overall=["cover"])
+        .withColumn("target_pc", F.explode(F.lit(list(targets_pc))))
+        # What the sums from here up must retain between them, in hundredths to keep it whole.
+        .withColumn("to_retain", F.expr("100 * cover_so_far - target_pc * cover_overall"))
+        .where("to_retain <= 100 * sa * n_so_far")
         .groupBy("target_pc")
-        .agg(F.expr("min(struct(sa, n, n_above, cover_above, to_retain)) AS stretch"))
-        .select("target_pc", "stretch.*")
+        .agg(
+            F.expr("min(sa) AS sa"),
+            F.expr("max(n_so_far - n) AS n_above"),
+            *(F.max(name).alias(name) for name in ("n_so_far", "cover_so_far", "to_retain")),
+        )
     )
-    retention = F.expr("greatest((to_retain + 100 * n_above - 1) div (100 * n_above), 0)")
-    return lowest_stretch.withColumn("retention", retention).selectExpr(
+    rounded_up = F.expr("greatest((to_retain + 100 * n_so_far - 1) div (100 * n_so_far), 0)")
+    return lowest_stretch.withColumn("retention", rounded_up).selectExpr(
         "target_pc",
         "retention",
-        "CAST(cover_above - CAST(retention AS DECIMAL(18, 0)) * n_above AS DECIMAL(38, 2)) AS ceded_sa",
-        "n_above - IF(retention = sa, n, 0) AS reinsured_count",
+        "(cover_so_far - retention::DECIMAL(18, 0) * n_so_far)::DECIMAL(38, 2) AS ceded_sa",
+        "IF(retention = sa, n_above, n_so_far) AS reinsured_count",
     )

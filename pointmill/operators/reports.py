@@ -29,7 +29,9 @@ def started_in(inforce: DataFrame, year: int) -> DataFrame:
     return inforce.where(F.col("doi").between(year * 10_000, year * 10_000 + 9_999))
 
 
-def inforce_summary(inforce: DataFrame, lookups: Lookups, basis: Basis = STANDARD_BASIS) -> DataFrame:
+def inforce_summary(
+    inforce: DataFrame, lookups: Lookups, basis: Basis = STANDARD_BASIS
+) -> DataFrame:
     """Components, policies, premium and cover at three grains: 'model', 'channel' and 'total'."""
     field = fields(basis)
     grain = first_match(
@@ -70,7 +72,7 @@ def new_business_by_channel(
     valuation_year: int,
     basis: Basis = STANDARD_BASIS,
 ) -> DataFrame:
-    """The year's new business per channel and entry month, with its premium for the year to date."""
+    """The year's new business per channel and entry month, with year-to-date premium."""
     field = fields(basis)
     paid_once = is_paid_once(F.col("mode"), F.col("plan"))
     volumes = named(
@@ -125,11 +127,9 @@ def policy_summary(inforce: DataFrame, basis: Basis = STANDARD_BASIS) -> DataFra
 
 def table_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows and policies of each named table, also of an empty one."""
-    counts = (
-        table.agg(*named(output_table=F.lit(name), row_count=row_count(), policy_count=policy_count()))
-        for name, table in tables.items()
-    )
-    return reduce(DataFrame.union, counts)
+    counts = named(row_count=row_count(), policy_count=policy_count())
+    rows = (table.agg(F.lit(name).alias("output_table"), *counts) for name, table in tables.items())
+    return reduce(DataFrame.union, rows)
 
 
 def snapshot_totals(snapshots: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pointmill.functions.codes import is_protection, is_savings
 from pointmill.functions.columns import named, total
 from pointmill.operators.components import with_own_point
 from pointmill.operators.fields import fields
-from pointmill.operators.skew import Sizes, large_policies_by_part, spread_join, two_sided_left_join
+from pointmill.operators.skew import Sizes, large_policies_by_part, of_policies, two_sided_left_join
 from pointmill.schemas import MODEL_POINTS, TOTAL_UNITS, columns
 from pointmill.settings import STANDARD_BASIS, Basis
 
@@ -103,5 +103,4 @@ def split_base_status(inforce: DataFrame) -> DataFrame:
 
 def savings_without_protection(inforce: DataFrame) -> DataFrame:
     """All components of policies whose savings go unvalued for want of a protection component."""
-    orphaned = split_base_status(inforce).where("is_orphaned").select("polno")
-    return spread_join(inforce, orphaned, "left_semi")
+    return of_policies(inforce, split_base_status(inforce).where("is_orphaned"))

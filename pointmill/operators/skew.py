@@ -26,12 +26,13 @@ MAX_LARGE_POLICIES = 1000
 LANES_PER_TASK = 8
 
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
+MAX_BROADCAST_POLICIES = 2_000_000
 COPIES_PER_BLOCK = 65_536
 
 
 def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Mark a stored table for broadcast if its files are small; else leave the join to shuffle."""
-    size = table._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    """Mark a table for broadcast if the files behind it are small; else let the join shuffle."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return F.broadcast(table) if size <= max_bytes else table
 
 
@@ -61,6 +62,14 @@ def large_policies_by_part(rows: DataFrame, **parts: Column) -> dict[str, Sizes]
     }
 
 
+def may_exceed(sizes: Sizes, limit: int) -> Column | None:
+    """A test for the policies that may have more than `limit` rows; None if there are none."""
+    exceeding = [polno for polno, size in sizes.items() if size > limit]
+    if len(exceeding) >= MAX_LARGE_POLICIES:
+        return F.lit(True)
+    return F.col("polno").isin(exceeding) if exceeding else None
+
+
 def scatter_key(rows: DataFrame) -> Column:
     """A number that tells rows apart, even equal rows in different partitions.
 
@@ -86,6 +95,23 @@ def spread_join(
     return rows.join(facts, "polno", how)
 
 
+def sparse_join(
+    rows: DataFrame, facts: DataFrame, how: str, max_broadcast: int = MAX_BROADCAST_POLICIES
+) -> DataFrame:
+    """`spread_join` for narrow facts that tend to concern few policies, such as exceptions.
+
+    The facts are counted first. If they are few they are broadcast, and `rows` is not shuffled.
+    """
+    if facts.count() <= max_broadcast:
+        return rows.join(F.broadcast(facts), "polno", how)
+    return spread_join(rows, facts, how)
+
+
+def of_policies(rows: DataFrame, policies: DataFrame) -> DataFrame:
+    """The rows whose policy occurs in `policies`, with `polno` as their first column."""
+    return sparse_join(rows, policies.select("polno").distinct(), "left_semi")
+
+
 def two_sided_left_join(
     left: DataFrame, right: DataFrame, left_sizes: Sizes, right_sizes: Sizes
 ) -> DataFrame:

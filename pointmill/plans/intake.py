@@ -54,11 +54,13 @@ def snapshot_publish(
     the archive's is rejected.
     """
     book = Book(spark, data_dir)
+    if settings.month not in (None, book.month):
+        raise ValueError(f"the extract to publish is that of {book.month}, not {settings.month}")
     if settings.archive_dir:
         archive = MonthlyTable(Folder(spark, settings.archive_dir), COMPONENTS)
     else:
         archive = MonthlyTable(output_folder(spark, settings) / "archive", COMPONENTS)
-    if not archive.commits():
+    if not archive.exists():
         archive.put_months(book.table_as_stored("prior_components"))
     archive.put_month(book.month, book.table_as_stored("policy_components"))
     return reports.snapshot_totals(archive.read())

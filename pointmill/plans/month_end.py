@@ -20,7 +20,9 @@ INFORCE, NEW_BUSINESS, EXCEPTIONS = "inforce", "new_business", "exceptions"
 RESULT_TABLES = {INFORCE: MODEL_POINTS, NEW_BUSINESS: MODEL_POINTS, EXCEPTIONS: COMPONENTS}
 
 
-def month_end_run(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS) -> DataFrame:
+def month_end_run(
+    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS
+) -> DataFrame:
     """Write the model points, their new business and the savings exceptions, and count them.
 
     The three tables appear only once all are written, and existing ones are never overwritten.
@@ -47,7 +49,7 @@ def model_points_inforce(
 def model_points_unrounded(
     spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS
 ) -> DataFrame:
-    """The model points with the rounding switch off, so that cover and premiums keep their cents."""
+    """Build the model points with rounding off, so that cover and premiums keep their cents."""
     return Book(spark, data_dir, settings).model_points(rounding=False)
 
 
@@ -91,7 +93,7 @@ def model_points_refresh(
     """Rebuild the stored points of amended policies only, and count them before and after."""
     book = Book(spark, data_dir, settings)
     feed = book.table("policy_amendments")
-    store = AmendedModelPoints(book, output_folder(spark, settings) / "amended_points")
+    store = AmendedModelPoints(book, output_folder(spark, settings))
     store.start()
     store.apply(feed)
     return amendments.point_changes(feed, store.unamended(), store.inforce.read())
@@ -100,10 +102,11 @@ def model_points_refresh(
 def month_backfill_restart(
     spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS
 ) -> DataFrame:
-    """Build the model points of each archived month that is not finished yet, and count them all."""
+    """Build the model points of each archived month not yet finished, and count them all."""
     book = Book(spark, data_dir, settings)
     table = MonthlyTable(output_folder(spark, settings) / "points_by_month", MODEL_POINTS)
     for month in sorted(set(months_of(book.snapshots)) - set(table.months())):
         inforce = in_force(book.snapshots.where(F.col("val_month") == month))
-        table.put_month(month, build_model_points(inforce, book.lookups, month // 100, settings.basis))
+        points = build_model_points(inforce, book.lookups, month // 100, settings.basis)
+        table.put_month(month, points)
     return reports.point_counts(table.read(), "val_month")

@@ -7,7 +7,7 @@ from pointmill.operators import audits, checks, history, lookup_audits, reconcil
 from pointmill.operators.components import in_force, normalise
 from pointmill.operators.lookups import Lookups
 from pointmill.settings import DEFAULTS, RunSettings
-from pointmill.sources.book import Book, as_lookup
+from pointmill.sources.book import Book
 from pointmill.sources.folders import output_folder
 from pointmill.sources.results import new_results, read_table
 from pointmill.sources.tables import ReplacedTable
@@ -16,14 +16,16 @@ from pointmill.sources.tables import ReplacedTable
 MORTGAGE_CHECK_MONTH = 201812
 
 
-def null_precheck(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS) -> DataFrame:
+def null_precheck(
+    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS
+) -> DataFrame:
     """List the components for which a lookup entry is missing or a checked field is null.
 
     All joined rows replace the stored check table. The model lookup is read with whatever
     columns it has, so one that is added to it is checked too.
     """
     book = Book(spark, data_dir, settings)
-    models = as_lookup(book.table_as_stored("product_models"))
+    models = normalise(book.table_as_stored("product_models"))
     joined = checks.precheck_table(book.inforce, Lookups(book.distributors, book.channels, models))
     table = ReplacedTable(output_folder(spark, settings) / "null_check", joined.schema)
     table.replace(joined)
@@ -53,12 +55,22 @@ def component_quarantine(
     return held_back.select("polno", "plan", "doi", "reasons")
 
 
-def lookup_misses(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS) -> DataFrame:
+def lookup_misses(
+    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS
+) -> DataFrame:
     """List the keys to add to each lookup, with the business that waits on them."""
     book = Book(spark, data_dir, settings)
     return lookup_audits.missing_keys(book.inforce, book.lookups)
 
 
+def repeated_lookup_keys(
+    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS
+) -> DataFrame:
+    """List the keys that a lookup holds more than once, with the business that they multiply."""
+    book = Book(spark, data_dir, settings)
+    return lookup_audits.repeated_keys(book.inforce, book.lookups)
+
+
 def product_model_usage(
     spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS
 ) -> DataFrame:
@@ -125,7 +137,7 @@ def control_totals(
 def portfolio_monthly_trend(
     spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS
 ) -> DataFrame:
-    """Apply the premium range check to both portfolios in every month, with the change in premium."""
+    """Range-check the premiums of both portfolios in every month, and show their change."""
     book = Book(spark, data_dir, settings)
     return history.premium_trend(
         in_force(book.history), book.table("mortgage_points"), settings.basis
@@ -157,6 +169,13 @@ def snapshot_reconciliation(
     return reconcile.compare_snapshots(in_force(prior), book.inforce)
 
 
+def model_point_range_check(
+    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS
+) -> DataFrame:
+    """List the model points whose model, premium, cover, age or terms a projection cannot use."""
+    return checks.points_out_of_range(Book(spark, data_dir, settings).model_points())
+
+
 def model_point_reconciliation(
     spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pointmill.operators import estimates, history, reinsurance, reports
 from pointmill.operators.components import in_force, normalise
+from pointmill.operators.skew import of_policies
 from pointmill.settings import DEFAULTS, RunSettings
 from pointmill.sources.book import Book
 from pointmill.sources.folders import output_folder
@@ -51,7 +52,9 @@ def reinsurance_cessions(
     return reinsurance.cessions(in_force(Book(spark, data_dir, settings).history), settings.basis)
 
 
-def largest_risks(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS) -> DataFrame:
+def largest_risks(
+    spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS
+) -> DataFrame:
     """List each partner's twenty policies with the most cover retained after reinsurance."""
     return reinsurance.largest_risks(Book(spark, data_dir, settings).inforce, settings.basis)
 
@@ -90,7 +93,8 @@ def approx_policy_counts(
     The run's month is always sketched anew; an earlier month only if it has no sketches yet.
     """
     book, month = Book(spark, data_dir, settings), F.col("val_month")
-    table = MonthlyTable(output_folder(spark, settings) / "policy_sketches", estimates.POLICY_SKETCHES)
+    folder = output_folder(spark, settings) / "policy_sketches"
+    table = MonthlyTable(folder, estimates.POLICY_SKETCHES)
     unsketched = book.history.where(~month.isin(table.months()) | (month == book.month))
     table.put_months(estimates.policy_sketches(in_force(unsketched)), also=[book.month])
     return estimates.policy_counts_to_date(table.read().where(month <= book.month))
@@ -105,5 +109,5 @@ def validation_sample(
     with new_results(output, "sample_draws", "sample_components") as staging:
         draws.write.parquet((staging / "sample_draws").path)
         drawn = read_table(staging / "sample_draws", draws.schema)
-        estimates.components_of(inforce, drawn).write.parquet((staging / "sample_components").path)
+        of_policies(inforce, drawn).write.parquet((staging / "sample_components").path)
     return read_table(output / "sample_draws", draws.schema)

@@ -15,7 +15,8 @@ judged AS (
             f IS NOT NULL AND CASE
                 WHEN i IN (2, 3, 4, 5, 6, 7, 27) THEN false
                 WHEN i = 1 THEN f NOT SIMILAR TO '-?[0-9]+' OR try_cast(f AS BIGINT) IS NULL
-                WHEN i IN (8, 9, 10, 12, 13, 25) THEN f NOT SIMILAR TO '-?0*[0-9]{1,16}(\.[0-9]{1,2})?'
+                WHEN i IN (8, 9, 10, 12, 13, 25)
+                    THEN f NOT SIMILAR TO '-?0*[0-9]{1,16}(\.[0-9]{1,2})?'
                 WHEN i IN (23, 24) THEN f NOT SIMILAR TO '-?0*[0-9]{1,13}(\.[0-9]{1,5})?'
                 ELSE f NOT SIMILAR TO '-?[0-9]+' OR try_cast(f AS INT) IS NULL END
             FOR f, i IN n]) THEN 'bad_number'

@@ -13,7 +13,7 @@ search AS (
     SELECT *, 1.55::DOUBLE AS g, 0.725::DOUBLE AS step FROM scheduled
     UNION ALL
     SELECT * REPLACE (
-        if(op * list_sum([g ** ((n - t) / 12) FOR t IN paid_at]) < ure_tt_uv, g + step, g - step) AS g,
+        g + if(op * list_sum([g ** ((n - t) / 12) FOR t IN paid_at]) < ure_tt_uv, step, -step) AS g,
         step / 2 AS step)
     FROM search WHERE step > 1e-13
 )

@@ -8,5 +8,6 @@ monthly AS (
     FROM inforce LEFT JOIN dists USING (partner) LEFT JOIN channels USING (dist)
     WHERE doi8 // 10000 = val_month // 100 GROUP BY ALL
 )
-SELECT *, sum(single_prem + regular_prem) OVER (PARTITION BY spcode ORDER BY entry_month) AS ytd_prem
+SELECT *,
+    sum(single_prem + regular_prem) OVER (PARTITION BY spcode ORDER BY entry_month) AS ytd_prem
 FROM monthly

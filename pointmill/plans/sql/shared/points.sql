@@ -4,7 +4,9 @@
 {{base_sums}},
 to_merge AS (
     SELECT *, (FROM basis) AS rounding
-    FROM routed LEFT JOIN pairs USING (val_month, polno) LEFT JOIN base_sums USING (val_month, polno)
+    FROM routed
+    LEFT JOIN pairs USING (val_month, polno)
+    LEFT JOIN base_sums USING (val_month, polno)
 ),
 {{merged}},
 to_reinsure AS (FROM merged),

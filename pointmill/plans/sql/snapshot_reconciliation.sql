@@ -15,5 +15,6 @@ SELECT coalesce(p.polno, c.polno) AS polno, coalesce(p.plan, c.plan) AS plan,
     p.n AS prior_rows, c.n AS current_rows, p.op AS prior_op, c.op AS current_op,
     p.cur_sa AS prior_cur_sa, c.cur_sa AS current_cur_sa
 FROM (FROM totals WHERE NOT is_current) p
-FULL JOIN (FROM totals WHERE is_current) c ON p.polno = c.polno AND p.plan IS NOT DISTINCT FROM c.plan
+FULL JOIN (FROM totals WHERE is_current) c
+    ON p.polno = c.polno AND p.plan IS NOT DISTINCT FROM c.plan
 WHERE p.n IS DISTINCT FROM c.n OR abs(p.op - c.op) > 1 OR abs(p.cur_sa - c.cur_sa) > 1

@@ -9,6 +9,10 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording a Python call site per expression takes longer than planning a wide table.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One build generates more classes than Spark keeps by default. Keeping them, under names that
+    # do not depend on the order of stages, spares each further month or batch the warm-up.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 SQL_SETTINGS = {

@@ -6,10 +6,10 @@ stops between two tables is therefore made good by simply repeating it.
 
 from pyspark.sql import DataFrame
 
-from pointmill.operators.amendments import amended_policies, latest_amendments, resent_components
+from pointmill.operators.amendments import latest_amendments, resent_components
 from pointmill.operators.components import in_force
 from pointmill.operators.model_points import build_model_points, new_business
-from pointmill.operators.skew import spread_join
+from pointmill.operators.skew import of_policies
 from pointmill.schemas import AMENDMENTS, MODEL_POINTS
 from pointmill.sources.book import Book
 from pointmill.sources.folders import Folder
@@ -27,26 +27,27 @@ class AmendmentLedger:
 
     def record(self, amendments: DataFrame) -> DataFrame:
         """Take in the rows, and return the ledger's rows for the policies that they touch."""
-        touched = amended_policies(amendments)
-        if self.table.commits():
-            amendments = amendments.unionByName(spread_join(self.table.read(), touched, "left_semi"))
-        return self.table.patch(touched, latest_amendments(amendments))
+        known = amendments
+        if self.table.exists():
+            known = known.unionByName(of_policies(self.table.read(), amendments))
+        return self.table.patch(amendments, latest_amendments(known))
 
 
 class AmendedModelPoints:
     """A book's model points and their new-business subset, rebuilt policy by policy."""
 
-    def __init__(self, book: Book, folder: Folder) -> None:
+    def __init__(self, book: Book, output: Folder) -> None:
         self.book = book
-        self.ledger = AmendmentLedger(folder / "amendments")
-        self.inforce = PolicyTable(folder / "inforce", MODEL_POINTS)
-        self.new_business = PolicyTable(folder / "new_business", MODEL_POINTS)
+        self.folder = output / f"amended_points_{book.month}"
+        self.ledger = AmendmentLedger(self.folder / "amendments")
+        self.inforce = PolicyTable(self.folder / "inforce", MODEL_POINTS)
+        self.new_business = PolicyTable(self.folder / "new_business", MODEL_POINTS)
 
     def start(self) -> None:
         """Store the unamended points, unless an earlier run has done so."""
-        if not self.inforce.commits():
+        if not self.inforce.exists():
             self.inforce.replace(self._points(self.book.inforce))
-        if not self.new_business.commits():
+        if not self.new_business.exists():
             self.new_business.replace(new_business(self.unamended()))
 
     def unamended(self) -> DataFrame:

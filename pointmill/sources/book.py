@@ -11,12 +11,14 @@ from pointmill.operators.components import in_force, normalise
 from pointmill.operators.lookups import Lookups
 from pointmill.operators.model_points import build_model_points
 from pointmill.operators.months import months_of
-from pointmill.operators.skew import broadcast_if_small
 from pointmill.schemas import COMPONENTS, INPUT_TABLES
 from pointmill.settings import DEFAULTS, RunSettings
 from pointmill.sources.folders import Folder
 from pointmill.sources.tables import MonthlyTable
 
+# By default a stream passes over files that are dated a week before the newest it has seen.
+NO_FILE_IS_TOO_OLD = "36500d"
+
 
 class Book:
     """The tables in `data_dir`, each a Parquet file or folder called NAME.parquet.
@@ -45,7 +47,7 @@ class Book:
         return (
             self.spark.readStream.schema(INPUT_TABLES[name])
             .option("maxFilesPerTrigger", self.settings.files_per_batch)
-            .option("maxFileAge", "36500d")
+            .option("maxFileAge", NO_FILE_IS_TOO_OLD)
             .parquet(pattern.path)
         )
 
@@ -80,7 +82,7 @@ class Book:
         if self.settings.archive_dir is None:
             return self.table("prior_components")
         archive = MonthlyTable(Folder(self.spark, self.settings.archive_dir), COMPONENTS)
-        if not archive.commits():
+        if not archive.exists():
             raise FileNotFoundError(f"there is no archive in {self.settings.archive_dir}")
         return archive.read()
 
@@ -129,17 +131,17 @@ class Book:
     @cached_property
     def distributors(self) -> DataFrame:
         """Distributor code by partner."""
-        return as_lookup(self.table("distributors"))
+        return normalise(self.table("distributors"))
 
     @cached_property
     def channels(self) -> DataFrame:
         """Channel code by distributor."""
-        return as_lookup(self.table("channels"))
+        return normalise(self.table("channels"))
 
     @cached_property
     def product_models(self) -> DataFrame:
         """Model names and terms by package, plan and distributor."""
-        return as_lookup(self.table("product_models"))
+        return normalise(self.table("product_models"))
 
     @property
     def lookups(self) -> Lookups:
@@ -150,8 +152,3 @@ class Book:
         """The month's model points on the run's basis, with any of its switches changed."""
         basis = replace(self.settings.basis, **switches)
         return build_model_points(self.inforce, self.lookups, self.year, basis)
-
-
-def as_lookup(table: DataFrame) -> DataFrame:
-    """A stored lookup made ready for joins: normalised, and broadcast if it is small."""
-    return normalise(broadcast_if_small(table))

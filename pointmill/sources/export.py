@@ -22,7 +22,7 @@ TEXT_FORMAT = {
 }
 
 # Model names are in upper case, so these lower-case words cannot be mistaken for one.
-MODEL_FOLDER = "CASE WHEN filename IS NULL THEN 'none' WHEN filename = '' THEN 'blank' ELSE filename END"
+MODEL_FOLDER = "IF(filename = '', 'blank', coalesce(filename, 'none'))"
 STATUS_FOLDER = "IF(filename IS NULL, 'set_aside', 'ready')"
 
 
@@ -41,6 +41,7 @@ def export_model_points(points: DataFrame, output: Folder, name: str) -> DataFra
         # Rebalancing gives a small model one file and cuts a large one into evenly sized files.
         writer = foldered.hint("rebalance", "model").write.partitionBy("status", "model")
         writer.options(**TEXT_FORMAT).csv(files.path)
-        manifest = point_counts(read_text(files, MODEL_POINTS), "filename").drop("new_business_count")
+        written = read_text(files, MODEL_POINTS)
+        manifest = point_counts(written, "filename").drop("new_business_count")
         manifest.write.options(**TEXT_FORMAT).csv((staging / name / "manifest").path)
     return read_text(output / name / "manifest", manifest.schema)

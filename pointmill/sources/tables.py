@@ -8,12 +8,13 @@ writer at a time.
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
-from pointmill.operators.skew import spread_join
+from pointmill.operators.skew import sparse_join
 from pointmill.schemas import INT, columns, side_by_side
 from pointmill.sources.folders import Folder
 
@@ -43,10 +44,17 @@ class _CommittedTable:
         self.folder = folder
         self.schema = schema
 
+    def exists(self) -> bool:
+        """Whether any write has finished."""
+        return any(self._newest_first())
+
     def commits(self) -> list[int]:
         """Numbers of the finished writes, oldest first."""
-        attempts = _numbered(self.folder, "commit")
-        return [number for number in attempts if (self._at(number) / COMMIT_MARKER).exists()]
+        return sorted(self._newest_first())
+
+    def _newest_first(self) -> Iterator[int]:
+        attempts = reversed(_numbered(self.folder, "commit"))
+        return (number for number in attempts if (self._at(number) / COMMIT_MARKER).exists())
 
     def _at(self, number: int) -> Folder:
         return self.folder / f"commit={number}"
@@ -76,7 +84,8 @@ class ReplacedTable(_CommittedTable):
 
     def read(self) -> DataFrame:
         """The latest version; empty if there is none."""
-        return self._scan([self._at(number) for number in self.commits()[-1:]]).drop("commit")
+        latest = islice(self._newest_first(), 1)
+        return self._scan([self._at(number) for number in latest]).drop("commit")
 
 
 class GrowingTable(_CommittedTable):
@@ -88,7 +97,7 @@ class GrowingTable(_CommittedTable):
 
     def add_new(self, rows: DataFrame) -> None:
         """Add those of the rows, one per non-null key, whose key the table does not hold yet."""
-        if self.commits():
+        if self.exists():
             rows = rows.join(self.read().select(*self.key), self.key, "left_anti")
         with self._new_commit() as commit:
             rows.write.parquet(commit.path)
@@ -173,7 +182,7 @@ class PolicyTable(_CommittedTable):
         if len(full + patches) > 1:
             headers = self._scan(patches, is_header=BooleanType()).where("is_header")
             newest = headers.groupBy("polno").agg(F.max("commit").alias("newest"))
-            rows = spread_join(rows, newest, "left").where("newest IS NULL OR commit = newest")
+            rows = sparse_join(rows, newest, "left").where("newest IS NULL OR commit = newest")
         return rows.selectExpr(*self.schema.names)
 
     def _rows(self, commits: Sequence[Folder]) -> DataFrame:
@@ -183,7 +192,7 @@ class PolicyTable(_CommittedTable):
     def _live(self, as_of: int | None = None) -> tuple[list[Folder], list[Folder]]:
         """The last full version, if there is one, and the patches since."""
         patches = []
-        for number in reversed(self.commits()):
+        for number in self._newest_first():
             if as_of is None or number <= as_of:
                 commit = self._at(number)
                 if not (commit / PATCH_MARKER).exists():

@@ -1,4 +1,4 @@
-"""The streaming jobs. Each takes `(spark, data_dir, settings)` and returns its table as it stands."""
+"""Streaming jobs. Each takes `(spark, data_dir, settings)` and returns its table as it stands."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -92,8 +92,8 @@ def stream_model_points(
     spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS
 ) -> DataFrame:
     """Keep the stored model points and their new business current from the amendment feed."""
-    book, home = Book(spark, data_dir, settings), output_folder(spark, settings) / "amended_points"
-    store = AmendedModelPoints(book, home)
+    book = Book(spark, data_dir, settings)
+    store = AmendedModelPoints(book, output_folder(spark, settings))
     store.start()
-    apply_batches(book.stream("policy_amendments"), home, store.apply)
+    apply_batches(book.stream("policy_amendments"), store.folder, store.apply)
     return store.inforce.read()

@@ -52,7 +52,7 @@ def weekly_new_business(
         .select("partner", *named(start=start, premium=field.annual_prem))
         .groupBy(F.window("start", f"{NEW_BUSINESS_WINDOW_DAYS} days", "1 day"), "partner")
         .agg(*named(component_count=row_count(), annual_prem=total("premium")))
-        .selectExpr("date(window.start) AS window_start", "partner", "component_count", "annual_prem")
+        .selectExpr("date(window.start) AS window_start", "* EXCEPT (window)")
     )
 
 
