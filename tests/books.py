@@ -149,7 +149,12 @@ def _awkward_extract(draw: random.Random) -> list[dict]:
         for polno in draw.sample(range(-5, 150), 120)
         for _ in range(draw.choice([1, 1, 2, 3, 6, 12]))
     ]
-    return rows + draw.choices(rows, k=30)
+    in_scheme = [
+        _awkward_component(draw, polno) | {"plan": plan}
+        for polno in range(100, 160)
+        for plan in ("R1LD", "HI01", "CM01", draw.choice(["R1LD", "CM02", "CMLD"]))
+    ]
+    return rows + in_scheme + draw.choices(rows, k=30)
 
 
 def _awkward_snapshots(draw: random.Random, current: list[dict]) -> list[dict]:
@@ -186,7 +191,8 @@ def _awkward_lines(draw: random.Random) -> list[dict]:
         line = "|".join(fields)
         return draw.choice([line] * 20 + [None, "", line[:40], line + "|", " #" + line])
 
-    trailers = [["#END|60"], ["#END|59"], [], ["#END|1", "#END|060", "#END|7\n"], ["#END|" + "1" * 19]]
+    several, too_long = ["#END|1", "#END|060", "#END|7\n"], ["#END|" + "1" * 19]
+    trailers = [["#END|60"], ["#END|59"], [], several, too_long]
     lines = [
         {"file_name": f"{'Ff'[n % 2]}{n // 2}.txt", "line_no": line_no, "line_text": text}
         for n, trailer in enumerate(trailers)
