@@ -16,9 +16,9 @@ from pointmill.operators.lookups import (
 )
 
 # One row per lookup: how many of its rows match the component, and on which key. The count is
-# null for the lookups that an unknown partner never gets as far as.
+# null where a partner was counted already, and for the lookups that an unknown one never reaches.
 MATCHES_BY_LOOKUP = """stack(3,
-    'distributors',   nvl(dist_rows, 0),                           partner, NULL,     NULL, NULL,
+    'distributors',   IF(is_repeat, NULL, nvl(partner_rows, 0)),   partner, NULL,     NULL, NULL,
     'channels',       nvl2(dist_rows, nvl(channel_rows, 0), NULL), NULL,    NULL,     NULL, dist,
     'product_models', nvl2(dist_rows, nvl(model_rows, 0), NULL),   NULL,    packcode, plan, dist
 ) AS (lookup_name, lookup_rows, partner, packcode, plan, dist)"""
@@ -29,11 +29,12 @@ def _with_match_counts(inforce: DataFrame, lookups: Lookups) -> DataFrame:
 
     A count is null where nothing matches. `is_repeat` marks all but one of a component's rows.
     """
-    later_dist = F.row_number().over(Window.partitionBy("partner").orderBy("dist")) > 1
+    partner = Window.partitionBy("partner")
     counted = Lookups(
         lookups.distributors.groupBy("partner", "dist")
         .agg(row_count().alias("dist_rows"))
-        .withColumn("is_repeat", later_dist),
+        .withColumn("partner_rows", F.sum("dist_rows").over(partner))
+        .withColumn("is_repeat", F.row_number().over(partner.orderBy("dist")) > 1),
         lookups.channels.groupBy("dist").agg(row_count().alias("channel_rows")),
         keyed_by_plan(lookups.product_models)
         .groupBy(MODEL_KEY)

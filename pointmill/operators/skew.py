@@ -133,9 +133,13 @@ def two_sided_left_join(
     )
 
 
+def _shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _in_lanes(rows: DataFrame, deal: Sizes, copy: Sizes) -> DataFrame:
     """Add `_lane`: one of its lanes for a `deal` policy, each of them for a `copy` policy."""
-    most_lanes = LANES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_lanes = LANES_PER_TASK * _shuffle_tasks(rows)
     polno = F.col("polno")
 
     def lane_count(sizes: Sizes) -> Column:
@@ -163,6 +167,7 @@ def repeat_rows(rows: DataFrame, copies: str, redistribute: bool = False) -> Dat
     block_size = f"least({copies} - _block * {COPIES_PER_BLOCK}, {COPIES_PER_BLOCK})"
     blocks = rows.withColumn("_block", F.expr(f"explode(sequence(0, {last_block}))"))
     if redistribute:
-        blocks = blocks.repartition(*blocks.columns)
+        # Without a fixed number of tasks, Spark would see how small the blocks are and merge them.
+        blocks = blocks.repartition(_shuffle_tasks(rows), *blocks.columns)
     repeated = blocks.withColumn("_copy", F.expr(f"explode(array_repeat(0, int({block_size})))"))
     return repeated.drop(copies, "_block", "_copy")

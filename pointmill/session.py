@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 STARTUP_SETTINGS = {
@@ -26,8 +25,8 @@ SQL_SETTINGS = {
 
 def build_session(name: str = "pointmill", config: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. SQL settings chosen by `config` or by the cluster are left as they are."""
-    conf = SparkConf().setAppName(name).setAll(list({**STARTUP_SETTINGS, **(config or {})}.items()))
-    spark = SparkSession.builder.config(conf=conf).getOrCreate()
+    settings = {**STARTUP_SETTINGS, **(config or {})}
+    spark = SparkSession.builder.appName(name).config(map=settings).getOrCreate()
     for key, value in SQL_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -42,6 +42,8 @@ class Book:
 
     def stream(self, name: str) -> DataFrame:
         """An input table as a stream of its files, those there now and those that arrive."""
+        if not (self.folder / f"{name}.parquet").exists():
+            raise FileNotFoundError(f"there is no table {name} in {self.folder.path}")
         # Only as a pattern can the path of a stream be a single file as well as a folder.
         pattern = self.folder / f"{{{name}.parquet}}"
         return (

@@ -41,6 +41,11 @@ def test_lookups_are_attached_without_a_shuffle(spark, small_book, name):
     assert "hashpartitioning" not in plan_of(JOBS[name](spark, small_book))
 
 
+@pytest.mark.parametrize("name", ["fanout_audit", "lookup_misses"])
+def test_counted_lookups_are_broadcast_too(spark, small_book, name):
+    assert "SortMergeJoin" not in plan_of(JOBS[name](spark, small_book))
+
+
 def test_scans_read_only_the_columns_and_rows_they_need(spark, small_book):
     plan = plan_of(JOBS["base_initial_sa"](spark, small_book))
     assert "struct<polno:bigint,plan:string,ppstat:string,init_sa:decimal(18,2)>" in plan

@@ -85,7 +85,8 @@ def test_lookups_are_broadcast_only_up_to_their_limit(spark, rows, facts, tmp_pa
     assert "Broadcast" not in plan_of(rows.join(skew.broadcast_if_small(stored, 1_000), "polno"))
 
 
-def test_rows_are_repeated_exactly_across_block_boundaries(spark):
+def test_rows_are_repeated_exactly_across_block_boundaries(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "true")
     block = skew.COPIES_PER_BLOCK
     wanted = [1, 2, block - 1, block, block + 1, 40 * block]
     weighted = spark.range(1).select(F.explode(F.lit(wanted)).alias("n")).selectExpr("n", "n AS k")

@@ -66,6 +66,11 @@ def test_model_points_recover_from_a_stop_between_their_tables(spark, tmp_path,
     assert_same_rows(PolicyTable(subset, MODEL_POINTS).read(), points.where("entry_year = 2019"))
 
 
+def test_a_missing_table_is_not_taken_for_a_quiet_feed(spark, tmp_path, settings):
+    with pytest.raises(FileNotFoundError, match="mortgage_points"):
+        jobs.stream_premium_check(spark, str(tmp_path), settings)
+
+
 def after_each_file(spark, tmp_path, settings, job, files):
     book = write_book(tmp_path / "book")
     for rows in files:
