@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pointmill.functions.codes import IN_FORCE, normal_spelling
 from pointmill.functions.columns import named, total_or_zero
-from pointmill.operators.skew import sparse_join, spread_join
+from pointmill.operators.skew import of_policies, sparse_join, spread_join
 from pointmill.schemas import COMPONENTS, LONG, columns, side_by_side
 
 IS_UPDATE = "change_kind = 'U'"
@@ -20,7 +20,24 @@ AMENDED_COMPONENTS = side_by_side(COMPONENTS, columns(amend_no=LONG))
 
 def latest_amendments(amendments: DataFrame) -> DataFrame:
     """The rows of each policy's highest amendment, without redelivered copies."""
-    highest = amendments.groupBy("polno").agg(F.max("amend_no").alias("highest"))
+    return _rows_of(amendments, amendments.groupBy("polno").agg(F.max("amend_no").alias("highest")))
+
+
+def latest_changes(amendments: DataFrame, known: DataFrame) -> DataFrame:
+    """`latest_amendments` of both, for just the policies where they differ from those `known`."""
+    known = of_policies(known, amendments)
+    unseen = amendments.distinct().join(known, "row_id", "left_anti")
+    marked = unseen.withColumn("unseen_no", F.col("amend_no"))
+    both = marked.unionByName(known, allowMissingColumns=True)
+    changed = (
+        both.groupBy("polno")
+        .agg(*named(highest=F.max("amend_no"), highest_unseen=F.max("unseen_no")))
+        .where("highest_unseen = highest")
+    )
+    return _rows_of(both.selectExpr(*amendments.columns), changed)
+
+
+def _rows_of(amendments: DataFrame, highest: DataFrame) -> DataFrame:
     latest = spread_join(amendments, highest, "inner").where("amend_no = highest")
     return latest.selectExpr(*amendments.columns).distinct()
 

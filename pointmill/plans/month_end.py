@@ -96,7 +96,7 @@ def model_points_refresh(
     store = AmendedModelPoints(book, output_folder(spark, settings))
     store.start()
     store.apply(feed)
-    return amendments.point_changes(feed, store.unamended(), store.inforce.read())
+    return amendments.point_changes(feed, store.inforce.base.read(), store.inforce.read())
 
 
 def month_backfill_restart(
@@ -105,6 +105,7 @@ def month_backfill_restart(
     """Build the model points of each archived month not yet finished, and count them all."""
     book = Book(spark, data_dir, settings)
     table = MonthlyTable(output_folder(spark, settings) / "points_by_month", MODEL_POINTS)
+    table.folder.pin(settings.basis.label)
     for month in sorted(set(months_of(book.snapshots)) - set(table.months())):
         inforce = in_force(book.snapshots.where(F.col("val_month") == month))
         points = build_model_points(inforce, book.lookups, month // 100, settings.basis)

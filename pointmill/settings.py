@@ -26,6 +26,12 @@ class Basis:
     alloc_level: int = 500_000
     age_rule: AgeRule = AgeRule.LEGACY
 
+    @property
+    def label(self) -> str:
+        """The switches in a form that can be part of a file name."""
+        rounding = "rounded" if self.rounding else "unrounded"
+        return f"{rounding}-{self.alloc_level}-{self.age_rule.value}"
+
 
 STANDARD_BASIS = Basis()
 

@@ -1,19 +1,21 @@
 """Stored tables that follow the amendment feed, for batch jobs and streams alike.
 
-Applying the same rows again, in any order or grouping, leaves the same content. A run that
-stops between two tables is therefore made good by simply repeating it.
+Rows may come in any order, in any grouping and any number of times. Those that change nothing
+cause no write, and a run that stops between two tables is made good by repeating it.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
-from pointmill.operators.amendments import latest_amendments, resent_components
+from pointmill.operators.amendments import latest_amendments, latest_changes, resent_components
 from pointmill.operators.components import in_force
 from pointmill.operators.model_points import build_model_points, new_business
-from pointmill.operators.skew import of_policies
 from pointmill.schemas import AMENDMENTS, MODEL_POINTS
 from pointmill.sources.book import Book
 from pointmill.sources.folders import Folder
 from pointmill.sources.tables import PolicyTable
+from pointmill.workspace import persisted
 
 
 class AmendmentLedger:
@@ -25,12 +27,21 @@ class AmendmentLedger:
     def __init__(self, folder: Folder) -> None:
         self.table = PolicyTable(folder, AMENDMENTS)
 
-    def record(self, amendments: DataFrame) -> DataFrame:
-        """Take in the rows, and return the ledger's rows for the policies that they touch."""
-        known = amendments
+    def record(
+        self, amendments: DataFrame, on_change: Callable[[DataFrame], None] = lambda rows: None
+    ) -> None:
+        """Take in the rows. `on_change` first gets the new ledger rows of the changed policies.
+
+        The ledger commits last, so rows count as known only once they have had their effect.
+        """
         if self.table.exists():
-            known = known.unionByName(of_policies(self.table.read(), amendments))
-        return self.table.patch(amendments, latest_amendments(known))
+            latest = latest_changes(amendments, known=self.table.read())
+        else:
+            latest = latest_amendments(amendments)
+        with persisted(latest):
+            if latest.count():
+                with self.table.patching(latest, latest) as stored:
+                    on_change(stored)
 
 
 class AmendedModelPoints:
@@ -44,22 +55,19 @@ class AmendedModelPoints:
         self.new_business = PolicyTable(self.folder / "new_business", MODEL_POINTS)
 
     def start(self) -> None:
-        """Store the unamended points, unless an earlier run has done so."""
-        if not self.inforce.exists():
-            self.inforce.replace(self._points(self.book.inforce))
-        if not self.new_business.exists():
-            self.new_business.replace(new_business(self.unamended()))
-
-    def unamended(self) -> DataFrame:
-        """The points as they were stored before any amendment."""
-        return self.inforce.read(as_of=self.inforce.commits()[0])
+        """Store the unamended points, unless an earlier run on the same basis has done so."""
+        self.folder.pin(self.book.settings.basis.label)
+        if not self.inforce.base.exists():
+            self.inforce.base.replace(self.book.model_points())
+        if not self.new_business.base.exists():
+            self.new_business.base.replace(new_business(self.inforce.base.read()))
 
     def apply(self, amendments: DataFrame) -> None:
-        """Rebuild the points of the policies that the rows touch. No other point is read."""
-        latest = self.ledger.record(amendments)
-        rebuilt = self.inforce.patch(latest, self._points(in_force(resent_components(latest))))
-        self.new_business.patch(latest, new_business(rebuilt))
-
-    def _points(self, inforce: DataFrame) -> DataFrame:
-        book = self.book
-        return build_model_points(inforce, book.lookups, book.year, book.settings.basis)
+        """Rebuild the points of the policies that the rows change. No other point is read."""
+        self.ledger.record(amendments, on_change=self._rebuild)
+
+    def _rebuild(self, latest: DataFrame) -> None:
+        book, inforce = self.book, in_force(resent_components(latest))
+        points = build_model_points(inforce, book.lookups, book.year, book.settings.basis)
+        stored = self.inforce.patch(latest, points)
+        self.new_business.patch(latest, new_business(stored))

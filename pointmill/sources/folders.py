@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 from pointmill.settings import RunSettings
 from pointmill.workspace import new_shared_path
 
+PIN = "_STARTED_AS_"
+
 
 class Folder:
     """A path on a Hadoop file system; `folder / "name"` is an entry in it."""
@@ -48,6 +50,14 @@ class Folder:
         overwrite = False
         self._file_system.create((self / name)._location, overwrite).close()
 
+    def pin(self, label: str) -> None:
+        """Tie the folder to the settings it is started with. Raises if they were other ones."""
+        pinned = [name.removeprefix(PIN) for name in self.names() if name.startswith(PIN)]
+        if not pinned:
+            self.mark(PIN + label)
+        elif pinned != [label]:
+            raise ValueError(f"{self.path} was started as {pinned[0]} and cannot go on as {label}")
+
     def move_to(self, target: "Folder") -> None:
         """Rename the folder to a path that is still free."""
         if target.exists():

@@ -2,24 +2,25 @@
 
 Every write goes to a new folder `commit=N` and counts only once a marker file is put in it. A
 stopped write leaves no marker, so readers pass over it and the next write takes the next number.
-Nothing is renamed, overwritten or removed, which also suits object stores. A table takes one
+No folder is renamed, overwritten or removed, which also suits object stores. A table takes one
 writer at a time.
 """
 
-from collections.abc import Iterator, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import BooleanType, DataType, StructType
 
-from pointmill.operators.skew import sparse_join
+from pointmill.operators.skew import sparse_join, spread_join
 from pointmill.schemas import INT, columns, side_by_side
 from pointmill.sources.folders import Folder
 
 COMMIT_MARKER = "_COMMITTED"
-PATCH_MARKER = "_PATCH"
+FOLDED_MARKER = "_HOLDS_EARLIER_PATCHES"
 
 
 def require_schema(rows: DataFrame, expected: StructType) -> None:
@@ -39,7 +40,9 @@ def _numbered(folder: Folder, key: str) -> list[int]:
     return sorted(int(name[len(prefix) :]) for name in folder.names() if name.startswith(prefix))
 
 
-class _CommittedTable:
+class CommittedTable(ABC):
+    """What the kinds of table share. They differ in which commits a reader needs."""
+
     def __init__(self, folder: Folder, schema: StructType) -> None:
         self.folder = folder
         self.schema = schema
@@ -52,6 +55,20 @@ class _CommittedTable:
         """Numbers of the finished writes, oldest first."""
         return sorted(self._newest_first())
 
+    def read(self) -> DataFrame:
+        """The table as it stands; empty before the first write."""
+        return self._scan(map(self._at, self._needed())).drop("commit")
+
+    def superseded(self) -> list[str]:
+        """Paths of the commit folders that no new reader needs, for retention tooling to expire."""
+        needed = self._needed()
+        past = (n for n in _numbered(self.folder, "commit") if n < max(needed, default=0))
+        return [self._at(number).path for number in past if number not in needed]
+
+    @abstractmethod
+    def _needed(self) -> list[int]:
+        """The commits that make up the table."""
+
     def _newest_first(self) -> Iterator[int]:
         attempts = reversed(_numbered(self.folder, "commit"))
         return (number for number in attempts if (self._at(number) / COMMIT_MARKER).exists())
@@ -65,16 +82,15 @@ class _CommittedTable:
         yield commit
         commit.mark(COMMIT_MARKER)
 
-    def _scan(self, folders: Sequence[Folder], **extra_columns) -> DataFrame:
+    def _scan(self, folders: Iterable[Folder], **extra_columns: DataType) -> DataFrame:
         """The rows in the given folders, with the number of their `commit`."""
+        paths = [folder.path for folder in folders]
         schema = side_by_side(self.schema, columns(commit=INT, **extra_columns))
         reader = self.folder.spark.read.schema(schema)
-        if folders:
-            reader = reader.option("basePath", self.folder.path)
-        return reader.parquet(*(folder.path for folder in folders))
+        return (reader.option("basePath", self.folder.path) if paths else reader).parquet(*paths)
 
 
-class ReplacedTable(_CommittedTable):
+class ReplacedTable(CommittedTable):
     """A table of which every write is a whole new version."""
 
     def replace(self, rows: DataFrame) -> None:
@@ -82,13 +98,11 @@ class ReplacedTable(_CommittedTable):
         with self._new_commit() as commit:
             rows.write.parquet(commit.path)
 
-    def read(self) -> DataFrame:
-        """The latest version; empty if there is none."""
-        latest = islice(self._newest_first(), 1)
-        return self._scan([self._at(number) for number in latest]).drop("commit")
+    def _needed(self) -> list[int]:
+        return list(islice(self._newest_first(), 1))
 
 
-class GrowingTable(_CommittedTable):
+class GrowingTable(CommittedTable):
     """A table that only gains rows, and holds each key once."""
 
     def __init__(self, folder: Folder, schema: StructType, key: Sequence[str]) -> None:
@@ -102,13 +116,11 @@ class GrowingTable(_CommittedTable):
         with self._new_commit() as commit:
             rows.write.parquet(commit.path)
 
-    def read(self, after: int = 0) -> DataFrame:
-        """All rows, or those that commits later than `after` added."""
-        commits = [self._at(number) for number in self.commits() if number > after]
-        return self._scan(commits).drop("commit")
+    def _needed(self) -> list[int]:
+        return self.commits()
 
 
-class MonthlyTable(_CommittedTable):
+class MonthlyTable(CommittedTable):
     """A table with a folder per month, in which one month can be read or replaced alone.
 
     `schema` describes the rows without their `val_month`.
@@ -116,7 +128,7 @@ class MonthlyTable(_CommittedTable):
 
     def months(self) -> list[int]:
         """The months that have been written in full, rising."""
-        return sorted(self._month_folders())
+        return sorted(self._commit_by_month())
 
     def put_month(self, month: int, rows: DataFrame) -> None:
         """Make these rows the month's, even if there are none. Other months stay as they are."""
@@ -134,68 +146,79 @@ class MonthlyTable(_CommittedTable):
 
     def read(self) -> DataFrame:
         """All months. A filter on `val_month` leaves the other months' files unread."""
-        return self._scan(list(self._month_folders().values()), val_month=INT).drop("commit")
+        folders = (self._at(n) / f"val_month={m}" for m, n in self._commit_by_month().items())
+        return self._scan(folders, val_month=INT).drop("commit")
 
-    def _month_folders(self) -> dict[int, Folder]:
-        return {
-            month: commit / f"val_month={month}"
-            for commit in map(self._at, self.commits())
-            for month in _numbered(commit, "val_month")
-        }
+    def _commit_by_month(self) -> dict[int, int]:
+        return {m: n for n in self.commits() for m in _numbered(self._at(n), "val_month")}
 
+    def _needed(self) -> list[int]:
+        return list(self._commit_by_month().values())
 
-class PolicyTable(_CommittedTable):
-    """A table in which the rows of some policies can be replaced without rewriting the others.
 
-    A patch stores the new rows and one header row per policy that it replaces. Readers take each
-    policy from the last patch that names it, or else from the last full version. After
-    `max_patches` patches the table is folded into a new full version.
+class PolicyTable(CommittedTable):
+    """A table in which some policies can be replaced without rewriting the others.
+
+    It starts from the rows of `base`, if any are put there. Each commit is a patch with new rows
+    and a header row per policy that it replaces. Readers take a policy from the last patch that
+    names it. After `max_patches` the patches are folded into one; the base is never rewritten.
     """
 
-    def __init__(self, folder: Folder, schema: StructType, max_patches: int = 50) -> None:
-        super().__init__(folder, schema)
+    def __init__(self, folder: Folder, schema: StructType, max_patches: int = 20) -> None:
+        super().__init__(folder / "patches", schema)
+        self.base = ReplacedTable(folder / "base", schema)
         self.max_patches = max_patches
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make these rows the table."""
-        with self._new_commit() as commit:
-            rows.write.parquet(commit.path)
-
     def patch(self, policies: DataFrame, rows: DataFrame) -> DataFrame:
         """Make `rows` the only rows of `policies`, and return them as stored.
 
         `policies` must name every policy in `rows`; one that has no rows there is removed.
         """
+        with self.patching(policies, rows) as stored:
+            return stored
+
+    @contextmanager
+    def patching(self, policies: DataFrame, rows: DataFrame) -> Iterator[DataFrame]:
+        """`patch` as a block that can use the stored rows. It counts only if the block succeeds."""
+        if len(self._needed()) >= self.max_patches:
+            with self._new_commit() as commit:
+                self._write(commit, *self._patched())
+                commit.mark(FOLDED_MARKER)
+        with self._new_commit() as commit:
+            self._write(commit, policies, rows)
+            _, stored = self._split([commit])
+            yield stored.selectExpr(*self.schema.names)
+
+    def read(self) -> DataFrame:
+        """The base with all patches applied."""
+        policies, rows = self._patched()
+        if self.base.exists():
+            rows = rows.unionByName(sparse_join(self.base.read(), policies, "left_anti"))
+        return rows
+
+    def _patched(self) -> tuple[DataFrame, DataFrame]:
+        """The policies that some patch names, and their rows in the last one that does."""
+        patches = self._needed()
+        headers, rows = self._split(map(self._at, patches))
+        newest = headers.groupBy("polno").agg(F.max("commit").alias("newest"))
+        if len(patches) > 1:
+            rows = spread_join(rows, newest, "inner").where("commit = newest")
+        return newest.select("polno"), rows.selectExpr(*self.schema.names)
+
+    @staticmethod
+    def _write(commit: Folder, policies: DataFrame, rows: DataFrame) -> None:
         headers = policies.select("polno").distinct().withColumn("is_header", F.lit(True))
         body = rows.withColumn("is_header", F.lit(False))
-        with self._new_commit() as commit:
-            body.unionByName(headers, allowMissingColumns=True).write.parquet(commit.path)
-            commit.mark(PATCH_MARKER)
-        if len(self._live()[1]) >= self.max_patches:
-            self.replace(self.read())
-        return self._rows([commit]).drop("commit")
-
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The table now, or as it was after the commit `as_of`."""
-        full, patches = self._live(as_of)
-        rows = self._rows(full + patches)
-        if len(full + patches) > 1:
-            headers = self._scan(patches, is_header=BooleanType()).where("is_header")
-            newest = headers.groupBy("polno").agg(F.max("commit").alias("newest"))
-            rows = sparse_join(rows, newest, "left").where("newest IS NULL OR commit = newest")
-        return rows.selectExpr(*self.schema.names)
-
-    def _rows(self, commits: Sequence[Folder]) -> DataFrame:
-        stored = self._scan(commits, is_header=BooleanType())
-        return stored.where("is_header IS NOT TRUE").drop("is_header")
-
-    def _live(self, as_of: int | None = None) -> tuple[list[Folder], list[Folder]]:
-        """The last full version, if there is one, and the patches since."""
+        body.unionByName(headers, allowMissingColumns=True).write.parquet(commit.path)
+
+    def _split(self, patches: Iterable[Folder]) -> tuple[DataFrame, DataFrame]:
+        stored = self._scan(patches, is_header=BooleanType())
+        return stored.where("is_header"), stored.where("NOT is_header")
+
+    def _needed(self) -> list[int]:
         patches = []
         for number in self._newest_first():
-            if as_of is None or number <= as_of:
-                commit = self._at(number)
-                if not (commit / PATCH_MARKER).exists():
-                    return [commit], patches
-                patches.append(commit)
-        return [], patches
+            patches.append(number)
+            if (self._at(number) / FOLDED_MARKER).exists():
+                break
+        return patches

@@ -37,8 +37,9 @@ def stream_new_business(
     """Track the year's new business per partner over sliding seven-day windows of start date."""
     book = Book(spark, data_dir, settings)
     inforce = in_force(book.stream("policy_components"))
-    weekly = monitors.weekly_new_business(inforce, book.year, settings.basis)
-    return keep_totals(weekly, output_folder(spark, settings) / "weekly_new_business")
+    home = output_folder(spark, settings) / f"weekly_new_business_{book.year}"
+    home.pin(settings.basis.label)
+    return keep_totals(monitors.weekly_new_business(inforce, book.year, settings.basis), home)
 
 
 def stream_daily_amendments(

@@ -8,9 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from pointmill import RunSettings
+from pointmill.operators.amendments import latest_changes
 from pointmill.operators.extracts import parse_lines
 from pointmill.plans import intake, reporting, stages
-from pointmill.schemas import COMPONENTS, EXTRACT_LINES
+from pointmill.schemas import AMENDMENTS, COMPONENTS, EXTRACT_LINES
 from tests.books import amendment, component, deliver, frame, write_book
 from tests.compare import assert_meets_specification, assert_same_rows, sorted_rows
 from tests.stops import Stopped, stop_at_commit
@@ -80,6 +81,23 @@ def test_a_stopped_merge_can_be_run_again(spark, tmp_path):
     assert sorted_rows(merged) == [(1, "NEW", 5), (3, "r1ld ", None)]
 
 
+def test_only_rows_that_alter_a_policy_count_as_changes(spark):
+    def rows(*ids):
+        sent = [amendment(row_id, amend_no, component(polno)) for polno, amend_no, row_id in ids]
+        return frame(spark, sent, AMENDMENTS)
+
+    known = [(1, 10, 100), (2, 20, 200), (3, 30, 300), (4, 40, 400), (6, 60, 600)]
+    repeated, older, further_row, newer, new_policy = arriving = [
+        (1, 10, 100),
+        (2, 19, 201),
+        (3, 30, 301),
+        (4, 41, 401),
+        (5, 50, 500),
+    ]
+    changes = latest_changes(rows(*arriving, repeated, older, newer), rows(*known))
+    assert_same_rows(changes, rows(known[2], further_row, newer, new_policy))
+
+
 def test_jobs_can_be_pointed_at_a_published_month(spark, awkward_book, tmp_path):
     archive = str(tmp_path / "archive")
     with pytest.raises(FileNotFoundError):

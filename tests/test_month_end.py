@@ -2,6 +2,7 @@
 
 import csv
 from collections import Counter
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -163,7 +164,8 @@ def test_a_refresh_equals_a_full_rebuild_and_can_be_repeated(spark, awkward_book
         assert_meets_specification(counts, month_end.model_points_refresh, awkward_book)
         assert_meets_specification(store.inforce.read(), stream_model_points, awkward_book)
 
-    patched = spark.read.parquet((store.inforce.folder / "commit=2").path)
+    assert store.inforce.commits() == store.inforce.base.commits() == [1]
+    patched = spark.read.parquet(store.inforce.folder.path)
     assert_same_rows(patched.select("polno").distinct(), counts.select("polno"))
 
 
@@ -178,3 +180,7 @@ def test_a_backfill_carries_on_after_a_stop(spark, small_book, output, settings)
         counts = month_end.month_backfill_restart(spark, small_book, settings)
         assert_meets_specification(counts, month_end.month_backfill_restart, small_book)
         assert table.commits() == [1, 3]
+
+    with pytest.raises(ValueError, match="started as rounded"):
+        other_basis = replace(settings, basis=Basis(rounding=False))
+        month_end.month_backfill_restart(spark, small_book, other_basis)

@@ -57,8 +57,9 @@ def test_model_points_recover_from_a_stop_between_their_tables(spark, tmp_path,
     book, (second, third) = start_of_feed(tmp_path / "book", "policy_amendments")
     jobs.stream_model_points(spark, book, settings)
     deliver(book, "policy_amendments", second + third)
-    with stop_at_commit(3), pytest.raises(StreamingQueryException, match="new_business"):
-        jobs.stream_model_points(spark, book, settings)
+    for write, table in [(2, "new_business/patches"), (3, "amendments/patches")]:
+        with stop_at_commit(write), pytest.raises(StreamingQueryException, match=table):
+            jobs.stream_model_points(spark, book, settings)
 
     points = jobs.stream_model_points(spark, book, settings)
     assert_meets_specification(points, jobs.stream_model_points, book)

@@ -1,5 +1,6 @@
 """Stored tables: what readers see after writes, and after writes that stopped half-way."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -59,6 +60,7 @@ def test_a_stopped_replacement_leaves_the_earlier_version(folder, rows, failing)
     assert sorted_rows(table.read()) == [(1, "a")]
     table.replace(table.read().union(rows((2, "b"))))
     assert table.commits() == [1, 10]
+    assert {"commit=1", "commit=9"} <= {Path(path).name for path in table.superseded()}
     assert sorted_rows(table.read()) == [(1, "a"), (2, "b")]
 
 
@@ -67,7 +69,7 @@ def test_a_growing_table_takes_each_key_once(folder, rows):
     table.add_new(rows((1, "a")))
     table.add_new(rows((1, "again"), (2, "b")))
     assert sorted_rows(table.read()) == [(1, "a"), (2, "b")]
-    assert sorted_rows(table.read(after=1)) == [(2, "b")]
+    assert table.superseded() == []
 
 
 def test_months_are_replaced_one_at_a_time(folder, rows):
@@ -96,15 +98,17 @@ def test_a_month_with_other_columns_or_types_is_rejected(folder, rows, change):
 def test_patches_replace_add_and_remove_whole_policies(folder, rows, max_patches):
     table = PolicyTable(folder, SCHEMA, max_patches)
     first = [(1, "a"), (1, "a"), (2, "b"), (2, "c"), (3, "d")]
-    table.replace(rows(*first))
+    table.base.replace(rows(*first))
+    assert sorted_rows(table.read()) == first
     stored = table.patch(rows((2,), (2,), (3,), (4,), (5,)), rows((2, "e"), (4, None)))
     assert sorted_rows(stored) == [(2, "e"), (4, None)]
     assert sorted_rows(table.read()) == [(1, "a"), (1, "a"), (2, "e"), (4, None)]
     table.patch(rows((3,), (4,)), rows((3, "back")))
     table.patch(rows((2,)), rows((2, "f"), (2, "f")))
     assert sorted_rows(table.read()) == [(1, "a"), (1, "a"), (2, "f"), (2, "f"), (3, "back")]
-    assert sorted_rows(table.read(as_of=1)) == first
-    assert len(table.commits()) == (5 if max_patches == 2 else 4)
+    assert sorted_rows(table.base.read()) == first
+    superseded = [Path(path).name for path in table.superseded()]
+    assert superseded == (["commit=1", "commit=2"] if max_patches == 2 else [])
 
 
 def session_on(master, **settings):
