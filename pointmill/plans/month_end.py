@@ -29,6 +29,7 @@ def month_end_run(
     """
     book, output = Book(spark, data_dir, settings), output_folder(spark, settings)
     with new_results(output, *RESULT_TABLES) as staging:
+        book.require_columns("policy_components", "distributors", "channels", "product_models")
         book.model_points().write.parquet((staging / INFORCE).path)
         stored = read_table(staging / INFORCE, MODEL_POINTS)
         by_model_name(new_business(stored)).write.parquet((staging / NEW_BUSINESS).path)

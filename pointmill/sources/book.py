@@ -40,6 +40,14 @@ class Book:
         """An input table with the columns and types that its files have, declared or not."""
         return self.spark.read.option("mergeSchema", True).parquet(self._path(name))
 
+    def require_columns(self, *names: str) -> None:
+        """Raise `ValueError` if a table lacks a declared column, which would be read as nulls."""
+        for name in names:
+            stored = set(map(str.lower, self.spark.read.parquet(self._path(name)).columns))
+            missing = [column for column in INPUT_TABLES[name].names if column not in stored]
+            if missing:
+                raise ValueError(f"{name} lacks the columns {', '.join(missing)}")
+
     def stream(self, name: str) -> DataFrame:
         """An input table as a stream of its files, those there now and those that arrive."""
         if not (self.folder / f"{name}.parquet").exists():

@@ -111,6 +111,13 @@ def test_a_run_needs_exactly_one_valuation_date(spark, tmp_path, output, setting
     assert not list(output.iterdir())
 
 
+def test_a_run_stops_if_the_extract_has_lost_a_column(spark, split_policy_book):
+    file = Path(split_policy_book, "policy_components.parquet", "part-000.parquet")
+    pq.write_table(pq.read_table(file).drop_columns("cur_sa"), file)
+    with pytest.raises(ValueError, match="policy_components lacks the columns cur_sa"):
+        month_end.month_end_run(spark, split_policy_book)
+
+
 def test_a_run_writes_three_tables_and_nothing_else(spark, awkward_book, output, settings):
     month_end.month_end_run(spark, awkward_book, settings)
     tables = sorted(output.iterdir())
