@@ -6,7 +6,7 @@ could have billions, so pairs are counted and never formed: riders and bases are
 axis of cover, and a running count tells how many bases each rider is large enough for.
 """
 
-from functools import cache, partial
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -143,29 +143,31 @@ def _roles() -> Column:
 
 
 def _on_cover_axis(inforce: DataFrame) -> DataFrame:
-    """Riders at the `cover` they have and bases at the cover they ask for, with their `TALLIES`."""
-    tallies = (
-        f"bigint(role IN ({', '.join(map(repr, roles))})) AS {name}"
-        for name, roles in TALLIES.items()
-    )
-    placed = inforce.select("polno", "packcode", _roles()).where("role IS NOT NULL")
-    return placed.selectExpr("polno", "packcode", "cover", *tallies)
+    """Riders at the `cover` that they have, and bases at the cover that they ask for."""
+    return inforce.select("polno", "packcode", _roles()).where("role IS NOT NULL")
 
 
 def _sweep(placed: DataFrame, sizes: Sizes) -> DataFrame:
-    """Total the tallies along each policy's axis. Large policies are condensed and cut in bands."""
-    by_suffix = [f"bases_{suffix}" for suffix in scheme.SUFFIXES]
-    others = [name for name in TALLIES if name not in by_suffix]
-    sweep = partial(running_totals, by="polno", order="cover", running=by_suffix, overall=others)
+    """Count along each policy's axis. Large policies are condensed first and cut into bands."""
+    one_each = placed.withColumn("count", F.expr("1L"))
     is_large = may_exceed(sizes, MAX_ROWS_TO_SORT)
     if is_large is None:
-        return sweep(placed, banded=False)
-    condensed = (
-        placed.where(is_large)
-        .groupBy("polno", "packcode", "cover")
-        .agg(*(F.sum(name).alias(name) for name in TALLIES))
+        return _tally(one_each, banded=False)
+    condensed = placed.where(is_large).groupBy(*placed.columns).count()
+    ordinary = _tally(one_each.where(~is_large), banded=False)
+    return ordinary.unionByName(_tally(condensed, banded=True))
+
+
+def _tally(counted: DataFrame, banded: bool) -> DataFrame:
+    """Add the bases of each suffix passed so far, and the policy's total of the other tallies."""
+    tallies = (
+        f"IF(role IN ({', '.join(map(repr, roles))}), count, 0) AS {name}"
+        for name, roles in TALLIES.items()
     )
-    return sweep(placed.where(~is_large), banded=False).unionByName(sweep(condensed))
+    running = [f"bases_{suffix}" for suffix in scheme.SUFFIXES]
+    overall = [name for name in TALLIES if name not in running]
+    tallied = counted.selectExpr("polno", "packcode", "cover", *tallies)
+    return running_totals(tallied, "polno", "cover", running, overall, banded)
 
 
 def commission_packages(inforce: DataFrame) -> DataFrame:

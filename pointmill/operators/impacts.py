@@ -9,7 +9,14 @@ from pointmill.functions import products
 from pointmill.functions.ages import legacy_exception
 from pointmill.functions.amounts import payments_per_year
 from pointmill.functions.codes import is_topup
-from pointmill.functions.columns import any_of, named, policy_count, row_count, total
+from pointmill.functions.columns import (
+    any_of,
+    evaluated_once,
+    named,
+    policy_count,
+    row_count,
+    total,
+)
 from pointmill.operators.fields import fields
 from pointmill.operators.lookups import with_distributor, with_model
 from pointmill.settings import STANDARD_BASIS, AgeRule, Basis
@@ -49,7 +56,7 @@ def age_rule_impact(inforce: DataFrame) -> DataFrame:
     return (
         inforce.withColumn("cause", legacy_exception(F.col("doi"), F.col("dob1")))
         .where("cause IS NOT NULL")
-        .withColumn("age_change", corrected - legacy)
+        .withColumn("age_change", evaluated_once(corrected - legacy))
         .where("age_change != 0")
         .groupBy("plan", "cause", "age_change")
         .agg(*volumes)

@@ -21,7 +21,13 @@ from pointmill.settings import STANDARD_BASIS, Basis
 
 POINT_INPUTS = (
     *savings.MEASURE_INPUTS,
-    *("packcode", "partner", "sex", "sub_risk", "doi", "dob1", "term"),
+    "packcode",
+    "partner",
+    "sex",
+    "sub_risk",
+    "doi",
+    "dob1",
+    "term",
 )
 
 # Columns of the layout that have one value for all unit-linked business.

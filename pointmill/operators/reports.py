@@ -117,6 +117,7 @@ def policy_summary(inforce: DataFrame, basis: Basis = STANDARD_BASIS) -> DataFra
     }
     summary = named(
         component_count=row_count(),
+        # The set is as small as the product range, however many rows the policy has.
         plan_list=F.array_join(F.sort_array(F.collect_set(plan)), ","),
         **premiums,
         fund_value=total_or_zero("ure_tt_uv", TOTAL_UNITS),
