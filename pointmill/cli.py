@@ -6,9 +6,9 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 from pointmill.catalog import GROUPS, JOBS, jobs_in
-from pointmill.session import build_session
+from pointmill.session import build_session, size_shuffles
 from pointmill.settings import DEFAULTS, AgeRule, Basis, RunSettings
-from pointmill.sources.folders import output_folder
+from pointmill.sources.folders import Folder, output_folder
 from pointmill.sources.results import write_result
 
 
@@ -73,6 +73,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
             files_per_batch=options.files_per_batch,
         )
         spark = build_session(f"pointmill {options.job}")
+        size_shuffles(spark, Folder(spark, options.data).size())
         output = output_folder(spark, settings)
         report = JOBS[options.job](spark, options.data, replace(settings, output_dir=output.path))
         if options.save_as:

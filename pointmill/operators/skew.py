@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pointmill.functions.columns import named, row_count, translate
+from pointmill.session import shuffle_tasks
 
 # Estimated number of rows by policy number, for large policies only.
 Sizes = Mapping[int, int]
@@ -133,13 +134,9 @@ def two_sided_left_join(
     )
 
 
-def _shuffle_tasks(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _in_lanes(rows: DataFrame, deal: Sizes, copy: Sizes) -> DataFrame:
     """Add `_lane`: one of its lanes for a `deal` policy, each of them for a `copy` policy."""
-    most_lanes = LANES_PER_TASK * _shuffle_tasks(rows)
+    most_lanes = LANES_PER_TASK * shuffle_tasks(rows.sparkSession)
     polno = F.col("polno")
 
     def lane_count(sizes: Sizes) -> Column:
@@ -168,6 +165,6 @@ def repeat_rows(rows: DataFrame, copies: str, redistribute: bool = False) -> Dat
     blocks = rows.withColumn("_block", F.expr(f"explode(sequence(0, {last_block}))"))
     if redistribute:
         # Without a fixed number of tasks, Spark would see how small the blocks are and merge them.
-        blocks = blocks.repartition(_shuffle_tasks(rows), *blocks.columns)
+        blocks = blocks.repartition(shuffle_tasks(rows.sparkSession), *blocks.columns)
     repeated = blocks.withColumn("_copy", F.expr(f"explode(array_repeat(0, int({block_size})))"))
     return repeated.drop(copies, "_block", "_copy")

@@ -22,6 +22,15 @@ SQL_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+FIXED_TASKS_SETTING = "spark.sql.shuffle.partitions"
+INITIAL_TASKS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
+# Components grow about fivefold from Parquet to memory, so a task then sorts some 300 MB.
+INPUT_BYTES_PER_TASK = 64 * 1024 * 1024
+
+# Beyond this, shuffle blocks get so small that it is cheaper to let tasks spill.
+MAX_SHUFFLE_TASKS = 200_000
+
 
 def build_session(name: str = "pointmill", config: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. SQL settings chosen by `config` or by the cluster are left as they are."""
@@ -31,3 +40,18 @@ def build_session(name: str = "pointmill", config: Mapping[str, str] | None = No
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
+
+
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Start batch shuffles with enough tasks for the input, unless their number has been chosen.
+
+    Spark merges the tasks of a shuffle that turns out small, but cannot add any later.
+    """
+    if not any(spark.conf.get(key, None) for key in (FIXED_TASKS_SETTING, INITIAL_TASKS_SETTING)):
+        tasks = max(input_bytes // INPUT_BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
+        spark.conf.set(INITIAL_TASKS_SETTING, min(tasks, MAX_SHUFFLE_TASKS))
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks that a batch shuffle starts with."""
+    return int(spark.conf.get(INITIAL_TASKS_SETTING, None) or spark.conf.get(FIXED_TASKS_SETTING))

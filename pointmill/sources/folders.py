@@ -41,6 +41,12 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._file_system.listStatus(self._location)]
 
+    def size(self) -> int:
+        """Bytes in all files below the folder. Raises `FileNotFoundError` if it does not exist."""
+        if not self.exists():
+            raise FileNotFoundError(f"{self.path} does not exist")
+        return self._file_system.getContentSummary(self._location).getLength()
+
     def make(self) -> None:
         """Create the folder unless it is there."""
         self._file_system.mkdirs(self._location)

@@ -1,9 +1,12 @@
 """The command line."""
 
+from types import SimpleNamespace
+
 import pytest
 
 from pointmill.catalog import JOBS
 from pointmill.cli import main
+from pointmill.session import MAX_SHUFFLE_TASKS, shuffle_tasks, size_shuffles
 from tests.books import component, write_book
 
 
@@ -25,3 +28,14 @@ def test_a_report_is_saved_once_on_the_chosen_basis(spark, tmp_path, capsys):
     with pytest.raises(SystemExit) as stop:
         main(arguments)
     assert stop.value.code == 1 and "will not overwrite shares" in capsys.readouterr().err
+
+
+def test_shuffles_are_sized_for_the_input_unless_chosen():
+    def tasks(input_bytes, **chosen):
+        conf = SimpleNamespace(get=chosen.get, set=chosen.__setitem__)
+        session = SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(defaultParallelism=8))
+        size_shuffles(session, input_bytes)
+        return shuffle_tasks(session)
+
+    assert [tasks(0), tasks(2**40), tasks(2**50)] == [8, 16_384, MAX_SHUFFLE_TASKS]
+    assert tasks(2**40, **{"spark.sql.shuffle.partitions": "50"}) == 50

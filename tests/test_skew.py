@@ -83,6 +83,8 @@ def test_lookups_are_broadcast_only_up_to_their_limit(spark, rows, facts, tmp_pa
     stored = spark.read.parquet(str(tmp_path / "facts"))
     assert "Broadcast" in plan_of(rows.join(skew.broadcast_if_small(stored), "polno"))
     assert "Broadcast" not in plan_of(rows.join(skew.broadcast_if_small(stored, 1_000), "polno"))
+    far_too_large = spark.range(10**15).toDF("polno")
+    assert skew.broadcast_if_small(far_too_large) is far_too_large
 
 
 def test_rows_are_repeated_exactly_across_block_boundaries(spark, configure):
