@@ -18,6 +18,7 @@ from pointmill.functions.amounts import annualised, payments_per_year
 from pointmill.functions.columns import first_match, named
 from pointmill.operators.fields import fields
 from pointmill.operators.ordering import MAX_ROWS_TO_SORT, running_totals
+from pointmill.operators.policy_sizes import policy_sizes
 from pointmill.operators.skew import Sizes, large_policies, may_exceed, repeat_rows, spread_join
 from pointmill.settings import Basis
 
@@ -183,9 +184,11 @@ def package_code() -> Column:
 
 def relabel_packages(inforce: DataFrame) -> DataFrame:
     """Every component with its `package_code`, once per pair of its policy or once without any."""
-    sizes = large_policies(inforce)
-    kept = ["polno", "plan", "packcode"]
-    labelled = spread_join(inforce.select(*kept), package_counts(inforce, sizes), "left", sizes)
+    sizes, kept = policy_sizes(inforce), ["polno", "plan", "packcode"]
+    labels = package_counts(inforce, sizes.components)
+    labelled = spread_join(
+        inforce.select(*kept), labels, "left", sizes.components, multiplies=bool(sizes.in_scheme)
+    )
     weighted = named(package_code=package_code(), copies=F.expr("coalesce(pairs, 1)"))
     return repeat_rows(labelled.select(*kept, *weighted), "copies")
 

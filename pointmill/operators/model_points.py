@@ -15,6 +15,7 @@ from pointmill.functions.reinsurance import reinsured_flag, reinsured_pc
 from pointmill.operators import base_cover, commission, savings
 from pointmill.operators.fields import fields
 from pointmill.operators.lookups import Lookups, with_lookups
+from pointmill.operators.policy_sizes import policy_sizes
 from pointmill.operators.skew import repeat_rows, scatter_key, spread_join
 from pointmill.schemas import MODEL_POINTS
 from pointmill.settings import STANDARD_BASIS, Basis
@@ -57,18 +58,18 @@ def build_model_points(
     commission pairs and, for protection, its policy's savings components, which are multiplied
     in the same way first. On clean data that is one point; `lookup_audits.fanout` finds the rest.
     """
-    sizes = savings.policy_sizes(inforce)
+    sizes = policy_sizes(inforce)
     policy_facts = base_cover.base_initial_sa(inforce, "base_sa").join(
-        commission.package_counts(inforce, sizes["all"]), "polno", "left"
+        commission.package_counts(inforce, sizes.components), "polno", "left"
     )
     components = inforce.selectExpr(*POINT_INPUTS)
     to_merge = with_lookups(savings.savings_components(components), lookups)
     attached = savings.attach_savings(components, to_merge, basis, sizes)
-    described = (
-        spread_join(attached, policy_facts, "left", sizes["all"])
-        .transform(with_lookups, lookups)
-        .withColumns(_component_columns(basis, valuation_year))
+    labelled = spread_join(
+        attached, policy_facts, "left", sizes.components, multiplies=bool(sizes.in_scheme)
     )
+    own_columns = _component_columns(basis, valuation_year)
+    described = with_lookups(labelled, lookups).withColumns(own_columns)
     # Repeating half-way also cuts the generated code into two methods that the JVM will compile.
     merged = savings.with_merged_measures(repeat_rows(described, "copies"), basis)
     return merged.withColumns(_point_columns(basis)).to(MODEL_POINTS)

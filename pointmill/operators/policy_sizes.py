@@ -1,0 +1,32 @@
+"""What the build must know in advance about large policies, to spread their work."""
+
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pointmill.functions.codes import is_protection, is_savings
+from pointmill.functions.commission import in_scheme
+from pointmill.operators.skew import Sizes, large_policies_by_part
+
+
+class PolicySizes(NamedTuple):
+    """The policies with many components of any kind, and of each kind that can multiply points."""
+
+    components: Sizes
+    protection: Sizes
+    savings: Sizes
+    in_scheme: Sizes
+
+
+def policy_sizes(inforce: DataFrame) -> PolicySizes:
+    """Estimate all sizes in one scan of a few code columns."""
+    plan = F.col("plan")
+    sizes = large_policies_by_part(
+        inforce,
+        components=F.lit(True),
+        protection=is_protection(plan),
+        savings=is_savings(plan),
+        in_scheme=in_scheme(F.col("partner"), F.col("packcode")),
+    )
+    return PolicySizes(**sizes)

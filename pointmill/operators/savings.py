@@ -9,7 +9,8 @@ from pointmill.functions.codes import is_protection, is_savings
 from pointmill.functions.columns import named, total
 from pointmill.operators.components import with_own_point
 from pointmill.operators.fields import fields
-from pointmill.operators.skew import Sizes, large_policies_by_part, of_policies, two_sided_left_join
+from pointmill.operators.policy_sizes import PolicySizes, policy_sizes
+from pointmill.operators.skew import of_policies, two_sided_left_join
 from pointmill.schemas import MODEL_POINTS, TOTAL_UNITS, columns
 from pointmill.settings import STANDARD_BASIS, Basis
 
@@ -28,21 +29,13 @@ MEASURE_INPUTS = (
 )
 
 
-def policy_sizes(inforce: DataFrame) -> dict[str, Sizes]:
-    """Sizes of the large policies: in `all` components, and in `protection` and `savings` alone."""
-    plan = F.col("plan")
-    return large_policies_by_part(
-        inforce, all=F.lit(True), protection=is_protection(plan), savings=is_savings(plan)
-    )
-
-
 def savings_components(inforce: DataFrame) -> DataFrame:
     """The components that are merged into protection."""
     return inforce.where(is_savings(F.col("plan")))
 
 
 def attach_savings(
-    inforce: DataFrame, savings: DataFrame, basis: Basis, sizes: dict[str, Sizes]
+    inforce: DataFrame, savings: DataFrame, basis: Basis, sizes: PolicySizes
 ) -> DataFrame:
     """Components with a point of their own, with the measures to merge in as a struct `savings`.
 
@@ -53,8 +46,8 @@ def attach_savings(
     paired = two_sided_left_join(
         inforce.where(protection),
         savings.select("polno", _savings_struct(basis)),
-        sizes["protection"],
-        sizes["savings"],
+        sizes.protection,
+        sizes.savings,
     )
     return with_own_point(inforce).where(~protection).unionByName(paired, allowMissingColumns=True)
 

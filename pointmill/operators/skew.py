@@ -6,7 +6,7 @@ and what it is joined to is copied into each lane. Sizes only steer how work is
 row is joined, whether or not its policy was recognised as large.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +25,7 @@ MAX_LARGE_POLICIES = 1000
 
 # Lanes are hashed to tasks, so it takes several per task to load the tasks evenly.
 LANES_PER_TASK = 8
+LANE_KEY = ["polno", "_lane"]
 
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 MAX_BROADCAST_POLICIES = 2_000_000
@@ -81,19 +82,26 @@ def scatter_key(rows: DataFrame) -> Column:
 
 
 def spread_join(
-    rows: DataFrame, facts: DataFrame, how: str, sizes: Sizes | None = None
+    rows: DataFrame,
+    facts: DataFrame,
+    how: str,
+    sizes: Sizes | None = None,
+    multiplies: bool = False,
 ) -> DataFrame:
     """Join `rows` to a table with few rows per policy, splitting the large policies of `rows`.
 
-    `how` is inner, left, left_semi or left_anti. Without `sizes`, they are estimated now.
+    `how` is inner, left, left_semi or left_anti. Without `sizes`, they are estimated now. Set
+    `multiplies` if a large policy's rows may each turn into many, here or in the next step.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be spread over lanes")
     sizes = large_policies(rows) if sizes is None else sizes
-    if sizes:
-        dealt, copied = _in_lanes(rows, sizes, {}), _in_lanes(facts, {}, sizes)
-        return dealt.join(copied, ["polno", "_lane"], how).drop("_lane")
-    return rows.join(facts, "polno", how)
+    if not sizes:
+        return rows.join(facts, "polno", how)
+    dealt, copied = _in_lanes(rows, deal=sizes, copy={}), _in_lanes(facts, deal={}, copy=sizes)
+    if multiplies:
+        dealt = _over_all_tasks(dealt, LANE_KEY)
+    return dealt.join(copied, LANE_KEY, how).drop("_lane")
 
 
 def sparse_join(
@@ -123,17 +131,22 @@ def two_sided_left_join(
     deal_right = {polno: n for polno, n in right_sizes.items() if n > left_sizes.get(polno, 0)}
     deal_left = {polno: n for polno, n in left_sizes.items() if polno not in deal_right}
     if not deal_right:
-        return spread_join(left, right, "left", deal_left)
+        return spread_join(left, right, "left", deal_left, multiplies=True)
     marked = _in_lanes(right, deal_right, deal_left).withColumn("_matched", F.lit(True))
     copy_in_empty_lane = F.col("_matched").isNull() & F.col("polno").isin(*deal_right)
     return (
-        _in_lanes(left, deal_left, deal_right)
-        .join(marked, ["polno", "_lane"], "left")
+        _over_all_tasks(_in_lanes(left, deal_left, deal_right), LANE_KEY)
+        .join(marked, LANE_KEY, "left")
         .where(~copy_in_empty_lane.eqNullSafe(True))
         .drop("_lane", "_matched")
     )
 
 
+def _over_all_tasks(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Shuffle rows that are about to multiply. Spark would allot tasks by their present size."""
+    return rows.repartition(shuffle_tasks(rows.sparkSession), *key)
+
+
 def _in_lanes(rows: DataFrame, deal: Sizes, copy: Sizes) -> DataFrame:
     """Add `_lane`: one of its lanes for a `deal` policy, each of them for a `copy` policy."""
     most_lanes = LANES_PER_TASK * shuffle_tasks(rows.sparkSession)
@@ -164,7 +177,6 @@ def repeat_rows(rows: DataFrame, copies: str, redistribute: bool = False) -> Dat
     block_size = f"least({copies} - _block * {COPIES_PER_BLOCK}, {COPIES_PER_BLOCK})"
     blocks = rows.withColumn("_block", F.expr(f"explode(sequence(0, {last_block}))"))
     if redistribute:
-        # Without a fixed number of tasks, Spark would see how small the blocks are and merge them.
-        blocks = blocks.repartition(shuffle_tasks(rows.sparkSession), *blocks.columns)
+        blocks = _over_all_tasks(blocks, blocks.columns)
     repeated = blocks.withColumn("_copy", F.expr(f"explode(array_repeat(0, int({block_size})))"))
     return repeated.drop(copies, "_block", "_copy")

@@ -97,6 +97,22 @@ def test_rows_are_repeated_exactly_across_block_boundaries(spark, configure):
     assert largest_task_share(repeated) < 0.3
 
 
+@pytest.mark.parametrize(
+    "plans",
+    [
+        pytest.param({"R1LD": 5, "CM01": 8, "HI01": 1_500}, id="pairs"),
+        pytest.param({"R7PD": 1_500, "R7SD": 40}, id="protection"),
+        pytest.param({"R7PD": 40, "R7SD": 1_500}, id="savings"),
+    ],
+)
+def test_few_components_with_very_many_points_are_spread_too(spark, tmp_path, configure, plans):
+    configure("spark.sql.autoBroadcastJoinThreshold", "10m")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    rows = [books.component(1, plan, op=n) for plan, count in plans.items() for n in range(count)]
+    book = books.write_book(tmp_path, policy_components=rows)
+    assert largest_task_share(JOBS["model_points_unrounded"](spark, book)) < 0.3
+
+
 @pytest.fixture(scope="module")
 def master_policy_book(tmp_path_factory):
     """Large policies of each troublesome kind: many pairs, much protection, many savings."""
