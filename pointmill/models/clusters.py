@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pointmill.functions.codes import is_life_cover
 from pointmill.functions.columns import named, row_count, total
-from pointmill.workspace import persisted
+from pointmill.workspace import materialise
 
 MAX_CLUSTERS = 50
 MAX_ITERATIONS = 20
@@ -42,8 +42,7 @@ def assign_clusters(
         weightCol="weight",
         predictionCol="cluster_id",
     )
-    with persisted(_grid_cells(covers, features)) as cells:
-        model = kmeans.fit(cells)
+    model = kmeans.fit(materialise(_grid_cells(covers, features)))
     vectors = covers.withColumn("features", array_to_vector(F.array(*features)))
     return model.transform(vectors).drop("features")
 

@@ -12,7 +12,7 @@ from pointmill.settings import DEFAULTS, RunSettings
 from pointmill.sources.amended import AmendedModelPoints
 from pointmill.sources.book import Book
 from pointmill.sources.export import export_model_points
-from pointmill.sources.folders import output_folder
+from pointmill.sources.folders import Folder, output_folder
 from pointmill.sources.results import new_results, read_table, write_result
 from pointmill.sources.tables import MonthlyTable
 
@@ -30,9 +30,8 @@ def month_end_run(
     book, output = Book(spark, data_dir, settings), output_folder(spark, settings)
     with new_results(output, *RESULT_TABLES) as staging:
         book.require_columns("policy_components", "distributors", "channels", "product_models")
-        book.model_points().write.parquet((staging / INFORCE).path)
-        stored = read_table(staging / INFORCE, MODEL_POINTS)
-        by_model_name(new_business(stored)).write.parquet((staging / NEW_BUSINESS).path)
+        _write_inforce(book, staging / INFORCE)
+        _write_new_business(book, staging / INFORCE, staging / NEW_BUSINESS)
         savings.savings_without_protection(book.inforce).write.parquet((staging / EXCEPTIONS).path)
     return reports.table_counts(
         {name: read_table(output / name, schema) for name, schema in RESULT_TABLES.items()}
@@ -43,8 +42,10 @@ def model_points_inforce(
     spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS
 ) -> DataFrame:
     """Build and store the month's 53-column table of in-force model points."""
-    points = Book(spark, data_dir, settings).model_points()
-    return write_result(points, output_folder(spark, settings), INFORCE)
+    output = output_folder(spark, settings)
+    with new_results(output, INFORCE) as staging:
+        _write_inforce(Book(spark, data_dir, settings), staging / INFORCE)
+    return read_table(output / INFORCE, MODEL_POINTS)
 
 
 def model_points_unrounded(
@@ -61,12 +62,12 @@ def model_points_new_business(
 
     The rows are taken from the stored in-force table, which is built first if it is not there.
     """
-    output = output_folder(spark, settings)
+    book, output = Book(spark, data_dir, settings), output_folder(spark, settings)
     with new_results(output, NEW_BUSINESS) as staging:
         if not (output / INFORCE).exists():
-            write_result(Book(spark, data_dir, settings).model_points(), output, INFORCE)
-        stored = read_table(output / INFORCE, MODEL_POINTS)
-        by_model_name(new_business(stored)).write.parquet((staging / NEW_BUSINESS).path)
+            _write_inforce(book, staging / INFORCE)
+            (staging / INFORCE).move_to(output / INFORCE)
+        _write_new_business(book, output / INFORCE, staging / NEW_BUSINESS)
     return read_table(output / NEW_BUSINESS, MODEL_POINTS).select(
         "polno", "product", "dist", "spcode", "entry_month", "filename"
     )
@@ -112,3 +113,14 @@ def month_backfill_restart(
         points = build_model_points(inforce, book.lookups, month // 100, settings.basis)
         table.put_month(month, points)
     return reports.point_counts(table.read(), "val_month")
+
+
+def _write_inforce(book: Book, target: Folder) -> None:
+    book.model_points().write.parquet(target.path)
+    target.pin(book.label)
+
+
+def _write_new_business(book: Book, inforce: Folder, target: Folder) -> None:
+    """Raises if the in-force table was built for another month or on another basis."""
+    inforce.pin(book.label)
+    by_model_name(new_business(read_table(inforce, MODEL_POINTS))).write.parquet(target.path)

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from pointmill.operators import audits, checks, history, lookup_audits, reconcile
 from pointmill.operators.components import in_force, normalise
-from pointmill.operators.lookups import Lookups
 from pointmill.settings import DEFAULTS, RunSettings
 from pointmill.sources.book import Book
 from pointmill.sources.folders import output_folder
@@ -25,8 +24,7 @@ def null_precheck(
     columns it has, so one that is added to it is checked too.
     """
     book = Book(spark, data_dir, settings)
-    models = normalise(book.table_as_stored("product_models"))
-    joined = checks.precheck_table(book.inforce, Lookups(book.distributors, book.channels, models))
+    joined = checks.precheck_table(book.inforce, book.lookups_in_full)
     table = ReplacedTable(output_folder(spark, settings) / "null_check", joined.schema)
     table.replace(joined)
     return checks.rows_with_nulls(table.read())

@@ -15,6 +15,8 @@ STARTUP_SETTINGS = {
 }
 
 SQL_SETTINGS = {
+    # Lets a small cached result shrink to a few tasks, and so be written as a few files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Streams keep their state for good, as no row may be dropped for being late: keep it on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -86,6 +86,11 @@ class Book:
         """The year of the run; business that started in it is new."""
         return self.month // 100
 
+    @property
+    def label(self) -> str:
+        """Month and basis of the run, in a form that can be part of a file name."""
+        return f"{self.month}-{self.settings.basis.label}"
+
     @cached_property
     def snapshots(self) -> DataFrame:
         """The archived extracts as stored, with their `val_month`."""
@@ -158,6 +163,12 @@ class Book:
         """All three lookups."""
         return Lookups(self.distributors, self.channels, self.product_models)
 
+    @property
+    def lookups_in_full(self) -> Lookups:
+        """The lookups with any columns that have been added to the model lookup."""
+        models = normalise(self.table_as_stored("product_models"))
+        return Lookups(self.distributors, self.channels, models)
+
     def model_points(self, **switches) -> DataFrame:
         """The month's model points on the run's basis, with any of its switches changed."""
         basis = replace(self.settings.basis, **switches)

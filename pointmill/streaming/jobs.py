@@ -19,7 +19,8 @@ def stream_null_precheck(
 ) -> DataFrame:
     """Count null pre-check failures per partner as components arrive."""
     book = Book(spark, data_dir, settings)
-    failures = monitors.precheck_failures(in_force(book.stream("policy_components")), book.lookups)
+    inforce = in_force(book.stream("policy_components"))
+    failures = monitors.precheck_failures(inforce, book.lookups_in_full)
     return keep_totals(failures, output_folder(spark, settings) / "precheck_failures")
 
 

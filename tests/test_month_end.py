@@ -19,7 +19,7 @@ from pointmill.sources.export import read_text
 from pointmill.sources.folders import Folder
 from pointmill.sources.tables import MonthlyTable
 from pointmill.streaming.jobs import stream_model_points
-from tests.books import component, write_book
+from tests.books import component, deliver, write_book
 from tests.compare import assert_meets_specification, assert_same_rows
 from tests.stops import Stopped, stop_at_commit
 
@@ -147,6 +147,19 @@ def test_new_business_is_stored_in_order_of_model(
     assert names == sorted(names)
 
 
+def test_new_business_is_taken_from_the_stored_table_of_the_same_run(
+    spark, split_policy_book, settings
+):
+    month_end.model_points_inforce(spark, split_policy_book, settings)
+    deliver(split_policy_book, "policy_components", [component(3, doi=20190201)])
+    with pytest.raises(ValueError, match="started as 201902"):
+        month_end.model_points_new_business(
+            spark, split_policy_book, replace(settings, month=201812)
+        )
+    points = month_end.model_points_new_business(spark, split_policy_book, settings)
+    assert [point.polno for point in points.collect()] == [1, 1]
+
+
 def test_the_export_reads_back_as_the_model_points(spark, awkward_book, output, settings):
     manifest = month_end.model_point_export(spark, awkward_book, settings).collect()
     exported = read_text(Folder(spark, output / "export" / "points"), MODEL_POINTS)

@@ -1,5 +1,7 @@
 """Large policies are spread over tasks, and results are the same as without spreading."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -148,3 +150,27 @@ def master_policy_book(tmp_path_factory):
 def test_jobs_are_exact_on_a_book_of_master_policies(spark, master_policy_book, name):
     job = JOBS[name]
     assert_meets_specification(job(spark, master_policy_book), job, master_policy_book)
+
+
+def stages_run(spark):
+    """The stages of the latest jobs that ran tasks rather than being skipped."""
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, sorted(tracker.getJobIdsForGroup())[-20:])
+    stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+    return {stage.stageId for stage in stages if stage and stage.numCompletedTasks}
+
+
+def test_model_points_survive_the_loss_of_all_shuffle_files(spark, master_policy_book):
+    points = JOBS["model_points_unrounded"](spark, master_policy_book)
+    expected = Counter(points.collect())
+
+    # Partitions are fetched one at a time, so the later ones are made from recomputed shuffles.
+    partition_by_partition = points.toLocalIterator()
+    found = Counter([next(partition_by_partition)])
+    environment = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    stages_before = stages_run(spark)
+    found.update(partition_by_partition)
+
+    assert len(stages_run(spark) - stages_before) > points.rdd.getNumPartitions()
+    assert found == expected
