@@ -52,7 +52,7 @@ def _has_bad_number(schema: StructType) -> Column:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Each different data line with its `outcome` and, as far as they parse, its component columns.
+    """Each data line with its `outcome` and, as far as they parse, its component columns.
 
     The outcome is 'field_count', 'bad_number', 'no_polno' or 'loaded'. Text is normalised, and an
     empty field is null.
@@ -71,7 +71,6 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
     return (
         lines.where(IS_DATA_LINE)
-        .distinct()
         .withColumn("fields", F.split("line_text", re.escape(SEPARATOR)))
         .selectExpr("*", *values)
         .withColumn("outcome", evaluated_once(outcome))
@@ -79,14 +78,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def loaded_components(parsed: DataFrame) -> DataFrame:
-    """The sound lines as typed components, each with the file and line it came from."""
-    return parsed.where("outcome = 'loaded'").to(LOADED_COMPONENTS)
+def loaded_components(lines: DataFrame) -> DataFrame:
+    """The different sound lines as typed components, each with the file and line it came from."""
+    return parse_lines(lines.distinct()).where("outcome = 'loaded'").to(LOADED_COMPONENTS)
 
 
-def rejected_lines(parsed: DataFrame) -> DataFrame:
-    """The other lines with their raw text and the reason."""
-    return parsed.where("outcome != 'loaded'").to(REJECTED_LINES)
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """The other data lines with their raw text and the reason. Only these few are shuffled."""
+    return parse_lines(lines).where("outcome != 'loaded'").to(REJECTED_LINES).distinct()
 
 
 def load_report(loaded: DataFrame, rejected: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ from pointmill.settings import DEFAULTS, RunSettings
 from pointmill.sources.book import Book
 from pointmill.sources.folders import Folder, output_folder
 from pointmill.sources.tables import GrowingTable, MonthlyTable, ReplacedTable
-from pointmill.workspace import persisted
 
 
 def extract_file_controls(
@@ -27,9 +26,8 @@ def extract_load(spark: SparkSession, data_dir: str, settings: RunSettings = DEF
     loaded = GrowingTable(output / "loaded_components", extracts.LOADED_COMPONENTS, key)
     rejected = GrowingTable(output / "rejected_lines", extracts.REJECTED_LINES, key)
     lines = Book(spark, data_dir, settings).table("extract_lines")
-    with persisted(extracts.parse_lines(lines)) as parsed:
-        loaded.add_new(extracts.loaded_components(parsed))
-        rejected.add_new(extracts.rejected_lines(parsed))
+    loaded.add_new(extracts.loaded_components(lines))
+    rejected.add_new(extracts.rejected_lines(lines))
     return extracts.load_report(loaded.read(), rejected.read())
 
 
