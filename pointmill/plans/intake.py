@@ -51,9 +51,9 @@ def snapshot_publish(
     A new archive starts from `prior_components`. An extract whose columns or types differ from
     the archive's is rejected.
     """
-    book = Book(spark, data_dir)
-    if settings.month not in (None, book.month):
-        raise ValueError(f"the extract to publish is that of {book.month}, not {settings.month}")
+    book = Book(spark, data_dir, settings)
+    if not book.is_current:
+        raise ValueError(f"only the valuation month can be published, not {book.month}")
     if settings.archive_dir:
         archive = MonthlyTable(Folder(spark, settings.archive_dir), COMPONENTS)
     else:

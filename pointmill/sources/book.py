@@ -24,7 +24,7 @@ class Book:
     """The tables in `data_dir`, each a Parquet file or folder called NAME.parquet.
 
     `policy_components` holds the month of the valuation date. If the settings name another
-    month, that month's snapshot takes its place, so any job can be pointed at any month.
+    month, that month's snapshot takes its place, so a batch job can be pointed at any month.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS):
@@ -50,6 +50,8 @@ class Book:
 
     def stream(self, name: str) -> DataFrame:
         """An input table as a stream of its files, those there now and those that arrive."""
+        if not self.is_current:
+            raise ValueError(f"a stream follows the current feed, not the month {self.month}")
         if not (self.folder / f"{name}.parquet").exists():
             raise FileNotFoundError(f"there is no table {name} in {self.folder.path}")
         # Only as a pattern can the path of a stream be a single file as well as a folder.
@@ -81,6 +83,11 @@ class Book:
         """The month of the run, as YYYYMM."""
         return self.settings.month or self._valuation_month
 
+    @property
+    def is_current(self) -> bool:
+        """The run is for the month of the valuation date."""
+        return self.settings.month is None or self.settings.month == self._valuation_month
+
     @property
     def year(self) -> int:
         """The year of the run; business that started in it is new."""
@@ -104,7 +111,7 @@ class Book:
     @cached_property
     def extract(self) -> DataFrame:
         """The components of the run's month as stored."""
-        if self.settings.month is None or self.settings.month == self._valuation_month:
+        if self.is_current:
             return self.table("policy_components")
         snapshot = self.snapshots.where(F.col("val_month") == self.month).drop("val_month")
         if snapshot.isEmpty():

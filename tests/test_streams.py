@@ -72,6 +72,11 @@ def test_a_missing_table_is_not_taken_for_a_quiet_feed(spark, tmp_path, settings
         jobs.stream_premium_check(spark, str(tmp_path), settings)
 
 
+def test_a_stream_cannot_be_pointed_at_an_earlier_month(spark, small_book):
+    with pytest.raises(ValueError, match="current feed"):
+        jobs.stream_new_business(spark, small_book, RunSettings(month=201812))
+
+
 def after_each_file(spark, tmp_path, settings, job, files):
     book = write_book(tmp_path / "book")
     for rows in files:
