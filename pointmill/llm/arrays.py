@@ -102,10 +102,10 @@ def sliced(
 def sliced_udf(compute: Callable[..., pa.Array], return_type: str) -> Callable[..., Column]:
     """A column function that calls `compute` on slices which are small in the first argument."""
 
-    def apply(batches):
+    def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:
             columns = batch if isinstance(batch, tuple) else (batch,)
             for part in slices(columns[0]):
                 yield compute(*(column[part] for column in columns))
 
-    return F.arrow_udf(apply, return_type, F.ArrowUDFType.SCALAR_ITER)
+    return F.arrow_udf(apply, return_type)

@@ -66,9 +66,8 @@ class Vocabulary:
         for piece in ordinary:
             surfaces[piece] = model.id_to_piece(piece).replace(SPACE_MARK, " ").encode()
         score_of = dict(zip(ordinary, scores.tolist()))
-        return cls(
-            tuple(surfaces.get(piece, b"") for piece in ids), tuple(map(score_of.get, ids)), byte_ids
-        )
+        spellings = tuple(surfaces.get(piece, b"") for piece in ids)
+        return cls(spellings, tuple(map(score_of.get, ids)), byte_ids)
 
 
 def encode(
