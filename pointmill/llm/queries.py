@@ -8,12 +8,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointmill.llm import mixing, pieces
+from pointmill.llm import mixing, pieces, warc
 from pointmill.llm.labels import in_fold
+from pointmill.llm.licenses import scan_licenses
 from pointmill.llm.near_duplicates import find_near_duplicates
+from pointmill.llm.neighbour_graph import build_neighbour_graph
+from pointmill.llm.neighbour_search import search_neighbours
+from pointmill.llm.passages import remove_repeated_passages
 from pointmill.llm.quality import QualityModel, fit_quality_model
+from pointmill.llm.similar_vectors import find_similar_vectors
+from pointmill.llm.toxicity import fit_toxicity_model
+from pointmill.workspace import new_shared_path
 
 MIN_QUALITY = 0.3
+MIN_TOXICITY = 0.7
 
 SOURCE_WEIGHTS = (3, 1, 2)
 BUDGET_SHARE = 1.5
@@ -22,6 +30,33 @@ MAX_EPOCHS = 2
 PIECE_MODEL = "piece_bpe_32k.model"
 
 
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document names, and where its base phrases stand."""
+    found = F.col("licenses")
+    base = F.filter(found, lambda match: match["pinned"])
+
+    def labels(matches: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(matches["label"])), ",")
+
+    return scan_licenses(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["first_word"]).alias("first_word"),
+        F.array_max(base["first_word"]).alias("last_word"),
+        labels(base).alias("base_labels"),
+        labels(found).alias("labels"),
+        F.coalesce(F.array_max(found["confidence"]), F.lit(0.0)).alias("score"),
+    )
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all embeddings for each one whose id is divisible by 50."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % 50 == 0)
+    return search_neighbours(build_neighbour_graph(embeddings), queries, k=5)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes of each document, and its source's target."""
     docs = read_table(spark, data_dir, "documents")
@@ -34,6 +69,21 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_near_duplicates(docs, shingle_words=4, threshold=0.8)
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages of 50 words or more that an earlier one has."""
+    cut = remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    n_passages = F.size("passages").cast("long").alias("n_passages")
+    return cut.select("doc_id", "removed_words", n_passages, "text")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic. The labels of a third of the ids are held out."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = in_fold("doc_id", 1, folds=3)
+    model = fit_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return _predictions(docs, held_out, model.assess("text")["score"], MIN_TOXICITY)
+
+
 def sampled_pieces(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Each document's sampled piece ids, and whether they decode to its text."""
     vocabulary = load_vocabulary(model_path)
@@ -42,6 +92,11 @@ def sampled_pieces(spark: SparkSession, data_dir: str, model_path: str | None =
     return encoded.select("doc_id", "piece_ids", "n_pieces", lossless.alias("round_trip"))
 
 
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's number of links at a cosine of 0.9 or more, and its group."""
+    return find_similar_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.9)
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being good. The labels of a fifth of the ids are held out."""
     docs = read_table(spark, data_dir, "documents")
@@ -49,6 +104,13 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(docs, _held_out_for_quality(), score, MIN_QUALITY)
 
 
+def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Archive the pages as WARC, by default in the shared folder, and index what reads back."""
+    folder = folder or new_shared_path(spark)
+    warc.write_warc(read_table(spark, data_dir, "pages"), folder)
+    return warc.index_pages(warc.read_warc(spark, folder))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the folder's tables."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
