@@ -18,7 +18,6 @@ from pointmill.functions.amounts import annualised, payments_per_year
 from pointmill.functions.columns import first_match, named
 from pointmill.operators.fields import fields
 from pointmill.operators.ordering import MAX_ROWS_TO_SORT, running_totals
-from pointmill.operators.policy_sizes import policy_sizes
 from pointmill.operators.skew import Sizes, large_policies, may_exceed, repeat_rows, spread_join
 from pointmill.settings import Basis
 
@@ -104,16 +103,52 @@ def pair_count(counted: Column) -> Column:
     return F.when(_has_both_riders(), pairs).otherwise(0)
 
 
+@cache
+def roles() -> list[Column]:
+    """All that the scheme sees of a component: its role as a `rider` and as a `base`, if any.
+
+    Riders stand at the cover that they have, and bases at the cover that they ask for.
+    """
+    terms = _terms()
+    rider = first_match(
+        {
+            "qualifying_hospital": terms.qualifying_hospital,
+            "qualifying_illness": terms.qualifying_illness,
+            "other_illness": terms.illness,
+        }
+    )
+    return named(
+        rider=rider,
+        rider_cover=F.when(terms.illness, terms.counted_cover),
+        rider_packcode=F.when(terms.illness, F.col("packcode")),
+        base=F.when(terms.regular_base, terms.suffix),
+        base_cover=F.when(terms.regular_base, terms.required_cover),
+    )
+
+
+def pair_count_by_role() -> Column:
+    """Aggregate over a policy's `roles`, each with a `count`: its pairs, 0 unless it qualifies."""
+    total = {name: F.expr(f"sum({_tally_of(name, 'rider')})") for name in TALLIES}
+    qualifies = (total["qualifying_hospital"] > 0) & (total["qualifying_illness"] > 0)
+    bases = F.expr(f"sum({_tally_of('bases', 'base')})")
+    return F.when(qualifies, total["riders"] * bases).otherwise(0)
+
+
 def package_counts(inforce: DataFrame, sizes: Sizes) -> DataFrame:
     """Per policy and label `rpul_packcode`: its number of `pairs`, and all `policy_pairs`.
 
     The label is null for pairs whose illness cover is too low.
     """
+    return package_counts_by_role(inforce.select("polno", *roles(), F.expr("1L AS count")), sizes)
+
+
+def package_counts_by_role(by_role: DataFrame, sizes: Sizes) -> DataFrame:
+    """`package_counts` from each policy's `roles`, each with the `count` of its components."""
     cleared = [f"bases_{suffix}_so_far" for suffix in scheme.SUFFIXES]
     labelled = [f"concat(packcode, '{suffix}'), {n}" for suffix, n in zip(scheme.SUFFIXES, cleared)]
     outcomes = [*labelled, f"NULL, bases_overall - ({' + '.join(cleared)})"]
     return (
-        _sweep(_on_cover_axis(inforce), sizes)
+        _sweep(_on_cover_axis(by_role), sizes)
         .where("riders > 0 AND qualifying_hospital_overall > 0 AND qualifying_illness_overall > 0")
         .selectExpr(
             "polno",
@@ -127,44 +162,34 @@ def package_counts(inforce: DataFrame, sizes: Sizes) -> DataFrame:
     )
 
 
-@cache
-def _roles() -> Column:
-    """A component's roles in the scheme as `role` and `cover`. A rider can be a base as well."""
-    terms = _terms()
-    rider = first_match(
-        {
-            "qualifying_hospital": terms.qualifying_hospital,
-            "qualifying_illness": terms.qualifying_illness,
-            "other_illness": terms.illness,
-        }
-    )
-    as_rider = F.struct(*named(role=rider, cover=F.when(terms.illness, terms.counted_cover)))
-    as_base = F.struct(*named(role=terms.suffix, cover=terms.required_cover))
-    return F.inline(F.array(as_rider, F.when(terms.regular_base, as_base)))
-
-
-def _on_cover_axis(inforce: DataFrame) -> DataFrame:
-    """Riders at the `cover` that they have, and bases at the cover that they ask for."""
-    return inforce.select("polno", "packcode", _roles()).where("role IS NOT NULL")
+def _on_cover_axis(by_role: DataFrame) -> DataFrame:
+    """A row for each `role` at its `cover`. A rider can be a base as well."""
+    return by_role.selectExpr(
+        "polno",
+        "rider_packcode AS packcode",
+        "inline(array((rider AS role, rider_cover AS cover), (base AS role, base_cover AS cover)))",
+        "count",
+    ).where("role IS NOT NULL")
 
 
 def _sweep(placed: DataFrame, sizes: Sizes) -> DataFrame:
     """Count along each policy's axis. Large policies are condensed first and cut into bands."""
-    one_each = placed.withColumn("count", F.expr("1L"))
     is_large = may_exceed(sizes, MAX_ROWS_TO_SORT)
     if is_large is None:
-        return _tally(one_each, banded=False)
-    condensed = placed.where(is_large).groupBy(*placed.columns).count()
-    ordinary = _tally(one_each.where(~is_large), banded=False)
+        return _tally(placed, banded=False)
+    alike = placed.where(is_large).groupBy("polno", "packcode", "role", "cover")
+    condensed = alike.agg(F.sum("count").alias("count"))
+    ordinary = _tally(placed.where(~is_large), banded=False)
     return ordinary.unionByName(_tally(condensed, banded=True))
 
 
+def _tally_of(name: str, role: str) -> str:
+    return f"IF({role} IN ({', '.join(map(repr, TALLIES[name]))}), count, 0)"
+
+
 def _tally(counted: DataFrame, banded: bool) -> DataFrame:
     """Add the bases of each suffix passed so far, and the policy's total of the other tallies."""
-    tallies = (
-        f"IF(role IN ({', '.join(map(repr, roles))}), count, 0) AS {name}"
-        for name, roles in TALLIES.items()
-    )
+    tallies = (f"{_tally_of(name, 'role')} AS {name}" for name in TALLIES)
     running = [f"bases_{suffix}" for suffix in scheme.SUFFIXES]
     overall = [name for name in TALLIES if name not in running]
     tallied = counted.selectExpr("polno", "packcode", "cover", *tallies)
@@ -182,17 +207,6 @@ def package_code() -> Column:
     return F.expr("coalesce(rpul_packcode, packcode)")
 
 
-def relabel_packages(inforce: DataFrame) -> DataFrame:
-    """Every component with its `package_code`, once per pair of its policy or once without any."""
-    sizes, kept = policy_sizes(inforce), ["polno", "plan", "packcode"]
-    labels = package_counts(inforce, sizes.components)
-    labelled = spread_join(
-        inforce.select(*kept), labels, "left", sizes.components, multiplies=bool(sizes.in_scheme)
-    )
-    weighted = named(package_code=package_code(), copies=F.expr("coalesce(pairs, 1)"))
-    return repeat_rows(labelled.select(*kept, *weighted), "copies")
-
-
 def eligibility(inforce: DataFrame) -> DataFrame:
     """Per policy in the scheme's packages: 'eligible', or the first test that it fails.
 

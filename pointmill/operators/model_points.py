@@ -1,8 +1,8 @@
 """Assembly of the 53-column model-point table.
 
-Whatever depends on a whole policy (base cover, commission packages) is first reduced to a few
-facts per policy. Components are shuffled once, in their narrow stored form, to meet these facts;
-lookups and calculated columns are added afterwards.
+The extract is scanned three times. One narrow pass gives the `PolicyFacts`, and a second adds the
+savings to those of each policy's protection. In the third, the components are shuffled once, in
+their narrow stored form, to meet both; lookups and calculated columns are added afterwards.
 """
 
 from functools import cache
@@ -10,13 +10,16 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pointmill.functions.codes import is_protection
 from pointmill.functions.products import new_business_flag
 from pointmill.functions.reinsurance import reinsured_flag, reinsured_pc
 from pointmill.operators import base_cover, commission, savings
+from pointmill.operators.components import with_own_point
 from pointmill.operators.fields import fields
+from pointmill.operators.lanes import Load, lane_join, scatter_key
 from pointmill.operators.lookups import Lookups, with_lookups
-from pointmill.operators.policy_sizes import policy_sizes
-from pointmill.operators.skew import repeat_rows, scatter_key, spread_join
+from pointmill.operators.policy_facts import PART_KEY, PolicyFacts
+from pointmill.operators.skew import repeat_rows
 from pointmill.schemas import MODEL_POINTS
 from pointmill.settings import STANDARD_BASIS, Basis
 
@@ -50,24 +53,28 @@ COPIES = "coalesce(pairs, 1) * IF(savings IS NULL, 1, coalesce(policy_pairs, 1))
 
 
 def build_model_points(
-    inforce: DataFrame, lookups: Lookups, valuation_year: int, basis: Basis = STANDARD_BASIS
+    inforce: DataFrame,
+    lookups: Lookups,
+    valuation_year: int,
+    basis: Basis = STANDARD_BASIS,
+    facts: PolicyFacts | None = None,
 ) -> DataFrame:
     """The model points of the given in-force components, which must be whole policies.
 
     A component gives one point for each combination of its lookup matches, its policy's
     commission pairs and, for protection, its policy's savings components, which are multiplied
     in the same way first. On clean data that is one point; `lookup_audits.fanout` finds the rest.
+    Builds of the same components on different bases can share their `facts`.
     """
-    sizes = policy_sizes(inforce)
-    policy_facts = base_cover.base_initial_sa(inforce, "base_sa").join(
-        commission.package_counts(inforce, sizes.components), "polno", "left"
-    )
+    facts = facts or PolicyFacts(inforce)
     components = inforce.selectExpr(*POINT_INPUTS)
-    to_merge = with_lookups(savings.savings_components(components), lookups)
-    attached = savings.attach_savings(components, to_merge, basis, sizes)
-    labelled = spread_join(
-        attached, policy_facts, "left", sizes.components, multiplies=bool(sizes.in_scheme)
+    to_merge = with_lookups(savings.savings_components(components), lookups).select(
+        "polno", F.lit(True).alias("is_protection"), savings.savings_struct(basis)
     )
+    savings_loads = [Load(load.key, 1, load.right_rows) for load in facts.part_loads]
+    to_attach = lane_join(facts.by_part, to_merge, PART_KEY, "left", savings_loads)
+    valued = with_own_point(components).withColumn("is_protection", is_protection(F.col("plan")))
+    labelled = lane_join(valued, to_attach, PART_KEY, "left", facts.part_loads, F.expr(COPIES))
     own_columns = _component_columns(basis, valuation_year)
     described = with_lookups(labelled, lookups).withColumns(own_columns)
     # Repeating half-way also cuts the generated code into two methods that the JVM will compile.
@@ -94,7 +101,6 @@ def _component_columns(basis: Basis, valuation_year: int) -> dict[str, Column]:
         "annual_prem_xh_pc": F.col("sub_risk"),
         "alloc_pc": field.alloc_pc,
         "sa_basic": base_cover.sa_basic(basis),
-        "copies": F.expr(COPIES),
     }
 
 

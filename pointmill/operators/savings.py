@@ -9,8 +9,8 @@ from pointmill.functions.codes import is_protection, is_savings
 from pointmill.functions.columns import named, total
 from pointmill.operators.components import with_own_point
 from pointmill.operators.fields import fields
-from pointmill.operators.policy_sizes import PolicySizes, policy_sizes
-from pointmill.operators.skew import of_policies, two_sided_left_join
+from pointmill.operators.lanes import heaviest, lane_join
+from pointmill.operators.skew import of_policies
 from pointmill.schemas import MODEL_POINTS, TOTAL_UNITS, columns
 from pointmill.settings import STANDARD_BASIS, Basis
 
@@ -34,26 +34,28 @@ def savings_components(inforce: DataFrame) -> DataFrame:
     return inforce.where(is_savings(F.col("plan")))
 
 
-def attach_savings(
-    inforce: DataFrame, savings: DataFrame, basis: Basis, sizes: PolicySizes
-) -> DataFrame:
+def attach_savings(inforce: DataFrame, basis: Basis) -> DataFrame:
     """Components with a point of their own, with the measures to merge in as a struct `savings`.
 
-    A protection component comes once per row that `savings` has for its policy. The struct is
-    null if there is none, and for all other components, which bypass the join.
+    A protection component comes once per savings component of its policy. The struct is null if
+    there is none, and for all other components, which bypass the join.
     """
-    protection = is_protection(F.col("plan"))
-    paired = two_sided_left_join(
-        inforce.where(protection),
-        savings.select("polno", _savings_struct(basis)),
-        sizes.protection,
-        sizes.savings,
+    protection, savings = is_protection(F.col("plan")), is_savings(F.col("plan"))
+    sizes = named(
+        key=F.struct("polno"),
+        left_rows=F.count_if(protection),
+        right_rows=F.greatest(F.count_if(savings), F.lit(1)),
+        repeats=F.lit(1),
     )
+    loads = heaviest(inforce.where(protection | savings).groupBy("polno").agg(*sizes))
+    to_merge = inforce.where(savings).select("polno", savings_struct(basis))
+    paired = lane_join(inforce.where(protection), to_merge, ["polno"], "left", loads)
     return with_own_point(inforce).where(~protection).unionByName(paired, allowMissingColumns=True)
 
 
 @cache
-def _savings_struct(basis: Basis) -> Column:
+def savings_struct(basis: Basis) -> Column:
+    """A savings component's measures as one column, `savings`."""
     return F.struct(*named(**fields(basis).measures)).alias("savings")
 
 
@@ -71,8 +73,7 @@ def with_merged_measures(attached: DataFrame, basis: Basis) -> DataFrame:
 
 def merge_savings(inforce: DataFrame, basis: Basis = STANDARD_BASIS) -> DataFrame:
     """The merge on its own: policy, product and the merged amounts, typed as in model points."""
-    amounts = inforce.selectExpr(*MEASURE_INPUTS)
-    attached = attach_savings(amounts, savings_components(amounts), basis, policy_sizes(inforce))
+    attached = attach_savings(inforce.selectExpr(*MEASURE_INPUTS), basis)
     merged = with_merged_measures(attached, basis).withColumnRenamed("plan", "product")
     parts = [name + suffix for name in fields(basis).measures for suffix in ("", "_a", "_c")]
     kept = ["polno", "product", *(name for name in parts if name in MODEL_POINTS.names)]

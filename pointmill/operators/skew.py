@@ -1,18 +1,15 @@
 """Joins and row expansion that stay balanced when one policy holds much of the book.
 
 An employer's master policy keeps all its members under one policy number, so a plain join on
-that number would send them to a single task. Here a large policy is dealt out over many lanes,
-and what it is joined to is copied into each lane. Sizes only steer how work is spread: every
-row is joined, whether or not its policy was recognised as large.
+that number would send them to a single task. Here a large policy is dealt out over many `lanes`.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pointmill.functions.columns import named, row_count, translate
-from pointmill.session import shuffle_tasks
+from pointmill.operators.lanes import Load, heaviest, lane_join, over_all_tasks
 
 # Estimated number of rows by policy number, for large policies only.
 Sizes = Mapping[int, int]
@@ -20,12 +17,8 @@ Sizes = Mapping[int, int]
 PROBE_FRACTION = 0.01
 MIN_PROBE_HITS = 5
 
-# Any further policy holds about a thousandth of the rows at most, and is joined without lanes.
-MAX_LARGE_POLICIES = 1000
-
-# Lanes are hashed to tasks, so it takes several per task to load the tasks evenly.
-LANES_PER_TASK = 8
-LANE_KEY = ["polno", "_lane"]
+# The most policy numbers that are written into a filter. More are handled in another way.
+MAX_NAMED_POLICIES = 1000
 
 MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 MAX_BROADCAST_POLICIES = 2_000_000
@@ -39,69 +32,35 @@ def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -
 
 
 def large_policies(rows: DataFrame) -> Sizes:
-    """Estimate the sizes of the largest policies. Runs one narrow scan."""
-    return large_policies_by_part(rows, whole=F.lit(True))["whole"]
-
-
-def large_policies_by_part(rows: DataFrame, **parts: Column) -> dict[str, Sizes]:
-    """Estimate, in one scan, how many rows of the largest policies meet each condition."""
-    counts = {part: F.count_if(condition) for part, condition in parts.items()}
-    largest = (
-        rows.sample(PROBE_FRACTION, seed=0)
-        .groupBy("polno")
-        .agg(*named(hits=row_count(), **counts))
-        .where(f"hits >= {MIN_PROBE_HITS}")
-        .orderBy(F.desc("hits"))
-        .take(MAX_LARGE_POLICIES)
+    """Estimate the sizes of the policies that can need several lanes. Runs one narrow scan."""
+    hits = rows.sample(PROBE_FRACTION, seed=0).groupBy("polno").count()
+    loads = hits.where(F.col("count") >= MIN_PROBE_HITS).selectExpr(
+        "struct(polno) AS key",
+        f"bigint(count / {PROBE_FRACTION}) AS left_rows",
+        "1 AS right_rows",
+        "1 AS repeats",
     )
-    return {
-        part: {
-            policy.polno: int(policy[part] / PROBE_FRACTION)
-            for policy in largest
-            if policy.polno is not None and policy[part] >= MIN_PROBE_HITS
-        }
-        for part in parts
-    }
+    return {load.key[0]: load.left_rows for load in heaviest(loads)}
 
 
 def may_exceed(sizes: Sizes, limit: int) -> Column | None:
     """A test for the policies that may have more than `limit` rows; None if there are none."""
     exceeding = [polno for polno, size in sizes.items() if size > limit]
-    if len(exceeding) >= MAX_LARGE_POLICIES:
+    if len(exceeding) >= MAX_NAMED_POLICIES:
         return F.lit(True)
     return F.col("polno").isin(exceeding) if exceeding else None
 
 
-def scatter_key(rows: DataFrame) -> Column:
-    """A number that tells rows apart, even equal rows in different partitions.
-
-    It does not depend on the order of rows, so a task that is run again after its executor was
-    lost sends every row where it sent it before.
-    """
-    return F.xxhash64(F.spark_partition_id(), rows["*"])
-
-
 def spread_join(
-    rows: DataFrame,
-    facts: DataFrame,
-    how: str,
-    sizes: Sizes | None = None,
-    multiplies: bool = False,
+    rows: DataFrame, facts: DataFrame, how: str, sizes: Sizes | None = None
 ) -> DataFrame:
     """Join `rows` to a table with few rows per policy, splitting the large policies of `rows`.
 
-    `how` is inner, left, left_semi or left_anti. Without `sizes`, they are estimated now. Set
-    `multiplies` if a large policy's rows may each turn into many, here or in the next step.
+    `how` is inner, left, left_semi or left_anti. Without `sizes`, they are estimated now.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a {how} join cannot be spread over lanes")
     sizes = large_policies(rows) if sizes is None else sizes
-    if not sizes:
-        return rows.join(facts, "polno", how)
-    dealt, copied = _in_lanes(rows, deal=sizes, copy={}), _in_lanes(facts, deal={}, copy=sizes)
-    if multiplies:
-        dealt = _over_all_tasks(dealt, LANE_KEY)
-    return dealt.join(copied, LANE_KEY, how).drop("_lane")
+    loads = [Load((polno,), size) for polno, size in sizes.items()]
+    return lane_join(rows, facts, ["polno"], how, loads)
 
 
 def sparse_join(
@@ -121,62 +80,21 @@ def of_policies(rows: DataFrame, policies: DataFrame) -> DataFrame:
     return sparse_join(rows, policies.select("polno").distinct(), "left_semi")
 
 
-def two_sided_left_join(
-    left: DataFrame, right: DataFrame, left_sizes: Sizes, right_sizes: Sizes
+def repeat_rows(
+    rows: DataFrame, copies: str, redistribute: bool = False, numbered: bool = False
 ) -> DataFrame:
-    """Left join where a policy may be large on either side; its larger side is the one split.
-
-    Every policy named in `right_sizes` must have rows in `right`.
-    """
-    deal_right = {polno: n for polno, n in right_sizes.items() if n > left_sizes.get(polno, 0)}
-    deal_left = {polno: n for polno, n in left_sizes.items() if polno not in deal_right}
-    if not deal_right:
-        return spread_join(left, right, "left", deal_left, multiplies=True)
-    marked = _in_lanes(right, deal_right, deal_left).withColumn("_matched", F.lit(True))
-    copy_in_empty_lane = F.col("_matched").isNull() & F.col("polno").isin(*deal_right)
-    return (
-        _over_all_tasks(_in_lanes(left, deal_left, deal_right), LANE_KEY)
-        .join(marked, LANE_KEY, "left")
-        .where(~copy_in_empty_lane.eqNullSafe(True))
-        .drop("_lane", "_matched")
-    )
-
-
-def _over_all_tasks(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Shuffle rows that are about to multiply. Spark would allot tasks by their present size."""
-    return rows.repartition(shuffle_tasks(rows.sparkSession), *key)
-
-
-def _in_lanes(rows: DataFrame, deal: Sizes, copy: Sizes) -> DataFrame:
-    """Add `_lane`: one of its lanes for a `deal` policy, each of them for a `copy` policy."""
-    most_lanes = LANES_PER_TASK * shuffle_tasks(rows.sparkSession)
-    polno = F.col("polno")
-
-    def lane_count(sizes: Sizes) -> Column:
-        return translate(polno, {policy: min(size, most_lanes) for policy, size in sizes.items()})
-
-    lane = F.lit(0)
-    if deal:
-        own_lane = F.pmod(scatter_key(rows), lane_count(deal)).cast("int")
-        lane = F.when(polno.isin(*deal), own_lane).otherwise(0)
-    rows = rows.withColumn("_lane", lane)
-    if copy:
-        all_lanes = F.sequence(F.lit(0), lane_count(copy) - 1)
-        lanes = F.when(polno.isin(*copy), all_lanes).otherwise(F.array("_lane"))
-        rows = rows.withColumn("_lane", F.explode(lanes))
-    return rows
-
-
-def repeat_rows(rows: DataFrame, copies: str, redistribute: bool = False) -> DataFrame:
-    """Repeat each row as often as its `copies` column says (at least once) and drop that column.
+    """Repeat each row as often as its `copies` column says, which is at least once.
 
-    Copies are made block by block, so memory does not grow with their number. `redistribute`
-    shuffles the blocks first, for when a single row may stand for much of the result.
+    That column is dropped or, if `numbered`, counts a row's copies from 0. Copies are made block by
+    block, so memory does not grow with their number. `redistribute` shuffles the blocks first, for
+    when a single row may stand for much of the result.
     """
     last_block = f"({copies} - 1) div {COPIES_PER_BLOCK}"
     block_size = f"least({copies} - _block * {COPIES_PER_BLOCK}, {COPIES_PER_BLOCK})"
     blocks = rows.withColumn("_block", F.expr(f"explode(sequence(0, {last_block}))"))
     if redistribute:
-        blocks = _over_all_tasks(blocks, blocks.columns)
-    repeated = blocks.withColumn("_copy", F.expr(f"explode(array_repeat(0, int({block_size})))"))
-    return repeated.drop(copies, "_block", "_copy")
+        blocks = over_all_tasks(blocks, blocks.columns)
+    repeated = blocks.withColumn("_copy", F.expr(f"explode(sequence(0, int({block_size}) - 1))"))
+    number = F.expr(f"_block * {COPIES_PER_BLOCK} + _copy")
+    counted = repeated.withColumn(copies, number) if numbered else repeated.drop(copies)
+    return counted.drop("_block", "_copy")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pointmill.operators import base_cover, commission, components, reinsurance, savings
+from pointmill.operators.policy_facts import relabel_packages
 from pointmill.settings import DEFAULTS, RunSettings
 from pointmill.sources.book import Book
 
@@ -99,7 +100,7 @@ def package_relabel(
     spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS
 ) -> DataFrame:
     """Each component with its policy's commission package, or else the package it was sold in."""
-    return commission.relabel_packages(Book(spark, data_dir, settings).inforce)
+    return relabel_packages(Book(spark, data_dir, settings).inforce)
 
 
 def protection_savings_merge(

@@ -2,8 +2,10 @@
 
 import contextlib
 import io
+import re
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def plan_of(result: DataFrame, mode: str = "formatted") -> str:
@@ -11,3 +13,24 @@ def plan_of(result: DataFrame, mode: str = "formatted") -> str:
     with contextlib.redirect_stdout(io.StringIO()) as printed:
         result.explain(mode)
     return printed.getvalue()
+
+
+@contextlib.contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, once the block has ended, holds the plans of all queries run within it."""
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return spark._jsparkSession.sharedState().statusStore().executionsList().reverseIterator()
+
+    spark.range(1).collect()
+    last_before, plans = executions().next().executionId(), []
+    yield plans
+    newest_first = executions()
+    while (execution := newest_first.next()).executionId() > last_before:
+        plans.append(execution.physicalPlanDescription())
+
+
+def scans_of(plan: str, table: str) -> int:
+    """How many scans of a formatted plan read files with this in their path."""
+    return len(re.findall(rf"^Location: .*{re.escape(table)}", plan, re.MULTILINE))

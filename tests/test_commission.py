@@ -7,7 +7,7 @@ import pytest
 
 from pointmill.operators import commission
 from pointmill.operators.ordering import MAX_ROWS_TO_SORT
-from pointmill.operators.skew import MAX_LARGE_POLICIES
+from pointmill.operators.skew import MAX_NAMED_POLICIES
 from tests.books import component, frame
 
 EXAMPLES = [
@@ -59,7 +59,7 @@ def label(rider, base):
     return rider["packcode"] + ("C" if prem is None else "BCD"[(prem >= 5e5) + (prem >= 2e6)])
 
 
-@pytest.mark.parametrize("large", [[], [0], range(MAX_LARGE_POLICIES)], ids=["none", "one", "all"])
+@pytest.mark.parametrize("large", [[], [0], range(MAX_NAMED_POLICIES)], ids=["none", "one", "all"])
 def test_counted_pairs_equal_formed_pairs(spark, as_on_a_cluster, large):
     draw = random.Random(7)
 

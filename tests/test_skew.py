@@ -1,12 +1,15 @@
 """Large policies are spread over tasks, and results are the same as without spreading."""
 
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from pointmill.catalog import JOBS
-from pointmill.operators import skew
+from pointmill.operators import lanes, skew
+from pointmill.operators.lanes import Load
+from pointmill.operators.policy_facts import PolicyFacts
 from tests import books
 from tests.compare import assert_meets_specification, assert_same_rows
 from tests.plans import plan_of
@@ -57,7 +60,7 @@ def test_no_task_gets_the_master_policy(rows, facts, kept):
 
 def test_lanes_do_not_depend_on_the_order_of_rows(rows):
     backwards = rows.sortWithinPartitions(F.desc("id"))
-    keyed = (side.withColumn("key", skew.scatter_key(side)) for side in (rows, backwards))
+    keyed = (side.withColumn("key", lanes.scatter_key(side)) for side in (rows, backwards))
     assert_same_rows(*keyed)
 
 
@@ -68,7 +71,9 @@ def test_two_sided_join_splits_whichever_side_is_larger(spark):
 
     left, right = side("l", 2, 6_000, 0, 900, 1, 3), side("r", 6_000, 2, 900, 0, 0, 2)
     # Policy 5 is overestimated, which leaves most of its lanes without a right row.
-    joined = skew.two_sided_left_join(left, right, {1: 6_000, 3: 900}, {0: 6_000, 2: 900, 5: 900})
+    sizes = {0: (2, 6_000), 1: (6_000, 2), 2: (1, 900), 3: (900, 1), 5: (3, 900)}
+    loads = [Load((polno,), *both) for polno, both in sizes.items()]
+    joined = lanes.lane_join(left, right, ["polno"], "left", loads)
     assert_same_rows(joined, left.join(right, "polno", "left"))
     assert largest_task_share(joined) < 0.25
 
@@ -76,7 +81,8 @@ def test_two_sided_join_splits_whichever_side_is_larger(spark):
 @pytest.mark.parametrize("limit", [8_000, 7_999])
 def test_facts_are_broadcast_only_up_to_their_limit(rows, facts, limit):
     joined = skew.sparse_join(rows, facts, "left", max_broadcast=limit)
-    assert ("Broadcast" in plan_of(joined)) == (limit == 8_000)
+    broadcast = re.findall(r"BroadcastExchange\nInput \[\d+\]: (.*)", plan_of(joined))
+    assert any("fact" in columns for columns in broadcast) == (limit == 8_000)
     assert_same_rows(joined, rows.join(facts, "polno", "left"))
 
 
@@ -115,6 +121,42 @@ def test_few_components_with_very_many_points_are_spread_too(spark, tmp_path, co
     assert largest_task_share(JOBS["model_points_unrounded"](spark, book)) < 0.3
 
 
+@pytest.mark.parametrize("name", ["model_points_unrounded", "package_relabel"])
+@pytest.mark.parametrize(
+    "plans",
+    [
+        pytest.param({"R1LD": 100, "CM01": 100, "HI01": 1}, id="few rows"),
+        pytest.param({"R1LD": 50, "CM01": 50, "HI01": 1_500, "R7PD": 1, "R7SD": 1}, id="one row"),
+    ],
+)
+def test_policies_are_split_by_the_rows_they_produce(spark, tmp_path, configure, name, plans):
+    configure("spark.sql.shuffle.partitions", "16")
+    rows = [books.component(1, plan) for plan, count in plans.items() for _ in range(count)]
+    result = JOBS[name](spark, books.write_book(tmp_path, policy_components=rows))
+    pairs, split_bases = plans["R1LD"] * plans["CM01"], plans.get("R7PD", 0)
+    merged = split_bases * (pairs**2 - 2 * pairs) if name == "model_points_unrounded" else 0
+    assert result.count() == len(rows) * pairs + merged
+    assert largest_task_share(result) < 0.2
+
+
+def test_copies_for_lanes_do_not_grow_with_the_cluster():
+    grids = lanes.plan_grids([Load((1,), 10_000)], tasks=2_000)
+    assert grids == {(1,): (79, 1, 1)}
+    (grid,) = lanes.plan_grids([Load((1,), 10_000, 10_000)], tasks=2_000).values()
+    assert grid.left_lanes * grid.right_lanes >= 16_000
+    assert 10_000 * (grid.left_lanes + grid.right_lanes) < 0.03 * 10_000**2
+
+
+def test_any_number_of_large_policies_is_spread(spark, configure):
+    member = books.frame(spark, [books.component(0)]).drop("polno")
+    members = member.selectExpr("*", "explode(sequence(0, 1200 * 300 - 1)) AS n")
+    facts = PolicyFacts(members.withColumn("polno", F.expr("n div 300")))
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    configure("spark.sql.shuffle.partitions", "2000")
+    grids = lanes.plan_grids(facts.part_loads, tasks=2_000)
+    assert grids == {(polno, False): (3, 1, 1) for polno in range(1_200)}
+
+
 @pytest.fixture(scope="module")
 def master_policy_book(tmp_path_factory):
     """Large policies of each troublesome kind: many pairs, much protection, many savings."""
@@ -127,6 +169,8 @@ def master_policy_book(tmp_path_factory):
         *(members(902, "R7PD", 2_000) + members(902, "R7SD", 2)),
         *(members(903, "R7PD", 2) + members(903, "R7SD", 2_000)),
         *members(904, "R7SD", 2_000),
+        *(members(905, "R1LD", 7) + members(905, "CM01", 5) + members(905, "HI01", 1)),
+        *(members(905, "R7PD", 2) + members(905, "R7SD", 3)),
     ]
     tables = books.awkward_tables(seed=2)
     tables["policy_components"] += large
