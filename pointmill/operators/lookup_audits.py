@@ -15,6 +15,8 @@ from pointmill.operators.lookups import (
     with_lookups,
 )
 
+KEY_COLUMNS = ["lookup_name", "partner", "packcode", "plan", "dist", "lookup_rows"]
+
 # One row per lookup: how many of its rows match the component, and on which key. The count is
 # null where a partner was counted already, and for the lookups that an unknown one never reaches.
 MATCHES_BY_LOOKUP = """stack(3,
@@ -48,7 +50,7 @@ def _business_by_key(matched: DataFrame, condition: str) -> DataFrame:
     return (
         matched.selectExpr("polno", MATCHES_BY_LOOKUP)
         .where(condition)
-        .groupBy("lookup_name", "partner", "packcode", "plan", "dist", "lookup_rows")
+        .groupBy(KEY_COLUMNS)
         .agg(*named(component_count=row_count(), policy_count=policy_count()))
     )
 
@@ -64,9 +66,26 @@ def missing_keys(inforce: DataFrame, lookups: Lookups) -> DataFrame:
 
 
 def repeated_keys(inforce: DataFrame, lookups: Lookups) -> DataFrame:
-    """The keys that a lookup lists more than once, with the business that they multiply."""
+    """The keys that a lookup lists more than once, with the business that they multiply.
+
+    A key that no component uses yet is listed with counts of 0. One with a null part can never
+    match, and is not listed.
+    """
+
+    def repeats(name: str, lookup: DataFrame, key: list[str]) -> DataFrame:
+        counts = named(lookup_name=F.lit(name), lookup_rows=row_count())
+        return lookup.dropna(subset=key).groupBy(key).agg(*counts).where("lookup_rows > 1")
+
     matched = _with_match_counts(inforce.where("plan IS NOT NULL"), lookups)
-    return _business_by_key(matched, "lookup_rows > 1")
+    listed = _business_by_key(matched, "lookup_rows > 1")
+    for keys in (
+        repeats("distributors", lookups.distributors, ["partner"]),
+        repeats("channels", lookups.channels, ["dist"]),
+        repeats("product_models", keyed_by_plan(lookups.product_models), MODEL_KEY),
+    ):
+        listed = listed.unionByName(keys, allowMissingColumns=True)
+    counts = (F.zeroifnull(F.sum(name)).alias(name) for name in ("component_count", "policy_count"))
+    return listed.groupBy(KEY_COLUMNS).agg(*counts)
 
 
 def model_usage(

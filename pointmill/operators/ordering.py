@@ -1,6 +1,6 @@
 """Ranks, running totals and medians that never sort a whole group in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -70,6 +70,36 @@ def running_totals(
     return rows.join(bands, [by, "_band"]).withColumns(chained).drop("_band", *brought_forward)
 
 
+def with_total_before(
+    rows: DataFrame,
+    group: str,
+    order: Sequence[Column],
+    amount: Column,
+    store: Callable[[DataFrame], DataFrame] = materialise,
+) -> DataFrame:
+    """Add `total_before`, the sum of `amount` over the earlier rows of the same non-null group.
+
+    The order may be of any kind. Groups are cut into ranges of about equal size, which are stored.
+    Each range is summed on its own and offset by the totals of the ranges before it.
+    """
+    ranges = store(
+        rows.repartitionByRange(group, *order).withColumn("_range", F.spark_partition_id())
+    )
+
+    def sum_before(value: Column, window: WindowSpec) -> Column:
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(value).over(earlier), F.lit(0))
+
+    totals = ranges.groupBy(group, "_range").agg(F.sum(amount).alias("total"))
+    offset = sum_before(F.col("total"), Window.partitionBy(group).orderBy("_range"))
+    within = sum_before(amount, Window.partitionBy(group, "_range").orderBy(*order))
+    return (
+        ranges.join(totals.select(group, "_range", offset.alias("_offset")), [group, "_range"])
+        .withColumn("total_before", F.col("_offset") + within)
+        .drop("_range", "_offset")
+    )
+
+
 def exact_medians(
     rows: DataFrame, by: str, value: str, max_rows_to_sort: int = MAX_ROWS_TO_SORT
 ) -> DataFrame:

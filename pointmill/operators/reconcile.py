@@ -1,17 +1,19 @@
 """Comparison of two versions of a table that has no row key.
 
-Rows cannot be paired one to one, so each side is totalled per key and the totals are compared.
-Both sides are totalled in one aggregation, which needs no join and lets null keys match.
+Snapshots are compared by their totals per policy and plan, and model points one to one. Both sides
+go through the same aggregations, which needs no join and lets null keys match.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from pointmill.functions.columns import any_of, first_match
+from pointmill.functions.columns import any_of, first_match, named
+from pointmill.operators.ordering import with_total_before
+from pointmill.operators.skew import repeat_rows
 from pointmill.schemas import MODEL_POINTS
 
 MONEY_TOLERANCE = Decimal("1.00")
@@ -29,8 +31,25 @@ POINT_TOLERANCES = {
     "alloc_pc": Decimal(0),
 }
 
-# Relative error allowed for summing in doubles, so that a value on the limit is not a finding.
-FLOAT_ERROR = 1e-12
+# Columns whose tolerance holds for each payment of the year.
+ANNUAL_PREMIUMS = frozenset(name for name in POINT_TOLERANCES if name.startswith("annual_prem"))
+
+COMPARED_AS = "DECIMAL(38, 6)"
+
+# Points of one identity are paired in this order, and then by all their values. It starts with
+# what the rounding switch leaves alone, so that a point meets its own counterpart.
+PAIRING_ORDER = (
+    "no_unit",
+    "val_units",
+    "annual_prem_xh",
+    "annual_prem_xo",
+    "round(init_sa_a)",
+    "round(init_sa_c)",
+    "round(sum_assured_a)",
+    "round(sum_assured_c)",
+    "floor(try_divide(annual_prem_b_a, prem_freq))",
+    "annual_prem_b_c",
+)
 
 # The identifying columns by which a finding names its points.
 POINT_LABELS = (
@@ -96,43 +115,83 @@ def compare_snapshots(
 
 
 def compare_model_points(
-    left: DataFrame, right: DataFrame, tolerances: Mapping[str, Decimal] = POINT_TOLERANCES
+    left: DataFrame,
+    right: DataFrame,
+    tolerances: Mapping[str, Decimal] = POINT_TOLERANCES,
+    per_payment: Collection[str] = ANNUAL_PREMIUMS,
 ) -> DataFrame:
     """List where two model-point tables differ, one finding per row.
 
-    Points are matched on all columns that have no tolerance. The verdict is 'only_left',
-    'only_right' or 'count_differs' for unmatched points, and 'value_differs' for each column
-    beyond its tolerance or null on one side only. Points that cannot be told apart are compared
-    by their total, which may differ by the tolerance once per point.
+    The columns without a tolerance are a point's identity. Where an identity has more points on
+    one side, the verdict is 'only_left', 'only_right' or 'count_differs'. Equal points cancel, and
+    the others of an identity are paired one to one. A pair gets 'value_differs' for each column
+    that is beyond its tolerance or null on one side only.
     """
-    identity = [name for name in left.columns if name not in tolerances]
-    as_doubles = {name: F.expr(f"double({name})") for name in tolerances}
-    sides = {"left": left.withColumns(as_doubles), "right": right.withColumns(as_doubles)}
-    by_column = ", ".join(
-        f"struct('{name}' AS column_name, left_{name} AS left_value, right_{name} AS right_value,"
-        f" double({tolerance}) AS tolerance)"
-        for name, tolerance in tolerances.items()
+    identity = F.struct(*(name for name in left.columns if name not in tolerances))
+    both = left.withColumn("is_left", F.lit(True)).unionByName(
+        right.withColumn("is_left", F.lit(False))
     )
-    a, b = F.col("left_value"), F.col("right_value")
-    allowed = F.expr("tolerance * left_rows") + FLOAT_ERROR * F.abs(a)
-    verdict = first_match(
-        {
-            "only_left": F.col("right_rows").isNull(),
-            "only_right": F.col("left_rows").isNull(),
-            "count_differs": F.expr("left_rows != right_rows"),
-            "value_differs": (F.abs(a - b) > allowed) | (a.isNull() != b.isNull()),
-        }
+    counted = both.groupBy(left.columns).agg(
+        F.expr("count_if(is_left) AS left_rows"), F.expr("count_if(NOT is_left) AS right_rows")
+    )
+    side = F.struct(*named(identity=identity, is_left=F.expr("left_rows > right_rows")))
+    lined_up = with_total_before(
+        counted.withColumns({"side": side, "surplus": F.expr("abs(left_rows - right_rows)")}),
+        "side",
+        [F.expr(term) for term in (*PAIRING_ORDER, *tolerances)],
+        F.col("surplus"),
     )
+    differing = _differing_values(_pairs(lined_up, list(tolerances)), tolerances, per_payment)
+    return differing.unionByName(_differing_counts(lined_up), allowMissingColumns=True)
+
+
+def _pairs(lined_up: DataFrame, compared: Sequence[str]) -> DataFrame:
+    """Per identity, the values of its nth surplus point on the `left` and on the `right`."""
+    exact = (F.col(name).cast(COMPARED_AS).alias(name) for name in compared)
+    values = F.struct(*exact).alias("values")
+    runs = lined_up.where("surplus > 0").select("side.*", values, "total_before", "surplus")
     return (
-        totals_by_side(sides, identity, list(tolerances))
-        .selectExpr(
-            *POINT_LABELS,
-            "left_rows",
-            "right_rows",
-            f"inline_outer(IF(left_rows = right_rows, array({by_column}), NULL))",
+        repeat_rows(runs, "surplus", redistribute=True, numbered=True)
+        .groupBy("identity", F.expr("total_before + surplus"))
+        .agg(
+            F.expr("first(values) FILTER (WHERE is_left) AS left"),
+            F.expr("first(values) FILTER (WHERE NOT is_left) AS right"),
         )
-        .withColumn("verdict", verdict)
-        .where("verdict IS NOT NULL")
-        .withColumns({"left_value": F.round(a, 6), "right_value": F.round(b, 6)})
-        .drop("tolerance")
+        .where("left IS NOT NULL AND right IS NOT NULL")
+    )
+
+
+def _differing_values(
+    pairs: DataFrame, tolerances: Mapping[str, Decimal], per_payment: Collection[str]
+) -> DataFrame:
+    def comparison(name: str) -> str:
+        payments = "coalesce(identity.prem_freq, 1)" if name in per_payment else "1"
+        return (
+            f"('{name}' AS column_name, left.{name} AS left_value, right.{name} AS right_value,"
+            f" CAST({tolerances[name]:f} * {payments} AS {COMPARED_AS}) AS tolerance)"
+        )
+
+    return (
+        pairs.selectExpr(
+            *(f"identity.{name}" for name in POINT_LABELS),
+            "1L AS left_rows",
+            "1L AS right_rows",
+            f"inline(array({', '.join(map(comparison, tolerances))}))",
+        )
+        .where("coalesce(abs(left_value - right_value) > tolerance, NOT left_value <=> right_value)")
+        .selectExpr("* EXCEPT (tolerance)", "'value_differs' AS verdict")
+    )
+
+
+def _differing_counts(lined_up: DataFrame) -> DataFrame:
+    verdict = first_match(
+        {"only_left": F.col("right_rows") == 0, "only_right": F.col("left_rows") == 0},
+        otherwise="count_differs",
+    )
+    counts = ["left_rows", "right_rows"]
+    return (
+        lined_up.groupBy(F.col("side.identity").alias("identity"))
+        .agg(*(F.sum(name).alias(name) for name in counts))
+        .where("left_rows != right_rows")
+        .select(*(f"identity.{name}" for name in POINT_LABELS), *counts, verdict.alias("verdict"))
     )
