@@ -1,6 +1,7 @@
 """A Spark session tuned for these jobs. The jobs also run in any other session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,7 +18,10 @@ STARTUP_SETTINGS = {
 SQL_SETTINGS = {
     # Lets a small cached result shrink to a few tasks, and so be written as a few files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # Streams keep their state for good, as no row may be dropped for being late: keep it on disk.
+}
+
+# Streams keep their state for good, as no row may be dropped for being late: keep it on disk.
+STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -38,12 +42,32 @@ def build_session(name: str = "pointmill", config: Mapping[str, str] | None = No
     """Start a session. SQL settings chosen by `config` or by the cluster are left as they are."""
     settings = {**STARTUP_SETTINGS, **(config or {})}
     spark = SparkSession.builder.appName(name).config(map=settings).getOrCreate()
-    for key, value in SQL_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    for key, value in not_chosen(spark, SQL_SETTINGS).items():
+        spark.conf.set(key, value)
     return spark
 
 
+def not_chosen(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Those of the settings for which neither the caller nor the cluster has given a value."""
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings for a block, and leave the session as it was."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
     """Start batch shuffles with enough tasks for the input, unless their number has been chosen.
 

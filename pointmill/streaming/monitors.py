@@ -22,8 +22,12 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     A stream's deduplication shuffles every copy of a row to one task. A first pass that keeps
     input partitions apart leaves that task at most `DEDUPLICATION_LANES` copies.
     """
-    thinned = stream.withColumn("_lane", F.spark_partition_id() % DEDUPLICATION_LANES).distinct()
-    return thinned.drop("_lane").distinct()
+    return _thinned(stream).distinct()
+
+
+def _thinned(stream: DataFrame) -> DataFrame:
+    lane = F.spark_partition_id() % DEDUPLICATION_LANES
+    return stream.withColumn("_lane", lane).distinct().drop("_lane")
 
 
 def precheck_failures(inforce: DataFrame, lookups: Lookups) -> DataFrame:
@@ -59,20 +63,22 @@ def weekly_new_business(
 def daily_amendments(amendments: DataFrame) -> DataFrame:
     """Per day of change and kind: exact numbers of rows, amendments, policies and rows sent late.
 
-    A stream cannot count distinct values. So each row reports itself, its amendment and its
-    policy as three sightings, and only the first sighting of each is counted.
+    A stream cannot count distinct values, so it counts first sightings. A row is remembered once.
+    Amendments and policies can span very many rows, and are first thinned out together, lane by
+    lane, as in `first_arrivals`.
     """
-    sightings = amendments.selectExpr(
-        "date(amended_at) AS amend_date",
+    day = ["date(amended_at) AS amend_date", "change_kind"]
+    is_late = f"sent_at > amended_at + INTERVAL {LATE_AFTER_HOURS} HOURS"
+    rows = amendments.selectExpr(*day, "'row' AS subject", "row_id AS id", f"{is_late} AS is_late")
+    wholes = _thinned(amendments.selectExpr(*day, "amend_no", "polno")).selectExpr(
+        "amend_date",
         "change_kind",
-        f"""stack(3,
-            'row',       row_id,   sent_at > amended_at + INTERVAL {LATE_AFTER_HOURS} HOURS,
-            'amendment', amend_no, false,
-            'policy',    polno,    false
-        ) AS (subject, id, is_late)""",
+        "stack(2, 'amendment', amend_no, 'policy', polno) AS (subject, id)",
+        "false AS is_late",
     )
     return (
-        first_arrivals(sightings)
+        rows.union(wholes)
+        .distinct()
         .groupBy("amend_date", "change_kind")
         .agg(
             F.expr("count_if(subject = 'row') AS row_count"),

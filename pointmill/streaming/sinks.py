@@ -5,14 +5,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from pointmill.session import STREAM_SETTINGS, configured, not_chosen
 from pointmill.sources.folders import Folder
 from pointmill.sources.results import read_table
 from pointmill.sources.tables import ReplacedTable
 
 
 def _work_off(writer: DataStreamWriter, home: Folder) -> None:
-    checkpoint = home / "checkpoint"
-    query = writer.option("checkpointLocation", checkpoint.path).trigger(availableNow=True).start()
+    writer = writer.option("checkpointLocation", (home / "checkpoint").path)
+    # A stream takes its own copy of the session's settings as it starts.
+    with configured(home.spark, not_chosen(home.spark, STREAM_SETTINGS)):
+        query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
