@@ -24,8 +24,10 @@ def latest_amendments(amendments: DataFrame) -> DataFrame:
 
 
 def latest_changes(amendments: DataFrame, known: DataFrame) -> DataFrame:
-    """`latest_amendments` of both, for just the policies where they differ from those `known`."""
-    known = of_policies(known, amendments)
+    """`latest_amendments` of both, for just the policies where they differ from those `known`.
+
+    `known` need hold no other policies than those of `amendments`.
+    """
     unseen = amendments.distinct().join(known, "row_id", "left_anti")
     marked = unseen.withColumn("unseen_no", F.col("amend_no"))
     both = marked.unionByName(known, allowMissingColumns=True)
@@ -78,7 +80,7 @@ def point_changes(policies: DataFrame, before: DataFrame, after: DataFrame) -> D
     counts = named(points_before=F.sum("before"), points_after=F.sum("after"))
     return (
         tally(policies, True, 0, 0)
-        .union(tally(before, False, 1, 0))
+        .union(tally(of_policies(before, policies), False, 1, 0))
         .union(tally(after, False, 0, 1))
         .groupBy("polno")
         .agg(*counts, F.bool_or("listed").alias("listed"))

@@ -12,15 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegralType, StringType, StructType
 
 from pointmill.functions.columns import evaluated_once, first_match, named, row_count
-from pointmill.schemas import COMPONENTS, EXTRACT_LINES, INT, TEXT, columns, side_by_side
+from pointmill.schemas import COMPONENTS, EXTRACT_LINES, TEXT, columns, side_by_side
 
 SEPARATOR = "|"
 IS_DATA_LINE = "line_text IS NULL OR NOT startswith(line_text, '#')"
 TRAILER = r"\A#END\|([0-9]{1,18})\z"
 
 LINE_KEY = ("file_name", "line_no")
-LOADED_COMPONENTS = side_by_side(columns(file_name=TEXT, line_no=INT), COMPONENTS)
-REJECTED_LINES = side_by_side(EXTRACT_LINES, columns(outcome=TEXT))
+DELIVERED_LINES = side_by_side(EXTRACT_LINES, columns(outcome=TEXT), COMPONENTS)
 
 
 def _field_pattern(kind: DataType) -> str:
@@ -78,20 +77,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def loaded_components(lines: DataFrame) -> DataFrame:
-    """The different sound lines as typed components, each with the file and line it came from."""
-    return parse_lines(lines.distinct()).where("outcome = 'loaded'").to(LOADED_COMPONENTS)
-
-
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """The other data lines with their raw text and the reason. Only these few are shuffled."""
-    return parse_lines(lines).where("outcome != 'loaded'").to(REJECTED_LINES).distinct()
-
-
-def load_report(loaded: DataFrame, rejected: DataFrame) -> DataFrame:
-    """One row per data line: its outcome, and its component columns if it was loaded."""
-    sound = loaded.selectExpr(*LINE_KEY, "'loaded' AS outcome", *COMPONENTS.names)
-    return sound.unionByName(rejected.drop("line_text"), allowMissingColumns=True)
+def delivered_lines(lines: DataFrame) -> DataFrame:
+    """The different data lines: a sound one as a typed component, any other with its raw text."""
+    is_loaded = F.col("outcome") == "loaded"
+    kept = {name: F.when(is_loaded, F.col(name)) for name in COMPONENTS.names}
+    kept["line_text"] = F.when(~is_loaded, F.col("line_text"))
+    return parse_lines(lines.distinct()).withColumns(kept).to(DELIVERED_LINES)
 
 
 def file_controls(lines: DataFrame) -> DataFrame:

@@ -37,19 +37,15 @@ def inforce_summary(
     grain = first_match(
         {"total": F.grouping("spcode") == 1, "channel": F.grouping("filename") == 1}, "model"
     )
-    rolled_up = (
+    sums = [F.sum(name).alias(name) for name in ("component_count", "annual_prem", "cur_sa")]
+    per_policy = (
         with_lookups(inforce, lookups)
-        .withColumns({"filename": field.filename, "annual_prem": field.annual_prem})
-        .rollup("spcode", "filename")
-        .agg(
-            *named(
-                grain=grain,
-                component_count=row_count(),
-                policy_count=policy_count(),
-                annual_prem=F.sum("annual_prem"),
-                cur_sa=F.sum("cur_sa"),
-            )
-        )
+        .withColumns({"component_count": F.lit(1), "annual_prem": field.annual_prem})
+        .groupBy("spcode", field.filename.alias("filename"), "polno")
+        .agg(*sums)
+    )
+    rolled_up = per_policy.rollup("spcode", "filename").agg(
+        *named(grain=grain, policy_count=policy_count()), *sums
     )
     # A rollup of no rows has no grand total, so an empty one is added in.
     empty_total = inforce.sparkSession.range(1).selectExpr(

@@ -20,15 +20,13 @@ def extract_file_controls(
 def extract_load(spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS) -> DataFrame:
     """Load delivered lines as typed components, set bad lines aside, and report on every line.
 
-    Lines that an earlier run stored are not added again.
+    The stored table has a folder per outcome: `loaded` holds the components, and the others the
+    raw text of what was set aside. Lines that an earlier run stored are not added again.
     """
-    output, key = output_folder(spark, settings), extracts.LINE_KEY
-    loaded = GrowingTable(output / "loaded_components", extracts.LOADED_COMPONENTS, key)
-    rejected = GrowingTable(output / "rejected_lines", extracts.REJECTED_LINES, key)
-    lines = Book(spark, data_dir, settings).table("extract_lines")
-    loaded.add_new(extracts.loaded_components(lines))
-    rejected.add_new(extracts.rejected_lines(lines))
-    return extracts.load_report(loaded.read(), rejected.read())
+    folder = output_folder(spark, settings) / "delivered_lines"
+    table = GrowingTable(folder, extracts.DELIVERED_LINES, extracts.LINE_KEY, split_by=["outcome"])
+    table.add_new(extracts.delivered_lines(Book(spark, data_dir, settings).table("extract_lines")))
+    return table.read().drop("line_text")
 
 
 def amendment_upsert(
@@ -36,6 +34,7 @@ def amendment_upsert(
 ) -> DataFrame:
     """Store the extract with all amendments merged in, as a new version of the merged table."""
     book = Book(spark, data_dir, settings)
+    book.require_current()
     table = ReplacedTable(
         output_folder(spark, settings) / "amended_components", amendments.AMENDED_COMPONENTS
     )

@@ -13,7 +13,7 @@ from pointmill.sources.amended import AmendedModelPoints
 from pointmill.sources.book import Book
 from pointmill.sources.export import export_model_points
 from pointmill.sources.folders import Folder, output_folder
-from pointmill.sources.results import new_results, read_table, write_result
+from pointmill.sources.results import publish, read_table, write_result
 from pointmill.sources.tables import MonthlyTable
 
 INFORCE, NEW_BUSINESS, EXCEPTIONS = "inforce", "new_business", "exceptions"
@@ -28,11 +28,14 @@ def month_end_run(
     The three tables appear only once all are written, and existing ones are never overwritten.
     """
     book, output = Book(spark, data_dir, settings), output_folder(spark, settings)
-    with new_results(output, *RESULT_TABLES) as staging:
-        book.require_columns("policy_components", "distributors", "channels", "product_models")
+
+    def write(staging: Folder) -> None:
         _write_inforce(book, staging / INFORCE)
         _write_new_business(book, staging / INFORCE, staging / NEW_BUSINESS)
         savings.savings_without_protection(book.inforce).write.parquet((staging / EXCEPTIONS).path)
+
+    publish(output, RESULT_TABLES, write)
+    (output / INFORCE).pin(book.label)
     return reports.table_counts(
         {name: read_table(output / name, schema) for name, schema in RESULT_TABLES.items()}
     )
@@ -43,8 +46,7 @@ def model_points_inforce(
 ) -> DataFrame:
     """Build and store the month's 53-column table of in-force model points."""
     output = output_folder(spark, settings)
-    with new_results(output, INFORCE) as staging:
-        _write_inforce(Book(spark, data_dir, settings), staging / INFORCE)
+    _publish_inforce(Book(spark, data_dir, settings), output)
     return read_table(output / INFORCE, MODEL_POINTS)
 
 
@@ -63,11 +65,13 @@ def model_points_new_business(
     The rows are taken from the stored in-force table, which is built first if it is not there.
     """
     book, output = Book(spark, data_dir, settings), output_folder(spark, settings)
-    with new_results(output, NEW_BUSINESS) as staging:
+
+    def write(staging: Folder) -> None:
         if not (output / INFORCE).exists():
-            _write_inforce(book, staging / INFORCE)
-            (staging / INFORCE).move_to(output / INFORCE)
+            _publish_inforce(book, output)
         _write_new_business(book, output / INFORCE, staging / NEW_BUSINESS)
+
+    publish(output, [NEW_BUSINESS], write)
     return read_table(output / NEW_BUSINESS, MODEL_POINTS).select(
         "polno", "product", "dist", "spcode", "entry_month", "filename"
     )
@@ -94,11 +98,11 @@ def model_points_refresh(
 ) -> DataFrame:
     """Rebuild the stored points of amended policies only, and count them before and after."""
     book = Book(spark, data_dir, settings)
-    feed = book.table("policy_amendments")
     store = AmendedModelPoints(book, output_folder(spark, settings))
+    feed = book.table("policy_amendments")
     store.start()
     store.apply(feed)
-    return amendments.point_changes(feed, store.inforce.base.read(), store.inforce.read())
+    return amendments.point_changes(feed, store.inforce.base.read(), store.inforce.patched_rows())
 
 
 def month_backfill_restart(
@@ -115,6 +119,12 @@ def month_backfill_restart(
     return reports.point_counts(table.read(), "val_month")
 
 
+def _publish_inforce(book: Book, output: Folder) -> None:
+    """Raises if what gets published is a stopped run's table of another month or basis."""
+    publish(output, [INFORCE], lambda staging: _write_inforce(book, staging / INFORCE))
+    (output / INFORCE).pin(book.label)
+
+
 def _write_inforce(book: Book, target: Folder) -> None:
     book.model_points().write.parquet(target.path)
     target.pin(book.label)

@@ -7,8 +7,8 @@ from pointmill.operators import audits, checks, history, lookup_audits, reconcil
 from pointmill.operators.components import in_force, normalise
 from pointmill.settings import DEFAULTS, RunSettings
 from pointmill.sources.book import Book
-from pointmill.sources.folders import output_folder
-from pointmill.sources.results import new_results, read_table
+from pointmill.sources.folders import Folder, output_folder
+from pointmill.sources.results import publish, read_table
 from pointmill.sources.tables import ReplacedTable
 
 # The month end whose mortgage points are validated unless the settings name another.
@@ -46,9 +46,12 @@ def component_quarantine(
     clean, faulty = checks.quarantine(Book(spark, data_dir, settings).inforce)
     output = output_folder(spark, settings)
     tables = {"clean_components": clean, "quarantined_components": faulty}
-    with new_results(output, *tables) as staging:
+
+    def write(staging: Folder) -> None:
         for name, rows in tables.items():
             rows.write.parquet((staging / name).path)
+
+    publish(output, tables, write)
     held_back = read_table(output / "quarantined_components", faulty.schema)
     return held_back.select("polno", "plan", "doi", "reasons")
 
@@ -87,7 +90,9 @@ def column_null_profile(
     spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS
 ) -> DataFrame:
     """Count nulls and blanks in every column of the in-force extract, per selling partner."""
-    return audits.null_profile(Book(spark, data_dir, settings).inforce, by="partner")
+    book = Book(spark, data_dir, settings)
+    extract = book.table_as_stored("policy_components") if book.is_current else book.extract
+    return audits.null_profile(in_force(extract), by="partner")
 
 
 def packed_date_audit(

@@ -8,8 +8,8 @@ from pointmill.operators.components import in_force, normalise
 from pointmill.operators.skew import of_policies
 from pointmill.settings import DEFAULTS, RunSettings
 from pointmill.sources.book import Book
-from pointmill.sources.folders import output_folder
-from pointmill.sources.results import new_results, read_table
+from pointmill.sources.folders import Folder, output_folder
+from pointmill.sources.results import publish, read_table
 from pointmill.sources.tables import MonthlyTable, ReplacedTable
 
 
@@ -106,8 +106,11 @@ def validation_sample(
     """Draw policies from every package and plan to check by hand, and store their components."""
     inforce, output = Book(spark, data_dir, settings).inforce, output_folder(spark, settings)
     draws = estimates.stratified_sample(inforce)
-    with new_results(output, "sample_draws", "sample_components") as staging:
+
+    def write(staging: Folder) -> None:
         draws.write.parquet((staging / "sample_draws").path)
         drawn = read_table(staging / "sample_draws", draws.schema)
         of_policies(inforce, drawn).write.parquet((staging / "sample_components").path)
+
+    publish(output, ["sample_draws", "sample_components"], write)
     return read_table(output / "sample_draws", draws.schema)

@@ -5,6 +5,7 @@ cause no write, and a run that stops between two tables is made good by repeatin
 """
 
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 
@@ -34,12 +35,14 @@ class AmendmentLedger:
 
         The ledger commits last, so rows count as known only once they have had their effect.
         """
-        if self.table.exists():
-            latest = latest_changes(amendments, known=self.table.read())
-        else:
-            latest = latest_amendments(amendments)
-        with persisted(latest):
-            if latest.count():
+        with ExitStack() as held:
+            if self.table.exists():
+                amendments = held.enter_context(persisted(amendments))
+                known = held.enter_context(self.table.patched_rows_of(amendments))
+                latest = latest_changes(amendments, known)
+            else:
+                latest = latest_amendments(amendments)
+            if held.enter_context(persisted(latest)).count():
                 with self.table.patching(latest, latest) as stored:
                     on_change(stored)
 
@@ -48,6 +51,7 @@ class AmendedModelPoints:
     """A book's model points and their new-business subset, rebuilt policy by policy."""
 
     def __init__(self, book: Book, output: Folder) -> None:
+        book.require_current()
         self.book = book
         self.folder = output / f"amended_points_{book.month}"
         self.ledger = AmendmentLedger(self.folder / "amendments")

@@ -4,14 +4,17 @@ from dataclasses import replace
 from datetime import date
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructType
 
 from pointmill.operators.components import in_force, normalise
 from pointmill.operators.lookups import Lookups
 from pointmill.operators.model_points import build_model_points
 from pointmill.operators.months import months_of
-from pointmill.schemas import COMPONENTS, INPUT_TABLES
+from pointmill.operators.policy_facts import PolicyFacts
+from pointmill.schemas import COMPONENTS, INPUT_TABLES, columns
 from pointmill.settings import DEFAULTS, RunSettings
 from pointmill.sources.folders import Folder
 from pointmill.sources.tables import MonthlyTable
@@ -19,6 +22,8 @@ from pointmill.sources.tables import MonthlyTable
 # By default a stream passes over files that are dated a week before the newest it has seen.
 NO_FILE_IS_TOO_OLD = "36500d"
 
+NO_FILES_YET = "UNABLE_TO_INFER_SCHEMA"
+
 
 class Book:
     """The tables in `data_dir`, each a Parquet file or folder called NAME.parquet.
@@ -33,35 +38,55 @@ class Book:
         self.settings = settings
 
     def table(self, name: str) -> DataFrame:
-        """An input table under its declared schema, with text as stored."""
-        return self.spark.read.schema(INPUT_TABLES[name]).parquet(self._path(name))
+        """An input table under its declared schema, with text as stored.
+
+        Numbers that are stored in another numeric type are cast. Raises `ValueError` if the table
+        lacks a declared column, which would otherwise be read as nulls.
+        """
+        stored = self._stored_schema(name)
+        return _as_declared(self.spark.read.schema(stored).parquet(self._path(name)), name)
 
     def table_as_stored(self, name: str) -> DataFrame:
         """An input table with the columns and types that its files have, declared or not."""
-        return self.spark.read.option("mergeSchema", True).parquet(self._path(name))
+        table = self.spark.read.option("mergeSchema", True).parquet(self._path(name))
+        _require_columns(name, table.schema)
+        return table.toDF(*map(str.lower, table.columns))
 
-    def require_columns(self, *names: str) -> None:
-        """Raise `ValueError` if a table lacks a declared column, which would be read as nulls."""
-        for name in names:
-            stored = set(map(str.lower, self.spark.read.parquet(self._path(name)).columns))
-            missing = [column for column in INPUT_TABLES[name].names if column not in stored]
-            if missing:
-                raise ValueError(f"{name} lacks the columns {', '.join(missing)}")
+    def require_current(self) -> None:
+        """Raise `ValueError` unless the run is for the month that the feeds carry on from."""
+        if not self.is_current:
+            raise ValueError(f"the current feed does not belong to the month {self.month}")
 
     def stream(self, name: str) -> DataFrame:
-        """An input table as a stream of its files, those there now and those that arrive."""
-        if not self.is_current:
-            raise ValueError(f"a stream follows the current feed, not the month {self.month}")
+        """`table` as a stream of its files, those there now and those that arrive."""
+        self.require_current()
         if not (self.folder / f"{name}.parquet").exists():
             raise FileNotFoundError(f"there is no table {name} in {self.folder.path}")
         # Only as a pattern can the path of a stream be a single file as well as a folder.
         pattern = self.folder / f"{{{name}.parquet}}"
-        return (
-            self.spark.readStream.schema(INPUT_TABLES[name])
+        files = (
+            self.spark.readStream.schema(self._stored_schema(name))
             .option("maxFilesPerTrigger", self.settings.files_per_batch)
             .option("maxFileAge", NO_FILE_IS_TOO_OLD)
             .parquet(pattern.path)
         )
+        return _as_declared(files, name)
+
+    def _stored_schema(self, name: str) -> StructType:
+        """The declared columns, each numeric one in the type that the table's first file has."""
+        try:
+            stored = self.spark.read.parquet(self._path(name)).schema
+        except AnalysisException as error:
+            if error.getCondition() != NO_FILES_YET:
+                raise
+            return INPUT_TABLES[name]
+        _require_columns(name, stored)
+        types = {field.name: field.dataType for field in INPUT_TABLES[name]}
+        for field in stored:
+            kinds = field.dataType, types.get(field.name.lower())
+            if all(isinstance(kind, NumericType) for kind in kinds):
+                types[field.name.lower()] = field.dataType
+        return columns(**types)
 
     def _path(self, name: str) -> str:
         return (self.folder / f"{name}.parquet").path
@@ -176,7 +201,27 @@ class Book:
         models = normalise(self.table_as_stored("product_models"))
         return Lookups(self.distributors, self.channels, models)
 
+    @cached_property
+    def policy_facts(self) -> PolicyFacts:
+        """What every build of the month's model points needs to know of whole policies."""
+        return PolicyFacts(self.inforce)
+
     def model_points(self, **switches) -> DataFrame:
         """The month's model points on the run's basis, with any of its switches changed."""
         basis = replace(self.settings.basis, **switches)
-        return build_model_points(self.inforce, self.lookups, self.year, basis)
+        return build_model_points(self.inforce, self.lookups, self.year, basis, self.policy_facts)
+
+
+def _require_columns(name: str, stored: StructType) -> None:
+    present = set(map(str.lower, stored.names))
+    if missing := [column for column in INPUT_TABLES[name].names if column not in present]:
+        raise ValueError(f"{name} lacks the columns {', '.join(missing)}")
+
+
+def _as_declared(table: DataFrame, name: str) -> DataFrame:
+    casts = {
+        field.name: F.col(field.name).cast(field.dataType)
+        for field in INPUT_TABLES[name]
+        if table.schema[field.name].dataType != field.dataType
+    }
+    return table.withColumns(casts) if casts else table

@@ -2,7 +2,7 @@
 
     points/status=ready/model=NAME/      one folder per model, each file with a header
     points/status=set_aside/model=none/  points for which no model was found
-    manifest/                            points and policies per model, counted from the files
+    manifest/                            points and policies per model
 """
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from pointmill.operators.reports import point_counts
 from pointmill.schemas import MODEL_POINTS
 from pointmill.sources.folders import Folder
-from pointmill.sources.results import new_results
+from pointmill.sources.results import publish
 
 TEXT_FORMAT = {
     "header": True,
@@ -34,14 +34,19 @@ def read_text(folder: Folder, schema: StructType) -> DataFrame:
 
 
 def export_model_points(points: DataFrame, output: Folder, name: str) -> DataFrame:
-    """Write the export as a new result called `name` and return its manifest."""
+    """Write the export as a new result called `name` and return its manifest.
+
+    The manifest is counted from `points`, for which Spark needs only the few columns behind a
+    model name, and not from the text, which cannot be read in parts.
+    """
     foldered = points.withColumns({"status": F.expr(STATUS_FOLDER), "model": F.expr(MODEL_FOLDER)})
-    with new_results(output, name) as staging:
-        files = staging / name / "points"
+    manifest = point_counts(points, "filename").drop("new_business_count")
+
+    def write(staging: Folder) -> None:
         # Rebalancing gives a small model one file and cuts a large one into evenly sized files.
         writer = foldered.hint("rebalance", "model").write.partitionBy("status", "model")
-        writer.options(**TEXT_FORMAT).csv(files.path)
-        written = read_text(files, MODEL_POINTS)
-        manifest = point_counts(written, "filename").drop("new_business_count")
+        writer.options(**TEXT_FORMAT).csv((staging / name / "points").path)
         manifest.write.options(**TEXT_FORMAT).csv((staging / name / "manifest").path)
+
+    publish(output, [name], write)
     return read_text(output / name / "manifest", manifest.schema)

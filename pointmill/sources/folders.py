@@ -1,7 +1,7 @@
 """Folders on any file system that Spark can reach."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cached_property
 
@@ -11,6 +11,7 @@ from pointmill.settings import RunSettings
 from pointmill.workspace import new_shared_path
 
 PIN = "_STARTED_AS_"
+STAGING = "_staging-"
 
 
 class Folder:
@@ -76,15 +77,19 @@ class Folder:
             raise OSError(f"could not move {self.path} to {target.path}")
 
     @contextmanager
-    def staging(self) -> Iterator["Folder"]:
-        """A new subfolder, hidden from Spark's readers, that is gone again when the block ends."""
-        made_here = self / f"_staging-{uuid.uuid4().hex}"
+    def staging(self, keep_if: Callable[["Folder"], bool] | None = None) -> Iterator["Folder"]:
+        """A new subfolder, hidden from Spark's readers, that is gone again when the block ends.
+
+        It stays if `keep_if` then holds for it.
+        """
+        made_here = self / f"{STAGING}{uuid.uuid4().hex}"
         made_here.make()
         try:
             yield made_here
         finally:
-            recursive = True
-            self._file_system.delete(made_here._location, recursive)
+            if not (keep_if and keep_if(made_here)):
+                recursive = True
+                self._file_system.delete(made_here._location, recursive)
 
 
 def output_folder(spark: SparkSession, settings: RunSettings) -> Folder:

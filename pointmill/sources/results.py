@@ -1,12 +1,13 @@
 """Result tables, which are signed off and therefore written once and never overwritten."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from pointmill.sources.folders import Folder
+from pointmill.sources.folders import STAGING, Folder
+
+ALL_WRITTEN = "_ALL_WRITTEN"
 
 
 def read_table(table: Folder, schema: StructType) -> DataFrame:
@@ -14,24 +15,37 @@ def read_table(table: Folder, schema: StructType) -> DataFrame:
     return table.spark.read.schema(schema).parquet(table.path)
 
 
-@contextmanager
-def new_results(output: Folder, *names: str) -> Iterator[Folder]:
-    """A staging folder in which to write the named results; they move to `output` on success.
+def publish(output: Folder, names: Collection[str], write: Callable[[Folder], object]) -> None:
+    """Have `write` put the named results into a staging folder, and then move them to `output`.
 
-    Raises `FileExistsError` before any work is done if one of them is there already. If the
-    block fails, nothing is left behind and the run can simply be repeated.
+    If writing fails, nothing is left behind. Once all are written the set counts as made: a run
+    that stops while moving them leaves the rest staged, and the next run moves those in place of
+    writing anything. Otherwise `FileExistsError` is raised, before any work, if one is there.
     """
-    taken = [name for name in names if (output / name).exists()]
-    if taken:
-        raise FileExistsError(f"will not overwrite {', '.join(taken)} in {output.path}")
-    with output.staging() as staging:
-        yield staging
-        for name in names:
+
+    def unmoved(staging: Folder) -> list[str]:
+        entries = staging.names()
+        return [name for name in names if name in entries and ALL_WRITTEN in entries]
+
+    def move(staging: Folder) -> None:
+        for name in unmoved(staging):
             (staging / name).move_to(output / name)
 
+    entries = output.names()
+    missing = [name for name in names if name not in entries]
+    for entry in entries:
+        if missing and entry.startswith(STAGING) and unmoved(output / entry) == missing:
+            move(output / entry)
+            return
+    if taken := [name for name in names if name in entries]:
+        raise FileExistsError(f"will not overwrite {', '.join(taken)} in {output.path}")
+    with output.staging(keep_if=lambda staging: bool(unmoved(staging))) as staging:
+        write(staging)
+        staging.mark(ALL_WRITTEN)
+        move(staging)
+
 
 def write_result(rows: DataFrame, output: Folder, name: str) -> DataFrame:
     """Store the rows as a new Parquet table and return what was stored."""
-    with new_results(output, name) as staging:
-        rows.write.parquet((staging / name).path)
+    publish(output, [name], lambda staging: rows.write.parquet((staging / name).path))
     return read_table(output / name, rows.schema)

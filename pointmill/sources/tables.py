@@ -9,18 +9,23 @@ writer at a time.
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from itertools import islice
+from itertools import islice, takewhile
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, StructType
 
-from pointmill.operators.skew import sparse_join, spread_join
+from pointmill.functions.columns import quoted
+from pointmill.operators.skew import MAX_NAMED_POLICIES, of_policies, sparse_join, spread_join
 from pointmill.schemas import INT, columns, side_by_side
 from pointmill.sources.folders import Folder
+from pointmill.workspace import persisted
 
 COMMIT_MARKER = "_COMMITTED"
-FOLDED_MARKER = "_HOLDS_EARLIER_PATCHES"
+
+# Followed by a folded patch's level and the first commit that it holds.
+FOLDED_MARKER = "_FOLDED-"
 
 
 def require_schema(rows: DataFrame, expected: StructType) -> None:
@@ -57,7 +62,7 @@ class CommittedTable(ABC):
 
     def read(self) -> DataFrame:
         """The table as it stands; empty before the first write."""
-        return self._scan(map(self._at, self._needed())).drop("commit")
+        return self._scan(map(self._at, self._needed())).select(*map(quoted, self.schema.names))
 
     def superseded(self) -> list[str]:
         """Paths of the commit folders that no new reader needs, for retention tooling to expire."""
@@ -103,18 +108,21 @@ class ReplacedTable(CommittedTable):
 
 
 class GrowingTable(CommittedTable):
-    """A table that only gains rows, and holds each key once."""
+    """A table that only gains rows and holds each key once, in a folder per value of `split_by`."""
 
-    def __init__(self, folder: Folder, schema: StructType, key: Sequence[str]) -> None:
+    def __init__(
+        self, folder: Folder, schema: StructType, key: Sequence[str], split_by: Sequence[str] = ()
+    ) -> None:
         super().__init__(folder, schema)
         self.key = list(key)
+        self.split_by = list(split_by)
 
     def add_new(self, rows: DataFrame) -> None:
         """Add those of the rows, one per non-null key, whose key the table does not hold yet."""
         if self.exists():
             rows = rows.join(self.read().select(*self.key), self.key, "left_anti")
         with self._new_commit() as commit:
-            rows.write.parquet(commit.path)
+            rows.write.partitionBy(self.split_by).parquet(commit.path)
 
     def _needed(self) -> list[int]:
         return self.commits()
@@ -156,15 +164,26 @@ class MonthlyTable(CommittedTable):
         return list(self._commit_by_month().values())
 
 
+class _Patch(NamedTuple):
+    """A commit that holds all from `first` on, whose rows have been folded `level` times."""
+
+    number: int
+    level: int
+    first: int
+
+
 class PolicyTable(CommittedTable):
     """A table in which some policies can be replaced without rewriting the others.
 
     It starts from the rows of `base`, if any are put there. Each commit is a patch with new rows
     and a header row per policy that it replaces. Readers take a policy from the last patch that
-    names it. After `max_patches` the patches are folded into one; the base is never rewritten.
+    names it. `max_patches` patches of one level are folded into one of the next, so the times that
+    a row is rewritten grow only with the logarithm of the history. The base is never rewritten.
     """
 
     def __init__(self, folder: Folder, schema: StructType, max_patches: int = 20) -> None:
+        if max_patches < 2:
+            raise ValueError("it takes at least two patches to fold")
         super().__init__(folder / "patches", schema)
         self.base = ReplacedTable(folder / "base", schema)
         self.max_patches = max_patches
@@ -180,28 +199,60 @@ class PolicyTable(CommittedTable):
     @contextmanager
     def patching(self, policies: DataFrame, rows: DataFrame) -> Iterator[DataFrame]:
         """`patch` as a block that can use the stored rows. It counts only if the block succeeds."""
-        if len(self._needed()) >= self.max_patches:
-            with self._new_commit() as commit:
-                self._write(commit, *self._patched())
-                commit.mark(FOLDED_MARKER)
+        self._fold()
         with self._new_commit() as commit:
             self._write(commit, policies, rows)
-            _, stored = self._split([commit])
-            yield stored.selectExpr(*self.schema.names)
+            stored = self._scan([commit], is_header=BooleanType())
+            yield stored.where("NOT is_header").selectExpr(*self.schema.names)
 
     def read(self) -> DataFrame:
         """The base with all patches applied."""
-        policies, rows = self._patched()
+        policies, rows = self._resolve(self._needed())
         if self.base.exists():
             rows = rows.unionByName(sparse_join(self.base.read(), policies, "left_anti"))
         return rows
 
-    def _patched(self) -> tuple[DataFrame, DataFrame]:
-        """The policies that some patch names, and their rows in the last one that does."""
-        patches = self._needed()
-        headers, rows = self._split(map(self._at, patches))
-        newest = headers.groupBy("polno").agg(F.max("commit").alias("newest"))
-        if len(patches) > 1:
+    def patched_rows(self) -> DataFrame:
+        """The rows of the policies that some patch names. The base is not read."""
+        return self._resolve(self._needed())[1]
+
+    @contextmanager
+    def patched_rows_of(self, policies: DataFrame) -> Iterator[DataFrame]:
+        """`patched_rows` of these policies, cached for a block.
+
+        The patches are scanned once, and no other policy's rows are shuffled. A few policies are
+        named in the scan itself, which then skips the parts of the sorted files that lack them.
+        """
+        numbers = self._needed()
+        stored = self._stored(numbers)
+        few = policies.select("polno").distinct().take(MAX_NAMED_POLICIES + 1)
+        if len(few) <= MAX_NAMED_POLICIES:
+            stored = stored.where(F.col("polno").isin([row.polno for row in few]))
+        else:
+            stored = of_policies(stored, policies)
+        with persisted(stored), persisted(self._resolve(numbers, stored)[1]) as rows:
+            yield rows
+
+    def _fold(self) -> None:
+        while patches := self._patches():
+            alike = list(takewhile(lambda patch: patch.level == patches[0].level, patches))
+            if len(alike) < self.max_patches:
+                return
+            with self._new_commit() as commit:
+                self._write(commit, *self._resolve([patch.number for patch in alike]))
+                commit.mark(f"{FOLDED_MARKER}{alike[0].level + 1}-{alike[-1].first}")
+
+    def _stored(self, numbers: Sequence[int]) -> DataFrame:
+        return self._scan(map(self._at, numbers), is_header=BooleanType())
+
+    def _resolve(
+        self, numbers: Sequence[int], stored: DataFrame | None = None
+    ) -> tuple[DataFrame, DataFrame]:
+        """The policies that these patches name, and their rows in the last one that does."""
+        stored = self._stored(numbers) if stored is None else stored
+        newest = stored.where("is_header").groupBy("polno").agg(F.max("commit").alias("newest"))
+        rows = stored.where("NOT is_header")
+        if len(numbers) > 1:
             rows = spread_join(rows, newest, "inner").where("commit = newest")
         return newest.select("polno"), rows.selectExpr(*self.schema.names)
 
@@ -209,16 +260,20 @@ class PolicyTable(CommittedTable):
     def _write(commit: Folder, policies: DataFrame, rows: DataFrame) -> None:
         headers = policies.select("polno").distinct().withColumn("is_header", F.lit(True))
         body = rows.withColumn("is_header", F.lit(False))
-        body.unionByName(headers, allowMissingColumns=True).write.parquet(commit.path)
-
-    def _split(self, patches: Iterable[Folder]) -> tuple[DataFrame, DataFrame]:
-        stored = self._scan(patches, is_header=BooleanType())
-        return stored.where("is_header"), stored.where("NOT is_header")
+        both = body.unionByName(headers, allowMissingColumns=True)
+        both.sortWithinPartitions("polno").write.parquet(commit.path)
+
+    def _patches(self) -> list[_Patch]:
+        """The patches that make up the table, newest first."""
+        patches: list[_Patch] = []
+        for number in reversed(_numbered(self.folder, "commit")):
+            if patches and number >= patches[-1].first:
+                continue
+            entries = self._at(number).names()
+            if COMMIT_MARKER in entries:
+                folds = (name.split("-")[1:] for name in entries if name.startswith(FOLDED_MARKER))
+                patches.append(_Patch(number, *map(int, next(folds, (0, number)))))
+        return patches
 
     def _needed(self) -> list[int]:
-        patches = []
-        for number in self._newest_first():
-            patches.append(number)
-            if (self._at(number) / FOLDED_MARKER).exists():
-                break
-        return patches
+        return [patch.number for patch in self._patches()]

@@ -73,8 +73,10 @@ def stream_savings_orphans(
     orphans = PolicyTable(home / "policies", status.drop("is_orphaned").schema)
 
     def update_list(changed: DataFrame) -> None:
-        with persisted(changed):
-            orphans.patch(changed, changed.where("is_orphaned").drop("is_orphaned"))
+        listed = changed.where("is_orphaned").drop("is_orphaned")
+        protected = changed.where("NOT is_orphaned")
+        with persisted(changed), orphans.patched_rows_of(protected) as withdrawn:
+            orphans.patch(listed.union(withdrawn), listed)
 
     apply_batches(status.where("savings_count > 0"), home, update_list, mode="update")
     return orphans.read()
@@ -96,6 +98,7 @@ def stream_model_points(
     """Keep the stored model points and their new business current from the amendment feed."""
     book = Book(spark, data_dir, settings)
     store = AmendedModelPoints(book, output_folder(spark, settings))
+    feed = book.stream("policy_amendments")
     store.start()
-    apply_batches(book.stream("policy_amendments"), store.folder, store.apply)
+    apply_batches(feed, store.folder, store.apply)
     return store.inforce.read()

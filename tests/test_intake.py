@@ -55,7 +55,9 @@ def test_loading_a_file_again_adds_only_lines_that_were_missing(spark, tmp_path)
         report = intake.extract_load(spark, book, settings)
         assert_meets_specification(report, intake.extract_load, book)
 
-    rejected = spark.read.parquet(f"{settings.output_dir}/rejected_lines")
+    stored = spark.read.parquet(f"{settings.output_dir}/delivered_lines")
+    loaded, rejected = stored.where("outcome = 'loaded'"), stored.where("outcome != 'loaded'")
+    assert sorted_rows(loaded.select("line_no", "line_text")) == [(1, None), (3, None)]
     assert sorted_rows(rejected.select("outcome", "line_text")) == [
         ("bad_number", cut_short[1]["line_text"]),
         ("no_polno", "|" * 26),

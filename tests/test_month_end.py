@@ -11,7 +11,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from pointmill import AgeRule, Basis, RunSettings
-from pointmill.plans import month_end
+from pointmill.catalog import JOBS
+from pointmill.plans import intake, month_end
 from pointmill.schemas import MODEL_POINTS
 from pointmill.sources.amended import AmendedModelPoints
 from pointmill.sources.book import Book
@@ -111,11 +112,34 @@ def test_a_run_needs_exactly_one_valuation_date(spark, tmp_path, output, setting
     assert not list(output.iterdir())
 
 
-def test_a_run_stops_if_the_extract_has_lost_a_column(spark, split_policy_book):
+@pytest.mark.parametrize("name", JOBS)
+def test_every_job_stops_if_its_table_has_lost_a_column(spark, split_policy_book, name):
+    lost = {"mortgage_points": "sum_assured", "extract_lines": "line_text"}
+    lost |= dict.fromkeys(["policy_components", "prior_components", "policy_amendments"], "cur_sa")
+    for table, column in lost.items():
+        file = Path(split_policy_book, f"{table}.parquet", "part-000.parquet")
+        pq.write_table(pq.read_table(file).drop_columns(column), file)
+    with pytest.raises(ValueError, match=f"lacks the columns ({'|'.join(lost.values())})"):
+        JOBS[name](spark, split_policy_book)
+
+
+def test_packed_dates_may_be_stored_in_another_numeric_type(spark, split_policy_book):
+    expected = Book(spark, split_policy_book).extract.toArrow()
     file = Path(split_policy_book, "policy_components.parquet", "part-000.parquet")
-    pq.write_table(pq.read_table(file).drop_columns("cur_sa"), file)
-    with pytest.raises(ValueError, match="policy_components lacks the columns cur_sa"):
-        month_end.month_end_run(spark, split_policy_book)
+    stored = pq.read_table(file)
+    for name, kind in {"doi": "double", "dob1": "int64"}.items():
+        stored = stored.drop_columns(name).append_column(name.upper(), stored[name].cast(kind))
+    pq.write_table(stored, file)
+    assert_same_rows(Book(spark, split_policy_book).extract, expected)
+
+
+@pytest.mark.parametrize(
+    "job", [intake.amendment_upsert, month_end.model_points_refresh, stream_model_points]
+)
+def test_amendments_are_not_merged_into_an_earlier_month(spark, split_policy_book, output, job):
+    with pytest.raises(ValueError, match="does not belong to the month 201812"):
+        job(spark, split_policy_book, RunSettings(month=201812, output_dir=str(output)))
+    assert not output.exists()
 
 
 def test_a_run_writes_three_tables_and_nothing_else(spark, awkward_book, output, settings):

@@ -8,7 +8,7 @@ from pointmill.catalog import JOBS, jobs_in
 from pointmill.operators import checks, extracts
 from pointmill.plans import stages
 from pointmill.sources.book import Book
-from tests.plans import plan_of
+from tests.plans import plan_of, recorded_plans, scans_of
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -54,6 +54,23 @@ def test_scans_read_only_the_columns_and_rows_they_need(spark, small_book):
     assert "EqualTo(val_month,201812), LessThanOrEqual(annual_prem,0.00)" in plan
 
 
+def test_the_build_scans_the_extract_three_times_and_shuffles_it_once(spark, small_book):
+    with recorded_plans(spark) as ahead:
+        points = JOBS["model_points_unrounded"](spark, small_book)
+    plan = plan_of(points)
+    assert sum(scans_of(earlier, "policy_components") for earlier in ahead) == 1
+    assert scans_of(plan, "policy_components") == 2
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert len(shuffled) <= 6 and sum("dob1" in columns for columns in shuffled) == 1
+
+
+def test_a_reconciliation_works_out_the_policy_facts_once(spark, small_book):
+    with recorded_plans(spark) as plans:
+        JOBS["model_point_reconciliation"](spark, small_book).collect()
+    both_builds, facts = (plan for plan in plans if scans_of(plan, "policy_components"))
+    assert "dob1" in both_builds and "dob1" not in facts
+
+
 def test_top_lists_are_cut_down_before_the_shuffle(spark, small_book):
     assert "row_number(), 20, Partial" in plan_of(JOBS["largest_risks"](spark, small_book))
 
@@ -64,7 +81,7 @@ def test_wide_steps_generate_code_that_the_jvm_will_compile(spark, sample_book,
     for wide in (
         book.model_points(),
         *checks.quarantine(book.inforce),
-        extracts.parse_lines(book.table("extract_lines")),
+        extracts.delivered_lines(book.table("extract_lines")),
     ):
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(wide, "codegen"))
         assert max(map(int, sizes)) < LARGEST_METHOD_THE_JVM_COMPILES

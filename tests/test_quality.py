@@ -1,5 +1,7 @@
 """Checks that write tables, and the comparison of model-point tables."""
 
+from collections import defaultdict
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow as pa
@@ -8,9 +10,10 @@ import pytest
 
 from pointmill import RunSettings
 from pointmill.catalog import specification
-from pointmill.operators.reconcile import POINT_TOLERANCES, compare_model_points
+from pointmill.operators.reconcile import ANNUAL_PREMIUMS, POINT_TOLERANCES, compare_model_points
 from pointmill.plans import month_end, quality, stages
 from pointmill.schemas import MODEL_POINTS, PRODUCT_MODELS
+from pointmill.sources.book import Book
 from tests.books import component, frame, write_book
 from tests.compare import assert_same_rows, run_sql, sorted_rows
 
@@ -42,10 +45,43 @@ def test_clean_and_quarantined_rows_together_are_the_inforce_rows(spark, awkward
     assert_same_rows(clean.union(faulty.drop("reasons")), inforce)
 
 
-def test_model_point_differences_are_listed_by_kind(spark):
-    def points(*rows):
-        return frame(spark, [{"polno": polno, **values} for polno, values in rows], MODEL_POINTS)
+def test_a_column_added_to_the_extract_is_profiled_too(spark, tmp_path):
+    book = write_book(tmp_path, policy_components=[component(1), component(2)])
+    file = Path(book, "policy_components.parquet", "part-000.parquet")
+    pq.write_table(pq.read_table(file).append_column("Agent", pa.array([None, " "])), file)
+    profile = quality.column_null_profile(spark, book)
+    assert profile.count() == 28
+    assert sorted_rows(profile.where("column_name = 'agent'")) == [("SC", "agent", 2, 1, 1)]
 
+
+def test_repeated_lookup_keys_are_listed_with_or_without_business(spark, tmp_path):
+    model = {"packcode": "RU5", "product": "R1LD", "dist": 1}
+    book = write_book(
+        tmp_path,
+        policy_components=[component(1), component(1), component(2), component(3, "HI01")],
+        distributors=[{"partner": name, "dist": 1} for name in ("SC", "xx", "XX ", None, None)],
+        channels=[{"dist": dist, "spcode": 10} for dist in (1, 7, 7, 7)],
+        product_models=[model, model, *[model | {"product": "S1LD"}] * 2],
+    )
+    assert sorted_rows(quality.repeated_lookup_keys(spark, book)) == [
+        ("channels", None, None, None, 7, 3, 0, 0),
+        ("distributors", "XX", None, None, None, 2, 0, 0),
+        ("product_models", None, "RU5", "R1LD", 1, 2, 3, 2),
+        ("product_models", None, "RU5", "S1LD", 1, 2, 0, 0),
+    ]
+
+
+def test_all_repeated_model_keys_are_listed_however_small_the_book(spark, small_book):
+    listed = quality.repeated_lookup_keys(spark, small_book)
+    assert listed.where("lookup_name = 'product_models'").count() == 13
+
+
+@pytest.fixture
+def points(spark):
+    return lambda *rows: frame(spark, [{"polno": n, **values} for n, values in rows], MODEL_POINTS)
+
+
+def test_model_point_differences_are_listed_by_kind(points):
     left = points(
         (1, {"annual_prem": "1000.10", "sum_assured": 5}),
         (2, {"annual_prem": 100, "alloc_pc": 95}),
@@ -65,7 +101,7 @@ def test_model_point_differences_are_listed_by_kind(spark):
     findings = compare_model_points(left, right)
     assert sorted_rows(findings.select("polno", "verdict", "column_name", "right_value")) == [
         (2, "value_differs", "alloc_pc", 97),
-        (2, "value_differs", "annual_prem", 101.01),
+        (2, "value_differs", "annual_prem", Decimal("101.01")),
         (3, "only_left", None, None),
         (3, "only_right", None, None),
         (4, "count_differs", None, None),
@@ -74,24 +110,58 @@ def test_model_point_differences_are_listed_by_kind(spark):
     assert compare_model_points(left, left).isEmpty()
 
 
-def test_the_rounding_switch_is_reconciled_as_by_exact_sums(spark, sample_book):
-    identity = [name for name in MODEL_POINTS.names if name not in POINT_TOLERANCES]
+@pytest.mark.parametrize(
+    ("left", "right", "differences"),
+    [
+        ([100, 900], [500, 500], [(100, 500), (900, 500)]),
+        ([1000, None], [500, 500], [(1000, 500), (None, 500)]),
+        ([100, 500, 900], [900, 700, 500], [(100, 700)]),
+        ([100] * 3_000, [100] * 2_998 + [102] * 2, [(100, 102)] * 2),
+        (range(0, 9_000, 3), [*range(1, 8_997, 3), 9_999], [(8_997, 9_999)]),
+        ([10**17], [10**17 + 2], [(10**17, 10**17 + 2)]),
+    ],
+    ids=["offsetting", "null", "equal points cancel", "copies", "many ranges", "beyond doubles"],
+)
+def test_points_of_one_identity_are_compared_one_to_one(
+    points, as_on_a_cluster, left, right, differences
+):
+    sides = (points(*((1, {"annual_prem": prem}) for prem in side)) for side in (left, right))
+    findings = compare_model_points(*sides)
+    assert sorted_rows(findings.select("left_value", "right_value")) == differences
+
+
+def test_the_rounding_switch_is_reconciled_as_point_by_point(spark, sample_book):
+    untouched = ["no_unit", "val_units", "annual_prem_xh", "annual_prem_xo"]
+    identity = [name for name in MODEL_POINTS.names if name not in POINT_TOLERANCES] + untouched
 
     def grouped(job):
-        groups = {}
+        groups = defaultdict(list)
         for point in run_sql(specification(job), sample_book).to_pylist():
-            groups.setdefault(tuple(point[name] for name in identity), []).append(point)
+            groups[tuple(point[name] for name in identity)].append(point)
         return groups
 
-    rounded = grouped(month_end.model_points_inforce)
+    def gaps(on, off):
+        return {name: Decimal(abs((on[name] or 0) - (off[name] or 0))) for name in POINT_TOLERANCES}
+
     unrounded = grouped(month_end.model_points_unrounded)
     expected = []
-    for key, points in rounded.items():
-        for name, tolerance in POINT_TOLERANCES.items():
-            on, off = (sum(p[name] or 0 for p in side) for side in (points, unrounded[key]))
-            if abs(on - off) > tolerance * len(points):
-                expected.append((points[0]["polno"], name, float(on), float(off)))
+    for key, rounded in grouped(month_end.model_points_inforce).items():
+        for on in rounded:
+            off = min(unrounded[key], key=lambda off: sum(gaps(on, off).values()))
+            for name, gap in gaps(on, off).items():
+                payments = (on["prem_freq"] or 1) if name in ANNUAL_PREMIUMS else 1
+                if gap > POINT_TOLERANCES[name] * payments:
+                    expected.append((on["polno"], name, float(on[name]), float(off[name])))
 
     findings = quality.model_point_reconciliation(spark, sample_book)
-    found = sorted_rows(findings.select("polno", "column_name", "left_value", "right_value"))
-    assert expected and found == [pytest.approx(row, abs=1e-6) for row in sorted(expected)]
+    found = findings.selectExpr("polno", "column_name", "double(left_value)", "double(right_value)")
+    assert expected
+    assert sorted_rows(found) == [pytest.approx(row, abs=1e-6) for row in sorted(expected)]
+
+
+def test_a_difference_is_not_hidden_by_the_other_points_of_its_identity(spark, large_book):
+    book = Book(spark, large_book)
+    sides = (book.model_points(rounding=on).where("polno = 7000104881") for on in (True, False))
+    findings = compare_model_points(*sides, per_payment=())
+    found = sorted_rows(findings.select("product", "column_name", "left_value", "right_value"))
+    assert ("R7PD", "annual_prem", 48_748, 48_750) in found

@@ -2,17 +2,22 @@
 
 import random
 from contextlib import suppress
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from pointmill import RunSettings
-from pointmill.schemas import MODEL_POINTS
+from pointmill.schemas import AMENDMENTS, MODEL_POINTS
+from pointmill.session import STREAM_SETTINGS, not_chosen
+from pointmill.sources.amended import AmendmentLedger
+from pointmill.sources.book import Book
 from pointmill.sources.folders import Folder
 from pointmill.sources.tables import PolicyTable
-from pointmill.streaming import jobs
-from tests.books import amendment, awkward_tables, component, deliver, write_book
+from pointmill.streaming import jobs, monitors
+from tests.books import amendment, awkward_tables, component, deliver, frame, write_book
 from tests.compare import assert_meets_specification, assert_same_rows, sorted_rows
+from tests.plans import plan_of, scans_of
 from tests.stops import stop_at_commit
 
 FEEDS = {
@@ -77,6 +82,42 @@ def test_a_stream_cannot_be_pointed_at_an_earlier_month(spark, small_book):
         jobs.stream_new_business(spark, small_book, RunSettings(month=201812))
 
 
+def test_state_is_kept_on_disk_in_a_session_that_has_not_chosen(spark, awkward_book, settings):
+    jobs.stream_daily_amendments(spark, awkward_book, settings)
+    kinds = {file.suffix for file in Path(settings.output_dir).glob("*/checkpoint/state/**/*")}
+    assert ".changelog" in kinds and ".delta" not in kinds
+    assert not_chosen(spark, STREAM_SETTINGS) == STREAM_SETTINGS
+
+
+def test_the_daily_monitor_remembers_each_row_once(spark, tmp_path, settings):
+    rows = [amendment(row_id, row_id // 100, component(row_id // 100)) for row_id in range(500)]
+    feed = Book(spark, write_book(tmp_path, policy_amendments=rows * 2)).stream("policy_amendments")
+    writer = monitors.daily_amendments(feed).writeStream.format("noop").outputMode("complete")
+    query = writer.trigger(availableNow=True).start(checkpointLocation=settings.output_dir)
+    query.awaitTermination()
+    assert 500 < sum(state.numRowsTotal for state in query.lastProgress.stateOperators) <= 520
+
+
+def test_a_batch_reads_only_its_own_policies_from_the_ledger(spark, tmp_path):
+    def batch(amend_no, *polnos):
+        rows = [amendment(100 * amend_no + polno, amend_no, component(polno)) for polno in polnos]
+        return frame(spark, rows, AMENDMENTS)
+
+    ledger = AmendmentLedger(Folder(spark, tmp_path))
+    ledger.record(batch(1, *range(50)))
+    ledger.record(batch(2, 7, 8))
+    with ledger.table.patched_rows_of(batch(3, 7)) as known:
+        assert sorted_rows(known.select("polno", "amend_no")) == [(7, 2)]
+        plan = plan_of(known.union(known))
+    assert scans_of(plan, "patches") == 1 and "EqualTo(polno,7)" in plan
+
+
+def test_only_listed_and_withdrawn_policies_are_stored_as_orphans(spark, awkward_book, settings):
+    orphans = jobs.stream_savings_orphans(spark, awkward_book, settings)
+    stored = spark.read.parquet(f"{settings.output_dir}/savings_orphans/policies/patches")
+    assert stored.where("is_header").count() == orphans.count() > 0
+
+
 def after_each_file(spark, tmp_path, settings, job, files):
     book = write_book(tmp_path / "book")
     for rows in files:

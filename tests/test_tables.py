@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -10,10 +11,11 @@ from pyspark.sql import functions as F
 from pointmill import workspace
 from pointmill.schemas import LONG, TEXT, columns
 from pointmill.sources.folders import Folder
-from pointmill.sources.results import write_result
+from pointmill.sources.results import publish, write_result
 from pointmill.sources.tables import GrowingTable, MonthlyTable, PolicyTable, ReplacedTable
 from tests.books import frame
 from tests.compare import sorted_rows
+from tests.stops import Stopped
 
 SCHEMA = columns(polno=LONG, plan=TEXT)
 
@@ -49,6 +51,23 @@ def test_a_failed_result_leaves_nothing_in_the_way(folder, rows, failing):
     assert sorted_rows(write_result(rows((1, "a")), folder, "result")) == [(1, "a")]
 
 
+@pytest.mark.parametrize("stops_at", ["a", "b", "c"])
+def test_a_rerun_finishes_a_set_of_results_that_was_partly_moved(folder, stops_at):
+    names, move_to = ["a", "b", "c"], Folder.move_to
+
+    def move_or_stop(staged, target):
+        if target.path.endswith(f"/{stops_at}"):
+            raise Stopped
+        move_to(staged, target)
+
+    with mock.patch.object(Folder, "move_to", move_or_stop), pytest.raises(Stopped):
+        publish(folder, names, lambda staging: [(staging / name).mark("first") for name in names])
+    publish(folder, names, lambda staging: pytest.fail("the set was written already"))
+    assert [(folder / name).names() for name in names] == [["first"]] * 3
+    with pytest.raises(FileExistsError):
+        publish(folder, names, lambda staging: pytest.fail("the set is complete"))
+
+
 def test_a_stopped_replacement_leaves_the_earlier_version(folder, rows, failing):
     table = ReplacedTable(folder, SCHEMA)
     assert not table.exists() and table.read().isEmpty()
@@ -111,6 +130,16 @@ def test_patches_replace_add_and_remove_whole_policies(folder, rows, max_patches
     assert superseded == (["commit=1", "commit=2"] if max_patches == 2 else [])
 
 
+def test_a_fold_leaves_older_folds_alone(folder, rows):
+    table = PolicyTable(folder, SCHEMA, max_patches=3)
+    for polno in range(7):
+        table.patch(rows((polno,), (polno - 4,)), rows((polno, "a")))
+    assert sorted_rows(table.read()) == [(polno, "a") for polno in range(3, 7)]
+    second_fold = folder.spark.read.parquet((table.folder / "commit=8").path)
+    assert sorted_rows(second_fold.where("NOT is_header").select("polno")) == [(3,), (4,), (5,)]
+    assert (table.folder / "commit=4").path not in table.superseded()
+
+
 def session_on(master, **settings):
     """A stand-in for a session, with just what is needed to find the shared folder."""
     context = SimpleNamespace(master=master, folder=None)
