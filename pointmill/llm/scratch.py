@@ -6,11 +6,12 @@ partitions of a join only if both sides come straight from a shuffle.
 """
 
 import itertools
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pointmill.session import configured
 from pointmill.sources.folders import Folder
 from pointmill.workspace import shared_folder
 
@@ -32,7 +33,7 @@ def scratch(spark: SparkSession) -> Iterator[Store]:
     What has to outlive the block is written with `pointmill.workspace.materialise` inside it.
     """
     steps = itertools.count()
-    with Folder(spark, shared_folder(spark)).staging() as folder, _settings(spark, STEP_SETTINGS):
+    with Folder(spark, shared_folder(spark)).staging() as folder, configured(spark, STEP_SETTINGS):
 
         def store(rows: DataFrame) -> DataFrame:
             path = (folder / f"step-{next(steps)}").path
@@ -40,18 +41,3 @@ def scratch(spark: SparkSession) -> Iterator[Store]:
             return spark.read.schema(rows.schema).parquet(path)
 
         yield store
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
