@@ -50,7 +50,8 @@ def minimizers(
             np.minimum(smallest, seeds[shift : shift + count], out=smallest)
         in_one_text = text[:count] == text[-count:]
         for shift in range(window):
-            chosen[shift : shift + count] |= (seeds[shift : shift + count] == smallest) & in_one_text
+            shifted = slice(shift, shift + count)
+            chosen[shifted] |= (seeds[shifted] == smallest) & in_one_text
     flat = np.flatnonzero((seeds[1:-1] == seeds[:-2]) & (seeds[1:-1] == seeds[2:])) + 1
     inner = flat[chosen[flat - 1] & chosen[flat + 1]]
     chosen[inner[(inner - bounds[text[inner]]) % window != 0]] = False

@@ -1,8 +1,8 @@
 """A weighted grammar of abusive clauses.
 
 Words are read as the roles they can play. Five transducers are composed into one: a path through it
-picks a single insult or threat in the clause, and is weighed up if that is aimed at someone and down
-if it is negated or only reported. The weight of a clause is the sum over these paths.
+picks a single insult or threat in the clause, and is weighed up if that is aimed at someone and
+down if it is negated or only reported. The weight of a clause is the sum over these paths.
 """
 
 import re

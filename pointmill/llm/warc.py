@@ -12,6 +12,7 @@ HDFS, S3 or GCS).
 
 import base64
 import hashlib
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -157,7 +158,7 @@ def index_pages(records: DataFrame) -> DataFrame:
 
 def _locate(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """The file system of a path as Hadoop prints it, which is a URI without escapes."""
-    return pyarrow.fs.FileSystem.from_uri(quote(path, safe="/:@"))
+    return pyarrow.fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe="/:@"))
 
 
 @contextmanager
@@ -238,8 +239,11 @@ def _find_candidates(
         exits = {}
         for offset, successor in reversed(successors.items()):
             exits[offset] = successor if end <= successor < archive.size else exits.get(successor)
-        columns = [path] * len(successors), successors, successors.values(), reversed(exits.values())
-        yield pa.record_batch([list(column) for column in columns], schema=_CANDIDATES)
+        rows = [
+            {"path": path, "offset": offset, "successor": successor, "exit": exits[offset]}
+            for offset, successor in successors.items()
+        ]
+        yield pa.RecordBatch.from_pylist(rows, _CANDIDATES)
 
 
 def _chain_entries(file_starts: DataFrame, candidates: DataFrame, store: Store) -> DataFrame:

@@ -15,7 +15,8 @@ def test_the_stages_take_effect_in_turn_among_odd_rows(spark, sample_book):
     stored = pq.read_table(f"{sample_book}/documents.parquet")
     labels = pq.read_table(f"{sample_book}/labels.parquet").to_pylist()
     good, bad = ({row["doc_id"] for row in labels if row["quality"] == mark} for mark in (1, 0))
-    first = next(doc for doc in stored.to_pylist() if doc["doc_id"] in good and doc["n_chars"] > 999)
+    long_ones = (doc for doc in stored.to_pylist() if doc["n_chars"] > 999)
+    first = next(doc for doc in long_ones if doc["doc_id"] in good)
     odd = [{"doc_id": 5_000 + n, "text": text} for n, text in enumerate(ODD_TEXTS)]
     odd += [first, {"text": first["text"]}, {"doc_id": 6_000, "text": first["text"] + " more"}]
     rows = pa.concat_tables([stored, pa.Table.from_pylist(odd, stored.schema)])

@@ -53,7 +53,8 @@ def test_members_that_must_meet_do_so_in_one_tile(spark):
         sides = [(a.node, b.node) for a in rows if a.on_left for b in rows if b.on_right]
         met.update({tuple(sorted(pair)) for pair in sides if pair[0] != pair[1]})
     apart = {(CORE, CORE), (VISITOR, VISITOR)}
-    assert met == {(a, b): 1 for a, b in combinations(roles, 2) if (roles[a], roles[b]) not in apart}
+    wanted = [(a, b) for a, b in combinations(roles, 2) if (roles[a], roles[b]) not in apart]
+    assert met == Counter(wanted)
     assert max(map(len, tiles.values())) < 24
 
 
@@ -82,7 +83,7 @@ def test_a_join_with_a_stored_aggregate_has_its_hot_key_split(spark, configure,
     configure("spark.sql.shuffle.partitions", "16")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "8k")
-    rows = spark.range(40_000, numPartitions=8).selectExpr("id % 2 * id AS key", "hash(id) AS value")
+    rows = spark.range(40_000, numPartitions=8).selectExpr("id % 2 * id AS key", "hash(id) AS rest")
     with recorded_plans(spark) as plans, scratch(spark) as store:
         store(rows.join(store(rows.groupBy("key").count()), "key"))
     assert "skew=true" in plans[0]

@@ -97,7 +97,8 @@ def test_planted_passages_are_cut_and_nothing_else(spark, as_on_a_cluster):
 
 def test_odd_rows_all_come_back(spark):
     shared = " ".join(prose("long", 99_000))
-    rows = [*enumerate(ODD_TEXTS * 2), (50, shared), *[(51, shared)] * 2, (None, shared), (51, None)]
+    rows = [*enumerate(ODD_TEXTS * 2), (None, shared)]
+    rows += [(50, shared), (51, shared), (51, shared), (51, None)]
     cut = remove_repeated_passages(with_clashing_columns(documents(spark, rows)))
     expected = [(n, "", 99_000) if (n, text) == (51, shared) else (n, text, 0) for n, text in rows]
     found = cut.where("id = 'mine'").select("doc_id", "text", "removed_words").collect()
@@ -111,7 +112,7 @@ def test_an_empty_table_gives_an_empty_result(spark):
 def test_no_long_run_survives_twice_and_unique_documents_stay_whole(spark, sample_book):
     stored = pq.read_table(f"{sample_book}/documents.parquet").to_pylist()
     before = {doc["doc_id"]: doc["text"] for doc in stored}
-    after = {row.doc_id: row.text for row in queries.repeated_passages(spark, sample_book).collect()}
+    after = dict(queries.repeated_passages(spark, sample_book).select("doc_id", "text").collect())
     copies = {doc for docs in holders_of_runs(before, 50).values() for doc in docs - {min(docs)}}
     sharing = {doc for docs in holders_of_runs(before, 14).values() for doc in docs - {min(docs)}}
     assert copies and copies <= {doc for doc in before if after[doc] != before[doc]} <= sharing

@@ -32,7 +32,7 @@ def test_links_equal_those_of_all_pairs_with_cells_larger_than_a_block(spark, di
     linked = all_cosines(vectors) >= 0.9
     roots = corpora.components_of(range(len(vectors)), np.argwhere(linked).tolist())
     found = find_similar_vectors(embeddings(spark, enumerate(vectors.tolist())), block_size=100)
-    assert sorted_rows(found) == [(n, linked[n].sum(), root, root == n) for n, root in roots.items()]
+    assert sorted_rows(found) == [(n, linked[n].sum(), roots[n], roots[n] == n) for n in roots]
 
 
 def test_odd_vectors_link_as_documented(spark):

@@ -56,7 +56,8 @@ def test_records_inside_payloads_are_rejected_wherever_a_split_starts(spark, tmp
     for name, level in {"a.warc": None, "b.warc.gz": 0}.items():
         (tmp_path / name).write_bytes(b"".join(resource(block, level) for block in blocks))
     records = warc.read_warc(spark, str(tmp_path), split_bytes=311)
-    assert [row[2] for row in sorted_rows(records.select("path", "offset", "payload"))] == blocks * 2
+    in_order = sorted_rows(records.select("path", "offset", "payload"))
+    assert [payload for _, _, payload in in_order] == blocks * 2
 
 
 def test_a_break_in_the_chain_is_reported_and_nothing_after_it_is_read(spark, tmp_path):
