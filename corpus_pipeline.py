@@ -17,7 +17,7 @@ from pointmill.workspace import materialise
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects, which includes null texts and those without words."""
+    """Drop what the quality classifier rejects, which includes all texts without words."""
     return docs.where(queries.quality_model(docs, sf_dir).score("text") >= queries.MIN_QUALITY)
 
 
