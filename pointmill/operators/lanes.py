@@ -127,14 +127,15 @@ def lane_join(
         joined = joined.where("_matched OR right_lanes = 1")
     if repeats is not None:
         share = F.expr("(copies + _lane % slices) div slices")
-        joined = joined.withColumn("copies", repeats).withColumn("copies", share).where("copies > 0")
+        joined = joined.withColumn("copies", repeats).withColumn("copies", share)
+        joined = joined.where("copies > 0")
     return joined.drop("_lane", "_matched", *Grid._fields)
 
 
 def _in_lanes(
     rows: DataFrame, grids: DataFrame, key: list[str], dealt: str, copied: str
 ) -> DataFrame:
-    """Add the key's grid and `_lane`: one place along the `dealt` edge, and all along the others."""
+    """Add the key's grid and `_lane`: one place along the `dealt` edge, all along the others."""
     place = {dealt: f"pmod(_scatter, {dealt}_lanes)", copied: "(_copy div slices)"}
     lane = f"({place['left']} * right_lanes + {place['right']}) * slices + _copy % slices"
     return (

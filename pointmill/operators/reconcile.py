@@ -178,7 +178,7 @@ def _differing_values(
             "1L AS right_rows",
             f"inline(array({', '.join(map(comparison, tolerances))}))",
         )
-        .where("coalesce(abs(left_value - right_value) > tolerance, NOT left_value <=> right_value)")
+        .where("nvl(abs(left_value - right_value) > tolerance, NOT left_value <=> right_value)")
         .selectExpr("* EXCEPT (tolerance)", "'value_differs' AS verdict")
     )
 
