@@ -6,7 +6,7 @@ words and as stems that cover their inflections, and the curve from a text's wei
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from functools import partial
 
 import numpy as np
@@ -29,17 +29,22 @@ MIN_TOXIC_TEXTS = 3
 MIN_PRECISION = 0.6
 NEARLY_AS_TELLING = 0.9
 
-# Before any labels: intercept, and slopes for the logarithms of 1 + weight and of 1 + kilobytes.
-# One plain, strong insult then scores about a half, and one aimed at a person over 0.9.
-PRIOR_COEFFICIENTS = (-4.0, 6.0, 0.0)
-PRIOR_STRENGTH = 0.5
+# Before any labels: the intercept, and slopes for the logarithms of a text's weight and of its
+# spread by chance. One plain, strong insult scores about a half, and one aimed at a person 0.9.
+PRIOR_COEFFICIENTS = (-4.0, 6.0, -6.0)
+PRIOR_STRENGTH = 0.1
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A lexicon for the grammar, and a logistic curve. The defaults work without any labels."""
+    """A lexicon for the grammar, and a logistic curve. The defaults work without any labels.
+
+    `background` is the weight per byte that harmless text gathers from ambiguous words. Only that
+    is held against a long text, so length alone does not hide abuse.
+    """
 
     lexicon: Lexicon = field(default_factory=Lexicon)
+    background: float = 0.0
     coefficients: tuple[float, ...] = PRIOR_COEFFICIENTS
 
     def assess(self, text: Column | str) -> Column:
@@ -55,7 +60,7 @@ class ToxicityModel:
         bounds = np.searchsorted(rows, np.arange(len(texts) + 1))
         totals = arrays.sums(weights, bounds, np.float64)
         sizes = np.diff(arrays.unpack_bytes(texts)[1])
-        scores = _logistic(_predictors(totals, sizes) @ self.coefficients)
+        scores = _logistic(_predictors(totals, self.background * sizes) @ self.coefficients)
         clauses = pa.StructArray.from_arrays(
             [pa.array(wording, pa.string()), weights], ["clause", "weight"]
         )
@@ -100,7 +105,9 @@ def fit_toxicity_model(
         weight = model.assess("text")["weight"].alias("weight")
         weighed = examples.select(weight, F.octet_length("text"), "toxic").toArrow()
     weights, sizes, toxic = (column.to_numpy() for column in weighed.columns)
-    return replace(model, coefficients=_fit_curve(_predictors(weights, sizes), toxic))
+    background = round(float(weights[~toxic].sum() / max(sizes[~toxic].sum(), 1)), 12)
+    coefficients = _fit_curve(_predictors(weights, background * sizes), toxic)
+    return ToxicityModel(model.lexicon, background, coefficients)
 
 
 def _smallest_shingle(texts: pa.Array) -> pa.Array:
@@ -206,13 +213,13 @@ def _cover_toxic_texts(terms: list[str], uses: pa.RecordBatch) -> Lexicon:
 
 
 def _log_likelihood_ratio(toxic: np.ndarray, clean: np.ndarray, base_rate: float) -> np.ndarray:
-    """How much better each term's own rate of toxic uses fits than the base rate, if it is higher."""
+    """How much better each term's own rate of toxic uses fits than a lower base rate."""
     rate = np.clip(toxic / np.maximum(toxic + clean, 1), base_rate, 1 - 1e-12)
     return toxic * np.log(rate / base_rate) + clean * np.log((1 - rate) / (1 - base_rate))
 
 
-def _predictors(weights: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    return np.column_stack([np.ones(len(weights)), np.log1p(weights), np.log1p(sizes / 1000)])
+def _predictors(weights: np.ndarray, by_chance: np.ndarray) -> np.ndarray:
+    return np.column_stack([np.ones(len(weights)), np.log1p(weights), np.log1p(by_chance**0.5)])
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
@@ -221,6 +228,9 @@ def _logistic(values: np.ndarray) -> np.ndarray:
 
 def _fit_curve(predictors: np.ndarray, toxic: np.ndarray) -> tuple[float, ...]:
     """Logistic regression that is drawn towards the prior, by Newton steps of bounded length."""
+    # No curve can catch a toxic text in which the grammar sees nothing; it would only flatten it.
+    telling = ~toxic | (predictors[:, 1] > 0)
+    predictors, toxic = predictors[telling], toxic[telling]
     prior = coefficients = np.array(PRIOR_COEFFICIENTS)
     for _ in range(100):
         chances = _logistic(predictors @ coefficients)
