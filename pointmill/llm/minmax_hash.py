@@ -5,7 +5,6 @@ similarity, and so they have the same maximum. Keeping both needs half the permu
 signature of a given length. The two events are negatively correlated, which lowers the variance.
 """
 
-import math
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -15,9 +14,6 @@ import pyarrow as pa
 from pointmill.llm.arrays import bounds_of, mix, owners, ranges, run_starts, sums
 from pointmill.llm.words import Words, hash_runs
 
-# The chance that screening by signature discards a pair which lies exactly on the threshold.
-SCREENING_RISK = 1e-7
-
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct shingles as sorted 64-bit hashes, and their bounds.
@@ -79,14 +75,3 @@ class MinMaxHash:
         for values in np.moveaxis(bands, 2, 0):
             buckets = mix(buckets + values)
         return buckets.view(np.int64)
-
-    def least_agreement(self, threshold: float) -> int:
-        """The number of equal signature values that sets this similar all but surely reach."""
-        risk = 0.0
-        for agreeing in range(self.length):
-            differing = self.length - agreeing
-            chance = threshold**agreeing * (1 - threshold) ** differing
-            risk += math.comb(self.length, agreeing) * chance
-            if risk > SCREENING_RISK:
-                return agreeing
-        return self.length

@@ -6,20 +6,21 @@ on the full shingle sets. Groups of copies are never expanded into their pairs:
 1. Equal sets are collapsed to one.
 2. Each candidate is compared with the most central document that it shares a bucket with. That
    settles most of a group of near copies with one comparison per member.
-3. Only buckets that still hold several components are searched through, in tiles of bounded size,
-   and only for pairs that would join two components.
+3. In buckets that still hold several components, the members outside the largest one are compared
+   with all others.
 
-The components are therefore those of all confirmed candidate pairs, and no bucket is capped.
+Comparisons run in tiles of two bounded blocks of documents with the same centre. A document goes to
+a tile once, however many partners and shared bands it has there, and only links that join two
+components come out. The components are those of all confirmed candidate pairs; no bucket is capped.
 """
 
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pointmill.llm import arrays
@@ -27,11 +28,13 @@ from pointmill.llm.components import connected_components
 from pointmill.llm.frames import one_row_per_id
 from pointmill.llm.minmax_hash import MinMaxHash, shingle_sets
 from pointmill.llm.scratch import Store, scratch
-from pointmill.llm.tiles import CORE, RIM, TILE, deal_into_tiles
+from pointmill.llm.tiles import TILE, tile_of
 from pointmill.workspace import materialise
 
-_SKETCH = "node long, n_shingles long, set_key binary, signature binary, buckets array<long>"
-_PAIRS_AT_ONCE = 16_384
+_SKETCH = "node long, n_shingles long, set_key binary, buckets array<long>"
+
+# A shorter document takes up this much of a block, which bounds the documents in it as well.
+_LEAST_LOAD = 512
 
 
 def find_near_duplicates(
@@ -42,7 +45,7 @@ def find_near_duplicates(
     shingle_words: int = 5,
     threshold: float = 0.8,
     hashing: MinMaxHash = MinMaxHash(),
-    block_size: int = 512,
+    block_shingles: int = 1 << 18,
 ) -> DataFrame:
     """Link documents with a Jaccard similarity of `threshold` or more, and name their groups.
 
@@ -58,18 +61,18 @@ def find_near_duplicates(
     with scratch(docs.sparkSession) as store:
         sketches = store(texts.mapInArrow(partial(_sketch, shingle_words, hashing), _SKETCH))
         distinct, copy_links = _collapse_equal_sets(sketches, store)
-        candidates = _candidates(distinct, store)
+        candidates = _with_centres(_candidates(distinct, store), store)
+        shingles = arrays.sliced_udf(partial(_packed_sets, shingle_words), "binary")("text")
         sets = store(
-            texts.join(candidates, "node", "left_semi")
-            .distinct()
-            .mapInArrow(partial(_full_sets, shingle_words), "node long, shingles binary")
+            texts.join(candidates.select("node", "shared"), "node")
+            .dropDuplicates(["node", "text"])
+            .select("node", "shared", shingles.alias("shingles"))
         )
 
-        star_links = _confirm(_pairs_with_centres(candidates, store), sets, threshold)
-        settled = connected_components(star_links, store)
-        screen = partial(_screen, hashing, hashing.least_agreement(threshold))
-        tiles = _open_tiles(candidates, distinct, settled, block_size, store)
-        other_links = _confirm(tiles.mapInArrow(screen, "node long, other long"), sets, threshold)
+        stars = _star_tiles(candidates, block_shingles, store)
+        settled = connected_components(_confirm(stars, sets, threshold), store)
+        rest = _open_tiles(candidates, settled, block_shingles, store)
+        other_links = _confirm(rest, sets, threshold)
         components = connected_components(copy_links.union(settled).union(other_links), store)
 
         component = F.coalesce("component", "node")
@@ -103,25 +106,19 @@ def _sketch(
         shingles, bounds = shingle_sets(batch["text"], shingle_words)
         halves = [arrays.sums(part, bounds, np.uint64) for part in (shingles, arrays.mix(shingles))]
         set_keys = np.column_stack(halves)
-        signatures = hashing.signatures(shingles, bounds)
-        buckets = hashing.buckets(signatures)
-        # A byte per value is enough for screening: chance agreement only lets more pairs through.
-        short = signatures.astype(np.uint8)
+        buckets = hashing.buckets(hashing.signatures(shingles, bounds))
         yield pa.record_batch(
             {
                 "node": batch["node"],
                 "n_shingles": np.diff(bounds),
                 "set_key": arrays.pack_bytes(set_keys, arrays.row_bounds(set_keys)),
-                "signature": arrays.pack_bytes(short, arrays.row_bounds(short)),
                 "buckets": arrays.pack_lists(buckets.ravel(), arrays.row_bounds(buckets)),
             }
         )
 
 
-def _full_sets(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in arrays.sliced(batches, "text"):
-        shingles = arrays.pack_bytes(*shingle_sets(batch["text"], shingle_words))
-        yield pa.record_batch({"node": batch["node"], "shingles": shingles})
+def _packed_sets(shingle_words: int, texts: pa.Array) -> pa.Array:
+    return arrays.pack_bytes(*shingle_sets(texts, shingle_words))
 
 
 def _collapse_equal_sets(sketches: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
@@ -130,7 +127,7 @@ def _collapse_equal_sets(sketches: DataFrame, store: Store) -> tuple[DataFrame,
     distinct = store(
         linkable.groupBy("set_key").agg(
             F.min("node").alias("node"),
-            F.first("signature").alias("signature"),
+            F.first("n_shingles").alias("n_shingles"),
             F.first("buckets").alias("buckets"),
         )
     )
@@ -140,103 +137,123 @@ def _collapse_equal_sets(sketches: DataFrame, store: Store) -> tuple[DataFrame,
 
 
 def _candidates(distinct: DataFrame, store: Store) -> DataFrame:
-    """The sets that share buckets. Their `centrality` is the total size of those buckets."""
-    entries = distinct.select("node", F.explode("buckets").alias("bucket"))
+    """The sets with `shared` buckets. Their `centrality` is the total size of those buckets."""
+    entries = distinct.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
     shared = store(entries.groupBy("bucket").count().where(F.col("count") > 1))
     return store(
         entries.join(shared, "bucket")
         .groupBy("node")
-        .agg(F.sum("count").alias("centrality"), F.collect_list("bucket").alias("shared"))
+        .agg(
+            F.greatest(F.max("n_shingles"), F.lit(_LEAST_LOAD)).alias("load"),
+            F.sum("count").alias("centrality"),
+            F.collect_list("bucket").alias("shared"),
+        )
     )
 
 
-def _pairs_with_centres(candidates: DataFrame, store: Store) -> DataFrame:
-    entries = candidates.select("node", "centrality", F.explode("shared").alias("bucket"))
+def _with_centres(candidates: DataFrame, store: Store) -> DataFrame:
+    """Add `centre`, the most central document in any of a document's buckets, maybe itself."""
+    entries = candidates.select("node", "load", "centrality", F.explode("shared").alias("bucket"))
     most_central = F.max(F.struct("centrality", "node")).alias("centre")
-    centres = store(entries.groupBy("bucket").agg(most_central))
+    return store(
+        entries.join(store(entries.groupBy("bucket").agg(most_central)), "bucket")
+        .groupBy("node", "load")
+        .agg(F.max("centre")["node"].alias("centre"), F.collect_list("bucket").alias("shared"))
+    )
+
+
+def _in_blocks(members: DataFrame, group: Column, block_shingles: int, store: Store) -> DataFrame:
+    """Add `block`, hashing each group into as many blocks as its load needs."""
+    members = members.withColumn("group", group)
+    lanes = members.groupBy("group").agg(F.ceil(F.sum("load") / block_shingles).alias("lanes"))
+    block = F.xxhash64("group", F.pmod(F.xxhash64("node"), F.col("lanes")))
+    return store(members.join(store(lanes), "group").withColumn("block", block))
+
+
+def _star_tiles(candidates: DataFrame, block_shingles: int, store: Store) -> DataFrame:
+    """Tiles of a centre on the left and a block of its documents on the right."""
+    around = candidates.where(F.col("node") != F.col("centre")).drop("shared")
+    sides = F.posexplode(F.array("centre", "node")).alias("side", "node")
     return (
-        entries.join(centres, "bucket")
-        .groupBy("node")
-        .agg(F.max("centre")["node"].alias("other"))
-        .where(F.col("node") != F.col("other"))
+        _in_blocks(around, F.col("centre"), block_shingles, store)
+        .select(*(F.col("block").alias(name) for name in TILE), sides)
+        .distinct()
+        .withColumns({"on_left": F.col("side") == 0, "on_right": F.col("side") == 1})
+        .withColumn("component", F.col("node"))
     )
 
 
 def _open_tiles(
-    candidates: DataFrame, distinct: DataFrame, settled: DataFrame, block_size: int, store: Store
+    candidates: DataFrame, settled: DataFrame, block_shingles: int, store: Store
 ) -> DataFrame:
-    """The tiles of buckets that hold several components, each as a list of `members`."""
-    labelled = store(
-        candidates.join(distinct, "node")
-        .join(settled, "node", "left")
-        .withColumn("component", F.coalesce("component", "node"))
-        .select("node", "component", "signature", "buckets", "shared")
+    """Tiles in which any two documents meet that share a bucket but no component."""
+    labelled = candidates.join(settled, "node", "left").withColumns(
+        {"linked": F.col("component").isNotNull(), "component": F.coalesce("component", "node")}
     )
-    entries = labelled.withColumn("bucket", F.explode("shared")).drop("shared")
-    largest = F.max(F.struct("count", "component"))
-    has_core = largest["count"] > block_size
-    n_core = F.when(has_core, largest["count"]).otherwise(0)
-    open_buckets = store(
+    members = _in_blocks(labelled, F.struct("centre", "linked"), block_shingles, store)
+    entries = members.select("node", "component", "block", F.explode("shared").alias("bucket"))
+    cores = store(
         entries.groupBy("bucket", "component")
         .count()
         .groupBy("bucket")
-        .agg(
-            F.when(has_core, largest["component"]).alias("core"),
-            n_core.alias("n_core"),
-            (F.sum("count") - n_core).alias("n_rim"),
-            F.lit(0).alias("n_visitors"),
-            F.count("*").alias("components"),
-        )
+        .agg(F.max(F.struct("count", "component")).alias("core"), F.count("*").alias("components"))
         .where(F.col("components") > 1)
     )
-    role = F.when(F.col("component") == F.col("core"), CORE).otherwise(RIM)
-    members = entries.join(open_buckets, "bucket").withColumn("role", role)
-    member = F.struct("node", "component", "on_left", "on_right", "signature", "buckets")
-    tiles = deal_into_tiles(members, block_size).groupBy("bucket", *TILE)
-    return tiles.agg(F.collect_list(member).alias("members"))
-
-
-def _screen(
-    hashing: MinMaxHash, least_agreement: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Pairs from different components whose signatures agree, each in its first shared bucket."""
-    for batch in batches:
-        members, bounds = arrays.unpack_lists(batch["members"])
-        nodes, components, on_left, on_right = (
-            np.asarray(members.field(name)) for name in ("node", "component", "on_left", "on_right")
-        )
-        signatures = arrays.unpack_bytes(members.field("signature"))[0].reshape(-1, hashing.length)
-        buckets = np.asarray(members.field("buckets").flatten()).reshape(-1, hashing.bands)
-        for bucket, (start, end) in zip(batch["bucket"].to_numpy(), pairwise(bounds)):
-            tile = slice(start, end)
-            # Within one block each pair comes in both orders, of which one is enough.
-            order = np.less if (on_left[start] and on_right[start]) else np.not_equal
-            wanted = np.outer(on_left[tile], on_right[tile])
-            left, right = np.nonzero(wanted & order.outer(components[tile], components[tile]))
-            for at in range(0, len(left), _PAIRS_AT_ONCE):
-                one, other = (side[at : at + _PAIRS_AT_ONCE] + start for side in (left, right))
-                alike = (signatures[one] == signatures[other]).sum(axis=1) >= least_agreement
-                one, other = one[alike], other[alike]
-                here = buckets[one, (buckets[one] == buckets[other]).argmax(axis=1)] == bucket
-                if here.any():
-                    yield pa.record_batch({"node": nodes[one[here]], "other": nodes[other[here]]})
-
-
-def _confirm(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """The pairs whose full sets reach the threshold, decided in whole numbers."""
-    least = Fraction(str(threshold))
-
-    def similar(ones: pa.Array, others: pa.Array) -> pa.Array:
-        verdicts = []
-        for one, other in zip(ones.to_pylist(), others.to_pylist()):
-            both = np.sort(np.frombuffer(one + other, np.uint64))
-            common = int(np.count_nonzero(both[1:] == both[:-1]))
-            verdicts.append(common * least.denominator >= (len(both) - common) * least.numerator)
-        return pa.array(verdicts, pa.bool_())
+    in_core = F.col("component") == F.col("core.component")
+    entries = store(entries.join(cores, "bucket").withColumn("in_core", in_core))
 
+    # A bucket's core meets the blocks of the rest, and the rest meets all of its blocks.
+    met_by = F.explode(F.array(F.lit(False), ~F.col("in_core"))).alias("in_core")
+    blocks = store(entries.select("bucket", F.col("block").alias("other"), met_by).distinct())
     return (
-        pairs.join(sets, "node")
-        .join(sets.toDF("other", "other_shingles"), "other")
-        .where(arrays.sliced_udf(similar, "boolean")("shingles", "other_shingles"))
-        .select("node", "other")
+        entries.join(blocks, ["bucket", "in_core"])
+        .select("node", "component", *tile_of(F.col("block"), F.col("other")))
+        .distinct()
     )
+
+
+def _confirm(tiles: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    def link_tile(tile: pa.Table) -> pa.Table:
+        return _link_tile(tile, Fraction(threshold).limit_denominator(1_000_000))
+
+    members = tiles.select(*TILE, "node", "component", "on_left", "on_right").join(sets, "node")
+    return members.groupBy(TILE).applyInArrow(link_tile, "node long, other long")
+
+
+def _link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
+    """Merge the components of candidates on the two sides whose full sets are similar enough."""
+    shared, shared_bounds = arrays.unpack_lists(tile["shared"].combine_chunks())
+    data, bounds = arrays.unpack_bytes(tile["shingles"].combine_chunks())
+    buckets = _SetTable(shared.to_numpy(), shared_bounds)
+    shingles = _SetTable(data.view(np.uint64), bounds // 8)
+    before = tile["component"].to_numpy()
+    components, right = before.copy(), np.flatnonzero(tile["on_right"].to_numpy())
+    for one in np.flatnonzero(tile["on_left"].to_numpy()):
+        others = right[components[right] != components[one]]
+        others = others[buckets.common(one, others) > 0]
+        common = shingles.common(one, others)
+        union = shingles.sizes[one] + shingles.sizes[others] - common
+        linked = others[common * threshold.denominator >= union * threshold.numerator]
+        components[np.isin(components, components[linked])] = components[one]
+        right = right[right != one]
+    merged = np.unique(np.column_stack([before, components])[before != components], axis=0)
+    return pa.table({"node": merged[:, 0], "other": merged[:, 1]})
+
+
+class _SetTable:
+    """Sets of hashes, renumbered so that one can be intersected with many at once."""
+
+    def __init__(self, values: np.ndarray, bounds: np.ndarray) -> None:
+        distinct, self._elements = np.unique(values, return_inverse=True)
+        self._marked = np.zeros(len(distinct), bool)
+        self._bounds = bounds
+        self.sizes = np.diff(bounds)
+
+    def common(self, one: int, others: np.ndarray) -> np.ndarray:
+        """The number of elements that set `one` shares with each of the `others`."""
+        own = self._elements[self._bounds[one] : self._bounds[one + 1]]
+        theirs = self._elements[arrays.ranges(self._bounds[others], self.sizes[others])]
+        self._marked[own] = True
+        counts = arrays.sums(self._marked[theirs], arrays.bounds_of(self.sizes[others]))
+        self._marked[own] = False
+        return counts

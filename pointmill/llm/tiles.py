@@ -8,17 +8,31 @@ and meet only core and rim. Each kind is hashed into blocks, and a tile is a pai
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pointmill.functions.columns import named
+
 CORE, RIM, VISITOR = range(3)
 
 TILE = ["left_block", "right_block"]
 
 
+def tile_of(own: Column, other: Column) -> list[Column]:
+    """The tile of a member's own block with another, and the sides that the member stands on.
+
+    In the tile of a block with itself, it stands both `on_left` and `on_right`.
+    """
+    return named(
+        left_block=F.least(own, other),
+        right_block=F.greatest(own, other),
+        on_left=own <= other,
+        on_right=own >= other,
+    )
+
+
 def deal_into_tiles(members: DataFrame, block_size: int) -> DataFrame:
     """Repeat each member for every tile it takes part in; any two that must meet do so once.
 
     Members have `node`, `role`, and their group's counts `n_core`, `n_rim` and `n_visitors`. They
-    come back without the counts, and with the tile's two blocks and `on_left` and `on_right` for
-    the sides they stand on. In a tile of a block with itself, they stand on both.
+    come back with the columns of `tile_of`.
     """
 
     def blocks(count: str) -> Column:
@@ -33,7 +47,7 @@ def deal_into_tiles(members: DataFrame, block_size: int) -> DataFrame:
     first_rim = blocks("n_core")
     first_visitor = first_rim + blocks("n_rim")
     end = first_visitor + blocks("n_visitors")
-    role, own, other = F.col("role"), F.col("own_block"), F.col("other_block")
+    role = F.col("role")
     block = (
         F.when(role == CORE, block_among(F.lit(0), "n_core"))
         .when(role == RIM, block_among(first_rim, "n_rim"))
@@ -43,16 +57,5 @@ def deal_into_tiles(members: DataFrame, block_size: int) -> DataFrame:
         F.when(role == CORE, first_rim).otherwise(0),
         F.when(role == VISITOR, first_visitor).otherwise(end),
     )
-    return (
-        members.withColumn("own_block", block)
-        .withColumn("other_block", F.explode(partners))
-        .withColumns(
-            {
-                "left_block": F.least(own, other),
-                "right_block": F.greatest(own, other),
-                "on_left": own <= other,
-                "on_right": own >= other,
-            }
-        )
-        .drop("own_block", "other_block", "role", "n_core", "n_rim", "n_visitors")
-    )
+    meetings = members.withColumn("other_block", F.explode(partners))
+    return meetings.select(*members.columns, *tile_of(block, F.col("other_block")))
