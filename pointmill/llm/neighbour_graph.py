@@ -2,8 +2,9 @@
 
 A node's neighbourhood is its neighbours and the nodes whose neighbour it is. Each pass joins the
 edges with the vectors to gather every neighbourhood, and introduces its members to each other: a
-neighbour of a neighbour replaces a neighbour that is further away. The first neighbours come from
-sorting the nodes by random hyperplane signatures.
+neighbour of a neighbour replaces a neighbour that is further away. Two members meet only if one of
+them is fresh from the last pass. The first neighbours come from sorting the nodes by random
+hyperplane signatures.
 
 Vectors travel as one byte per component. No table is held whole by any task, and every list is
 bounded by the degree, also at a hub that very many nodes point to.
@@ -16,11 +17,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pointmill.llm import arrays
-from pointmill.llm.scratch import scratch
+from pointmill.llm.scratch import Store, scratch
 from pointmill.llm.vectors import (
     DistinctVectors,
     as_matrix,
@@ -38,7 +39,7 @@ LEAF_SIZE = 1024
 NODES_PER_ENTRY = 16
 
 _LEAVES_PER_TASK = 16
-_LISTS = "node long, neighbours array<long>, similarities array<float>"
+_LISTS = "node long, neighbours array<long>, similarities array<float>, fresh array<boolean>"
 
 
 @dataclass(frozen=True)
@@ -106,13 +107,13 @@ def build_neighbour_graph(
     vector_col: str = "embedding",
     degree: int = 24,
     max_passes: int = 4,
-    min_gain: float = 0.01,
+    min_updates: float = 0.1,
     seed: int = 0,
 ) -> NeighbourGraph:
     """Index every row that `usable_vectors` accepts, with `degree` neighbours per distinct vector.
 
-    Passes stop once one lowers the total cosine distance of the edges by less than the share
-    `min_gain`, or after `max_passes`; allow about one more for each tenfold of a million rows.
+    Passes stop once one replaces less than the share `min_updates` of the edges, or after
+    `max_passes`; allow about one more for each tenfold of a million rows.
     Shorter vectors count as padded with zeros, other columns are ignored, and an empty table gives
     an empty graph.
     """
@@ -123,22 +124,21 @@ def build_neighbour_graph(
         coded = store(coder.encode(vectors.nodes).select("node", "code", "signatures"))
 
         graph = store(_keep_nearest(_first_proposals(coded, vectors.count, coder, degree), degree))
-        distance = _total_distance(graph)
         for _ in range(max_passes):
             introduce = partial(_introduce, coder, degree)
-            proposals = _neighbourhoods(graph, coded, degree).mapInArrow(introduce, _LISTS)
-            graph = store(_keep_nearest(graph.union(proposals), degree))
-            before, distance = distance, _total_distance(graph)
-            if before - distance <= min_gain * before:
+            proposals = _neighbourhoods(graph, coded, degree, store).mapInArrow(introduce, _LISTS)
+            known = graph.withColumn("fresh", F.array_repeat(F.lit(False), F.size("fresh")))
+            graph = store(_keep_nearest(known.union(proposals), degree))
+            if _share_of_fresh_edges(graph) < min_updates:
                 break
 
-        adjacency = _neighbourhoods(graph, coded, degree).drop("bars")
+        adjacency = _neighbourhoods(graph, coded, degree, store).drop("bars", "fresh")
         drawn = F.min_by("node", F.xxhash64("node", "region")).alias("node")
         entries = coder.regions(coded).groupBy("region").agg(drawn)
         return NeighbourGraph(vectors, materialise(adjacency), materialise(entries), coder)
 
 
-def best_per_owner(
+def _best_per_owner(
     owners: np.ndarray, nodes: np.ndarray, similarities: np.ndarray, count: int
 ) -> np.ndarray:
     """The places of each owner's `count` most similar distinct nodes, by owner and best first.
@@ -155,15 +155,20 @@ def best_per_owner(
 
 
 def _nearest_lists(
-    nodes: np.ndarray, neighbours: np.ndarray, similarities: np.ndarray, degree: int
+    nodes: np.ndarray,
+    neighbours: np.ndarray,
+    similarities: np.ndarray,
+    degree: int,
+    fresh: np.ndarray | bool = True,
 ) -> pa.RecordBatch:
-    kept = best_per_owner(nodes, neighbours, similarities, degree)
+    kept = _best_per_owner(nodes, neighbours, similarities, degree)
     bounds = np.append(np.flatnonzero(arrays.run_starts(nodes[kept])), len(kept))
     return pa.record_batch(
         {
             "node": nodes[kept[bounds[:-1]]],
             "neighbours": arrays.pack_lists(neighbours[kept], bounds),
             "similarities": arrays.pack_lists(similarities[kept], bounds),
+            "fresh": arrays.pack_lists(np.broadcast_to(fresh, nodes.shape)[kept], bounds),
         }
     )
 
@@ -193,39 +198,53 @@ def _first_proposals(coded: DataFrame, count: int, coder: Coder, degree: int) ->
     )
 
 
-def _neighbourhoods(graph: DataFrame, coded: DataFrame, degree: int) -> DataFrame:
+def _neighbourhoods(graph: DataFrame, coded: DataFrame, degree: int, store: Store) -> DataFrame:
     """Per `node`: itself, its neighbours and its `degree` nearest reverse neighbours.
 
-    With their `codes` come their `bars`, the similarities that a new neighbour has to beat.
+    With their `codes` come their `bars`, the similarities that a new neighbour has to beat, and
+    whether they are `fresh` in this neighbourhood.
     """
-    bar = F.coalesce(F.get("similarities", degree - 1), F.lit(-2).cast("float")).alias("bar")
-    cards = coded.join(graph, "node", "left").select(F.col("node").alias("member"), "code", bar)
-
-    edge = F.inline(F.arrays_zip("neighbours", "similarities")).alias("node", "similarity")
+    edge = F.inline(F.arrays_zip("neighbours", "similarities", "fresh"))
     nearest_first = Window.partitionBy("node").orderBy(F.desc("similarity"), "member")
     reverse = (
-        graph.select(F.col("node").alias("member"), edge)
+        graph.select(F.col("node").alias("member"), edge.alias("node", "similarity", "fresh"))
         .withColumn("rank", F.row_number().over(nearest_first))
         .where(F.col("rank") <= degree)
-        .select("node", "member")
-    )
-    forward = graph.select("node", F.explode("neighbours").alias("member"))
-    itself = coded.select("node", F.col("node").alias("member"))
-    members = F.col("members")
-    return (
-        forward.union(reverse)
-        .union(itself)
-        .distinct()
-        .join(cards, "member")
         .groupBy("node")
-        .agg(F.collect_list(F.struct("member", "code", "bar")).alias("members"))
+        .agg(
+            F.collect_list("member").alias("reverse"),
+            F.collect_list(F.when(F.col("fresh"), F.col("member"))).alias("fresh_reverse"),
+        )
+    )
+
+    def merged(*lists: Column | str) -> Column:
+        return F.array_distinct(F.flatten(F.array_compact(F.array(*lists))))
+
+    fresh = merged(F.filter("neighbours", lambda _, at: F.col("fresh")[at]), "fresh_reverse")
+    nodes = store(
+        coded.join(graph, "node", "left")
+        .join(reverse, "node", "left")
         .select(
             "node",
-            members["member"].alias("neighbours"),
-            members["code"].alias("codes"),
-            members["bar"].alias("bars"),
+            "code",
+            F.coalesce(F.get("similarities", degree - 1), F.lit(-2).cast("float")).alias("bar"),
+            merged(fresh, "neighbours", "reverse", F.array("node")).alias("fresh_first"),
+            F.size(fresh).alias("n_fresh"),
         )
     )
+    member = F.struct(
+        F.col("member").alias("neighbours"),
+        F.col("code").alias("codes"),
+        F.col("bar").alias("bars"),
+        (F.col("place") < F.col("n_fresh")).alias("fresh"),
+    )
+    return (
+        nodes.select("node", "n_fresh", F.posexplode("fresh_first").alias("place", "member"))
+        .join(nodes.select(F.col("node").alias("member"), "code", "bar"), "member")
+        .groupBy("node")
+        .agg(F.collect_list(member).alias("all"))
+        .select("node", "all.neighbours", "all.codes", "all.bars", "all.fresh")
+    )
 
 
 def _introduce(
@@ -239,10 +258,13 @@ def _introduce(
         seats = np.arange(sizes.max())
         taken = seats < sizes
         places = np.where(taken, bounds[:-1, None] + seats, 0)
+        taken &= members[places] != batch["node"].to_numpy()[:, None]
+        fresh = np.asarray(batch["fresh"].flatten())[places]
         units = coder.decode(batch["codes"].flatten())[places]
         similarities = units @ units.transpose(0, 2, 1)
         better = similarities > np.where(taken, bars[places], np.inf)[:, :, None]
         better &= taken[:, None, :] & (seats[:, None] != seats)
+        better &= fresh[:, :, None] | fresh[:, None, :]
         row, one, other = np.nonzero(better)
         yield _nearest_lists(
             members[places[row, one]], members[places[row, other]], similarities[better], degree
@@ -259,14 +281,17 @@ def _keep_nearest(lists: DataFrame, degree: int) -> DataFrame:
             neighbours, bounds = arrays.unpack_lists(batch["neighbours"])
             nodes = np.repeat(batch["node"].to_numpy(), np.diff(bounds))
             similarities = batch["similarities"].flatten().to_numpy()
-            merged = _nearest_lists(nodes, neighbours.to_numpy(), similarities, degree)
+            fresh = np.asarray(batch["fresh"].flatten())
+            merged = _nearest_lists(nodes, neighbours.to_numpy(), similarities, degree, fresh)
             unfinished = [merged[-1:]]
             yield merged[:-1]
         yield from unfinished
 
-    return lists.repartition("node").sortWithinPartitions("node").mapInArrow(merge, _LISTS)
+    # Known neighbours come first, so that proposing one again does not make it fresh.
+    in_order = lists.repartition("node").sortWithinPartitions("node", F.col("fresh")[0])
+    return in_order.mapInArrow(merge, _LISTS)
 
 
-def _total_distance(graph: DataFrame) -> float:
-    edges = graph.select(F.explode("similarities").alias("similarity"))
-    return edges.select(F.sum(1 - F.col("similarity"))).first()[0] or 0.0
+def _share_of_fresh_edges(graph: DataFrame) -> float:
+    edges = graph.select(F.explode("fresh").alias("fresh"))
+    return edges.select(F.avg(F.col("fresh").cast("int"))).first()[0] or 0.0

@@ -2,7 +2,7 @@
 
 Each query keeps a beam of the nearest nodes it has seen. A hop joins the nearest ones not yet
 expanded with the graph and merges their neighbours into the beam. A query is finished when it has
-expanded its whole beam, and its best nodes are then ranked by exact cosine.
+expanded its best nodes and nearly all others; the best are then ranked by exact cosine.
 """
 
 from collections.abc import Iterator
@@ -23,6 +23,9 @@ from pointmill.workspace import materialise
 # Nodes ranked exactly for each neighbour asked for, to undo the rounding of the byte codes.
 FINALISTS_PER_NEIGHBOUR = 10
 
+# The share of a beam that may stay unexpanded. A hop for these last few would scan the whole graph.
+STRAGGLERS = 0.1
+
 _NODES = pa.list_(pa.int64())
 _STATE = pa.schema(
     {
@@ -43,8 +46,8 @@ def search_neighbours(
     *,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
-    beam_width: int = 192,
-    expansions_per_hop: int = 128,
+    beam_width: int = 320,
+    expansions_per_hop: int = 256,
 ) -> DataFrame:
     """Each query's `k` nearest rows found, never the row that has the query's own id.
 
@@ -55,7 +58,8 @@ def search_neighbours(
     Other columns are ignored. No queries or an empty graph give an empty result.
     """
     finalists = FINALISTS_PER_NEIGHBOUR * k
-    advance = partial(_advance, graph.coder, max(beam_width, finalists), expansions_per_hop)
+    beam_width = max(beam_width, finalists)
+    advance = partial(_advance, graph.coder, beam_width, finalists, expansions_per_hop)
     searching = F.size("frontier") > 0
     with scratch(queries.sparkSession) as store:
         queries = store(graph.coder.encode(usable_vectors(queries, id_col, vector_col)))
@@ -94,7 +98,7 @@ def _with_neighbourhoods(active: DataFrame, adjacency: DataFrame) -> DataFrame:
 
 
 def _advance(
-    coder: Coder, beam_width: int, expansions: int, batches: Iterator[pa.RecordBatch]
+    coder: Coder, width: int, finalists: int, expansions: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         directions = coder.decode(batch["code"])
@@ -107,14 +111,15 @@ def _advance(
             fresh = coder.decode(batch["codes"][row].values) @ directions[row]
             nodes, first = np.unique(np.concatenate([beam, neighbours]), return_index=True)
             similarities = np.concatenate([known, fresh])[first]
-            best = np.argsort(-similarities, kind="stable")[:beam_width]
+            best = np.argsort(-similarities, kind="stable")[:width]
             beam = nodes[best]
             done = np.isin(beam, np.concatenate([expanded, frontier]))
+            finished = done[:finalists].all() and done.mean() >= 1 - STRAGGLERS
             state |= {
                 "beam": beam,
                 "similarities": similarities[best],
                 "expanded": beam[done],
-                "frontier": beam[~done][:expansions],
+                "frontier": [] if finished else beam[~done][:expansions],
             }
         yield pa.RecordBatch.from_pylist(states, _STATE)
 
