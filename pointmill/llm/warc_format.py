@@ -16,6 +16,7 @@ MAX_HEADER_BYTES = 1 << 20
 
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _FIELD_LINE = re.compile(rb"([!#-'*+\-.0-9A-Z^-z|~]+):([^\r\n]*(?:\r\n[ \t][^\r\n]*)*)\r\n")
+_UNFINISHED_HEADER = re.compile(rb"%b(?:%b)*[^\n]*" % (_VERSION_LINE.pattern, _FIELD_LINE.pattern))
 _GZIP_FRAMING = 31
 _CHUNK_BYTES = 1 << 13
 _WINDOW_BYTES = 1 << 22
@@ -43,6 +44,9 @@ class Archive:
         if end <= offset:
             return b""
         if offset < self._start or end > self._start + len(self._window):
+            if length <= len(BLANK_LINE):
+                # A glance at where a record claims to end is not worth moving the window.
+                return self._file.read_at(end - offset, offset)
             wanted = min(max(length, _WINDOW_BYTES), self.size - offset)
             self._start, self._window = offset, self._file.read_at(wanted, offset)
         return self._window[offset - self._start : end - self._start]
@@ -66,8 +70,9 @@ class Archive:
 
     def _plain_record(self, offset: int, with_block: bool) -> Record | None:
         head = self.read(offset, _CHUNK_BYTES)
-        header = _parse_header(head if BLANK_LINE in head else self.read(offset, MAX_HEADER_BYTES))
-        if header is None:
+        if BLANK_LINE not in head and _UNFINISHED_HEADER.fullmatch(head):
+            head = self.read(offset, MAX_HEADER_BYTES)
+        if (header := _parse_header(head)) is None:
             return None
         fields, start, end = header
         if self.read(offset + end, len(BLANK_LINE)) != BLANK_LINE:

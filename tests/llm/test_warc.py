@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from pointmill.llm import queries, warc
-from pointmill.llm.warc_format import format_record
+from pointmill.llm.warc_format import Archive, format_record
 from tests.compare import sorted_rows
 from tests.llm.corpora import assert_equals_its_sql, table, with_clashing_columns
 
@@ -60,6 +60,14 @@ def test_records_inside_payloads_are_rejected_wherever_a_split_starts(spark, tmp
     assert [payload for _, _, payload in in_order] == blocks * 2
 
 
+def test_long_headers_are_read_and_bare_magic_is_not_a_record():
+    fields = {"Note": "long " * 5_000 + "\r\n folded"}
+    archive = Archive(pa.BufferReader(format_record(fields, b"WARC/1.0\r\n" * 50_000, None)))
+    offsets = list(archive.magic_offsets(0, archive.size))
+    (found,) = filter(None, map(archive.record_at, offsets))
+    assert len(offsets) == 50_001 and found.fields["note"].endswith("long  folded")
+
+
 def test_a_break_in_the_chain_is_reported_and_nothing_after_it_is_read(spark, tmp_path):
     # The damage is made up for the test.
     good, zipped = resource(b"good"), resource(b"good", 3)
