@@ -18,6 +18,7 @@ from pointmill.llm.frames import spare_name
 from pointmill.llm.scratch import scratch
 from pointmill.llm.words import Words
 from pointmill.operators.ordering import with_total_before
+from pointmill.operators.skew import repeat_rows
 from pointmill.workspace import materialise
 
 
@@ -84,17 +85,14 @@ def mix_sources(
     docs: DataFrame, weights: DataFrame, *, id_col: str = "doc_id", **options
 ) -> DataFrame:
     """The mix that `plan_mix` decides on: each row, with all its columns, as often as taken."""
-    row_key, copies = spare_name(), spare_name()
+    row_key = spare_name()
     identity = F.struct(F.col(id_col).alias("id"), F.xxhash64("*").alias("content"))
     keyed = docs.withColumn(row_key, identity)
     plan = plan_mix(keyed, weights, id_col=row_key, **options).where(F.col("copies") > 0)
-    totals = plan.groupBy(row_key).agg(F.sum("copies").alias(copies))
-    return (
-        keyed.dropDuplicates([row_key])
-        .join(totals, row_key)
-        .withColumn(copies, F.explode(F.sequence(F.lit(1), copies)))
-        .drop(row_key, copies)
-    )
+    totals = plan.groupBy(row_key).agg(F.sum("copies").alias("copies"))
+    rows = docs.select(identity.alias(row_key), F.struct("*").alias("row"))
+    taken = rows.dropDuplicates([row_key]).join(totals, row_key)
+    return repeat_rows(taken, "copies").select("row.*")
 
 
 def cyclic_weights(
