@@ -83,7 +83,7 @@ def fit_toxicity_model(
     """Learn from documents that `labels` marks as toxic (1) or not (0).
 
     At most `max_examples` labelled ids are used, chosen by hash. The `max_terms` terms that lean
-    most towards toxic texts compete for the lexicon; these two bound what the fit holds in memory.
+    most towards toxic texts compete for the lexicon; these two bound what is broadcast or fetched.
 
     Null ids, labels and texts teach nothing, and an id with several labels takes the majority, or
     1 in a tie. Repeated rows and copies of a text count once. Other columns are ignored. Without
@@ -91,7 +91,7 @@ def fit_toxicity_model(
     """
     sample = label_per_id(labels, id_col, label_col).orderBy(F.xxhash64("id"), "id")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    labelled = texts.where(F.col("text") != "").join(sample.limit(max_examples), "id")
+    labelled = texts.where(F.col("text") != "").join(F.broadcast(sample.limit(max_examples)), "id")
     example = F.struct("id", (F.col("label") >= 0.5).alias("toxic"), "text")
     # Near copies mostly share their smallest shingle. Counted apart, they would make the rare
     # words of one toxic text look like insults.
