@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pointmill.operators.reports import point_counts
-from pointmill.schemas import MODEL_POINTS
 from pointmill.sources.folders import Folder
 from pointmill.sources.results import publish
 
