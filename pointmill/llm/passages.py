@@ -281,9 +281,16 @@ def _aligned(words: np.ndarray, chain: dict, search: PassageSearch) -> Iterator[
 def _exact_passages(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in arrays.sliced(batches, "matches"):
         rows, sources, starts, source_starts, lengths = _anchors(batch, length)
-        ranges = starts, starts + lengths, source_starts, source_starts + lengths
+        ends = starts + lengths
+        ranges = starts, ends, source_starts, source_starts + lengths
         columns = [batch["id"].take(rows), *ranges, np.zeros_like(starts), sources]
-        yield pa.record_batch(columns, schema=_EXACT)
+        # Periodic text matches anew in every period. Of the runs that start within one passage
+        # length, the one that starts first and the one that ends last cover all others.
+        zones, needed = starts // length, np.zeros(len(rows), bool)
+        for rank in (starts, -ends):
+            order = np.lexsort((rank, zones, rows))
+            needed[order[arrays.run_starts(rows[order], zones[order])]] = True
+        yield pa.record_batch(columns, schema=_EXACT).filter(needed)
 
 
 def _cut(text_col: str, texts: pa.Array, passages: pa.Array) -> pa.Array:

@@ -11,7 +11,6 @@ import pytest
 from pointmill.llm import queries
 from pointmill.llm.alignment import Anchor, align_chain, chain_anchors, minimizers
 from pointmill.llm.passages import find_repeated_passages, remove_repeated_passages
-from tests.compare import sorted_rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
 
 
@@ -92,7 +91,7 @@ def test_planted_passages_are_cut_and_nothing_else(spark, as_on_a_cluster):
         is_copy = doc_id in (11, 12, 13, 31, 41) or doc_id >= 100
         assert found[doc_id].text == text(doc_id, [] if is_copy else middle)
         assert found[doc_id].removed_words == is_copy * len(middle)
-    assert found[12].passages == [(1, 91, 10, 1, 91, 3)]
+    assert found[12].passages == [(1, 91, 10, 1, 91, 3)] and len(found[41].passages) <= 8
 
 
 def test_odd_rows_all_come_back(spark):
