@@ -5,6 +5,8 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pointmill.functions.columns import evaluated_once
+
 
 def spare_name() -> str:
     """A name for a working column that no input uses."""
@@ -14,7 +16,7 @@ def spare_name() -> str:
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of a struct as columns, in place of any columns of the same names."""
     slot = spare_name()
-    packed = rows.withColumn(slot, struct)
+    packed = rows.withColumn(slot, evaluated_once(struct))
     names = packed.schema[slot].dataType.names
     return packed.withColumns({name: F.col(slot)[name] for name in names}).drop(slot)
 
