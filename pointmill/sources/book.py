@@ -4,7 +4,6 @@ from dataclasses import replace
 from datetime import date
 from functools import cached_property
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
@@ -22,8 +21,6 @@ from pointmill.sources.tables import MonthlyTable
 # By default a stream passes over files that are dated a week before the newest it has seen.
 NO_FILE_IS_TOO_OLD = "36500d"
 
-NO_FILES_YET = "UNABLE_TO_INFER_SCHEMA"
-
 
 class Book:
     """The tables in `data_dir`, each a Parquet file or folder called NAME.parquet.
@@ -60,8 +57,6 @@ class Book:
     def stream(self, name: str) -> DataFrame:
         """`table` as a stream of its files, those there now and those that arrive."""
         self.require_current()
-        if not (self.folder / f"{name}.parquet").exists():
-            raise FileNotFoundError(f"there is no table {name} in {self.folder.path}")
         # Only as a pattern can the path of a stream be a single file as well as a folder.
         pattern = self.folder / f"{{{name}.parquet}}"
         files = (
@@ -74,11 +69,11 @@ class Book:
 
     def _stored_schema(self, name: str) -> StructType:
         """The declared columns, each numeric one in the type that the table's first file has."""
-        try:
-            stored = self.spark.read.parquet(self._path(name)).schema
-        except AnalysisException as error:
-            if error.getCondition() != NO_FILES_YET:
-                raise
+        table = self.folder / f"{name}.parquet"
+        if not table.exists():
+            raise FileNotFoundError(f"there is no table {name} in {self.folder.path}")
+        stored = table.parquet_schema()
+        if stored is None:
             return INPUT_TABLES[name]
         _require_columns(name, stored)
         types = {field.name: field.dataType for field in INPUT_TABLES[name]}

@@ -1,11 +1,14 @@
 """Folders on any file system that Spark can reach."""
 
+import json
+import re
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from pointmill.settings import RunSettings
 from pointmill.workspace import new_shared_path
@@ -13,6 +16,10 @@ from pointmill.workspace import new_shared_path
 PIN = "_STARTED_AS_"
 STAGING = "_staging-"
 
+_SCHEMA_CONVERTER = (
+    "org.apache.spark.sql.execution.datasources.parquet.ParquetToSparkSchemaConverter"
+)
+
 
 class Folder:
     """A path on a Hadoop file system; `folder / "name"` is an entry in it."""
@@ -52,6 +59,34 @@ class Folder:
             raise FileNotFoundError(f"{self.path} does not exist")
         return self._file_system.getContentSummary(self._location).getLength()
 
+    def parquet_schema(self) -> StructType | None:
+        """The columns of this Parquet file or of the first one below this folder, if there is any.
+
+        It reads one footer directly, where Spark's reader would list all files and run a job.
+        Columns that are spelled as subfolders `NAME=VALUE` come last, as text.
+        """
+        status = self._first_data_file(self._file_system.getFileStatus(self._location))
+        if status is None:
+            return None
+        java, hadoop = self.spark._jvm, self.spark._jsc.hadoopConfiguration()
+        reader = getattr(java, "org.apache.parquet.hadoop.ParquetFileReader")
+        stored = reader.readFooter(hadoop, status).getFileMetaData().getSchema()
+        converter = getattr(java, _SCHEMA_CONVERTER)(self.spark._jconf)
+        schema = StructType.fromJson(json.loads(converter.convert(stored).json()))
+        below = status.getPath().toString().removeprefix(self.uri())
+        for name in re.findall(r"/([^/=]+)=[^/]*(?=/)", below):
+            schema.add(name, "string")
+        return schema
+
+    def _first_data_file(self, status):
+        if status.isFile():
+            return status
+        for entry in self._file_system.listStatus(status.getPath()):
+            hidden = entry.getPath().getName().startswith(("_", "."))
+            if not hidden and (found := self._first_data_file(entry)):
+                return found
+        return None
+
     def make(self) -> None:
         """Create the folder unless it is there."""
         self._file_system.mkdirs(self._location)

@@ -123,6 +123,12 @@ def test_every_job_stops_if_its_table_has_lost_a_column(spark, split_policy_book
         JOBS[name](spark, split_policy_book)
 
 
+def test_a_column_may_be_spelled_as_subfolders(spark, split_policy_book, tmp_path):
+    snapshots = Book(spark, split_policy_book).snapshots
+    snapshots.write.partitionBy("val_month").parquet(str(tmp_path / "prior_components.parquet"))
+    assert_same_rows(Book(spark, str(tmp_path)).snapshots, snapshots)
+
+
 def test_packed_dates_may_be_stored_in_another_numeric_type(spark, split_policy_book):
     expected = Book(spark, split_policy_book).extract.toArrow()
     file = Path(split_policy_book, "policy_components.parquet", "part-000.parquet")
