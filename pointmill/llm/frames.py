@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from pointmill.functions.columns import evaluated_once
 
+# Findings whose stored files are no larger are broadcast, which spares a shuffle of all texts.
+MAX_BROADCAST_BYTES = 8 << 20
+
 
 def spare_name() -> str:
     """A name for a working column that no input uses."""

@@ -25,10 +25,11 @@ from pyspark.sql import functions as F
 
 from pointmill.llm import arrays
 from pointmill.llm.components import connected_components
-from pointmill.llm.frames import one_row_per_id
+from pointmill.llm.frames import MAX_BROADCAST_BYTES, one_row_per_id
 from pointmill.llm.minmax_hash import MinMaxHash, shingle_sets
 from pointmill.llm.scratch import Store, scratch
 from pointmill.llm.tiles import TILE, tile_of
+from pointmill.operators.skew import broadcast_if_small
 from pointmill.workspace import materialise
 
 _SKETCH = "node long, n_shingles long, set_key binary, buckets array<long>"
@@ -64,7 +65,7 @@ def find_near_duplicates(
         candidates = _with_centres(_candidates(distinct, store), store)
         shingles = arrays.sliced_udf(partial(_packed_sets, shingle_words), "binary")("text")
         sets = store(
-            texts.join(candidates.select("node", "shared"), "node")
+            texts.join(broadcast_if_small(candidates, MAX_BROADCAST_BYTES), "node")
             .dropDuplicates(["node", "text"])
             .select("node", "shared", shingles.alias("shingles"))
         )

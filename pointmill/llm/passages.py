@@ -23,9 +23,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from pointmill.llm import arrays
 from pointmill.llm.alignment import Anchor, Passage, align_chain, chain_anchors, minimizers
-from pointmill.llm.frames import one_row_per_id, spare_name, with_fields
+from pointmill.llm.frames import MAX_BROADCAST_BYTES, one_row_per_id, spare_name, with_fields
 from pointmill.llm.scratch import Store, scratch
 from pointmill.llm.words import Words, hash_runs
+from pointmill.operators.skew import broadcast_if_small
 from pointmill.workspace import materialise
 
 PASSAGE_COLUMNS = ["start", "end", "source_id", "source_start", "source_end", "edits"]
@@ -110,7 +111,8 @@ def remove_repeated_passages(
             .groupBy(F.struct(*_IDENTITY).alias(key))
             .agg(F.sort_array(F.collect_set(F.struct(*PASSAGE_COLUMNS))).alias(found))
         )
-    joined = docs.withColumn(key, F.struct(*_identity(id_col, text_col))).join(by_text, key, "left")
+    keyed = docs.withColumn(key, F.struct(*_identity(id_col, text_col)))
+    joined = keyed.join(broadcast_if_small(by_text, MAX_BROADCAST_BYTES), key, "left")
     cut = arrays.sliced_udf(partial(_cut, text_col), f"`{text_col}` string, removed_words long")
     return (
         with_fields(joined, cut(text_col, found))
