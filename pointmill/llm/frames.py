@@ -24,9 +24,13 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return packed.withColumns({name: F.col(slot)[name] for name in names}).drop(slot)
 
 
-def one_row_per_id(rows: DataFrame, id_col: str, prefer: str) -> DataFrame:
+def digest_of(row: Column) -> Column:
+    """A hash of a struct, to break ties by. Unlike Spark's own, it takes maps and places nulls."""
+    return F.xxhash64(F.to_json(row))
+
+
+def one_row_per_id(rows: DataFrame, id_col: str, *prefer: Column | str) -> DataFrame:
     """Keep, of the rows that share an id, the one with the largest `prefer`; drop null ids."""
-    ranked = F.struct(F.col(prefer).alias("preference"), F.struct("*").alias("row"))
-    identified = rows.where(F.col(id_col).isNotNull())
     slot = spare_name()
-    return identified.groupBy(id_col).agg(F.max(ranked).alias(slot)).select(f"{slot}.row.*")
+    best = F.max_by(F.struct("*"), F.struct(*prefer)).alias(slot)
+    return rows.where(F.col(id_col).isNotNull()).groupBy(id_col).agg(best).select(f"{slot}.*")

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from pointmill.llm import arrays
 from pointmill.llm.components import connected_components
-from pointmill.llm.frames import MAX_BROADCAST_BYTES, one_row_per_id
+from pointmill.llm.frames import MAX_BROADCAST_BYTES, digest_of, one_row_per_id
 from pointmill.llm.minmax_hash import MinMaxHash, shingle_sets
 from pointmill.llm.scratch import Store, scratch
 from pointmill.llm.tiles import TILE, tile_of
@@ -93,11 +93,21 @@ def drop_near_duplicates(
     """Keep one row, with all its columns, of each group that `find_near_duplicates` finds.
 
     That is the row with the smallest id or, of several with that id, the one whose text sorts
-    last. Rows without an id all stay.
+    last. Rows without an id all stay. Only the texts of ids that come more than once are grouped.
     """
     groups = find_near_duplicates(docs, id_col=id_col, text_col=text_col, **options)
-    kept = docs.join(groups.where(~F.col("kept")), docs[id_col] == groups[id_col], "left_anti")
-    return one_row_per_id(kept, id_col, text_col).union(docs.where(F.col(id_col).isNull()))
+    by_id = groups.groupBy(F.col(id_col).alias("id"), "kept").count()
+    thinned = materialise(by_id.where("id IS NOT NULL AND (NOT kept OR count > 1)"))
+
+    def rows_by(ids: DataFrame, how: str) -> DataFrame:
+        ids = broadcast_if_small(ids, MAX_BROADCAST_BYTES)
+        return docs.join(ids, docs[id_col] == ids["id"], how)
+
+    untouched, repeated = rows_by(thinned, "left_anti"), thinned.where("kept")
+    if repeated.isEmpty():
+        return untouched
+    rivals = rows_by(repeated, "left_semi")
+    return untouched.union(one_row_per_id(rivals, id_col, text_col, digest_of(F.struct("*"))))
 
 
 def _sketch(

@@ -13,6 +13,7 @@ from pointmill.llm.near_duplicates import drop_near_duplicates, find_near_duplic
 from tests.compare import sorted_rows
 from tests.llm import corpora
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.plans import plan_of
 
 
 def shingles_of(text, size=5):
@@ -74,6 +75,12 @@ def test_one_row_of_each_group_stays_among_odd_rows(spark):
     assert sorted_rows(kept.select("doc_id", "kept")) == [(n, "mine") for n in (5, 8, 9, 10, None)]
 
 
+def test_texts_with_an_id_of_their_own_are_not_shuffled(spark, as_on_a_cluster):
+    kept = drop_near_duplicates(documents(spark, [(1, "a b"), (2, "A b"), (3, "c"), (None, "c")]))
+    assert "partitioning" not in plan_of(kept)
+    assert sorted_rows(kept) == [(1, "a b"), (3, "c"), (None, "c")]
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
     assert find_near_duplicates(documents(spark, [])).isEmpty()
 
