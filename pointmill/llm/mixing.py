@@ -4,6 +4,9 @@ Each source gets a share of a token budget. It is taken whole as often as that s
 the rest of the share is a weighted sample without replacement (Efraimidis and Spirakis, 2006):
 documents draw an exponential key divided by their quality, and are taken in order of key until
 their sizes add up to what is left.
+
+The sample is a prefix of that order, so a source's whole part in the mix is its number of epochs
+and one cut-off. Each document is held against those where it is read.
 """
 
 from collections.abc import Sequence
@@ -14,13 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pointmill.llm.arrays import owners, run_starts, sliced_udf, sums
-from pointmill.llm.frames import spare_name
-from pointmill.llm.scratch import scratch
+from pointmill.llm.frames import MAX_BROADCAST_BYTES, digest_of
+from pointmill.llm.scratch import Store, scratch
 from pointmill.llm.words import Words
 from pointmill.operators.ordering import with_total_before
-from pointmill.operators.skew import repeat_rows
+from pointmill.operators.skew import broadcast_if_small, repeat_rows
 from pointmill.workspace import materialise
 
+_SAMPLING_ORDER = ["key", "draw", "id", "size"]
+
 
 def plan_mix(
     docs: DataFrame,
@@ -47,30 +52,11 @@ def plan_mix(
     rows and rows with the same or a null id each count, and draw the same random number. Other
     input columns are ignored, and an empty table gives an empty result.
     """
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_col), 12) + 0.5) / 2.0**52
-    measured = docs.select(
-        F.col(id_col).alias("id"),
-        _source_key(source_col),
-        F.greatest(size.cast("long"), F.lit(0)).alias("size"),
-        F.nanvl(quality.cast("double"), F.lit(0.0)).alias("quality"),
-        (-F.log(uniform)).alias("draw"),
-        F.monotonically_increasing_id().alias("row"),
-    )
-    key = F.when(F.col("quality") > 0, F.col("draw") / F.col("quality"))
-    # `row` only separates rows that are alike in all else, so that a run of them can be split.
-    order = [key.asc_nulls_last(), F.col("draw"), F.col("id"), F.col("size"), F.col("row")]
-
+    drawn = docs.select(_draw(size, quality, id_col, source_col, seed))
+    copies = F.col("epochs") + F.col("sampled").cast("long")
     with scratch(docs.sparkSession) as store:
-        measured = store(measured)
-        sources = store(_weighted_sources(measured, weights))
-        targets = sources.withColumn("target", _target(sources, budget_share, max_epochs))
-        ranked = with_total_before(measured, "source", order, F.col("size"), store)
-
-        epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
-        rest = F.col("target") - epochs * F.col("source_size")
-        copies = epochs + (F.col("total_before") + F.col("size") / 2 < rest).cast("long")
         return materialise(
-            ranked.join(targets, "source").select(
+            _sample(drawn, weights, budget_share, max_epochs, store).select(
                 F.col("id").alias(id_col),
                 "size",
                 "source_size",
@@ -82,17 +68,35 @@ def plan_mix(
 
 
 def mix_sources(
-    docs: DataFrame, weights: DataFrame, *, id_col: str = "doc_id", **options
+    docs: DataFrame,
+    weights: DataFrame,
+    *,
+    size: Column,
+    quality: Column,
+    budget_share: float,
+    max_epochs: int,
+    id_col: str = "doc_id",
+    source_col: str = "source",
+    seed: int = 0,
 ) -> DataFrame:
-    """The mix that `plan_mix` decides on: each row, with all its columns, as often as taken."""
-    row_key = spare_name()
-    identity = F.struct(F.col(id_col).alias("id"), F.xxhash64("*").alias("content"))
-    keyed = docs.withColumn(row_key, identity)
-    plan = plan_mix(keyed, weights, id_col=row_key, **options).where(F.col("copies") > 0)
-    totals = plan.groupBy(row_key).agg(F.sum("copies").alias("copies"))
-    rows = docs.select(identity.alias(row_key), F.struct("*").alias("row"))
-    taken = rows.dropDuplicates([row_key]).join(totals, row_key)
-    return repeat_rows(taken, "copies").select("row.*")
+    """The mix that `plan_mix` decides on: each row, with all its columns, as often as taken.
+
+    `size` and `quality` are worked out again for the cut-off, so they must depend on the row alone.
+    Texts are shuffled only if the sources are too many to broadcast, or if they tie at a cut-off.
+    """
+    draw = _draw(size, quality, id_col, source_col, seed)
+    with scratch(docs.sparkSession) as store:
+        sample = _sample(docs.select(draw), weights, budget_share, max_epochs, store)
+        cut_offs = materialise(_cut_offs(sample))
+    rows = docs.select(F.struct("*").alias("row"), *draw)
+    rows = rows.join(broadcast_if_small(cut_offs, MAX_BROADCAST_BYTES), "source")
+
+    sampled = F.col("cut_off").isNull() | (F.struct(_SAMPLING_ORDER) < F.col("cut_off"))
+    counted = rows.select("row", (F.col("epochs") + sampled.cast("long")).alias("copies"))
+    mixed = repeat_rows(counted.where(F.col("copies") > 0), "copies")
+    if not cut_offs.where(F.col("ties_sampled") > 0).isEmpty():
+        mixed = mixed.union(_sampled_ties(rows))
+    return mixed.select("row.*")
 
 
 def cyclic_weights(
@@ -127,6 +131,57 @@ def _measure(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([words.counts, quality], ["size", "quality"])
 
 
+def _draw(size: Column, quality: Column, id_col: str, source_col: str, seed: int) -> list[Column]:
+    """A row's `source`, and the columns of `_SAMPLING_ORDER`."""
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_col), 12) + 0.5) / 2.0**52
+    exponential, weight = -F.log(uniform), F.nanvl(quality.cast("double"), F.lit(0.0))
+    return [
+        _source_key(source_col),
+        F.when(weight > 0, exponential / weight).otherwise(float("inf")).alias("key"),
+        exponential.alias("draw"),
+        F.col(id_col).alias("id"),
+        F.greatest(size.cast("long"), F.lit(0)).alias("size"),
+    ]
+
+
+def _sample(
+    drawn: DataFrame, weights: DataFrame, budget_share: float, max_epochs: int, store: Store
+) -> DataFrame:
+    """Add the source's `source_size`, `target` and `epochs`, and whether the row is `sampled`."""
+    # `number` only separates rows that are alike in all else, so that a run of them can be split.
+    drawn = store(drawn.withColumn("number", F.monotonically_increasing_id()))
+    sources = store(_weighted_sources(drawn, weights))
+    targets = sources.withColumn("target", _target(sources, budget_share, max_epochs))
+    order = [F.col(name) for name in (*_SAMPLING_ORDER, "number")]
+    rest = F.col("target") - F.col("epochs") * F.col("source_size")
+    return (
+        with_total_before(drawn, "source", order, F.col("size"), store)
+        .join(targets, "source")
+        .withColumn("epochs", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)))
+        .withColumn("sampled", F.col("total_before") + F.col("size") / 2 < rest)
+    )
+
+
+def _cut_offs(sample: DataFrame) -> DataFrame:
+    """Per source: `epochs`, the first place not sampled in full, and the rows sampled there."""
+    places = sample.groupBy("source", "epochs", F.struct(_SAMPLING_ORDER).alias("cut_off")).agg(
+        F.count_if("sampled").alias("ties_sampled"), F.every("sampled").alias("in_full")
+    )
+    first_open = F.min(F.when(~F.col("in_full"), F.struct("cut_off", "ties_sampled")))
+    by_source = places.groupBy("source", "epochs").agg(first_open.alias("first_open"))
+    return by_source.select("source", "epochs", "first_open.*")
+
+
+def _sampled_ties(rows: DataFrame) -> DataFrame:
+    """Of the rows that tie at their source's cut-off, as many as the sample takes."""
+    at_cut_off = (F.col("ties_sampled") > 0) & (F.struct(_SAMPLING_ORDER) == F.col("cut_off"))
+    tie_breaks = {"digest": digest_of(F.col("row")), "number": F.monotonically_increasing_id()}
+    with scratch(rows.sparkSession) as store:
+        tied = store(rows.where(at_cut_off).withColumns(tie_breaks))
+        ranked = with_total_before(tied, "source", [*map(F.col, tie_breaks)], F.lit(1), store)
+        return materialise(ranked.where("total_before < ties_sampled").select("row"))
+
+
 def _source_key(source_col: str) -> Column:
     """The source inside a struct, where null equals null in a join."""
     return F.struct(F.col(source_col).cast("string").alias("name")).alias("source")

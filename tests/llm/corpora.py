@@ -50,10 +50,15 @@ def embeddings(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
-    """Add text columns that are named like the operators' results and working columns."""
+    """Add text columns that are named like the operators' results and working columns.
+
+    A further one has a dot in its name and is a map, which Spark can neither order nor hash.
+    """
     names = """id node key count size score weight label kept component_id copies vector words rank
-        seed start row target n_words licenses passages removed_words payload page toxic"""
-    return rows.selectExpr("*", *(f"'mine' AS {name}" for name in names.split()))
+        seed start row target n_words licenses passages removed_words payload page toxic draw
+        number epochs cut_off"""
+    clashing = [f"'mine' AS {name}" for name in names.split()]
+    return rows.selectExpr("*", *clashing, "map('owner', 'mine') AS `crawl.headers`")
 
 
 def components_of(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:

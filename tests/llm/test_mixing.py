@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pointmill.llm import mixing, queries
 from tests.compare import assert_same_rows, sorted_rows
 from tests.llm.corpora import ODD_TEXTS, table, with_clashing_columns, words_of
+from tests.plans import plan_of
 
 
 def reshared_targets(sizes):
@@ -83,6 +84,30 @@ def test_better_documents_are_drawn_in_proportion_and_alike_on_any_partitioning(
     assert_same_rows(mixing.plan_mix(docs.repartition(5), weights, **recipe), plan)
 
 
+def test_the_mix_is_the_planned_one_and_shuffles_no_text(spark, sample_book, as_on_a_cluster):
+    docs = queries.read_table(spark, sample_book, "documents")
+    recipe = queries.mix_recipe(docs)
+    planned = {row.doc_id: row.copies for row in mixing.plan_mix(docs, **recipe).collect()}
+    mixed = mixing.mix_sources(docs, **recipe)
+    assert Counter(row.doc_id for row in mixed.collect()) == Counter(planned)
+    plan = plan_of(mixed.select("*"), "simple")
+    assert "partitioning" not in plan and plan.count("ArrowEvalPython") == 1
+
+
+@pytest.mark.parametrize("max_broadcast_bytes", [1 << 20, 0])
+def test_rows_that_tie_at_the_cut_off_stay_apart(
+    spark, as_on_a_cluster, monkeypatch, max_broadcast_bytes
+):
+    monkeypatch.setattr(mixing, "MAX_BROADCAST_BYTES", max_broadcast_bytes)
+    rows = [(1, "web", "a", None), (1, "web", None, "a"), (1, "web", "a", "a"), (1, "web", "", "")]
+    texts = dict.fromkeys(["source", "title", "author"], pa.string())
+    docs = table(spark, rows, doc_id=pa.int64(), **texts)
+    weights = table(spark, [("web", 1.0)], source=pa.string(), weight=pa.float64())
+    recipe = {"size": F.lit(10), "quality": F.lit(1), "budget_share": 1.5, "max_epochs": 2}
+    mixed = Counter(map(tuple, mixing.mix_sources(docs, weights, **recipe).collect()))
+    assert set(mixed) == set(rows) and sorted(mixed.values()) == [1, 1, 2, 2]
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     docs = sourced(spark, [])
     assert mixing.mix_sources(docs, **queries.mix_recipe(docs)).isEmpty()
