@@ -6,10 +6,12 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 from pointmill.catalog import GROUPS, JOBS, jobs_in
+from pointmill.plans.month_end import RESULT_TABLES
 from pointmill.session import build_session, size_shuffles
 from pointmill.settings import DEFAULTS, AgeRule, Basis, RunSettings
-from pointmill.sources.folders import Folder, output_folder
-from pointmill.sources.results import write_result
+from pointmill.sources.folders import output_folder
+from pointmill.sources.inputs import inputs_at
+from pointmill.sources.results import register_results, write_result
 
 
 def job_listing() -> str:
@@ -26,13 +28,13 @@ def argument_parser() -> argparse.ArgumentParser:
     """The options of the command."""
     parser = argparse.ArgumentParser(
         prog="pointmill",
-        description="Run one job on a folder of month-end tables.",
+        description="Run one job on a folder or database of month-end tables.",
         epilog=job_listing(),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     add = parser.add_argument
     add("job", choices=JOBS, metavar="JOB", help="one of the jobs listed below")
-    add("--data", required=True, help="folder with the input tables")
+    add("--data", required=True, help="folder with the input tables, or catalog:DATABASE")
     add("--output", help="folder for written tables (default: a new one in spark.checkpoint.dir)")
     add("--archive", help="archive of monthly snapshots to use in place of prior_components")
     add("--month", type=int, help="month to work on, as YYYYMM (default: the valuation month)")
@@ -56,6 +58,7 @@ def argument_parser() -> argparse.ArgumentParser:
         help="most files in one batch of a stream (default: %(default)s)",
     )
     add("--save-as", metavar="NAME", help="store the job's report as this table in the output")
+    add("--register-in", metavar="DATABASE", help="enter the stored results in this database")
     add("--show", type=int, default=20, metavar="ROWS", help="rows to print (default: %(default)s)")
     return parser
 
@@ -73,11 +76,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
             files_per_batch=options.files_per_batch,
         )
         spark = build_session(f"pointmill {options.job}")
-        size_shuffles(spark, Folder(spark, options.data).size())
+        if options.register_in and not spark.catalog.databaseExists(options.register_in):
+            raise FileNotFoundError(f"there is no database {options.register_in}")
+        if (input_bytes := inputs_at(spark, options.data).size()) is not None:
+            size_shuffles(spark, input_bytes)
         output = output_folder(spark, settings)
         report = JOBS[options.job](spark, options.data, replace(settings, output_dir=output.path))
         if options.save_as:
             report = write_result(report, output, options.save_as)
+        if options.register_in:
+            stored = {*RESULT_TABLES, options.save_as}.intersection(output.names())
+            register_results(output, sorted(stored), options.register_in)
     except (ValueError, FileExistsError, FileNotFoundError) as refusal:
         parser.exit(1, f"pointmill: {refusal}\n")
     report.show(options.show, truncate=40)

@@ -6,16 +6,16 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructType
 
 from pointmill.operators.components import in_force, normalise
 from pointmill.operators.lookups import Lookups
 from pointmill.operators.model_points import build_model_points
 from pointmill.operators.months import months_of
 from pointmill.operators.policy_facts import PolicyFacts
-from pointmill.schemas import COMPONENTS, INPUT_TABLES, columns
+from pointmill.schemas import COMPONENTS, INPUT_TABLES
 from pointmill.settings import DEFAULTS, RunSettings
 from pointmill.sources.folders import Folder
+from pointmill.sources.inputs import inputs_at
 from pointmill.sources.tables import MonthlyTable
 
 # By default a stream passes over files that are dated a week before the newest it has seen.
@@ -23,7 +23,7 @@ NO_FILE_IS_TOO_OLD = "36500d"
 
 
 class Book:
-    """The tables in `data_dir`, each a Parquet file or folder called NAME.parquet.
+    """The tables in `data_dir`, which is a folder of Parquet tables or `catalog:DATABASE`.
 
     `policy_components` holds the month of the valuation date. If the settings name another
     month, that month's snapshot takes its place, so a batch job can be pointed at any month.
@@ -31,7 +31,7 @@ class Book:
 
     def __init__(self, spark: SparkSession, data_dir: str, settings: RunSettings = DEFAULTS):
         self.spark = spark
-        self.folder = Folder(spark, data_dir)
+        self.inputs = inputs_at(spark, data_dir)
         self.settings = settings
 
     def table(self, name: str) -> DataFrame:
@@ -40,13 +40,11 @@ class Book:
         Numbers that are stored in another numeric type are cast. Raises `ValueError` if the table
         lacks a declared column, which would otherwise be read as nulls.
         """
-        stored = self._stored_schema(name)
-        return _as_declared(self.spark.read.schema(stored).parquet(self._path(name)), name)
+        return _as_declared(self.inputs.read(name), name)
 
     def table_as_stored(self, name: str) -> DataFrame:
         """An input table with the columns and types that its files have, declared or not."""
-        table = self.spark.read.option("mergeSchema", True).parquet(self._path(name))
-        _require_columns(name, table.schema)
+        table = self.inputs.read_as_stored(name)
         return table.toDF(*map(str.lower, table.columns))
 
     def require_current(self) -> None:
@@ -57,34 +55,10 @@ class Book:
     def stream(self, name: str) -> DataFrame:
         """`table` as a stream of its files, those there now and those that arrive."""
         self.require_current()
-        # Only as a pattern can the path of a stream be a single file as well as a folder.
-        pattern = self.folder / f"{{{name}.parquet}}"
-        files = (
-            self.spark.readStream.schema(self._stored_schema(name))
-            .option("maxFilesPerTrigger", self.settings.files_per_batch)
-            .option("maxFileAge", NO_FILE_IS_TOO_OLD)
-            .parquet(pattern.path)
+        reader = self.spark.readStream.options(
+            maxFilesPerTrigger=self.settings.files_per_batch, maxFileAge=NO_FILE_IS_TOO_OLD
         )
-        return _as_declared(files, name)
-
-    def _stored_schema(self, name: str) -> StructType:
-        """The declared columns, each numeric one in the type that the table's first file has."""
-        table = self.folder / f"{name}.parquet"
-        if not table.exists():
-            raise FileNotFoundError(f"there is no table {name} in {self.folder.path}")
-        stored = table.parquet_schema()
-        if stored is None:
-            return INPUT_TABLES[name]
-        _require_columns(name, stored)
-        types = {field.name: field.dataType for field in INPUT_TABLES[name]}
-        for field in stored:
-            kinds = field.dataType, types.get(field.name.lower())
-            if all(isinstance(kind, NumericType) for kind in kinds):
-                types[field.name.lower()] = field.dataType
-        return columns(**types)
-
-    def _path(self, name: str) -> str:
-        return (self.folder / f"{name}.parquet").path
+        return _as_declared(self.inputs.stream(name, reader), name)
 
     @cached_property
     def valuation_date(self) -> date:
@@ -207,12 +181,6 @@ class Book:
         return build_model_points(self.inforce, self.lookups, self.year, basis, self.policy_facts)
 
 
-def _require_columns(name: str, stored: StructType) -> None:
-    present = set(map(str.lower, stored.names))
-    if missing := [column for column in INPUT_TABLES[name].names if column not in present]:
-        raise ValueError(f"{name} lacks the columns {', '.join(missing)}")
-
-
 def _as_declared(table: DataFrame, name: str) -> DataFrame:
     casts = {
         field.name: F.col(field.name).cast(field.dataType)

@@ -49,3 +49,22 @@ def write_result(rows: DataFrame, output: Folder, name: str) -> DataFrame:
     """Store the rows as a new Parquet table and return what was stored."""
     publish(output, [name], lambda staging: rows.write.parquet((staging / name).path))
     return read_table(output / name, rows.schema)
+
+
+def register_results(output: Folder, names: Collection[str], database: str) -> None:
+    """Enter stored results in a catalog database, as external tables of the same names.
+
+    One that has been entered before is left as it is. If a name stands for any other table,
+    `FileExistsError` is raised and none is entered.
+    """
+    spark = output.spark
+
+    def is_entered(name: str) -> bool:
+        own_files = spark.read.parquet((output / name).path).inputFiles()
+        return set(spark.table(f"{database}.{name}").inputFiles()) == set(own_files)
+
+    free = [name for name in names if not spark.catalog.tableExists(f"{database}.{name}")]
+    if taken := [name for name in names if name not in free and not is_entered(name)]:
+        raise FileExistsError(f"will not replace {', '.join(taken)} in the database {database}")
+    for name in free:
+        spark.catalog.createTable(f"{database}.{name}", (output / name).uri(), "parquet")
