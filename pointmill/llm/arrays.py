@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from pointmill.llm.workers import share_import_path
+from pointmill.llm.workers import prepare_workers
 
 # Working arrays are tens of times larger than their input, so tasks take it in slices.
 SLICE_SIZE = 1 << 19
@@ -110,5 +110,5 @@ def sliced_udf(compute: Callable[..., pa.Array], return_type: str) -> Callable[.
             for part in slices(columns[0]):
                 yield compute(*(column[part] for column in columns))
 
-    share_import_path(SparkSession.active())
+    prepare_workers(SparkSession.active())
     return F.arrow_udf(apply, return_type)

@@ -11,7 +11,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pointmill.llm.workers import share_import_path
+from pointmill.llm.workers import prepare_workers
 from pointmill.session import configured
 from pointmill.sources.folders import Folder
 from pointmill.workspace import shared_folder
@@ -33,7 +33,7 @@ def scratch(spark: SparkSession) -> Iterator[Store]:
 
     What has to outlive the block is written with `pointmill.workspace.materialise` inside it.
     """
-    share_import_path(spark)
+    prepare_workers(spark)
     steps = itertools.count()
     with Folder(spark, shared_folder(spark)).staging() as folder, configured(spark, STEP_SETTINGS):
 

@@ -1,14 +1,26 @@
-"""Lets the Python workers find this library."""
+"""Lets the Python workers find this library, and keeps the batches sent to them small."""
 
 import os
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from pointmill.session import not_chosen
+
+# A batch is held several times over outside the executor's heap, and tasks slice it up anyway.
+BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 _LIBRARY_PARENT = str(Path(__file__).resolve().parents[2])
 
 
-def share_import_path(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Make a session ready for the operators. A batch size that has been chosen is left alone."""
+    for key, value in not_chosen(spark, BATCH_SETTINGS).items():
+        spark.conf.set(key, value)
+    _share_import_path(spark)
+
+
+def _share_import_path(spark: SparkSession) -> None:
     """Have workers look for the library where this process found it.
 
     That serves a checkout on one machine or on a shared mount. Other clusters install the library

@@ -48,7 +48,10 @@ def borderline_texts():
     return draw.sample(texts, len(texts))
 
 
-def test_groups_equal_those_of_all_pairs_with_buckets_larger_than_a_block(spark, as_on_a_cluster):
+def test_groups_equal_those_of_all_pairs_with_buckets_larger_than_a_block(
+    spark, as_on_a_cluster, configure
+):
+    configure("spark.sql.execution.arrow.maxBytesPerBatch", "16k")
     texts = borderline_texts()
     found = find_near_duplicates(documents(spark, enumerate(texts)), block_shingles=10_000)
     assert sorted_rows(found) == brute_force(texts)
