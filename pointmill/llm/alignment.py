@@ -1,8 +1,9 @@
 """Seed, chain and align two sequences of word hashes.
 
-Seeds are minimizers (Schleimer, Wilkerson and Aiken, 2003). Seeds that two texts share merge into
-anchors, anchors are chained in order with a cost for the gaps between them, and a chain is aligned
-by filling its gaps and extending its ends with the furthest-reaching diagonals of Ukkonen (1985).
+Seeds are minimizers (Schleimer, Wilkerson and Aiken, 2003); a window of one makes every run a seed.
+Seeds that two texts share merge into anchors, anchors are chained in order with a cost for the gaps
+between them, and a chain is aligned by filling its gaps and extending its ends with the
+furthest-reaching diagonals of Ukkonen (1985).
 """
 
 import math
@@ -59,6 +60,16 @@ def minimizers(
     return places, seeds[places]
 
 
+def inner_periods(places: np.ndarray, seeds: np.ndarray, max_period: int) -> np.ndarray:
+    """For each seed, the shortest period that the text has on both sides of it, or 0."""
+    periods = np.zeros(len(seeds), np.int32)
+    for period in range(min(max_period, (len(seeds) - 1) // 2), 0, -1):
+        again = np.flatnonzero(seeds[period:] == seeds[:-period])
+        middles = again[period:][again[period:] - again[:-period] == period]
+        periods[middles[places[middles + period] - places[middles - period] == 2 * period]] = period
+    return periods
+
+
 class MaxFenwickTree:
     """The largest entry in any prefix of slots; adding and asking take logarithmic time."""
 
@@ -120,6 +131,16 @@ def chain_anchors(anchors: Sequence[Anchor], gap_cost: float) -> list[list[Ancho
     return chains
 
 
+def cost_of_edit(min_identity: float) -> float:
+    """The words of a passage that one edit takes, rounded so that exactly this identity passes."""
+    return 1 / max(1 - min_identity, 1e-9) - 1e-9
+
+
+def last_at_least(values: np.ndarray, bars: np.ndarray) -> np.ndarray:
+    """For each bar, the last place of a value that reaches it, or -1."""
+    return len(values) - 1 - np.searchsorted(np.maximum.accumulate(values[::-1]), bars)
+
+
 def align_chain(
     text: Sequence[int],
     source: Sequence[int],
@@ -130,42 +151,72 @@ def align_chain(
     """The passages along a chain, each with at least `min_identity` of its words unedited.
 
     A gap that takes more than `max_edits` edits ends a passage. At either end, a passage grows
-    over edits for as long as the equal words beyond them make up for them.
+    over edits for as long as the equal words beyond them make up for them. Identity is that of the
+    whole passage, so a part of it may be edited more densely. Passages may overlap.
     """
-    edit_cost = 1 / (1 - min_identity) if min_identity < 1 else float(len(text) + 1)
-    current = None
+    edit_cost = cost_of_edit(min_identity)
+    for pieces, gaps in _bridged(text, source, chain, edit_cost, max_edits):
+        starts, ends, _, _, own = np.array(pieces).T
+        through = np.cumsum(own + gaps)
+        before = through - own
+        lasts = last_at_least(ends - edit_cost * through, starts - edit_cost * before)
+        reached = -1
+        for first, last in enumerate(lasts.tolist()):
+            if last > reached:
+                reached, head = last, pieces[first]
+                back = _Walk(text, source, head.start - 1, head.source_start - 1, -1, -1, -1)
+                words, source_words, edits = back.extension(edit_cost, max_edits)
+                yield pieces[last]._replace(
+                    start=head.start - words,
+                    source_start=head.source_start - source_words,
+                    edits=int(through[last] - before[first]) + edits,
+                )
+
+
+def with_ragged_ends(
+    text: Sequence[int],
+    source: Sequence[int],
+    passage: Passage,
+    min_identity: float,
+    max_edits: int,
+) -> Passage:
+    """A passage grown over ends that have more equal words than edits, if its identity allows."""
+    start, end, source_start, source_end, edits = passage
+    back = _Walk(text, source, start - 1, source_start - 1, -1, -1, -1).extension(2, max_edits)
+    ahead = _Walk(text, source, end, source_end, 1, len(text), len(source)).extension(2, max_edits)
+    start, end, edits = start - back[0], end + ahead[0], edits + back[2] + ahead[2]
+    if edits * cost_of_edit(min_identity) > end - start:
+        return passage
+    return Passage(start, end, source_start - back[1], source_end + ahead[1], edits)
+
+
+def _bridged(
+    text: Sequence[int],
+    source: Sequence[int],
+    chain: Sequence[Anchor],
+    edit_cost: float,
+    max_edits: int,
+) -> list[tuple[list[Passage], list[int]]]:
+    """Anchors grown forwards, and the edits before each, in groups that no long gap divides."""
+    groups, last = [], None
     for start, source_start, length in chain:
         end, source_end = start + length, source_start + length
-        if current and end <= current.end:
+        if last and end <= last.end:
             continue
+        gap = None
+        if last and (overlap := max(last.end - start, last.source_end - source_start, 0)) < length:
+            stops = start + overlap, source_start + overlap
+            gap = _Walk(text, source, last.end, last.source_end, 1, *stops).distance(max_edits)
+        if gap is None:
+            groups.append(([], []))
+        else:
+            start, source_start = stops
         ahead = _Walk(text, source, end, source_end, 1, len(text), len(source))
         words, source_words, edits = ahead.extension(edit_cost, max_edits)
-        found = Passage(start, end + words, source_start, source_end + source_words, edits)
-        if current:
-            joined = _bridge(text, source, current, found, max_edits)
-            if joined and joined.edits * edit_cost <= joined.end - joined.start:
-                current = joined
-                continue
-            yield current
-        back = _Walk(text, source, start - 1, source_start - 1, -1, -1, -1)
-        words, source_words, edits = back.extension(edit_cost, max_edits)
-        current = found._replace(
-            start=start - words, source_start=source_start - source_words, edits=found.edits + edits
-        )
-    if current:
-        yield current
-
-
-def _bridge(
-    text: Sequence[int], source: Sequence[int], first: Passage, second: Passage, max_edits: int
-) -> Passage | None:
-    if first.end > second.start or first.source_end > second.source_start:
-        return None
-    gap = _Walk(text, source, first.end, first.source_end, 1, second.start, second.source_start)
-    if (edits := gap.distance(max_edits)) is None:
-        return None
-    edits += first.edits + second.edits
-    return first._replace(end=second.end, source_end=second.source_end, edits=edits)
+        last = Passage(start, end + words, source_start, source_end + source_words, edits)
+        groups[-1][0].append(last)
+        groups[-1][1].append(gap or 0)
+    return groups
 
 
 class _Walk:
@@ -190,6 +241,8 @@ class _Walk:
         best_score, best = front[0], (front[0], front[0], 0)
         edits = 0
         while front and edits - best[2] < patience:
+            if self.room - (edits + 1) * edit_cost <= best_score:
+                break
             front, edits = self._edit(front), edits + 1
             for shift, words in front.items():
                 if words - edits * edit_cost > best_score:

@@ -22,7 +22,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from pointmill.llm import arrays
-from pointmill.llm.alignment import Anchor, Passage, align_chain, chain_anchors, minimizers
+from pointmill.llm.alignment import (
+    Anchor,
+    Passage,
+    align_chain,
+    chain_anchors,
+    minimizers,
+    with_ragged_ends,
+)
 from pointmill.llm.frames import MAX_BROADCAST_BYTES, one_row_per_id, spare_name, with_fields
 from pointmill.llm.scratch import Store, scratch
 from pointmill.llm.words import Words, hash_runs
@@ -52,15 +59,14 @@ class PassageSearch:
 
     A passage has `min_words` words or more, at least `min_identity` of them unedited, and no more
     than `max_edits` edits in one place. It is found from shared runs of `seed_words` words, one in
-    every `window`, that chain over `min_chain_words` words with `gap_cost` for each skipped word.
+    every `window`, that are chained with `gap_cost` for each skipped word.
     """
 
     min_words: int = 50
     min_identity: float = 0.8
     max_edits: int = 6
-    seed_words: int = 6
-    window: int = 12
-    min_chain_words: int = 16
+    seed_words: int = 4
+    window: int = 1
     gap_cost: float = 0.05
 
     def __post_init__(self) -> None:
@@ -228,12 +234,9 @@ def _chain(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator
         for first, end in pairwise(pairs):
             for chain in chain_anchors(anchors[first:end], search.gap_cost):
                 head, tail = chain[0], chain[-1]
-                if tail.start + tail.length - head.start >= search.min_chain_words:
-                    reach = head.source_start, tail.source_start + tail.length
-                    docs[rows[first]]["chains"].append((sources[first], *reach, chain))
-        yield pa.RecordBatch.from_pylist(
-            [doc for doc in docs if doc["chains"] or doc["stretches"]], _CHAINED
-        )
+                reach = head.source_start, tail.source_start + tail.length
+                docs[rows[first]]["chains"].append((sources[first], *reach, chain))
+        yield pa.RecordBatch.from_pylist(docs, _CHAINED)
 
 
 def _with_source_words(chained: DataFrame, involved: DataFrame, search: PassageSearch) -> DataFrame:
@@ -275,7 +278,11 @@ def _aligned(words: np.ndarray, chain: dict, search: PassageSearch) -> Iterator[
     offset, source = chain["offset"], memoryview(chain["words"]).cast("Q")
     anchors = [Anchor(start, other - offset, length) for start, other, length in chain["anchors"]]
     found = align_chain(words.data, source, anchors, search.min_identity, search.max_edits)
-    for start, end, source_start, source_end, edits in found:
+    limits = search.min_identity, search.max_edits
+    for passage in found:
+        if passage.end - passage.start < search.min_words:
+            passage = with_ragged_ends(words.data, source, passage, *limits)
+        start, end, source_start, source_end, edits = passage
         if end - start >= search.min_words:
             yield start, end, source_start + offset, source_end + offset, edits, chain["source_id"]
 

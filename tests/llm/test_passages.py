@@ -94,6 +94,29 @@ def test_planted_passages_are_cut_and_nothing_else(spark, as_on_a_cluster):
     assert found[12].passages == [(1, 91, 10, 1, 91, 3)] and len(found[41].passages) <= 8
 
 
+def removed_words(spark, middles):
+    rows = [(n, " ".join([f"before{n}", *words, f"after{n}"])) for n, words in enumerate(middles)]
+    cut = remove_repeated_passages(documents(spark, rows))
+    return [row.removed_words for row in cut.orderBy("doc_id").collect()]
+
+
+def changed(words, places):
+    # The edits are made up for the tests.
+    return [f"changed{at}" if at in places else word for at, word in enumerate(words)]
+
+
+def test_densely_edited_passages_are_cut(spark):
+    shapes = [(60, range(6, 60, step)) for step in (12, 8, 6)]
+    shapes += [(99, range(4, 99, 5)), (50, range(4, 44, 4)[:6]), (50, (2, 47))]
+    shapes += [(50, (4, 5, 6, 7, 8, 13, 14, 15, 16, 17))]
+    middles, expected = [], []
+    for number, (length, places) in enumerate(shapes * 5):
+        passage = prose(("edited", number), length)
+        middles += [passage, changed(passage, places)]
+        expected += [0, length]
+    assert removed_words(spark, middles) == expected
+
+
 def test_odd_rows_all_come_back(spark):
     shared = " ".join(prose("long", 99_000))
     rows = [*enumerate(ODD_TEXTS * 2), (None, shared)]
