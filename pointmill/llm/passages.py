@@ -1,23 +1,29 @@
 """Find passages that documents share, exactly or with edits, and keep only their first copy.
 
-Each occurrence of a seed is joined to that seed's first occurrence alone, so a passage in a million
-documents costs a million matches and not their pairs. The matches of two documents are chained and
-aligned (`alignment`).
-
-A passage whose parts each occur in still earlier documents has no single source to be chained
-with. So wherever a stretch of shared seeds is left uncut, its runs of full passage length are
-matched as well. No exact run of that length therefore survives in two documents.
+Every short run of words is a seed. A stretch is a range of words so dense in seeds of earlier
+documents that it may be a passage. Whatever seeds a passage shares with its source, one of them is
+the rarest, so only seeds that can be the rarest of a stretch are looked up: the probes. Around each
+hit the two texts are seeded against each other, chained and aligned (`alignment`).
+
+Probes meet the occurrences of their seeds from the earliest on, more of them in each pass, until
+their stretch is cut or no earlier occurrence is left. So a passage in a million documents costs a
+million matches and not their pairs, and one whose parts occur in still earlier documents is found
+in a later pass. Only a stretch of frequent seeds that stays uncut meets all their occurrences.
+
+Seeds that span less than a passage can still be one, with ends too densely edited to hold seeds.
+They meet only their first occurrence, or every frequent line would pair all documents that have it.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -27,6 +33,9 @@ from pointmill.llm.alignment import (
     Passage,
     align_chain,
     chain_anchors,
+    cost_of_edit,
+    inner_periods,
+    last_at_least,
     minimizers,
     with_ragged_ends,
 )
@@ -38,40 +47,69 @@ from pointmill.workspace import materialise
 
 PASSAGE_COLUMNS = ["start", "end", "source_id", "source_start", "source_end", "edits"]
 
+# Each pass reaches this many times as far into the occurrences of a seed as the one before.
+_GROWTH = 8
+
 _HASH_BYTES = 8
 _IDENTITY = ["id", "text_key"]
-_SEEDS = "id long, text_key long, seed array<long>, start array<int>"
+_SHARED = ["starts", "counts", "may_probe"]
+_SEEDS = "id long, seed long, start int, is_inner boolean, may_probe boolean"
 _INTS = pa.list_(pa.int32())
-_CHAIN = pa.struct(
-    {"source_id": pa.int64(), "first": pa.int32(), "last": pa.int32(), "anchors": pa.list_(_INTS)}
+_LONGS = pa.list_(pa.int64())
+_EXCERPT = pa.struct(
+    {
+        "source_id": pa.int64(),
+        "offset": pa.int32(),
+        "end": pa.int32(),
+        "chains": pa.list_(pa.list_(_INTS)),
+    }
 )
-_CHAINED = pa.schema({"id": pa.int64(), "chains": pa.list_(_CHAIN), "stretches": pa.list_(_INTS)})
+_CHAINED = pa.schema({"id": pa.int64(), "excerpts": pa.list_(_EXCERPT)})
 _PASSAGE = pa.struct({**dict.fromkeys(Passage._fields, pa.int32()), "source_id": pa.int64()})
-_ALIGNED = pa.schema(
-    {"id": pa.int64(), "passages": pa.list_(_PASSAGE), "seed": pa.list_(pa.int64()), "start": _INTS}
+_STATE = pa.schema(
+    {
+        "id": pa.int64(),
+        "starts": _INTS,
+        "counts": _LONGS,
+        "may_probe": pa.list_(pa.bool_()),
+        "seed": _LONGS,
+        "start": _INTS,
+        "passages": pa.list_(_PASSAGE),
+        "cut": pa.list_(_INTS),
+    }
 )
-_EXACT = pa.schema([pa.field("id", pa.int64()), *_PASSAGE])
 
 
 @dataclass(frozen=True)
 class PassageSearch:
-    """What counts as a repeated passage, and how densely texts are seeded.
+    """What counts as a repeated passage.
 
     A passage has `min_words` words or more, at least `min_identity` of them unedited, and no more
-    than `max_edits` edits in one place. It is found from shared runs of `seed_words` words, one in
-    every `window`, that are chained with `gap_cost` for each skipped word.
+    than `max_edits` edits in one place, that is without a seed, a run of `seed_words` equal words,
+    between them. At its ends equal words outnumber edits. Seeds are chained with `gap_cost` for
+    each skipped word.
     """
 
     min_words: int = 50
     min_identity: float = 0.8
     max_edits: int = 6
     seed_words: int = 4
-    window: int = 1
     gap_cost: float = 0.05
 
     def __post_init__(self) -> None:
-        if self.seed_words + self.window - 1 > self.min_words:
-            raise ValueError("a passage of min_words must hold a whole window of seeds")
+        if self.seed_words > min(self.min_words, cost_of_edit(self.min_identity)):
+            raise ValueError("a passage of min_words and min_identity must hold a seed")
+
+    @property
+    def min_core(self) -> int:
+        """The fewest words from a passage's first seed to its last, with all edits outside them."""
+        edits = int(self.min_words / cost_of_edit(self.min_identity))
+        return max(self.min_words - edits * self.seed_words, self.seed_words)
+
+    @property
+    def margin(self) -> int:
+        """The words on either side of a hit that are aligned with it."""
+        return 2 * self.min_words
 
 
 def find_repeated_passages(
@@ -134,172 +172,336 @@ def _identity(id_col: str, text_col: str) -> list[Column]:
 def _find(
     docs: DataFrame, id_col: str, text_col: str, search: PassageSearch, store: Store
 ) -> DataFrame:
-    texts = docs.select(*_identity(id_col, text_col), F.col(text_col).alias("text"))
-    texts = texts.where(F.col("text").isNotNull())
-    seeds = store(one_row_per_id(texts.mapInArrow(partial(_seed, search), _SEEDS), *_IDENTITY))
-    chained = store(
-        _match_seeds(seeds, store).mapInArrow(partial(_chain, search), from_arrow_schema(_CHAINED))
-    )
-    words = arrays.sliced_udf(_word_hashes, "binary")("text").alias("words")
-    involved = store(
-        texts.join(chained.join(seeds.select(_IDENTITY), "id"), _IDENTITY)
-        .dropDuplicates(_IDENTITY)
-        .select(*_IDENTITY, "stretches", words)
+    words = arrays.sliced_udf(_word_hashes, "binary")(F.col(text_col)).alias("words")
+    texts = docs.where(F.col(text_col).isNotNull()).select(*_identity(id_col, text_col), words)
+    texts = store(one_row_per_id(texts, *_IDENTITY))
+    shared = _shared_seeds(texts.mapInArrow(partial(_seed, search), _SEEDS), store)
+    state = store(
+        shared.where("is_later")
+        .groupBy("id")
+        .agg(F.collect_list(F.struct("start", "seed", "count", "may_probe")).alias("seeds"))
+        .mapInArrow(partial(_first_probes, search), from_arrow_schema(_STATE))
     )
-    aligned = store(
-        involved.join(_with_source_words(chained, involved, search), "id", "left").mapInArrow(
-            partial(_align, search), from_arrow_schema(_ALIGNED)
+    holders = shared.where("NOT is_inner").select("id", "seed", "start")
+    holders = store(holders.join(store(_probed(state)), "seed", "left_semi"))
+    texts = store(texts.join(holders.select("id").distinct(), "id", "left_semi"))
+
+    found, tried, reach = state, 0, 1
+    while not state.where(F.size("seed") > 0).isEmpty():
+        hits = _match_probes(state, holders, tried, reach, store)
+        chained = store(hits.mapInArrow(partial(_chain, search), from_arrow_schema(_CHAINED)))
+        state = store(
+            state.select("id", *_SHARED, "cut")
+            .join(_with_source_words(chained, texts), "id")
+            .join(texts, "id")
+            .mapInArrow(partial(_align, search, reach), from_arrow_schema(_STATE))
         )
-    )
-    left_over = _match_seeds(aligned, store).mapInArrow(
-        partial(_exact_passages, search.min_words), from_arrow_schema(_EXACT)
-    )
-    passages = aligned.select("id", F.inline("passages")).unionByName(left_over)
-    return passages.join(involved.select(_IDENTITY), "id")
+        found, tried, reach = found.union(state), reach, reach * _GROWTH
+    return found.select("id", F.inline("passages")).join(texts.select(_IDENTITY), "id")
+
+
+def _word_hashes(texts: pa.Array) -> pa.Array:
+    words = Words(texts, fold_case=True)
+    return arrays.pack_bytes(words.hashes(), words.bounds)
 
 
 def _seed(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in arrays.sliced(batches, "text"):
-        words = Words(batch["text"], fold_case=True)
-        places, seeds = minimizers(words.hashes(), words.bounds, search.seed_words, search.window)
-        bounds = np.searchsorted(places, words.bounds)
-        starts = places - words.bounds[arrays.owners(bounds)]
+    """Every seed of every text.
+
+    The inner periods of a periodic run all match alike. So the run is looked up at its two ends,
+    and probes with those and with one period in every half of a passage's length.
+    """
+    stride = max(search.min_words // 2, 1)
+    for batch in arrays.sliced(batches, "words"):
+        data, bounds = arrays.unpack_bytes(batch["words"])
+        bounds = bounds // _HASH_BYTES
+        places, seeds = minimizers(data.view(np.uint64), bounds, search.seed_words, window=1)
+        rows = arrays.owners(bounds)[places]
+        starts, periods = places - bounds[rows], inner_periods(places, seeds, stride // 3)
         yield pa.record_batch(
             {
-                "id": batch["id"],
-                "text_key": batch["text_key"],
-                "seed": arrays.pack_lists(seeds.view(np.int64), bounds),
-                "start": arrays.pack_lists(starts.astype(np.int32), bounds),
+                "id": batch["id"].take(rows),
+                "seed": seeds.view(np.int64),
+                "start": starts.astype(np.int32),
+                "is_inner": periods > 0,
+                "may_probe": (periods == 0) | (starts % stride < periods),
             }
         )
 
 
-def _word_hashes(texts: pa.Array) -> pa.Array:
-    words = Words(texts, fold_case=True)
-    return arrays.pack_bytes(words.hashes(), words.bounds)
+def _shared_seeds(occurrences: DataFrame, store: Store) -> DataFrame:
+    """Occurrences of seeds of several documents, their `count`, and if the document `is_later`."""
+    shared = store(
+        occurrences.where("NOT is_inner")
+        .groupBy("seed")
+        .agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("count"))
+        .where(F.col("first") < F.col("last"))
+        .drop("last")
+    )
+    is_later = F.col("id") > F.col("first")
+    return store(occurrences.join(shared, "seed").withColumn("is_later", is_later).drop("first"))
+
+
+def _within(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """Whether each of `size` places lies in any of the ranges."""
+    steps = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
+    return np.cumsum(steps[:size]) > 0
+
+
+def _stretches(
+    starts: np.ndarray, uncut: np.ndarray, span: int, search: PassageSearch
+) -> tuple[np.ndarray, np.ndarray]:
+    """Which seeds, and which uncut words, lie in a stretch of `span` words not wholly cut."""
+    # An edit spoils no more seeds than a seed has words.
+    edits = -(-(np.diff(starts, prepend=starts[:1] - 1) - 1) // search.seed_words)
+    costs = edits * cost_of_edit(search.min_identity)
+    scores = starts - np.cumsum(np.where(edits > search.max_edits, len(uncut) + 1, costs))
+    lasts = last_at_least(scores + search.seed_words, scores)
+    ends, before = starts[lasts] + search.seed_words, arrays.bounds_of(uncut)
+    firsts = np.flatnonzero((ends - starts >= span) & (before[ends] > before[starts]))
+    return (
+        _within(firsts, lasts[firsts] + 1, len(starts)),
+        _within(starts[firsts], ends[firsts], len(uncut)) & uncut,
+    )
 
 
-def _match_seeds(seeds: DataFrame, store: Store) -> DataFrame:
-    """Per document, the `matches` of the seeds that others have too, with their first places."""
-    occurrences = seeds.select("id", F.inline(F.arrays_zip("seed", "start")))
-    shared = store(
-        occurrences.groupBy("seed")
-        .agg(F.min("id").alias("source_id"), F.max("id").alias("last_id"))
-        .where(F.col("source_id") < F.col("last_id"))
-        .drop("last_id")
+def _probes(
+    starts: np.ndarray, counts: np.ndarray, uncut: np.ndarray, tried: int, search: PassageSearch
+) -> np.ndarray:
+    """Which seeds lie in a stretch of seeds that are at least as frequent, by powers of two.
+
+    A seed whose earlier occurrences are all among the `tried` ones has nothing more to find.
+    """
+    levels, span = np.frexp(counts - 1)[1], search.min_words if tried else search.min_core
+    chosen, left = np.zeros(len(starts), bool), np.flatnonzero(counts - 1 > tried)
+    while len(left) and len(left := left[_stretches(starts[left], uncut, span, search)[0]]):
+        rarest = levels[left] == levels[left].min()
+        chosen[left[rarest]] = True
+        left = left[~rarest]
+    return chosen
+
+
+def _first_probes(
+    search: PassageSearch, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Per document: `starts` and `counts` of its shared seeds, `seed` and `start` of its probes."""
+    for batch in arrays.sliced(batches, "seeds"):
+        shared, bounds = arrays.unpack_lists(batch["seeds"])
+        columns = [np.asarray(column) for column in shared.flatten()]
+        order = np.lexsort((columns[0], arrays.owners(bounds)))
+        states = []
+        for own, (first, end) in zip(batch["id"].to_pylist(), pairwise(bounds)):
+            starts, seeds, counts, may_probe = (column[order[first:end]] for column in columns)
+            uncut = np.ones(starts[-1] + search.seed_words, bool)
+            if (chosen := _probes(starts, counts, uncut, 0, search) & may_probe).any():
+                state = {"id": own, "seed": seeds[chosen], "start": starts[chosen], "cut": []}
+                states.append(state | dict(zip(_SHARED, (starts, counts, may_probe))))
+        yield pa.RecordBatch.from_pylist(states, _STATE)
+
+
+def _probed(state: DataFrame) -> DataFrame:
+    return state.select(F.explode("seed").alias("seed")).distinct()
+
+
+def _match_probes(
+    state: DataFrame, holders: DataFrame, tried: int, reach: int, store: Store
+) -> DataFrame:
+    """Per document, the `matches` of its probes with occurrences `tried + 1 .. reach` of each."""
+    place = F.row_number().over(Window.partitionBy("seed").orderBy("id", "start"))
+    partners = store(
+        holders.join(store(_probed(state)), "seed", "left_semi")
+        .withColumn("place", place)
+        .where((F.col("place") > tried) & (F.col("place") <= reach))
+        .select("seed", F.col("id").alias("source_id"), F.col("start").alias("source_start"))
+    )
+    return (
+        state.select("id", F.inline(F.arrays_zip("seed", "start")))
+        .join(partners, "seed")
+        .where(F.col("source_id") < F.col("id"))
+        .groupBy("id")
+        .agg(F.collect_list(F.struct("start", "source_id", "source_start")).alias("matches"))
     )
-    matches = store(occurrences.join(shared, "seed"))
-    in_source = matches.where(F.col("id") == F.col("source_id"))
-    firsts = store(in_source.groupBy("seed").agg(F.min("start").alias("source_start")))
-    match = F.struct("start", "source_id", "source_start")
-    return matches.join(firsts, "seed").groupBy("id").agg(F.collect_list(match).alias("matches"))
-
-
-def _anchors(batch: pa.RecordBatch, seed_words: int) -> tuple[np.ndarray, ...]:
-    """Merge matches that overlap on a diagonal into (row, source, start, source start, length)."""
-    matches, bounds = arrays.unpack_lists(batch["matches"])
-    rows = arrays.owners(bounds)
-    starts, sources, source_starts = (column.to_numpy() for column in matches.flatten())
-    diagonals = source_starts - starts
-    order = np.lexsort((starts, diagonals, sources, rows))
-    order = order[sources[order] != batch["id"].to_numpy()[rows[order]]]
-    rows, sources, diagonals, starts = rows[order], sources[order], diagonals[order], starts[order]
-    opens = arrays.run_starts(rows, sources, diagonals)
-    opens[1:] |= np.diff(starts) > seed_words
-    lengths = starts[np.roll(opens, -1)] - starts[opens] + seed_words
-    return rows[opens], sources[opens], starts[opens], (starts + diagonals)[opens], lengths
-
-
-def _shared_stretches(batch: pa.RecordBatch, search: PassageSearch) -> list[list[int]]:
-    """(row, start, end) of the word ranges so dense in shared seeds that they may be a copy."""
-    matches, bounds = arrays.unpack_lists(batch["matches"])
-    rows, starts = arrays.owners(bounds), matches.field("start").to_numpy()
-    starts = starts[np.lexsort((starts, rows))]
-    opens = arrays.run_starts(rows)
-    opens[1:] |= np.diff(starts) > search.window
-    first = np.maximum(starts[opens] - search.window + 1, 0)
-    end = starts[np.roll(opens, -1)] + search.seed_words + search.window - 1
-    return np.column_stack([rows[opens], first, end])[end - first >= search.min_words].tolist()
+
+
+def _anchors(
+    seed_words: int, starts: np.ndarray, source_starts: np.ndarray, *groups: np.ndarray
+) -> tuple[list[Anchor], np.ndarray]:
+    """Merge a group's matches that overlap on a diagonal. Also gives each anchor's first match."""
+    keys = (source_starts - starts, *groups[::-1])
+    order = np.lexsort((starts, *keys))
+    opens = arrays.run_starts(*(key[order] for key in keys))
+    opens[1:] |= np.diff(starts[order]) > seed_words
+    firsts, lasts = order[opens], order[np.roll(opens, -1)]
+    columns = starts[firsts], source_starts[firsts], starts[lasts] - starts[firsts] + seed_words
+    return list(map(Anchor, *(column.tolist() for column in columns))), firsts
 
 
 def _chain(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per document, the `excerpts` of sources to align it with, each with its `chains` of hits."""
     for batch in arrays.sliced(batches, "matches"):
-        docs = [{"id": own, "chains": [], "stretches": []} for own in batch["id"].to_pylist()]
-        for row, *stretch in _shared_stretches(batch, search):
-            docs[row]["stretches"].append(stretch)
-
-        rows, sources, *columns = _anchors(batch, search.seed_words)
-        anchors = list(map(Anchor, *(column.tolist() for column in columns)))
+        docs = [{"id": own, "excerpts": []} for own in batch["id"].to_pylist()]
+        matches, bounds = arrays.unpack_lists(batch["matches"])
+        rows = arrays.owners(bounds)
+        starts, sources, source_starts = (column.to_numpy() for column in matches.flatten())
+        anchors, firsts = _anchors(search.seed_words, starts, source_starts, rows, sources)
+        rows, sources = rows[firsts], sources[firsts]
         pairs = [*np.flatnonzero(arrays.run_starts(rows, sources)).tolist(), len(anchors)]
-        for first, end in pairwise(pairs):
-            for chain in chain_anchors(anchors[first:end], search.gap_cost):
-                head, tail = chain[0], chain[-1]
-                reach = head.source_start, tail.source_start + tail.length
-                docs[rows[first]]["chains"].append((sources[first], *reach, chain))
+        for first, stop in pairwise(pairs):
+            chains, excerpt = chain_anchors(anchors[first:stop], search.gap_cost), None
+            for chain in sorted(chains, key=lambda chain: chain[0].source_start):
+                offset = max(chain[0].source_start - search.margin, 0)
+                end = chain[-1].source_start + chain[-1].length + search.margin
+                if not excerpt or offset > excerpt["end"]:
+                    excerpt = dict(source_id=sources[first], offset=offset, end=end, chains=[])
+                    docs[rows[first]]["excerpts"].append(excerpt)
+                excerpt["end"] = max(excerpt["end"], end)
+                excerpt["chains"].append(chain)
         yield pa.RecordBatch.from_pylist(docs, _CHAINED)
 
 
-def _with_source_words(chained: DataFrame, involved: DataFrame, search: PassageSearch) -> DataFrame:
-    """Per document, its `chains`, each with the words of its source around it from `offset` on."""
-    offset = F.greatest(F.col("first") - search.min_words, F.lit(0))
-    length = F.col("last") + search.min_words - offset
-    around = F.col("words").substr(offset * _HASH_BYTES + 1, length * _HASH_BYTES)
-    chain = F.struct("source_id", "anchors", offset.alias("offset"), around.alias("words"))
+def _with_source_words(chained: DataFrame, texts: DataFrame) -> DataFrame:
+    """Per document, its `excerpts`, each with the words of its source from `offset` on."""
+    length = F.col("end") - F.col("offset")
+    words = F.col("words").substr(F.col("offset") * _HASH_BYTES + 1, length * _HASH_BYTES)
+    excerpt = F.struct("source_id", "chains", "offset", words.alias("words"))
     return (
-        chained.select("id", F.inline("chains"))
-        .join(involved.select(F.col("id").alias("source_id"), "words"), "source_id")
+        chained.select("id", F.inline("excerpts"))
+        .join(texts.select(F.col("id").alias("source_id"), "words"), "source_id")
         .groupBy("id")
-        .agg(F.collect_list(chain).alias("chains"))
+        .agg(F.collect_list(excerpt).alias("excerpts"))
     )
 
 
-def _align(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per document, its aligned passages, and full-length seeds for the stretches they leave."""
+def _align(
+    search: PassageSearch, tried: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Per document, its new `passages`, all ranges `cut` so far, and the probes still needed."""
+    span = search.min_words if tried > 1 else search.min_core
     for batch in arrays.sliced(batches, "words"):
-        results = []
-        for doc in batch.to_pylist():
-            words = np.frombuffer(doc["words"], np.uint64)
-            chains = doc["chains"] or ()
-            passages = [passage for chain in chains for passage in _aligned(words, chain, search)]
-            uncut = np.zeros(len(words), bool)
-            for start, end in doc["stretches"]:
-                uncut[start:end] = True
-            for start, end, *_ in passages:
+        states = batch.select(["id", "cut"]).to_pylist()
+        for row, state in enumerate(states):
+            words = np.frombuffer(batch["words"][row].as_py(), np.uint64)
+            shared = {name: np.asarray(batch[name][row].values) for name in _SHARED}
+            starts, counts, may_probe = shared.values()
+            uncut = np.ones(len(words), bool)
+            for start, end in state["cut"]:
                 uncut[start:end] = False
-            before = arrays.bounds_of(uncut)
-            runs = before[search.min_words :] - before[: -search.min_words]
-            starts = np.flatnonzero(runs == search.min_words)
-            seeds = hash_runs(words[uncut], search.min_words)[before[starts]].view(np.int64)
-            results.append({"id": doc["id"], "passages": passages, "seed": seeds, "start": starts})
-        yield pa.RecordBatch.from_pylist(results, _ALIGNED)
-
-
-def _aligned(words: np.ndarray, chain: dict, search: PassageSearch) -> Iterator[tuple[int, ...]]:
-    offset, source = chain["offset"], memoryview(chain["words"]).cast("Q")
-    anchors = [Anchor(start, other - offset, length) for start, other, length in chain["anchors"]]
-    found = align_chain(words.data, source, anchors, search.min_identity, search.max_edits)
-    limits = search.min_identity, search.max_edits
-    for passage in found:
-        if passage.end - passage.start < search.min_words:
-            passage = with_ragged_ends(words.data, source, passage, *limits)
-        start, end, source_start, source_end, edits = passage
-        if end - start >= search.min_words:
-            yield start, end, source_start + offset, source_end + offset, edits, chain["source_id"]
-
-
-def _exact_passages(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in arrays.sliced(batches, "matches"):
-        rows, sources, starts, source_starts, lengths = _anchors(batch, length)
-        ends = starts + lengths
-        ranges = starts, ends, source_starts, source_starts + lengths
-        columns = [batch["id"].take(rows), *ranges, np.zeros_like(starts), sources]
-        # Periodic text matches anew in every period. Of the runs that start within one passage
-        # length, the one that starts first and the one that ends last cover all others.
-        zones, needed = starts // length, np.zeros(len(rows), bool)
-        for rank in (starts, -ends):
-            order = np.lexsort((rank, zones, rows))
-            needed[order[arrays.run_starts(rows[order], zones[order])]] = True
-        yield pa.record_batch(columns, schema=_EXACT).filter(needed)
+            excerpts = batch["excerpts"][row].as_py()
+            passages = _cut_along(excerpts, words, starts, uncut, span, search)
+            probes = starts[_probes(starts, counts, uncut, tried, search) & may_probe]
+            seeds = hash_runs(words, search.seed_words)[probes].view(np.int64)
+            state["cut"] += [passage[:2] for passage in passages]
+            state.update(shared, seed=seeds, start=probes, passages=passages)
+        yield pa.RecordBatch.from_pylist(states, _STATE)
+
+
+class _Source(NamedTuple):
+    """A document's `words` from `offset` on, sorted as a `bag`, and sorted `seeds` by `places`."""
+
+    id: int
+    offset: int
+    words: np.ndarray
+    bag: np.ndarray
+    seeds: np.ndarray
+    places: np.ndarray
+
+    @classmethod
+    def of(cls, excerpt: dict, seed_words: int) -> "_Source":
+        words = np.frombuffer(excerpt["words"], np.uint64)
+        seeds = hash_runs(words, seed_words)
+        bag, places = np.sort(words), np.argsort(seeds, kind="stable")
+        return cls(excerpt["source_id"], excerpt["offset"], words, bag, seeds[places], places)
+
+
+def _cut_along(
+    excerpts: list[dict],
+    words: np.ndarray,
+    starts: np.ndarray,
+    uncut: np.ndarray,
+    span: int,
+    search: PassageSearch,
+) -> list[tuple[int, ...]]:
+    """The passages at the excerpts' chains that hold `uncut` words, which they clear."""
+    seeds, chains = hash_runs(words, search.seed_words)[starts], []
+    passages, in_doubt = [], np.zeros_like(uncut)
+    for excerpt in excerpts:
+        source = _Source.of(excerpt, search.seed_words)
+        at = np.minimum(np.searchsorted(source.seeds, seeds), len(source.seeds) - 1)
+        common = starts[source.seeds[at] == seeds]
+        if common[-1] + search.seed_words - common[0] < span:
+            continue
+        if (possible := _stretches(common, uncut, span, search)[1]).any():
+            in_doubt |= possible
+            chains += [([*map(Anchor._make, hits)], source) for hits in excerpt["chains"]]
+    chains.sort(key=lambda c: (-sum(anchor.length for anchor in c[0]), c[1].id, c[0]))
+    # Periodic text matches anew in every period, so chains within cut words wait until last.
+    for margin in (0, search.margin):
+        waiting = []
+        for chain, source in chains:
+            if not in_doubt[_around(chain, margin)].any():
+                waiting.append((chain, source))
+                continue
+            for start, end, *rest in _aligned(words, in_doubt, chain, source, search):
+                if uncut[start:end].any():
+                    uncut[start:end] = in_doubt[start:end] = False
+                    passages.append((start, end, *rest))
+        chains = waiting
+    return passages
+
+
+def _around(chain: list[Anchor], margin: int) -> slice:
+    return slice(max(chain[0].start - margin, 0), chain[-1].start + chain[-1].length + margin)
+
+
+def _aligned(
+    words: np.ndarray,
+    in_doubt: np.ndarray,
+    hits: list[Anchor],
+    source: _Source,
+    search: PassageSearch,
+) -> Iterator[tuple[int, ...]]:
+    nearby = np.sort(words[_around(hits, search.margin)])
+    repeats = np.arange(len(nearby)) - np.searchsorted(nearby, nearby)
+    held = np.searchsorted(source.bag, nearby, "right") - np.searchsorted(source.bag, nearby)
+    # The source must have a word of its own for each unedited word of a passage.
+    if (repeats < held).sum() < int(search.min_words * search.min_identity):
+        return
+    hits = [hit._replace(source_start=hit.source_start - source.offset) for hit in hits]
+    anchors = _anchors_around(words, source, hits, search)
+    texts, limits = (words.data, source.words.data), (search.min_identity, search.max_edits)
+    diagonals = {hit.source_start - hit.start for hit in hits}
+    for chain in chain_anchors(anchors, search.gap_cost):
+        # A passage off these diagonals has a hit of its own.
+        is_hit = any(anchor.source_start - anchor.start in diagonals for anchor in chain)
+        if not is_hit or not in_doubt[_around(chain, search.margin)].any():
+            continue
+        for passage in align_chain(*texts, chain, *limits):
+            if search.min_core <= passage.end - passage.start < search.min_words:
+                passage = with_ragged_ends(*texts, passage, *limits)
+            start, end, source_start, source_end, edits = passage
+            if end - start >= search.min_words:
+                in_source = source_start + source.offset, source_end + source.offset
+                yield start, end, *in_source, edits, source.id
+
+
+def _anchors_around(
+    words: np.ndarray, source: _Source, hits: list[Anchor], search: PassageSearch
+) -> list[Anchor]:
+    """Match all seeds around a chain of hits, each with its occurrence nearest to the chain."""
+    around, theirs = _around(hits, search.margin), source.seeds
+    ours = hash_runs(words[around], search.seed_words)
+    lows, highs = np.searchsorted(theirs, ours), np.searchsorted(theirs, ours, "right")
+    shared = np.flatnonzero(lows < highs)
+    places, lows, highs = shared + around.start, lows[shared], highs[shared]
+
+    starts, source_starts, _ = np.array(hits).T
+    hit = np.maximum(np.searchsorted(starts, places, "right") - 1, 0)
+    expected = np.clip(places + (source_starts - starts)[hit], 0, len(theirs) - 1)
+    by_seed_and_place = np.searchsorted(theirs, theirs) * len(theirs) + source.places
+    at = np.searchsorted(by_seed_and_place, lows * len(theirs) + expected)
+    below, above = source.places[np.maximum(at - 1, lows)], source.places[np.minimum(at, highs - 1)]
+    nearest = np.where(expected - below < above - expected, below, above)
+    return _anchors(search.seed_words, places, nearest)[0]
 
 
 def _cut(text_col: str, texts: pa.Array, passages: pa.Array) -> pa.Array:

@@ -117,6 +117,13 @@ def test_densely_edited_passages_are_cut(spark):
     assert removed_words(spark, middles) == expected
 
 
+def test_a_copy_is_cut_whole_though_earlier_documents_quote_its_parts(spark):
+    one, other = prose("quoted", 80), prose("overlapped", 90)
+    middles = [*[one[:48], one[32:]] * 6, one, changed(one, [40])]
+    middles += [other[:60], other[45:], other, other, changed(other, [55, 70])]
+    assert removed_words(spark, middles) == [*[0] * 13, 80, 0, 0, 60, 90, 90]
+
+
 def test_odd_rows_all_come_back(spark):
     shared = " ".join(prose("long", 99_000))
     rows = [*enumerate(ODD_TEXTS * 2), (None, shared)]
