@@ -6,8 +6,9 @@ neighbour of a neighbour replaces a neighbour that is further away. Two members
 them is fresh from the last pass. The first neighbours come from sorting the nodes by random
 hyperplane signatures.
 
-Vectors travel as one byte per component. No table is held whole by any task, and every list is
-bounded by the degree, also at a hub that very many nodes point to.
+Vectors travel in single precision and are compared in double precision, since the cosines within a
+group of near copies differ only from about the seventh digit on. No table is held whole by any
+task, and every list is bounded by the degree, also at a hub that very many nodes point to.
 """
 
 import math
@@ -39,12 +40,12 @@ LEAF_SIZE = 1024
 NODES_PER_ENTRY = 16
 
 _LEAVES_PER_TASK = 16
-_LISTS = "node long, neighbours array<long>, similarities array<float>, fresh array<boolean>"
+_LISTS = "node long, neighbours array<long>, similarities array<double>, fresh array<boolean>"
 
 
 @dataclass(frozen=True)
 class Coder:
-    """Turns vectors into byte codes and into signatures, one bit per random hyperplane."""
+    """Turns vectors into codes of packed floats and into signatures, one bit per hyperplane."""
 
     dimensions: int
     entry_bits: int
@@ -66,14 +67,14 @@ class Coder:
 
     def decode(self, codes: pa.Array) -> np.ndarray:
         """The unit vectors of a binary column, in which each value holds any number of codes."""
-        components = arrays.unpack_bytes(codes)[0].view(np.int8).reshape(-1, self.dimensions)
-        return unit_rows(components.astype(np.float32))
+        components = arrays.unpack_bytes(codes)[0].view(np.float32).reshape(-1, self.dimensions)
+        return unit_rows(components.astype(np.float64))
 
     def _encode(self, vectors: pa.Array) -> pa.Array:
         matrix = as_matrix(vectors, self.dimensions)[:, : self.dimensions]
         # A longer query may have nothing in these dimensions; then any direction serves.
         matrix[~matrix.any(axis=1)] = 1
-        codes = np.rint(127 * matrix / np.abs(matrix).max(axis=1, keepdims=True)).astype(np.int8)
+        codes = matrix.astype(np.float32)
         shape = (SIGNATURES, self.dimensions, SIGNATURE_BITS)
         planes = np.random.default_rng(self.seed).normal(size=shape)
         signatures = ((matrix @ planes > 0) @ (1 << np.arange(SIGNATURE_BITS))).T
@@ -227,7 +228,7 @@ def _neighbourhoods(graph: DataFrame, coded: DataFrame, degree: int, store: Stor
         .select(
             "node",
             "code",
-            F.coalesce(F.get("similarities", degree - 1), F.lit(-2).cast("float")).alias("bar"),
+            F.coalesce(F.get("similarities", degree - 1), F.lit(-2).cast("double")).alias("bar"),
             merged(fresh, "neighbours", "reverse", F.array("node")).alias("fresh_first"),
             F.size(fresh).alias("n_fresh"),
         )

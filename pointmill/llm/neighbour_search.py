@@ -20,7 +20,7 @@ from pointmill.llm.scratch import Store, scratch
 from pointmill.llm.vectors import as_matrix, cosines, usable_vectors
 from pointmill.workspace import materialise
 
-# Nodes ranked exactly for each neighbour asked for, to undo the rounding of the byte codes.
+# Nodes that must be expanded, and are scored on the original vectors, per neighbour asked for.
 FINALISTS_PER_NEIGHBOUR = 10
 
 # The share of a beam that may stay unexpanded. A hop for these last few would scan the whole graph.
@@ -32,7 +32,7 @@ _STATE = pa.schema(
         "id": pa.int64(),
         "code": pa.binary(),
         "beam": _NODES,
-        "similarities": pa.list_(pa.float32()),
+        "similarities": pa.list_(pa.float64()),
         "expanded": _NODES,
         "frontier": _NODES,
     }
@@ -59,13 +59,13 @@ def search_neighbours(
     """
     finalists = FINALISTS_PER_NEIGHBOUR * k
     beam_width = max(beam_width, finalists)
-    advance = partial(_advance, graph.coder, beam_width, finalists, expansions_per_hop)
+    advance = partial(_advance, beam_width, finalists, expansions_per_hop)
     searching = F.size("frontier") > 0
     with scratch(queries.sparkSession) as store:
         queries = store(graph.coder.encode(usable_vectors(queries, id_col, vector_col)))
         states = [store(_starts(graph, queries))]
         while not (active := states[-1].where(searching)).isEmpty():
-            hop = _with_neighbourhoods(active, graph.adjacency)
+            hop = _with_neighbourhoods(active, graph)
             states.append(store(hop.mapInArrow(advance, from_arrow_schema(_STATE))))
         finished = reduce(DataFrame.union, states).where(~searching)
         best = finished.select("id", F.explode(F.slice("beam", 1, finalists)).alias("node"))
@@ -80,35 +80,43 @@ def _starts(graph: NeighbourGraph, queries: DataFrame) -> DataFrame:
     entries = by_region.select("id", "code", "node").union(by_id.select("id", "code", "node"))
     return entries.groupBy("id", "code").agg(
         F.array().cast("array<long>").alias("beam"),
-        F.array().cast("array<float>").alias("similarities"),
+        F.array().cast("array<double>").alias("similarities"),
         F.array().cast("array<long>").alias("expanded"),
         F.collect_set("node").alias("frontier"),
     )
 
 
-def _with_neighbourhoods(active: DataFrame, adjacency: DataFrame) -> DataFrame:
-    found = F.collect_list(F.struct("neighbours", "codes"))
+def _with_neighbourhoods(active: DataFrame, graph: NeighbourGraph) -> DataFrame:
+    """Add the frontier's `neighbours` and their `scores`, worked out where their codes lie."""
+    compare = arrays.sliced_udf(partial(_compare, graph.coder), "array<double>")
+    found = F.collect_list(F.struct("neighbours", "scores"))
     reached = (
-        active.select("id", F.explode("frontier").alias("node"))
-        .join(adjacency, "node")
+        active.select("id", "code", F.explode("frontier").alias("node"))
+        .join(graph.adjacency, "node")
+        .select("id", "neighbours", compare("codes", "code").alias("scores"))
         .groupBy("id")
-        .agg(*(F.flatten(found[name]).alias(name) for name in ("neighbours", "codes")))
+        .agg(*(F.flatten(found[name]).alias(name) for name in ("neighbours", "scores")))
     )
     return active.join(reached, "id")
 
 
+def _compare(coder: Coder, neighbourhoods: pa.Array, queries: pa.Array) -> pa.Array:
+    codes, bounds = arrays.unpack_lists(neighbourhoods)
+    directions = coder.decode(queries)[arrays.owners(bounds)]
+    return arrays.pack_lists(np.einsum("ij,ij->i", coder.decode(codes), directions), bounds)
+
+
 def _advance(
-    coder: Coder, width: int, finalists: int, expansions: int, batches: Iterator[pa.RecordBatch]
+    width: int, finalists: int, expansions: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        directions = coder.decode(batch["code"])
         states = batch.select(["id", "code"]).to_pylist()
         for row, state in enumerate(states):
             beam, known, expanded, frontier, neighbours = (
                 batch[name][row].values.to_numpy()
                 for name in ("beam", "similarities", "expanded", "frontier", "neighbours")
             )
-            fresh = coder.decode(batch["codes"][row].values) @ directions[row]
+            fresh = batch["scores"][row].values.to_numpy()
             nodes, first = np.unique(np.concatenate([beam, neighbours]), return_index=True)
             similarities = np.concatenate([known, fresh])[first]
             best = np.argsort(-similarities, kind="stable")[:width]

@@ -63,6 +63,21 @@ def test_the_search_job_has_a_recall_of_nine_tenths_and_exact_scores(spark, larg
         assert score == pytest.approx(cosines[query, other], abs=1e-12)
 
 
+def test_the_nearest_are_found_among_thousands_of_near_copies(spark):
+    random = np.random.default_rng(3)
+    groups = [
+        random.normal(size=64) + noise * random.normal(size=(size, 64))
+        for noise, size in ((0.003, 3_000), (0.0001, 1_000))
+    ]
+    vectors = random.permutation(np.vstack([*groups, random.normal(size=(1_000, 64))]))
+    cosines, asked = all_cosines(vectors), range(0, len(vectors), 50)
+    nearest = {(query, other) for query in asked for other in np.argsort(-cosines[query])[:5]}
+    rows = embeddings(spark, enumerate(vectors.tolist()))
+    found = search_neighbours(build_neighbour_graph(rows), rows.where("vec_id % 50 = 0"), k=5)
+    recall = len(nearest & {(row.query_id, row.vec_id) for row in found.collect()}) / len(nearest)
+    assert recall >= 0.9
+
+
 def test_a_search_among_odd_vectors_returns_all_there_are_with_ties_by_id(spark):
     rows = [*enumerate(UNUSABLE, 100), (None, [1.0]), *[(1, [-1.0])] * 2, (2, [3.0, 4.0])]
     rows += [(n, [2.0, 0.0]) for n in range(1_000, 1_300)]
