@@ -12,11 +12,14 @@ in a later pass. Only a stretch of frequent seeds that stays uncut meets all the
 
 Seeds that span less than a passage can still be one, with ends too densely edited to hold seeds.
 They meet only their first occurrence, or every frequent line would pair all documents that have it.
+
+Most hits lead to no passage. So they are first screened on sketches, which have one byte per word,
+and words are fetched only for those that remain. Equal words have equal bytes, so none is lost.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial, reduce
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -27,22 +30,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from pointmill.llm import arrays
+from pointmill.llm import arrays, parcels
 from pointmill.llm.alignment import (
     Anchor,
     Passage,
     align_chain,
     chain_anchors,
     cost_of_edit,
-    inner_periods,
     last_at_least,
-    minimizers,
     with_ragged_ends,
 )
 from pointmill.llm.frames import MAX_BROADCAST_BYTES, one_row_per_id, spare_name, with_fields
 from pointmill.llm.scratch import Store, scratch
+from pointmill.llm.seeds import REPEAT, repeated_seeds, seed_keys
 from pointmill.llm.words import Words, hash_runs
 from pointmill.operators.skew import broadcast_if_small
+from pointmill.session import configured, shuffle_tasks
 from pointmill.workspace import materialise
 
 PASSAGE_COLUMNS = ["start", "end", "source_id", "source_start", "source_end", "edits"]
@@ -50,30 +53,43 @@ PASSAGE_COLUMNS = ["start", "end", "source_id", "source_start", "source_end", "e
 # Each pass reaches this many times as far into the occurrences of a seed as the one before.
 _GROWTH = 8
 
+# A document's matches are split into parts with up to about this many occurrences of each seed.
+_OCCURRENCES_PER_PART = 512
+
+# Documents take a pass in shifts, so that its shuffles never hold much more than the corpus does.
+_MIN_SHIFT_WORDS = 1 << 25
+_WORDS_PER_MATCH = 4
+
 _HASH_BYTES = 8
+_EXCERPTS_AT_ONCE = 4096
+_COMPACT = {"spark.sql.parquet.compression.codec": "zstd"}
 _IDENTITY = ["id", "text_key"]
-_SHARED = ["starts", "counts", "may_probe"]
-_SEEDS = "id long, seed long, start int, is_inner boolean, may_probe boolean"
 _INTS = pa.list_(pa.int32())
 _LONGS = pa.list_(pa.int64())
-_EXCERPT = pa.struct(
+
+# A document's seeds that have more than a first occurrence to meet.
+_SHARED = np.dtype([("seed", "i8"), ("count", "i8"), ("start", "i4"), ("may_probe", "?")])
+
+# `hits` has four integers for each anchor: its fields and the number of its chain.
+_EXCERPT = {"source_id": pa.int64(), "offset": pa.int32(), "end": pa.int32(), "hits": pa.binary()}
+_UNCHAINED = -1
+_CHAINED = pa.schema(
     {
-        "source_id": pa.int64(),
-        "offset": pa.int32(),
-        "end": pa.int32(),
-        "chains": pa.list_(pa.list_(_INTS)),
+        "id": pa.int64(),
+        "part": pa.int64(),
+        "shared": pa.binary(),
+        "cut": pa.list_(_INTS),
+        "excerpts": pa.list_(pa.struct(_EXCERPT)),
     }
 )
-_CHAINED = pa.schema({"id": pa.int64(), "excerpts": pa.list_(_EXCERPT)})
 _PASSAGE = pa.struct({**dict.fromkeys(Passage._fields, pa.int32()), "source_id": pa.int64()})
 _STATE = pa.schema(
     {
         "id": pa.int64(),
-        "starts": _INTS,
-        "counts": _LONGS,
-        "may_probe": pa.list_(pa.bool_()),
+        "shared": pa.binary(),
         "seed": _LONGS,
         "start": _INTS,
+        "max_matches": pa.int64(),
         "passages": pa.list_(_PASSAGE),
         "cut": pa.list_(_INTS),
     }
@@ -172,74 +188,106 @@ def _identity(id_col: str, text_col: str) -> list[Column]:
 def _find(
     docs: DataFrame, id_col: str, text_col: str, search: PassageSearch, store: Store
 ) -> DataFrame:
-    words = arrays.sliced_udf(_word_hashes, "binary")(F.col(text_col)).alias("words")
-    texts = docs.where(F.col(text_col).isNotNull()).select(*_identity(id_col, text_col), words)
-    texts = store(one_row_per_id(texts, *_IDENTITY))
-    shared = _shared_seeds(texts.mapInArrow(partial(_seed, search), _SEEDS), store)
-    state = store(
-        shared.where("is_later")
-        .groupBy("id")
-        .agg(F.collect_list(F.struct("start", "seed", "count", "may_probe")).alias("seeds"))
-        .mapInArrow(partial(_first_probes, search), from_arrow_schema(_STATE))
-    )
-    holders = shared.where("NOT is_inner").select("id", "seed", "start")
-    holders = store(holders.join(store(_probed(state)), "seed", "left_semi"))
-    texts = store(texts.join(holders.select("id").distinct(), "id", "left_semi"))
-
-    found, tried, reach = state, 0, 1
-    while not state.where(F.size("seed") > 0).isEmpty():
-        hits = _match_probes(state, holders, tried, reach, store)
-        chained = store(hits.mapInArrow(partial(_chain, search), from_arrow_schema(_CHAINED)))
-        state = store(
-            state.select("id", *_SHARED, "cut")
-            .join(_with_source_words(chained, texts), "id")
-            .join(texts, "id")
-            .mapInArrow(partial(_align, search, reach), from_arrow_schema(_STATE))
-        )
-        found, tried, reach = found.union(state), reach, reach * _GROWTH
+    with configured(docs.sparkSession, _COMPACT):
+        texts = store(_sketched_texts(docs, id_col, text_col))
+        n_words = texts.agg(F.sum(F.length("sketch"))).first()[0] or 0
+        stride = max(search.min_words // 2, 1)
+        repeats = repeated_seeds(texts, n_words, search.seed_words, stride, store)
+        first = partial(_meet_first_occurrences, search)
+        chained = parcels.delivered(repeats).mapInArrow(first, from_arrow_schema(_CHAINED))
+        found = state = _pass(chained, texts, n_words, 1, search, store)
+
+        holders, tried = None, 1
+        while matches := state.agg(F.sum("max_matches")).first()[0]:
+            if holders is None:
+                holders = store(_holders(repeats, store(_probed(state))))
+            reach, states = tried * _GROWTH, []
+            partners = store(_partners(holders, tried, reach))
+            for shift in _shifts(state, matches * _WORDS_PER_MATCH, n_words, "matches"):
+                hits = _match_probes(shift, partners, _parts(reach))
+                chained = hits.mapInArrow(partial(_chain, search), from_arrow_schema(_CHAINED))
+                states.append(_pass(chained, texts, n_words, reach, search, store))
+            state = reduce(DataFrame.union, states)
+            found, tried = found.union(state), reach
     return found.select("id", F.inline("passages")).join(texts.select(_IDENTITY), "id")
 
 
-def _word_hashes(texts: pa.Array) -> pa.Array:
+def _sketched_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """One `text` for each id, with its `sketch`. Texts are shuffled only if an id is repeated."""
+    texts = docs.select(*_identity(id_col, text_col), F.col(text_col).alias("text"))
+    texts = texts.where("id IS NOT NULL")
+    ids_repeat = not texts.groupBy("id").count().where("count > 1").isEmpty()
+    texts = texts.where("text IS NOT NULL")
+    if ids_repeat:
+        texts = one_row_per_id(texts, *_IDENTITY)
+    sketch = arrays.sliced_udf(partial(_word_hashes, np.uint8), "binary")
+    return texts.withColumn("sketch", sketch("text"))
+
+
+def _word_hashes(dtype: type, texts: pa.Array) -> pa.Array:
     words = Words(texts, fold_case=True)
-    return arrays.pack_bytes(words.hashes(), words.bounds)
+    return arrays.pack_bytes(words.hashes().astype(dtype, copy=False), words.bounds)
 
 
-def _seed(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every seed of every text.
+def _among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    return rows.join(broadcast_if_small(keys, MAX_BROADCAST_BYTES), keys.columns, "left_semi")
 
-    The inner periods of a periodic run all match alike. So the run is looked up at its two ends,
-    and probes with those and with one period in every half of a passage's length.
-    """
-    stride = max(search.min_words // 2, 1)
-    for batch in arrays.sliced(batches, "words"):
-        data, bounds = arrays.unpack_bytes(batch["words"])
-        bounds = bounds // _HASH_BYTES
-        places, seeds = minimizers(data.view(np.uint64), bounds, search.seed_words, window=1)
-        rows = arrays.owners(bounds)[places]
-        starts, periods = places - bounds[rows], inner_periods(places, seeds, stride // 3)
-        yield pa.record_batch(
-            {
-                "id": batch["id"].take(rows),
-                "seed": seeds.view(np.int64),
-                "start": starts.astype(np.int32),
-                "is_inner": periods > 0,
-                "may_probe": (periods == 0) | (starts % stride < periods),
-            }
+
+def _shifts(docs: DataFrame, load: int, n_words: int, salt: str) -> list[DataFrame]:
+    """Deal documents out so that no shift has more of their `load`, in words, than the corpus."""
+    count = 1 + load // max(n_words, _MIN_SHIFT_WORDS)
+    shift = F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(count))
+    return [docs.where(shift == number) for number in range(count)]
+
+
+def _pass(
+    chained: DataFrame,
+    texts: DataFrame,
+    n_words: int,
+    tried: int,
+    search: PassageSearch,
+    store: Store,
+) -> DataFrame:
+    """The documents' state after their excerpts. Nothing else outlasts the pass on disk."""
+    with scratch(texts.sparkSession) as step:
+        chained = step(chained)
+        (load,) = chained.select(F.inline("excerpts")).selectExpr("sum(end - offset)").first()
+        shifts = _shifts(chained, load or 0, n_words, "excerpts")
+        states = [_screen_and_align(shift, texts, tried, search, store) for shift in shifts]
+    return reduce(DataFrame.union, states)
+
+
+def _screen_and_align(
+    chained: DataFrame, texts: DataFrame, tried: int, search: PassageSearch, store: Store
+) -> DataFrame:
+    is_whole = _parts(tried) == 1
+    span = search.min_words if tried > 1 else search.min_core
+    with scratch(texts.sparkSession) as step:
+        sketches = texts.where("id IS NOT NULL").select("id", F.col("sketch").alias("words"))
+        key = ["id"] if is_whole else ["id", "part"]
+        sketched = _with_words(chained, key, sketches, sketches, 1)
+        screen = partial(_screen, search, span, is_whole)
+        screened = step(sketched.mapInArrow(screen, from_arrow_schema(_CHAINED)))
+        roles = step(
+            screened.select("id", F.explode("excerpts.source_id").alias("source_id"))
+            .selectExpr("stack(2, id, false, source_id, true) AS (id, is_source)")
+            .groupBy("id")
+            .agg(F.expr("any(is_source) AS is_source"), F.expr("any(NOT is_source) AS is_later"))
+        )
+        hashes = arrays.sliced_udf(partial(_word_hashes, np.uint64), "binary")
+        roles = broadcast_if_small(roles, MAX_BROADCAST_BYTES)
+        wanted = step(texts.select("id", "text").join(roles, "id"))
+        own, sources = (
+            wanted.where(role).select("id", hashes("text").alias("words"))
+            for role in ("is_later", "is_source")
         )
+        worded = _with_words(screened, ["id"], own, sources, _HASH_BYTES)
+        align = partial(_align, search, span, tried)
+        return store(worded.mapInArrow(align, from_arrow_schema(_STATE)))
 
 
-def _shared_seeds(occurrences: DataFrame, store: Store) -> DataFrame:
-    """Occurrences of seeds of several documents, their `count`, and if the document `is_later`."""
-    shared = store(
-        occurrences.where("NOT is_inner")
-        .groupBy("seed")
-        .agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("count"))
-        .where(F.col("first") < F.col("last"))
-        .drop("last")
-    )
-    is_later = F.col("id") > F.col("first")
-    return store(occurrences.join(shared, "seed").withColumn("is_later", is_later).drop("first"))
+def _parts(reach: int) -> int:
+    return max(reach // _OCCURRENCES_PER_PART, 1)
 
 
 def _within(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
@@ -249,14 +297,20 @@ def _within(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
 
 
 def _stretches(
-    starts: np.ndarray, uncut: np.ndarray, span: int, search: PassageSearch
+    starts: np.ndarray, uncut: np.ndarray, span: int, search: PassageSearch, lenient: bool = False
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Which seeds, and which uncut words, lie in a stretch of `span` words not wholly cut."""
+    """Which seeds, and which uncut words, lie in a stretch of `span` words not wholly cut.
+
+    If `lenient`, edits are rounded down, so that no stretch is lost to false seeds in its gaps.
+    """
     # An edit spoils no more seeds than a seed has words.
-    edits = -(-(np.diff(starts, prepend=starts[:1] - 1) - 1) // search.seed_words)
-    costs = edits * cost_of_edit(search.min_identity)
-    scores = starts - np.cumsum(np.where(edits > search.max_edits, len(uncut) + 1, costs))
-    lasts = last_at_least(scores + search.seed_words, scores)
+    steps = np.diff(starts, prepend=starts[:1] - 1)
+    edits = -(-(steps - 1) // search.seed_words)
+    if lenient:
+        edits = np.minimum(edits, steps // search.seed_words)
+    scores = starts - np.cumsum(edits) * cost_of_edit(search.min_identity)
+    breaks = np.cumsum(edits > search.max_edits) * (len(uncut) + 1)
+    lasts = last_at_least(scores + search.seed_words - breaks, scores - breaks)
     ends, before = starts[lasts] + search.seed_words, arrays.bounds_of(uncut)
     firsts = np.flatnonzero((ends - starts >= span) & (before[ends] > before[starts]))
     return (
@@ -281,117 +335,279 @@ def _probes(
     return chosen
 
 
-def _first_probes(
+def _meet_first_occurrences(
     search: PassageSearch, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Per document: `starts` and `counts` of its shared seeds, `seed` and `start` of its probes."""
-    for batch in arrays.sliced(batches, "seeds"):
-        shared, bounds = arrays.unpack_lists(batch["seeds"])
-        columns = [np.asarray(column) for column in shared.flatten()]
-        order = np.lexsort((columns[0], arrays.owners(bounds)))
-        states = []
-        for own, (first, end) in zip(batch["id"].to_pylist(), pairwise(bounds)):
-            starts, seeds, counts, may_probe = (column[order[first:end]] for column in columns)
-            uncut = np.ones(starts[-1] + search.seed_words, bool)
-            if (chosen := _probes(starts, counts, uncut, 0, search) & may_probe).any():
-                state = {"id": own, "seed": seeds[chosen], "start": starts[chosen], "cut": []}
-                states.append(state | dict(zip(_SHARED, (starts, counts, may_probe))))
-        yield pa.RecordBatch.from_pylist(states, _STATE)
+    """Per document, the `excerpts` where its probes first occur, and its `shared` seeds.
+
+    The documents of a bucket are laid end to end, too far apart for a stretch to join them.
+    """
+    apart = (search.max_edits + 2) * search.seed_words
+    for _, parts in parcels.unpack(batches, REPEAT):
+        found = parcels.joined(parts)
+        found = found.compress(found["id"] > found["source_id"])
+        ids, rows = np.unique(found["id"], return_inverse=True)
+        lengths = np.zeros(len(ids), np.int32)
+        np.maximum.at(lengths, rows, found["start"] + apart)
+        bounds = arrays.bounds_of(lengths)
+        places = bounds[rows] + found["start"]
+        order = np.argsort(places)
+        found, rows, places = found.take(order), rows[order], places[order]
+        uncut = np.ones(bounds[-1], bool)
+        chosen = _probes(places, found["count"], uncut, 0, search) & found["may_probe"]
+        if not chosen.any():
+            continue
+        matches = (found[name][chosen] for name in ("start", "source_id", "source_start"))
+        excerpts = _excerpts(rows[chosen], *matches, len(ids), search)
+
+        goes_on = np.zeros(len(ids), bool)
+        if len(more := np.flatnonzero(found["count"] > 2)):
+            goes_on[rows[more][_stretches(places[more], uncut, search.min_words, search)[0]]] = True
+        more = more[goes_on[rows[more]]]
+        shared = np.empty(len(more), _SHARED)
+        shared["seed"] = seed_keys(found.take(more))
+        for name in ("count", "start", "may_probe"):
+            shared[name] = found[name][more]
+        bounds = np.searchsorted(rows[more], np.arange(len(ids) + 1)) * _SHARED.itemsize
+        shared, cut = arrays.pack_bytes(shared.view(np.uint8), bounds), [[]] * len(ids)
+        docs = pa.record_batch([ids, np.zeros_like(ids), shared, cut, excerpts], _CHAINED)
+        yield docs.take(np.unique(rows[chosen]))
 
 
 def _probed(state: DataFrame) -> DataFrame:
     return state.select(F.explode("seed").alias("seed")).distinct()
 
 
-def _match_probes(
-    state: DataFrame, holders: DataFrame, tried: int, reach: int, store: Store
-) -> DataFrame:
-    """Per document, the `matches` of its probes with occurrences `tried + 1 .. reach` of each."""
-    place = F.row_number().over(Window.partitionBy("seed").orderBy("id", "start"))
-    partners = store(
-        holders.join(store(_probed(state)), "seed", "left_semi")
-        .withColumn("place", place)
-        .where((F.col("place") > tried) & (F.col("place") <= reach))
-        .select("seed", F.col("id").alias("source_id"), F.col("start").alias("source_start"))
+def _holders(repeats: DataFrame, probed: DataFrame) -> DataFrame:
+    """The occurrences of the probed seeds after their first."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (part for _, parts in parcels.unpack(batches, REPEAT) for part in parts)
+        for found in parcels.blocks(parts):
+            found = found.compress((found["count"] > 2) & ~found["is_inner"])
+            columns = [seed_keys(found), found["id"].copy(), found["start"].copy()]
+            yield pa.record_batch(columns, ["seed", "source_id", "source_start"])
+
+    return _among(repeats.mapInArrow(rows, "seed long, source_id long, source_start int"), probed)
+
+
+def _partners(holders: DataFrame, tried: int, reach: int) -> DataFrame:
+    """Occurrences `tried + 1 .. reach` of each seed."""
+    in_order = Window.partitionBy("seed").orderBy("source_id", "source_start")
+    return (
+        holders.withColumn("after_first", F.row_number().over(in_order))
+        .where(F.col("after_first").between(tried, reach - 1))
+        .drop("after_first")
     )
+
+
+def _match_probes(state: DataFrame, partners: DataFrame, parts: int) -> DataFrame:
+    """Per document and `part` of its sources, the `matches` of its probes with their partners."""
+    state = state.where(F.size("seed") > 0)
     return (
         state.select("id", F.inline(F.arrays_zip("seed", "start")))
         .join(partners, "seed")
         .where(F.col("source_id") < F.col("id"))
-        .groupBy("id")
+        .groupBy("id", F.pmod(F.xxhash64("source_id"), F.lit(parts)).alias("part"))
         .agg(F.collect_list(F.struct("start", "source_id", "source_start")).alias("matches"))
+        .join(state.select("id", "shared", "cut"), "id")
     )
 
 
 def _anchors(
     seed_words: int, starts: np.ndarray, source_starts: np.ndarray, *groups: np.ndarray
-) -> tuple[list[Anchor], np.ndarray]:
+) -> tuple[np.ndarray, np.ndarray]:
     """Merge a group's matches that overlap on a diagonal. Also gives each anchor's first match."""
     keys = (source_starts - starts, *groups[::-1])
     order = np.lexsort((starts, *keys))
     opens = arrays.run_starts(*(key[order] for key in keys))
     opens[1:] |= np.diff(starts[order]) > seed_words
-    firsts, lasts = order[opens], order[np.roll(opens, -1)]
+    firsts, lasts = order[opens], order[np.append(opens[1:], opens[:1])]
     columns = starts[firsts], source_starts[firsts], starts[lasts] - starts[firsts] + seed_words
-    return list(map(Anchor, *(column.tolist() for column in columns))), firsts
+    return np.array(columns).T, firsts
+
+
+def _chains(anchors: np.ndarray, search: PassageSearch) -> list[list[Anchor]]:
+    return chain_anchors([*map(Anchor._make, anchors.tolist())], search.gap_cost)
 
 
 def _chain(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per document, the `excerpts` of sources to align it with, each with its `chains` of hits."""
+    """Per document, the `excerpts` of sources to align it with."""
     for batch in arrays.sliced(batches, "matches"):
-        docs = [{"id": own, "excerpts": []} for own in batch["id"].to_pylist()]
         matches, bounds = arrays.unpack_lists(batch["matches"])
-        rows = arrays.owners(bounds)
-        starts, sources, source_starts = (column.to_numpy() for column in matches.flatten())
-        anchors, firsts = _anchors(search.seed_words, starts, source_starts, rows, sources)
-        rows, sources = rows[firsts], sources[firsts]
-        pairs = [*np.flatnonzero(arrays.run_starts(rows, sources)).tolist(), len(anchors)]
-        for first, stop in pairwise(pairs):
-            chains, excerpt = chain_anchors(anchors[first:stop], search.gap_cost), None
-            for chain in sorted(chains, key=lambda chain: chain[0].source_start):
-                offset = max(chain[0].source_start - search.margin, 0)
-                end = chain[-1].source_start + chain[-1].length + search.margin
-                if not excerpt or offset > excerpt["end"]:
-                    excerpt = dict(source_id=sources[first], offset=offset, end=end, chains=[])
-                    docs[rows[first]]["excerpts"].append(excerpt)
-                excerpt["end"] = max(excerpt["end"], end)
-                excerpt["chains"].append(chain)
-        yield pa.RecordBatch.from_pylist(docs, _CHAINED)
+        columns = (column.to_numpy() for column in matches.flatten())
+        excerpts = _excerpts(arrays.owners(bounds), *columns, len(batch), search)
+        yield pa.record_batch([*batch.select(_CHAINED.names[:-1]).columns, excerpts], _CHAINED)
 
 
-def _with_source_words(chained: DataFrame, texts: DataFrame) -> DataFrame:
-    """Per document, its `excerpts`, each with the words of its source from `offset` on."""
-    length = F.col("end") - F.col("offset")
-    words = F.col("words").substr(F.col("offset") * _HASH_BYTES + 1, length * _HASH_BYTES)
-    excerpt = F.struct("source_id", "chains", "offset", words.alias("words"))
-    return (
-        chained.select("id", F.inline("excerpts"))
-        .join(texts.select(F.col("id").alias("source_id"), "words"), "source_id")
-        .groupBy("id")
-        .agg(F.collect_list(excerpt).alias("excerpts"))
+def _excerpts(
+    rows: np.ndarray,
+    starts: np.ndarray,
+    sources: np.ndarray,
+    source_starts: np.ndarray,
+    n_rows: int,
+    search: PassageSearch,
+) -> pa.Array:
+    """For each row, the ranges of its sources within the margin of a chain of its matches.
+
+    Hits whose margins all touch make one excerpt however they chain, so that is left for later.
+    """
+    anchors, firsts = _anchors(search.seed_words, starts, source_starts, rows, sources)
+    rows, sources = rows[firsts], sources[firsts]
+    new_pair = arrays.run_starts(rows, sources)
+    pairs, bounds = np.cumsum(new_pair) - 1, np.append(np.flatnonzero(new_pair), len(rows))
+    hits = np.column_stack([anchors, np.full(len(anchors), _UNCHAINED)]).astype(np.int32)
+    lows, highs = anchors[:, 1].astype(np.int64), anchors[:, 1:].sum(axis=1)
+
+    def merged() -> tuple[np.ndarray, np.ndarray]:
+        shift = pairs << 33
+        order = np.argsort(shift + lows)
+        reached = np.maximum.accumulate(shift + highs[order]) + 2 * search.margin
+        return order, np.flatnonzero(np.append(True, (shift + lows[order])[1:] > reached[:-1]))
+
+    for pair in np.flatnonzero(np.bincount(pairs[merged()[1]]) > 1):
+        own = slice(bounds[pair], bounds[pair + 1])
+        chained = np.array(
+            [
+                (*anchor, number, chain[0].source_start, chain[-1].source_start + chain[-1].length)
+                for number, chain in enumerate(_chains(anchors[own], search))
+                for anchor in chain
+            ]
+        )
+        hits[own], lows[own], highs[own] = chained[:, :4], chained[:, 4], chained[:, 5]
+    order, firsts = merged()
+    columns = [
+        sources[firsts],
+        np.maximum(lows[order[firsts]] - search.margin, 0).astype(np.int32),
+        (np.maximum.reduceat(highs[order], firsts) + search.margin).astype(np.int32),
+        arrays.pack_bytes(hits[order], np.append(firsts, len(hits)) * hits.shape[1]),
+    ]
+    excerpts = pa.StructArray.from_arrays(columns, list(_EXCERPT))
+    return arrays.pack_lists(excerpts, np.searchsorted(rows[firsts], np.arange(n_rows + 1)))
+
+
+def _with_words(
+    chained: DataFrame, key: list[str], own: DataFrame, sources: DataFrame, width: int
+) -> DataFrame:
+    """One row per key, where the document and its `excerpts` have `words` of `width` bytes."""
+    words = F.col("words").substr(F.col("offset") * width + 1, F.expr("end - offset") * width)
+    # The work on a row far outweighs its bytes, so the tasks are not left to be merged by size.
+    tasks = shuffle_tasks(chained.sparkSession)
+    excerpts = (
+        chained.select(*key, F.inline("excerpts"))
+        .join(sources.withColumnRenamed("id", "source_id"), "source_id")
+        .repartition(tasks, *key)
+        .groupBy(key)
+        .agg(F.collect_list(F.struct(*_EXCERPT, words.alias("words"))).alias("excerpts"))
     )
+    docs = chained.select(*key, "shared", "cut").dropDuplicates(key)
+    return docs.join(own, "id", "left").join(excerpts, key, "left")
+
+
+def _uncut(size: int, cut: list[list[int]]) -> np.ndarray:
+    uncut = np.ones(size, bool)
+    for start, end in cut:
+        uncut[start:end] = False
+    return uncut
+
+
+def _screen(
+    search: PassageSearch, span: int, is_whole: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Drop the excerpts that cannot change what is cut, and the documents that are then done."""
+    for batch in arrays.sliced(batches, "excerpts", _EXCERPTS_AT_ONCE):
+        docs = batch.to_pylist()
+        for doc in docs:
+            sketch = _Sketch(doc["words"], doc["cut"], span, search)
+            doc["excerpts"] = sketch.screen(doc["excerpts"], is_whole)
+        docs = [doc for doc in docs if doc["excerpts"] or doc["shared"]]
+        yield pa.RecordBatch.from_pylist(docs, _CHAINED)
+
+
+class _Sketch:
+    """A document at one byte per word. Its tests may pass an excerpt wrongly, but never fail it."""
+
+    def __init__(self, words: bytes, cut: list[list[int]], span: int, search: PassageSearch):
+        self.words, self.span, self.search = words, span, search
+        self.uncut = _uncut(len(words), cut)
+        self.pairs, self.absent = self._pairs(words), np.ones(1 << 16, bool)
+
+    @staticmethod
+    def _pairs(words: bytes) -> np.ndarray:
+        return np.ndarray(len(words) - 1, np.uint16, words, strides=(1,)).astype(np.intp)
+
+    def _seeds(self, words: bytes) -> np.ndarray:
+        return hash_runs(np.frombuffer(words, np.uint8).astype(np.uint64), self.search.seed_words)
+
+    @cached_property
+    def _own_seeds(self) -> np.ndarray:
+        return self._seeds(self.words)
+
+    def screen(self, excerpts: list[dict], is_whole: bool) -> list[dict]:
+        """The excerpts that share a stretch with the document.
+
+        Those that can hold no passage lose their hits, and only put words in doubt for the others.
+        So if they are the whole of a document's excerpts, none is needed.
+        """
+        likely, others = [], []
+        for excerpt in excerpts:
+            (likely if self._may_hold_passage(excerpt["words"]) else others).append(excerpt)
+        likely = [*filter(self._shares_stretch, likely)]
+        if is_whole and not likely:
+            return []
+        return likely + [other | {"hits": b""} for other in filter(self._shares_stretch, others)]
+
+    def _may_hold_passage(self, source: bytes) -> bool:
+        """An edit spoils two pairs of neighbouring words at most, and the source has the rest."""
+        theirs, least = self._pairs(source), self.search.min_words
+        self.absent[theirs] = False
+        spoilt = self.absent[self.pairs]
+        self.absent[theirs] = True
+        cost = cost_of_edit(self.search.min_identity) / 2
+        kept = len(spoilt) - np.count_nonzero(spoilt)
+        if len(self.words) < least or cost > 1 and kept + 1 < least - least / cost:
+            return False
+        scores = np.arange(len(self.words), dtype=float)
+        scores[1:] -= spoilt.cumsum() * cost
+        lowest = np.minimum.accumulate(scores[: len(scores) - least + 1])
+        return (scores[least - 1 :] - lowest).max() >= -1.001
+
+    def _shares_stretch(self, excerpt: dict) -> bool:
+        common = _common(self._own_seeds, np.sort(self._seeds(excerpt["words"])))
+        uncut = self.uncut[common[0] : common[-1] + self.search.seed_words]
+        if len(uncut) < self.span or not uncut.any():
+            return False
+        return _stretches(common, self.uncut, self.span, self.search, lenient=True)[0].any()
+
+
+def _common(seeds: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+    """The places of the seeds that are among the sorted `theirs`."""
+    seen = np.zeros(1 << 16, bool)
+    seen[theirs.astype(np.uint16)] = True
+    places = seen.take(seeds.astype(np.uint16)).nonzero()[0]
+    return places[theirs.take(theirs.searchsorted(seeds[places]), mode="clip") == seeds[places]]
 
 
 def _align(
-    search: PassageSearch, tried: int, batches: Iterator[pa.RecordBatch]
+    search: PassageSearch, span: int, tried: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Per document, its new `passages`, all ranges `cut` so far, and the probes still needed."""
-    span = search.min_words if tried > 1 else search.min_core
-    for batch in arrays.sliced(batches, "words"):
-        states = batch.select(["id", "cut"]).to_pylist()
-        for row, state in enumerate(states):
-            words = np.frombuffer(batch["words"][row].as_py(), np.uint64)
-            shared = {name: np.asarray(batch[name][row].values) for name in _SHARED}
-            starts, counts, may_probe = shared.values()
-            uncut = np.ones(len(words), bool)
-            for start, end in state["cut"]:
-                uncut[start:end] = False
-            excerpts = batch["excerpts"][row].as_py()
-            passages = _cut_along(excerpts, words, starts, uncut, span, search)
-            probes = starts[_probes(starts, counts, uncut, tried, search) & may_probe]
-            seeds = hash_runs(words, search.seed_words)[probes].view(np.int64)
-            state["cut"] += [passage[:2] for passage in passages]
-            state.update(shared, seed=seeds, start=probes, passages=passages)
+    for batch in arrays.sliced(batches, "excerpts", _EXCERPTS_AT_ONCE):
+        states = batch.to_pylist()
+        for state in states:
+            if state["excerpts"]:
+                words = np.frombuffer(state["words"], np.uint64)
+                uncut = _uncut(len(words), state["cut"])
+                state["passages"] = _cut_along(state["excerpts"], words, uncut, span, search)
+                state["cut"] += [passage[:2] for passage in state["passages"]]
+            if len(probes := np.frombuffer(state["shared"], _SHARED)):
+                uncut = _uncut(probes["start"][-1] + search.seed_words, state["cut"])
+                chosen = _probes(probes["start"], probes["count"], uncut, tried, search)
+                probes = probes.compress(chosen & probes["may_probe"])
+            state.update(seed=probes["seed"].tolist(), start=probes["start"].tolist())
+            state["max_matches"] = (np.minimum(probes["count"], tried * _GROWTH) - tried).sum()
+            if not len(probes):
+                state["shared"] = b""
         yield pa.RecordBatch.from_pylist(states, _STATE)
 
 
@@ -416,23 +632,21 @@ class _Source(NamedTuple):
 def _cut_along(
     excerpts: list[dict],
     words: np.ndarray,
-    starts: np.ndarray,
     uncut: np.ndarray,
     span: int,
     search: PassageSearch,
 ) -> list[tuple[int, ...]]:
     """The passages at the excerpts' chains that hold `uncut` words, which they clear."""
-    seeds, chains = hash_runs(words, search.seed_words)[starts], []
+    seeds, chains = hash_runs(words, search.seed_words), []
     passages, in_doubt = [], np.zeros_like(uncut)
     for excerpt in excerpts:
         source = _Source.of(excerpt, search.seed_words)
-        at = np.minimum(np.searchsorted(source.seeds, seeds), len(source.seeds) - 1)
-        common = starts[source.seeds[at] == seeds]
+        common = _common(seeds, source.seeds)
         if common[-1] + search.seed_words - common[0] < span:
             continue
         if (possible := _stretches(common, uncut, span, search)[1]).any():
             in_doubt |= possible
-            chains += [([*map(Anchor._make, hits)], source) for hits in excerpt["chains"]]
+            chains += [(chain, source) for chain in _chained_hits(excerpt["hits"], search)]
     chains.sort(key=lambda c: (-sum(anchor.length for anchor in c[0]), c[1].id, c[0]))
     # Periodic text matches anew in every period, so chains within cut words wait until last.
     for margin in (0, search.margin):
@@ -449,6 +663,16 @@ def _cut_along(
     return passages
 
 
+def _chained_hits(packed: bytes, search: PassageSearch) -> list[list[Anchor]]:
+    hits = np.frombuffer(packed, np.int32).reshape(-1, 4)
+    if len(hits) and hits[0, 3] == _UNCHAINED:
+        return _chains(hits[:, :3], search)
+    chains: dict[int, list[Anchor]] = {}
+    for *anchor, number in sorted(hits.tolist()):
+        chains.setdefault(number, []).append(Anchor(*anchor))
+    return [*chains.values()]
+
+
 def _around(chain: list[Anchor], margin: int) -> slice:
     return slice(max(chain[0].start - margin, 0), chain[-1].start + chain[-1].length + margin)
 
@@ -470,7 +694,7 @@ def _aligned(
     anchors = _anchors_around(words, source, hits, search)
     texts, limits = (words.data, source.words.data), (search.min_identity, search.max_edits)
     diagonals = {hit.source_start - hit.start for hit in hits}
-    for chain in chain_anchors(anchors, search.gap_cost):
+    for chain in _chains(anchors, search):
         # A passage off these diagonals has a hit of its own.
         is_hit = any(anchor.source_start - anchor.start in diagonals for anchor in chain)
         if not is_hit or not in_doubt[_around(chain, search.margin)].any():
@@ -486,7 +710,7 @@ def _aligned(
 
 def _anchors_around(
     words: np.ndarray, source: _Source, hits: list[Anchor], search: PassageSearch
-) -> list[Anchor]:
+) -> np.ndarray:
     """Match all seeds around a chain of hits, each with its occurrence nearest to the chain."""
     around, theirs = _around(hits, search.margin), source.seeds
     ours = hash_runs(words[around], search.seed_words)

@@ -8,10 +8,13 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from pointmill.llm import queries
+from pointmill.llm import parcels, passages, queries
 from pointmill.llm.alignment import Anchor, align_chain, chain_anchors, minimizers
 from pointmill.llm.passages import find_repeated_passages, remove_repeated_passages
+from pointmill.llm.scratch import scratch
+from pointmill.llm.seeds import REPEAT, repeated_seeds
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
+from tests.plans import shuffled_bytes
 
 
 def edit_distance(one, other):
@@ -124,6 +127,40 @@ def test_a_copy_is_cut_whole_though_earlier_documents_quote_its_parts(spark):
     assert removed_words(spark, middles) == [*[0] * 13, 80, 0, 0, 60, 90, 90]
 
 
+def test_every_later_seed_learns_its_first_occurrence_and_count(spark):
+    draw = random.Random(3)
+    texts = {n: draw.choices("abcdefghijkl", k=draw.randrange(300)) for n in range(30, -30, -1)}
+    places = defaultdict(list)
+    for n, words in sorted(texts.items()):
+        for start in range(len(words) - 3):
+            places[tuple(words[start : start + 4])].append((n, start))
+    expected = [(*at, *ats[0], len(ats)) for ats in places.values() for at in ats]
+
+    docs = documents(spark, [(n, " ".join(words)) for n, words in texts.items()])
+    with scratch(spark) as store:
+        packed = repeated_seeds(docs.toDF("id", "text").repartition(3), 0, 4, 1, store).toArrow()
+    parts = (part for _, parts in parcels.unpack(packed.to_batches(), REPEAT) for part in parts)
+    found = parcels.joined(parts)[["id", "start", "source_id", "source_start", "count"]].tolist()
+    found, expected = (sorted(row for row in rows if row[0] > row[2]) for rows in (found, expected))
+    assert expected and found == expected
+
+
+def test_a_word_costs_few_shuffled_bytes(spark, as_on_a_cluster):
+    docs = documents(spark, [(n, " ".join(prose(("unique", n), 1_000))) for n in range(200)])
+    assert 0 < shuffled_bytes(spark, lambda: find_repeated_passages(docs)) < 20 * 200 * 1_000
+
+
+def test_shifts_and_parts_find_the_same_passages(spark, monkeypatch):
+    whole = prose("in shifts", 80)
+    middles = [*[whole[:48], whole[32:]] * 2, whole, *(changed(whole, [at]) for at in (9, 40, 70))]
+    docs = documents(spark, [(n, " ".join(words)) for n, words in enumerate(middles)])
+    at_once = sorted(find_repeated_passages(docs).collect())
+    monkeypatch.setattr(passages, "_MIN_SHIFT_WORDS", 1_500)
+    monkeypatch.setattr(passages, "_OCCURRENCES_PER_PART", 2)
+    assert sorted(find_repeated_passages(docs).collect()) == at_once
+    assert {row.doc_id for row in at_once} == {5, 6, 7}
+
+
 def test_odd_rows_all_come_back(spark):
     shared = " ".join(prose("long", 99_000))
     rows = [*enumerate(ODD_TEXTS * 2), (None, shared)]

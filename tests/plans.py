@@ -34,3 +34,16 @@ def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
 def scans_of(plan: str, table: str) -> int:
     """How many scans of a formatted plan read files with this in their path."""
     return len(re.findall(rf"^Location: .*{re.escape(table)}", plan, re.MULTILINE))
+
+
+def shuffled_bytes(spark, action) -> int:
+    """The bytes that Spark writes to shuffles while `action` is called."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+    before = so_far()
+    action()
+    return so_far() - before
