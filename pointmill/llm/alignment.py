@@ -80,15 +80,18 @@ class MaxFenwickTree:
 
     def offer(self, slot: int, entry: tuple[float, int]) -> None:
         """Put a score and its owner into a slot, counted from 1."""
-        while slot < len(self._best):
-            self._best[slot] = max(self._best[slot], entry)
+        best = self._best
+        # Each node covers the one before it, so an entry that loses once loses from there on.
+        while slot < len(best) and entry > best[slot]:
+            best[slot] = entry
             slot += slot & -slot
 
     def best(self, slots: int) -> tuple[float, int]:
         """The largest entry in the first `slots` slots."""
         best = self.NOTHING
         while slots:
-            best = max(best, self._best[slots])
+            if self._best[slots] > best:
+                best = self._best[slots]
             slots -= slots & -slots
         return best
 
@@ -254,12 +257,26 @@ class _Walk:
     def _edit(self, front: dict[int, int]) -> dict[int, int]:
         """How far one more edit leads on each diagonal, named by the source's lead in words."""
         further: dict[int, int] = {}
+        room, source_room, known = self.room, self.source_room, further.get
         for shift, words in front.items():
-            for onto, reached in ((shift, words + 1), (shift - 1, words + 1), (shift + 1, words)):
-                inside = reached <= self.room and reached + onto <= self.source_room
-                if inside and reached > further.get(onto, -1):
-                    further[onto] = reached
-        return {shift: self._slide(shift, words) for shift, words in further.items()}
+            source_goes_on = words + shift < source_room
+            if words < room:
+                if source_goes_on and words >= known(shift, -1):
+                    further[shift] = words + 1
+                if words >= known(shift - 1, -1):
+                    further[shift - 1] = words + 1
+            if source_goes_on and words > known(shift + 1, -1):
+                further[shift + 1] = words
+        text, source, step = self.text, self.source, self.step
+        at, source_at = self.at, self.source_at
+        for shift, words in further.items():
+            if (
+                words < room
+                and words + shift < source_room
+                and text[at + step * words] == source[source_at + step * (words + shift)]
+            ):
+                further[shift] = self._slide(shift, words + 1)
+        return further
 
     def _slide(self, shift: int, words: int) -> int:
         text, source, step = self.text, self.source, self.step

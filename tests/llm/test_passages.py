@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from pointmill.llm import parcels, passages, queries
+from pointmill.llm import alignment, parcels, passages, queries
 from pointmill.llm.alignment import Anchor, align_chain, chain_anchors, minimizers
 from pointmill.llm.passages import find_repeated_passages, remove_repeated_passages
 from pointmill.llm.scratch import scratch
@@ -65,6 +65,31 @@ def test_an_alignment_counts_the_edits_of_its_passage():
         assert passage == (0, len(text), 0, 120, edit_distance(text, source))
 
 
+def test_unrelated_ends_are_not_walked_along_every_diagonal(monkeypatch):
+    slides, slide = [], alignment._Walk._slide
+    monkeypatch.setattr(alignment._Walk, "_slide", lambda *at: slides.append(at) or slide(*at))
+    source = list(range(160))
+    text = [-1] * 50 + source[50:110] + [-1] * 50
+    assert [*align_chain(text, source, [Anchor(50, 50, 60)], 0.8, 6)] == [(50, 110, 50, 110, 0)]
+    assert len(slides) == 2
+
+
+def test_the_screen_keeps_edited_passages_and_drops_short_lines():
+    draw, search = random.Random(4), passages.PassageSearch()
+
+    def passes(words, source):
+        text = draw.randbytes(30) + bytes(words) + draw.randbytes(30)
+        sketch = passages._Sketch(text, [], search.min_core, search)
+        return bool(sketch.screen([{"words": source, "hits": b""}], is_whole=True))
+
+    for _ in range(500):
+        source = draw.randbytes(250)
+        words = list(source[100:150])
+        for at in draw.sample(range(10, 50), 10):
+            words[at] ^= 1
+        assert passes(words, source) and not passes(source[100:120], source)
+
+
 @pytest.mark.parametrize("alphabet", [1, 2, 1000])
 def test_every_window_has_a_seed_and_repetition_does_not_flood_them(alphabet):
     hashes = np.random.default_rng(1).integers(0, alphabet, 3_000).astype(np.uint64)
