@@ -152,7 +152,7 @@ def _candidates(distinct: DataFrame, store: Store) -> DataFrame:
     entries = distinct.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
     shared = store(entries.groupBy("bucket").count().where(F.col("count") > 1))
     return store(
-        entries.join(shared, "bucket")
+        entries.join(broadcast_if_small(shared, MAX_BROADCAST_BYTES), "bucket")
         .groupBy("node")
         .agg(
             F.greatest(F.max("n_shingles"), F.lit(_LEAST_LOAD)).alias("load"),

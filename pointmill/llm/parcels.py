@@ -4,7 +4,7 @@ A record per word costs several times its text as a row of its own. A parcel hol
 one block of a task's output has for one bucket, and Spark shuffles the parcels by bucket.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -56,6 +56,18 @@ def pack(records: np.ndarray, buckets: np.ndarray, turn: int = 0) -> pa.RecordBa
     )
 
 
+def only(parcels: DataFrame, dtype: np.dtype, test: Callable[..., np.ndarray]) -> DataFrame:
+    """Parcels of the records that pass a test, for the same buckets and all in one turn."""
+
+    def repack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.sliced(batches, "records"):
+            records = joined(part for _, parts in unpack([batch], dtype) for part in parts)
+            buckets, kept = np.repeat(batch["bucket"], batch["size"]), test(records)
+            yield pack(records.compress(kept), buckets[kept])
+
+    return parcels.mapInArrow(repack, PARCELS)
+
+
 def delivered(parcels: DataFrame) -> DataFrame:
     """The parcels in the order that `unpack` needs."""
     return parcels.repartition("bucket").sortWithinPartitions("bucket", "turn")

@@ -5,10 +5,11 @@ documents that it may be a passage. Whatever seeds a passage shares with its sou
 the rarest, so only seeds that can be the rarest of a stretch are looked up: the probes. Around each
 hit the two texts are seeded against each other, chained and aligned (`alignment`).
 
-Probes meet the occurrences of their seeds from the earliest on, more of them in each pass, until
-their stretch is cut or no earlier occurrence is left. So a passage in a million documents costs a
-million matches and not their pairs, and one whose parts occur in still earlier documents is found
-in a later pass. Only a stretch of frequent seeds that stays uncut meets all their occurrences.
+Probes meet the first occurrence of their seeds, so a passage in a million documents costs a million
+matches and not their pairs. Rare probes then meet all their other occurrences. Words still uncut
+can only be in a passage whose seeds are all frequent, and those are looked up two at a time
+(`brackets`). Brackets meet their occurrences from the earliest on, more of them in each pass, until
+their words are cut or no earlier occurrence is left.
 
 Seeds that span less than a passage can still be one, with ends too densely edited to hold seeds.
 They meet only their first occurrence, or every frequent line would pair all documents that have it.
@@ -17,6 +18,7 @@ Most hits lead to no passage. So they are first screened on sketches, which have
 and words are fetched only for those that remain. Equal words have equal bytes, so none is lost.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial, reduce
@@ -30,7 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from pointmill.llm import arrays, parcels
+from pointmill.llm import arrays, brackets, parcels
 from pointmill.llm.alignment import (
     Anchor,
     Passage,
@@ -53,6 +55,9 @@ PASSAGE_COLUMNS = ["start", "end", "source_id", "source_start", "source_end", "e
 # Each pass reaches this many times as far into the occurrences of a seed as the one before.
 _GROWTH = 8
 
+# A seed with up to this many other occurrences meets them on its own; the rest meet in brackets.
+_SINGLY = 8
+
 # A document's matches are split into parts with up to about this many occurrences of each seed.
 _OCCURRENCES_PER_PART = 512
 
@@ -62,10 +67,11 @@ _WORDS_PER_MATCH = 4
 
 _HASH_BYTES = 8
 _EXCERPTS_AT_ONCE = 4096
+_MATCHES_AT_ONCE = 1 << 16
 _COMPACT = {"spark.sql.parquet.compression.codec": "zstd"}
 _IDENTITY = ["id", "text_key"]
 _INTS = pa.list_(pa.int32())
-_LONGS = pa.list_(pa.int64())
+_SEEDS = "id long, key long, start int"
 
 # A document's seeds that have more than a first occurrence to meet.
 _SHARED = np.dtype([("seed", "i8"), ("count", "i8"), ("start", "i4"), ("may_probe", "?")])
@@ -87,9 +93,6 @@ _STATE = pa.schema(
     {
         "id": pa.int64(),
         "shared": pa.binary(),
-        "seed": _LONGS,
-        "start": _INTS,
-        "max_matches": pa.int64(),
         "passages": pa.list_(_PASSAGE),
         "cut": pa.list_(_INTS),
     }
@@ -127,6 +130,24 @@ class PassageSearch:
         """The words on either side of a hit that are aligned with it."""
         return 2 * self.min_words
 
+    @property
+    def max_step(self) -> int:
+        """The most words from one seed of a passage to the next, in the text or in its source."""
+        return self.max_edits * self.seed_words + 1
+
+    @property
+    def bracket(self) -> range:
+        """Distances at which two seeds enclose any word of a stretch of `min_words` or more."""
+        least = self.min_words - self.seed_words
+        return range(least, max(least, 1) + self.max_step)
+
+    @property
+    def source_bracket(self) -> range:
+        """Their distances in the source, which has up to `max_edits` more or fewer words a seed."""
+        least, most = self.bracket[0], self.bracket[-1]
+        longer = self.seed_words + self.max_edits
+        return range(least * self.seed_words // longer, most * longer // self.seed_words + 1)
+
 
 def find_repeated_passages(
     docs: DataFrame,
@@ -195,23 +216,52 @@ def _find(
         repeats = repeated_seeds(texts, n_words, search.seed_words, stride, store)
         first = partial(_meet_first_occurrences, search)
         chained = parcels.delivered(repeats).mapInArrow(first, from_arrow_schema(_CHAINED))
-        found = state = _pass(chained, texts, n_words, 1, search, store)
-
-        holders, tried = None, 1
-        while matches := state.agg(F.sum("max_matches")).first()[0]:
-            if holders is None:
-                holders = store(_holders(repeats, store(_probed(state))))
-            reach, states = tried * _GROWTH, []
-            partners = store(_partners(holders, tried, reach))
-            for shift in _shifts(state, matches * _WORDS_PER_MATCH, n_words, "matches"):
-                hits = _match_probes(shift, partners, _parts(reach))
-                chained = hits.mapInArrow(partial(_chain, search), from_arrow_schema(_CHAINED))
-                states.append(_pass(chained, texts, n_words, reach, search, store))
-            state = reduce(DataFrame.union, states)
-            found, tried = found.union(state), reach
+        states = [_pass(chained, texts, n_words, 1, search, store)]
+        states += _later_passes(states[0], repeats, texts, n_words, search, store)
+    found = reduce(DataFrame.union, states)
     return found.select("id", F.inline("passages")).join(texts.select(_IDENTITY), "id")
 
 
+def _later_passes(
+    state: DataFrame,
+    repeats: DataFrame,
+    texts: DataFrame,
+    n_words: int,
+    search: PassageSearch,
+    store: Store,
+) -> list[DataFrame]:
+    """The states after single seeds, and then brackets, have met their further occurrences."""
+
+    def meet(state: DataFrame, probes: DataFrame, partners: DataFrame, reach: int) -> DataFrame:
+        states, load = [], _count_matches(probes, partners) * _WORDS_PER_MATCH
+        match = brackets.matches if reach > _SINGLY else _matches
+        for shift in _shifts(probes, load, n_words, "matches") if load else []:
+            hits = _by_document(match(shift, partners), state, _parts(reach))
+            chained = hits.mapInArrow(partial(_chain, search), from_arrow_schema(_CHAINED))
+            states.append(_pass(chained, texts, n_words, reach, search, store))
+        found.extend(states)
+        return reduce(DataFrame.union, states, state.limit(0))
+
+    found, is_open = [], F.length("shared") > 0
+    if (state := state.where(is_open)).isEmpty():
+        return found
+    probes = store(state.mapInArrow(partial(_probing_seeds, search), _SEEDS))
+    holders = _holders(repeats.mapInArrow(_held_seeds, _SEEDS), probes, store)
+    met = meet(state, probes, store(_partners(holders, 1, _SINGLY)), _SINGLY)
+    state = met.union(store(state.join(met.select("id"), "id", "left_anti")))
+
+    holders, tried, reach = None, 0, _SINGLY * _GROWTH
+    while not (state := state.where(is_open)).isEmpty():
+        probes = store(state.mapInArrow(partial(_probing_brackets, search), brackets.BRACKETS))
+        if holders is None:
+            frequent = parcels.delivered(parcels.only(repeats, REPEAT, _is_frequent))
+            held = frequent.mapInArrow(partial(_held_brackets, search), brackets.BRACKETS)
+            holders = store(_holders(held, probes, store))
+        state = meet(state, probes, store(_partners(holders, tried, reach)), reach)
+        tried, reach = reach, reach * _GROWTH
+    return found
+
+
 def _sketched_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """One `text` for each id, with its `sketch`. Texts are shuffled only if an id is repeated."""
     texts = docs.select(*_identity(id_col, text_col), F.col(text_col).alias("text"))
@@ -249,43 +299,69 @@ def _pass(
     store: Store,
 ) -> DataFrame:
     """The documents' state after their excerpts. Nothing else outlasts the pass on disk."""
+    span = search.min_words if tried > 1 else search.min_core
     with scratch(texts.sparkSession) as step:
         chained = step(chained)
-        (load,) = chained.select(F.inline("excerpts")).selectExpr("sum(end - offset)").first()
-        shifts = _shifts(chained, load or 0, n_words, "excerpts")
-        states = [_screen_and_align(shift, texts, tried, search, store) for shift in shifts]
+        shifts = _shifts(chained, _load(chained) // _HASH_BYTES, n_words, "sketches")
+        kept = [_screened(shift, texts, span, _parts(tried) == 1, search, step) for shift in shifts]
+        screened = reduce(DataFrame.union, kept)
+        shifts = _shifts(screened, _load(screened), n_words, "excerpts")
+        states = [_state(shift, texts, span, tried, search, store) for shift in shifts]
     return reduce(DataFrame.union, states)
 
 
-def _screen_and_align(
-    chained: DataFrame, texts: DataFrame, tried: int, search: PassageSearch, store: Store
+def _load(chained: DataFrame) -> int:
+    return chained.select(F.inline("excerpts")).selectExpr("sum(end - offset)").first()[0] or 0
+
+
+def _screened(
+    chained: DataFrame,
+    texts: DataFrame,
+    span: int,
+    is_whole: bool,
+    search: PassageSearch,
+    store: Store,
 ) -> DataFrame:
-    is_whole = _parts(tried) == 1
-    span = search.min_words if tried > 1 else search.min_core
     with scratch(texts.sparkSession) as step:
-        sketches = texts.where("id IS NOT NULL").select("id", F.col("sketch").alias("words"))
+        sketches = _wanted(texts.select("id", F.col("sketch").alias("words")), chained, step)
+        sketches = sketches.where("id IS NOT NULL").select("id", "words")
         key = ["id"] if is_whole else ["id", "part"]
         sketched = _with_words(chained, key, sketches, sketches, 1)
         screen = partial(_screen, search, span, is_whole)
-        screened = step(sketched.mapInArrow(screen, from_arrow_schema(_CHAINED)))
-        roles = step(
-            screened.select("id", F.explode("excerpts.source_id").alias("source_id"))
-            .selectExpr("stack(2, id, false, source_id, true) AS (id, is_source)")
-            .groupBy("id")
-            .agg(F.expr("any(is_source) AS is_source"), F.expr("any(NOT is_source) AS is_later"))
-        )
+        return store(sketched.mapInArrow(screen, from_arrow_schema(_CHAINED)))
+
+
+def _state(
+    screened: DataFrame,
+    texts: DataFrame,
+    span: int,
+    tried: int,
+    search: PassageSearch,
+    store: Store,
+) -> DataFrame:
+    with scratch(texts.sparkSession) as step:
+        wanted = _wanted(texts.select("id", "text"), screened, step)
         hashes = arrays.sliced_udf(partial(_word_hashes, np.uint64), "binary")
-        roles = broadcast_if_small(roles, MAX_BROADCAST_BYTES)
-        wanted = step(texts.select("id", "text").join(roles, "id"))
         own, sources = (
             wanted.where(role).select("id", hashes("text").alias("words"))
             for role in ("is_later", "is_source")
         )
         worded = _with_words(screened, ["id"], own, sources, _HASH_BYTES)
-        align = partial(_align, search, span, tried)
+        align = partial(_align, search, span, min(tried, _SINGLY))
         return store(worded.mapInArrow(align, from_arrow_schema(_STATE)))
 
 
+def _wanted(texts: DataFrame, chained: DataFrame, store: Store) -> DataFrame:
+    """The texts that have excerpts (`is_later`), or that excerpts come from (`is_source`)."""
+    roles = store(
+        chained.select("id", F.explode("excerpts.source_id").alias("source_id"))
+        .selectExpr("stack(2, id, false, source_id, true) AS (id, is_source)")
+        .groupBy("id")
+        .agg(F.expr("any(is_source) AS is_source"), F.expr("any(NOT is_source) AS is_later"))
+    )
+    return store(texts.join(broadcast_if_small(roles, MAX_BROADCAST_BYTES), "id"))
+
+
 def _parts(reach: int) -> int:
     return max(reach // _OCCURRENCES_PER_PART, 1)
 
@@ -297,26 +373,43 @@ def _within(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
 
 
 def _stretches(
-    starts: np.ndarray, uncut: np.ndarray, span: int, search: PassageSearch, lenient: bool = False
+    starts: np.ndarray,
+    uncut: np.ndarray,
+    span: int,
+    search: PassageSearch,
+    lenient: bool = False,
+    foreign: np.ndarray | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Which seeds, and which uncut words, lie in a stretch of `span` words not wholly cut.
+    """The numbers of the first and last seeds of the stretches of `span` words not wholly cut.
 
     If `lenient`, edits are rounded down, so that no stretch is lost to false seeds in its gaps.
+    Each `foreign` word, one that the source does not have, is known to be an edit.
     """
     # An edit spoils no more seeds than a seed has words.
-    steps = np.diff(starts, prepend=starts[:1] - 1)
-    edits = -(-(steps - 1) // search.seed_words)
+    steps = np.ones(len(starts), np.int64)
+    steps[1:] = starts[1:] - starts[:-1]
+    edits = (steps + (search.seed_words - 2)) // search.seed_words
     if lenient:
         edits = np.minimum(edits, steps // search.seed_words)
-    scores = starts - np.cumsum(edits) * cost_of_edit(search.min_identity)
-    breaks = np.cumsum(edits > search.max_edits) * (len(uncut) + 1)
+    if foreign is not None:
+        so_far = foreign.nonzero()[0].searchsorted(starts)
+        edits[1:] = np.maximum(edits[1:], so_far[1:] - so_far[:-1])
+    scores = starts - edits.cumsum() * cost_of_edit(search.min_identity)
+    breaks = (edits > search.max_edits).cumsum() * (len(uncut) + 1)
     lasts = last_at_least(scores + search.seed_words - breaks, scores - breaks)
-    ends, before = starts[lasts] + search.seed_words, arrays.bounds_of(uncut)
-    firsts = np.flatnonzero((ends - starts >= span) & (before[ends] > before[starts]))
-    return (
-        _within(firsts, lasts[firsts] + 1, len(starts)),
-        _within(starts[firsts], ends[firsts], len(uncut)) & uncut,
-    )
+    ends = starts[lasts] + search.seed_words
+    firsts = (ends - starts >= span).nonzero()[0]
+    if len(firsts) and not uncut.all():
+        left = uncut.nonzero()[0]
+        firsts = firsts[left.searchsorted(ends[firsts]) > left.searchsorted(starts[firsts])]
+    return firsts, lasts[firsts]
+
+
+def _in_stretches(
+    starts: np.ndarray, uncut: np.ndarray, span: int, search: PassageSearch
+) -> np.ndarray:
+    firsts, lasts = _stretches(starts, uncut, span, search)
+    return _within(firsts, lasts + 1, len(starts))
 
 
 def _probes(
@@ -328,7 +421,7 @@ def _probes(
     """
     levels, span = np.frexp(counts - 1)[1], search.min_words if tried else search.min_core
     chosen, left = np.zeros(len(starts), bool), np.flatnonzero(counts - 1 > tried)
-    while len(left) and len(left := left[_stretches(starts[left], uncut, span, search)[0]]):
+    while len(left) and len(left := left[_in_stretches(starts[left], uncut, span, search)]):
         rarest = levels[left] == levels[left].min()
         chosen[left[rarest]] = True
         left = left[~rarest]
@@ -362,54 +455,149 @@ def _meet_first_occurrences(
 
         goes_on = np.zeros(len(ids), bool)
         if len(more := np.flatnonzero(found["count"] > 2)):
-            goes_on[rows[more][_stretches(places[more], uncut, search.min_words, search)[0]]] = True
+            goes_on[rows[more][_in_stretches(places[more], uncut, search.min_words, search)]] = True
         more = more[goes_on[rows[more]]]
-        shared = np.empty(len(more), _SHARED)
-        shared["seed"] = seed_keys(found.take(more))
-        for name in ("count", "start", "may_probe"):
-            shared[name] = found[name][more]
+        shared = _shared(found.take(more))
         bounds = np.searchsorted(rows[more], np.arange(len(ids) + 1)) * _SHARED.itemsize
         shared, cut = arrays.pack_bytes(shared.view(np.uint8), bounds), [[]] * len(ids)
         docs = pa.record_batch([ids, np.zeros_like(ids), shared, cut, excerpts], _CHAINED)
         yield docs.take(np.unique(rows[chosen]))
 
 
-def _probed(state: DataFrame) -> DataFrame:
-    return state.select(F.explode("seed").alias("seed")).distinct()
+def _shared(repeats: np.ndarray) -> np.ndarray:
+    shared = np.empty(len(repeats), _SHARED)
+    shared["seed"] = seed_keys(repeats)
+    for name in ("count", "start", "may_probe"):
+        shared[name] = repeats[name]
+    return shared
+
+
+def _is_frequent(seeds: np.ndarray) -> np.ndarray:
+    return seeds["count"] - 1 > _SINGLY
+
+
+def _open_seeds(
+    states: Iterator[pa.RecordBatch], search: PassageSearch
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Shared seeds, their ids and places, and the uncut words, of documents laid well apart."""
+    for batch in arrays.sliced(states, "shared"):
+        data, bounds = arrays.unpack_bytes(batch["shared"])
+        shared, bounds = data.view(_SHARED), bounds // _SHARED.itemsize
+        sizes = shared["start"][bounds[1:] - 1] + search.seed_words + search.bracket.stop
+        uncut = np.concatenate([*map(_uncut, sizes, batch["cut"].to_pylist())])
+        rows = arrays.owners(bounds)
+        places = arrays.bounds_of(sizes)[rows] + shared["start"]
+        yield shared, batch["id"].to_numpy()[rows], places, uncut
+
+
+def _probing_seeds(
+    search: PassageSearch, states: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for shared, ids, places, uncut in _open_seeds(states, search):
+        chosen = _probes(places, shared["count"], uncut, 1, search) & shared["may_probe"]
+        chosen &= ~_is_frequent(shared)
+        columns = [ids[chosen], shared["seed"][chosen], shared["start"][chosen]]
+        yield pa.record_batch(columns, ["id", "key", "start"])
+
+
+def _held_seeds(repeats: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parts = (part for _, parts in parcels.unpack(repeats, REPEAT) for part in parts)
+    for found in parcels.blocks(parts):
+        found = found.compress((found["count"] > 2) & ~_is_frequent(found) & ~found["is_inner"])
+        columns = [found["id"].copy(), seed_keys(found), found["start"].copy()]
+        yield pa.record_batch(columns, ["id", "key", "start"])
+
+
+def _probing_brackets(
+    search: PassageSearch, states: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The brackets of frequent seeds around uncut words."""
+    for shared, ids, places, uncut in _open_seeds(states, search):
+        before = arrays.bounds_of(uncut)
+        touches_uncut = before[search.seed_words :] > before[: -search.seed_words]
+        left = np.flatnonzero(_is_frequent(shared))
+        left = left[_in_stretches(places[left], uncut, search.min_words, search)]
+        seeds = (column[left[shared["may_probe"][left]]] for column in (shared, ids, places))
+        yield from brackets.between(*seeds, touches_uncut, search.bracket)
+
+
+def _held_brackets(
+    search: PassageSearch, repeats: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The brackets of frequent seeds in possible sources, but for those inside periodic runs."""
+    for _, parts in parcels.unpack(repeats, REPEAT):
+        found = parcels.joined(parts)
+        found = found.take(np.lexsort((found["start"], found["id"])))
+        found = found.compress(_may_be_source(_laid_out(found, search), search))
+        if not len(found):
+            continue
+        places = _laid_out(found, search)
+        is_outer = np.zeros(places[-1] + 1, bool)
+        is_outer[places] = ~found["is_inner"]
+        seeds = (column[found["may_probe"]] for column in (_shared(found), found["id"], places))
+        yield from brackets.between(*seeds, is_outer, search.source_bracket)
+
+
+def _laid_out(found: np.ndarray, search: PassageSearch) -> np.ndarray:
+    """Places for sorted seeds, with no bracket across a step that no passage can take."""
+    steps = np.diff(found["start"], prepend=0)
+    breaks = arrays.run_starts(found["id"]) | (steps > search.max_step)
+    return np.cumsum(np.where(breaks, search.source_bracket.stop, steps))
 
 
-def _holders(repeats: DataFrame, probed: DataFrame) -> DataFrame:
-    """The occurrences of the probed seeds after their first."""
+def _may_be_source(places: np.ndarray, search: PassageSearch) -> np.ndarray:
+    """Which seeds lie in a range with enough of them to be the source of a passage.
+
+    An edit spoils no more of the source's seeds than a seed has words, and the rest of the words
+    that it takes must be made up for by seeds that remain.
+    """
+    cost, size, seen = cost_of_edit(search.min_identity), search.seed_words, np.arange(len(places))
+    breaks = np.cumsum(np.diff(places, prepend=0) > search.max_step) * (len(places) + size + 1)
+    scores = seen - (places - seen) * (cost - size) / size - breaks
+    lasts = last_at_least(scores + size + 0.001, scores)
+    edits = search.min_words / cost
+    firsts = np.flatnonzero(
+        (places[lasts] + size - places >= search.min_words - edits)
+        & (lasts + size - seen >= search.min_words - edits * size)
+    )
+    return _within(firsts, lasts[firsts] + 1, len(places))
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (part for _, parts in parcels.unpack(batches, REPEAT) for part in parts)
-        for found in parcels.blocks(parts):
-            found = found.compress((found["count"] > 2) & ~found["is_inner"])
-            columns = [seed_keys(found), found["id"].copy(), found["start"].copy()]
-            yield pa.record_batch(columns, ["seed", "source_id", "source_start"])
 
-    return _among(repeats.mapInArrow(rows, "seed long, source_id long, source_start int"), probed)
+def _holders(held: DataFrame, probes: DataFrame, store: Store) -> DataFrame:
+    """The occurrences of the probed keys, with `source_` before the other columns' names."""
+    held = _among(held, store(probes.select("key").distinct()))
+    return held.toDF(*(name if name == "key" else f"source_{name}" for name in held.columns))
 
 
 def _partners(holders: DataFrame, tried: int, reach: int) -> DataFrame:
-    """Occurrences `tried + 1 .. reach` of each seed."""
-    in_order = Window.partitionBy("seed").orderBy("source_id", "source_start")
+    """Occurrences `tried + 1 .. reach` of each key."""
+    in_order = Window.partitionBy("key").orderBy(*holders.drop("key").columns)
     return (
-        holders.withColumn("after_first", F.row_number().over(in_order))
-        .where(F.col("after_first").between(tried, reach - 1))
-        .drop("after_first")
+        holders.withColumn("number", F.row_number().over(in_order))
+        .where(F.col("number").between(tried + 1, reach))
+        .drop("number")
     )
 
 
-def _match_probes(state: DataFrame, partners: DataFrame, parts: int) -> DataFrame:
-    """Per document and `part` of its sources, the `matches` of its probes with their partners."""
-    state = state.where(F.size("seed") > 0)
+def _count_matches(probes: DataFrame, partners: DataFrame) -> int:
+    """A bound on the matches of probes with earlier partners, which is 0 if there are none."""
+    sizes = partners.groupBy("key").agg(F.count("*").alias("size"), F.min("source_id").alias("low"))
+    asked = probes.groupBy("key").agg(F.count("*").alias("times"), F.max("id").alias("high"))
+    met = asked.join(sizes, "key").where("low < high")
+    return met.selectExpr("sum(size * times)").first()[0] or 0
+
+
+def _matches(probes: DataFrame, partners: DataFrame) -> DataFrame:
+    met = probes.join(partners, "key").where(F.col("source_id") < F.col("id"))
+    match = F.struct("start", "source_id", "source_start", F.lit(1).cast("long").alias("seeds"))
+    return met.withColumn("matches", F.array(match))
+
+
+def _by_document(matches: DataFrame, state: DataFrame, parts: int) -> DataFrame:
+    """Per document and `part` of its sources, its `matches` and its state."""
     return (
-        state.select("id", F.inline(F.arrays_zip("seed", "start")))
-        .join(partners, "seed")
-        .where(F.col("source_id") < F.col("id"))
-        .groupBy("id", F.pmod(F.xxhash64("source_id"), F.lit(parts)).alias("part"))
-        .agg(F.collect_list(F.struct("start", "source_id", "source_start")).alias("matches"))
+        matches.groupBy("id", F.pmod(F.xxhash64("source_id"), F.lit(parts)).alias("part"))
+        .agg(F.flatten(F.collect_list("matches")).alias("matches"))
         .join(state.select("id", "shared", "cut"), "id")
     )
 
@@ -433,10 +621,15 @@ def _chains(anchors: np.ndarray, search: PassageSearch) -> list[list[Anchor]]:
 
 def _chain(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per document, the `excerpts` of sources to align it with."""
-    for batch in arrays.sliced(batches, "matches"):
+    for batch in arrays.sliced(batches, "matches", _MATCHES_AT_ONCE):
         matches, bounds = arrays.unpack_lists(batch["matches"])
-        columns = (column.to_numpy() for column in matches.flatten())
-        excerpts = _excerpts(arrays.owners(bounds), *columns, len(batch), search)
+        columns = np.array([arrays.owners(bounds), *matches.flatten()])
+        columns = columns[:, np.lexsort(columns)]
+        rows, starts, sources, source_starts, seeds = columns[:, arrays.run_starts(*columns)]
+        at, ahead = brackets.set_bits(seeds)
+        excerpts = _excerpts(
+            rows[at], starts[at] + ahead, sources[at], source_starts[at] + ahead, len(batch), search
+        )
         yield pa.record_batch([*batch.select(_CHAINED.names[:-1]).columns, excerpts], _CHAINED)
 
 
@@ -496,9 +689,10 @@ def _with_words(
     excerpts = (
         chained.select(*key, F.inline("excerpts"))
         .join(sources.withColumnRenamed("id", "source_id"), "source_id")
+        .withColumn("words", words)
         .repartition(tasks, *key)
         .groupBy(key)
-        .agg(F.collect_list(F.struct(*_EXCERPT, words.alias("words"))).alias("excerpts"))
+        .agg(F.collect_list(F.struct(*_EXCERPT, "words")).alias("excerpts"))
     )
     docs = chained.select(*key, "shared", "cut").dropDuplicates(key)
     return docs.join(own, "id", "left").join(excerpts, key, "left")
@@ -550,13 +744,33 @@ class _Sketch:
         So if they are the whole of a document's excerpts, none is needed.
         """
         likely, others = [], []
-        for excerpt in excerpts:
-            (likely if self._may_hold_passage(excerpt["words"]) else others).append(excerpt)
-        likely = [*filter(self._shares_stretch, likely)]
+        for excerpt, is_dense in zip(excerpts, self._dense([each["words"] for each in excerpts])):
+            is_likely = (
+                is_dense
+                and self._may_hold_passage(excerpt["words"])
+                and self._shares_stretch(excerpt, self._foreign(excerpt["words"]))
+            )
+            (likely if is_likely else others).append(excerpt)
         if is_whole and not likely:
             return []
         return likely + [other | {"hits": b""} for other in filter(self._shares_stretch, others)]
 
+    def _dense(self, sources: list[bytes]) -> np.ndarray:
+        """Which sources have a range with enough of the document's pairs of words for a passage."""
+        cost = cost_of_edit(self.search.min_identity) / 2
+        least = math.ceil(self.search.min_words * (1 - 1 / cost)) - 1
+        if least < 1:
+            return np.ones(len(sources), bool)
+        present, dense = np.zeros(1 << 16, bool), np.zeros(len(sources), bool)
+        present[self.pairs] = True
+        kept = present.take(self._pairs(b"".join(sources))).nonzero()[0]
+        if len(kept) >= least:
+            owners = np.cumsum([*map(len, sources)]).searchsorted(kept, "right")
+            scores = np.arange(len(kept)) * cost - kept * (cost - 1) - owners * (len(kept) + 3)
+            lowest = np.minimum.accumulate(scores[: len(scores) - least + 1])
+            dense[owners[least - 1 :][scores[least - 1 :] - lowest >= -2.001]] = True
+        return dense
+
     def _may_hold_passage(self, source: bytes) -> bool:
         """An edit spoils two pairs of neighbouring words at most, and the source has the rest."""
         theirs, least = self._pairs(source), self.search.min_words
@@ -572,12 +786,17 @@ class _Sketch:
         lowest = np.minimum.accumulate(scores[: len(scores) - least + 1])
         return (scores[least - 1 :] - lowest).max() >= -1.001
 
-    def _shares_stretch(self, excerpt: dict) -> bool:
+    def _foreign(self, source: bytes) -> np.ndarray:
+        absent = np.ones(1 << 8, bool)
+        absent[np.frombuffer(source, np.uint8)] = False
+        return np.frombuffer(self.words.translate(absent.tobytes()), bool)
+
+    def _shares_stretch(self, excerpt: dict, foreign: np.ndarray | None = None) -> bool:
         common = _common(self._own_seeds, np.sort(self._seeds(excerpt["words"])))
         uncut = self.uncut[common[0] : common[-1] + self.search.seed_words]
         if len(uncut) < self.span or not uncut.any():
             return False
-        return _stretches(common, self.uncut, self.span, self.search, lenient=True)[0].any()
+        return len(_stretches(common, self.uncut, self.span, self.search, True, foreign)[0]) > 0
 
 
 def _common(seeds: np.ndarray, theirs: np.ndarray) -> np.ndarray:
@@ -591,7 +810,7 @@ def _common(seeds: np.ndarray, theirs: np.ndarray) -> np.ndarray:
 def _align(
     search: PassageSearch, span: int, tried: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Per document, its new `passages`, all ranges `cut` so far, and the probes still needed."""
+    """Per document, its new `passages`, all ranges `cut` so far, and the seeds still needed."""
     for batch in arrays.sliced(batches, "excerpts", _EXCERPTS_AT_ONCE):
         states = batch.to_pylist()
         for state in states:
@@ -600,14 +819,11 @@ def _align(
                 uncut = _uncut(len(words), state["cut"])
                 state["passages"] = _cut_along(state["excerpts"], words, uncut, span, search)
                 state["cut"] += [passage[:2] for passage in state["passages"]]
-            if len(probes := np.frombuffer(state["shared"], _SHARED)):
-                uncut = _uncut(probes["start"][-1] + search.seed_words, state["cut"])
-                chosen = _probes(probes["start"], probes["count"], uncut, tried, search)
-                probes = probes.compress(chosen & probes["may_probe"])
-            state.update(seed=probes["seed"].tolist(), start=probes["start"].tolist())
-            state["max_matches"] = (np.minimum(probes["count"], tried * _GROWTH) - tried).sum()
-            if not len(probes):
-                state["shared"] = b""
+            shared = np.frombuffer(state["shared"], _SHARED)
+            if len(shared := shared.compress(shared["count"] - 1 > tried)):
+                uncut = _uncut(shared["start"][-1] + search.seed_words, state["cut"])
+                shared = shared[_in_stretches(shared["start"], uncut, search.min_words, search)]
+            state["shared"] = shared.tobytes()
         yield pa.RecordBatch.from_pylist(states, _STATE)
 
 
@@ -644,16 +860,22 @@ def _cut_along(
         common = _common(seeds, source.seeds)
         if common[-1] + search.seed_words - common[0] < span:
             continue
-        if (possible := _stretches(common, uncut, span, search)[1]).any():
-            in_doubt |= possible
-            chains += [(chain, source) for chain in _chained_hits(excerpt["hits"], search)]
+        firsts, lasts = _stretches(common, uncut, span, search)
+        if not len(firsts):
+            continue
+        in_doubt |= _within(common[firsts], common[lasts] + search.seed_words, len(uncut)) & uncut
+        if excerpt["hits"] and (claims := _claims(source, words, common, uncut, span, search)):
+            chains += [(chain, source, claims) for chain in _chained_hits(excerpt["hits"], search)]
     chains.sort(key=lambda c: (-sum(anchor.length for anchor in c[0]), c[1].id, c[0]))
     # Periodic text matches anew in every period, so chains within cut words wait until last.
     for margin in (0, search.margin):
         waiting = []
-        for chain, source in chains:
+        for chain, source, claims in chains:
             if not in_doubt[_around(chain, margin)].any():
-                waiting.append((chain, source))
+                waiting.append((chain, source, claims))
+                continue
+            near = _around(chain, search.margin)
+            if not any(uncut[max(a, near.start) : min(b, near.stop)].any() for a, b in claims):
                 continue
             for start, end, *rest in _aligned(words, in_doubt, chain, source, search):
                 if uncut[start:end].any():
@@ -663,6 +885,25 @@ def _cut_along(
     return passages
 
 
+def _claims(
+    source: _Source,
+    words: np.ndarray,
+    common: np.ndarray,
+    uncut: np.ndarray,
+    span: int,
+    search: PassageSearch,
+) -> list[list[int]]:
+    """The ranges of the stretches of `common` seeds whose gaps the source has the words to fill."""
+    if common[-1] - common[0] < len(common):
+        return [[common[0], common[-1] + search.seed_words]]
+    foreign, inner = np.zeros_like(uncut), slice(common[0], common[-1])
+    nearest = source.bag.take(source.bag.searchsorted(words[inner]), mode="clip")
+    foreign[inner] = nearest != words[inner]
+    firsts, lasts = _stretches(common, uncut, span, search, True, foreign)
+    claimed = _within(common[firsts], common[lasts] + search.seed_words, len(uncut))
+    return np.flatnonzero(np.diff(claimed, prepend=False, append=False)).reshape(-1, 2).tolist()
+
+
 def _chained_hits(packed: bytes, search: PassageSearch) -> list[list[Anchor]]:
     hits = np.frombuffer(packed, np.int32).reshape(-1, 4)
     if len(hits) and hits[0, 3] == _UNCHAINED:

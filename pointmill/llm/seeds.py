@@ -5,6 +5,7 @@ one block, the earliest leads and counts the others. Only leads are held in memo
 very frequent seed takes one record per block there, and its other occurrences stream past.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial, reduce
 
@@ -25,6 +26,7 @@ REPEAT = np.dtype([("source_id", "i8"), ("count", "i8"), ("source_start", "i4"),
 # Seeds are shuffled in this many parts, one after the other, so that only one part is on disk.
 _PARTS = 2
 _BUCKETS_PER_TASK = 4
+_WORDS_PER_PARCEL = 128
 _LEADS, _FOLLOWERS = 0, 1
 
 
@@ -34,16 +36,16 @@ def repeated_seeds(
     """Parcels of `REPEAT` records for the texts by `id`, with each document's in one bucket.
 
     A record is an occurrence of a seed, with the seed's first occurrence as its source and the
-    `count` of all that are not inner. The first document's own repeats are listed only where a
-    later document could be matched with them.
+    `count` of all that are not inner. The first document's own occurrences are listed only where
+    a later document could have more than one to be matched with.
 
     The inner periods of a periodic run all match alike. So the run is looked up at its two ends,
     and may probe with those and with one period in every `stride` words.
     """
-    buckets = max(
-        n_words // (_PARTS * parcels.BLOCK_RECORDS),
-        _BUCKETS_PER_TASK * shuffle_tasks(texts.sparkSession),
-    )
+    # Spare buckets even out the tasks, but each bucket sends a parcel to every other.
+    tasks = shuffle_tasks(texts.sparkSession)
+    even = min(_BUCKETS_PER_TASK * tasks, math.isqrt(n_words // _WORDS_PER_PARCEL))
+    buckets = max(n_words // (_PARTS * parcels.BLOCK_RECORDS), even, tasks)
     repeats = []
     for part in range(_PARTS):
         send = partial(_by_seed, seed_words, stride, part, buckets)
@@ -119,7 +121,9 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         if turn == _LEADS:
             found, leads, counts = _leads(parcels.joined(parts))
             sources, seeds = found.take(leads), found["seed"][leads]
-            parts = [found.take(np.delete(np.arange(len(found)), leads))]
+            is_spent = np.zeros(len(found), bool)
+            is_spent[leads] = counts <= 2
+            parts = [found.compress(~is_spent)]
         for block in parcels.blocks(parts):
             at = np.searchsorted(seeds, block["seed"])
             repeats = np.empty(len(block), REPEAT)
@@ -127,5 +131,4 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
             repeats["count"] = counts[at]
             for name, _ in _PLACE:
                 repeats[name] = block[name]
-            may_be_met = (repeats["count"] > 2) & ~repeats["is_inner"]
-            yield repeats.compress((repeats["id"] > repeats["source_id"]) | may_be_met)
+            yield repeats.compress((repeats["id"] > repeats["source_id"]) | (repeats["count"] > 2))

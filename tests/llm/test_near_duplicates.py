@@ -13,7 +13,7 @@ from pointmill.llm.near_duplicates import drop_near_duplicates, find_near_duplic
 from tests.compare import sorted_rows
 from tests.llm import corpora
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
-from tests.plans import plan_of
+from tests.plans import plan_of, shuffled_bytes
 
 
 def shingles_of(text, size=5):
@@ -84,6 +84,13 @@ def test_texts_with_an_id_of_their_own_are_not_shuffled(spark, as_on_a_cluster):
     assert sorted_rows(kept) == [(1, "a b"), (3, "c"), (None, "c")]
 
 
+def test_buckets_are_shuffled_once_if_few_of_them_are_shared(spark, as_on_a_cluster):
+    texts = [prose(number, 30) for number in range(5_000)] + [prose(0, 29)]
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    per_bucket = shuffled_bytes(spark, lambda: find_near_duplicates(docs)) / MinMaxHash().bands
+    assert 0 < per_bucket < 32 * len(texts)
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
     assert find_near_duplicates(documents(spark, [])).isEmpty()
 

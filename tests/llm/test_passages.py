@@ -8,11 +8,12 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from pointmill.llm import alignment, parcels, passages, queries
+from pointmill.llm import alignment, brackets, parcels, passages, queries
 from pointmill.llm.alignment import Anchor, align_chain, chain_anchors, minimizers
 from pointmill.llm.passages import find_repeated_passages, remove_repeated_passages
 from pointmill.llm.scratch import scratch
 from pointmill.llm.seeds import REPEAT, repeated_seeds
+from pointmill.session import shuffle_tasks
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
 from tests.plans import shuffled_bytes
 
@@ -170,6 +171,13 @@ def test_every_later_seed_learns_its_first_occurrence_and_count(spark):
     assert expected and found == expected
 
 
+def test_a_small_corpus_is_not_split_into_more_buckets_than_tasks(spark):
+    docs = documents(spark, [(n, " ".join(prose("copied", 10))) for n in range(100)])
+    with scratch(spark) as store:
+        packed = repeated_seeds(docs.toDF("id", "text"), 100 * 10, 4, 1, store)
+        assert packed.select("bucket").distinct().count() == shuffle_tasks(spark)
+
+
 def test_a_word_costs_few_shuffled_bytes(spark, as_on_a_cluster):
     docs = documents(spark, [(n, " ".join(prose(("unique", n), 1_000))) for n in range(200)])
     assert 0 < shuffled_bytes(spark, lambda: find_repeated_passages(docs)) < 20 * 200 * 1_000
@@ -186,6 +194,70 @@ def test_shifts_and_parts_find_the_same_passages(spark, monkeypatch):
     assert {row.doc_id for row in at_once} == {5, 6, 7}
 
 
+def test_a_frequent_passage_near_frequent_lines_does_not_pair_its_holders(spark, as_on_a_cluster):
+    passage = prose("frequent", 100)
+
+    def cost(copies):
+        lines = [prose(("line", number), 8) for number in range(copies // 10)]
+        middles = [*lines * 2 * copies]
+        middles += [passage + prose(("gap", n), 15) + lines[n // 10] for n in range(copies)]
+        removed = []
+        size = shuffled_bytes(spark, lambda: removed.extend(removed_words(spark, middles)))
+        assert not any(removed[: 1 - copies]) and min(removed[1 - copies :]) == 100
+        return size / sum(map(len, middles))
+
+    assert cost(160) < cost(40)
+
+
+def test_passages_of_frequent_lines_are_found_behind_many_near_misses(spark):
+    first, middle, last = (prose(("frequent line", number), 20) for number in range(3))
+    spread = [*first, *"123456", *middle, *"654321", *last, *first[:5]]
+    middles = [first + [f"gap{n}-{at}" for at in range(20)] + last for n in range(70)]
+    middles += [middle] * 70 + [[*first, "one", *middle, "one", *last], spread]
+    middles += [[*first, "two", *middle, "two", *last]]
+    middles += [["ha"] * 20] * 10 + [["ha"] * 60, ["ha"] * 400]
+    removed = removed_words(spark, middles)
+    assert removed == [*[0] * 141, 72, 62, *[0] * 11, 400]
+
+
+def test_pieces_stand_for_all_brackets_around_marked_places():
+    draw = np.random.default_rng(5)
+    places = np.sort(draw.choice(600, 250, replace=False))
+    seeds = np.zeros(len(places), passages._SHARED)
+    seeds["seed"], seeds["start"] = places + draw.integers(-3, 3, 60)[places // 10] * 1000, places
+    marked = draw.random(600) < 0.01
+    found = set()
+    for batch in brackets.between(seeds, np.zeros_like(places), places, marked, range(46, 71)):
+        for row in batch.to_pylist():
+            near, far = (
+                row[f"{end}_base"] + brackets.set_bits(np.array([row[f"{end}_seeds"]]))[1]
+                for end in ("near", "far")
+            )
+            assert marked[near[0] : far[-1] + 1].any() and {*near, *far} <= {*places}
+            found |= {(a, b) for a in near for b in far}
+    apart = ((a, b) for a in places for b in places if 46 <= b - a <= 70)
+    expected = {(a, b) for a, b in apart if marked[a : b + 1].any()}
+    assert expected and expected <= found
+
+
+def test_an_excerpt_is_shuffled_without_the_rest_of_its_source(spark, as_on_a_cluster):
+    long = prose("much quoted", 100_000)
+    middles = [long, *(long[start : start + 15] for start in range(0, 100_000, 500))]
+    docs = documents(spark, [(n, " ".join(words)) for n, words in enumerate(middles)])
+    assert 0 < shuffled_bytes(spark, lambda: find_repeated_passages(docs)) < 25 * len(long)
+
+
+def test_the_screen_drops_a_source_that_lacks_the_words_of_a_gap():
+    search = passages.PassageSearch()
+
+    def passes(gap):
+        sketch = passages._Sketch(b"a" * 40 + b"x" * gap + b"b" * 40, [], search.min_words, search)
+        source = {"words": b"a" * 40 + b"y" * gap + b"b" * 40, "hits": b""}
+        return bool(sketch.screen([source], is_whole=True))
+
+    assert passes(search.max_edits) and not passes(search.max_edits + 1)
+
+
 def test_odd_rows_all_come_back(spark):
     shared = " ".join(prose("long", 99_000))
     rows = [*enumerate(ODD_TEXTS * 2), (None, shared)]
