@@ -7,8 +7,10 @@ furthest-reaching diagonals of Ukkonen (1985).
 """
 
 import math
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
+from itertools import accumulate, pairwise
+from operator import add, sub
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +18,9 @@ import numpy as np
 from pointmill.llm.arrays import owners
 from pointmill.llm.words import hash_runs
 
+# By edit cost, direction and two places: the words of text and source, and edits, to a walk's end.
+Walked = dict[tuple[float, int, int, int], tuple[int, ...]]
+
 
 class Anchor(NamedTuple):
     """A run of equal words, by where it starts in the text and in its source."""
@@ -88,11 +93,11 @@ class MaxFenwickTree:
 
     def best(self, slots: int) -> tuple[float, int]:
         """The largest entry in the first `slots` slots."""
-        best = self.NOTHING
-        while slots:
-            if self._best[slots] > best:
-                best = self._best[slots]
-            slots -= slots & -slots
+        nodes = self._best
+        best = nodes[slots]
+        while slots := slots & (slots - 1):
+            if nodes[slots] > best:
+                best = nodes[slots]
         return best
 
 
@@ -103,34 +108,35 @@ def chain_anchors(anchors: Sequence[Anchor], gap_cost: float) -> list[list[Ancho
     cost is a sum of one term per anchor, so the best predecessor is a prefix maximum over source
     ends among the anchors that a sweep along the text has passed.
     """
-    if len(anchors) == 1:
-        return [list(anchors)]
+    if len(anchors) < 2:
+        return [[anchor] for anchor in anchors]
     anchors = sorted(anchors)
-    ends = [anchor.start + anchor.length for anchor in anchors]
-    source_ends = [anchor.source_start + anchor.length for anchor in anchors]
+    ends = [start + length for start, _, length in anchors]
+    source_ends = [source_start + length for _, source_start, length in anchors]
     slots = sorted(set(source_ends))
     tree = MaxFenwickTree(len(slots))
     ahead = sorted(range(len(anchors)), key=ends.__getitem__, reverse=True)
-    scores, before = [], []
-    for anchor in anchors:
-        while ends[ahead[-1]] <= anchor.start:
-            passed = ahead.pop()
+    scores, before, passed = [], [], ahead.pop()
+    for start, source_start, length in anchors:
+        while ends[passed] <= start:
             credit = scores[passed] + gap_cost * (ends[passed] + source_ends[passed])
             tree.offer(bisect_right(slots, source_ends[passed]), (credit, passed))
-        credit, previous = tree.best(bisect_right(slots, anchor.source_start))
-        gain = credit - gap_cost * (anchor.start + anchor.source_start)
-        scores.append(anchor.length + max(gain, 0))
+            passed = ahead.pop()
+        credit, previous = tree.best(bisect_right(slots, source_start))
+        gain = credit - gap_cost * (start + source_start)
+        scores.append(length + gain if gain > 0 else float(length))
         before.append(previous if gain > 0 else None)
 
     chains, unused = [], set(range(len(anchors)))
     for last in sorted(unused, key=scores.__getitem__, reverse=True):
+        if last not in unused:
+            continue
         chain = []
         while last in unused:
             unused.remove(last)
             chain.append(anchors[last])
             last = before[last]
-        if chain:
-            chains.append(chain[::-1])
+        chains.append(chain[::-1])
     return chains
 
 
@@ -141,7 +147,7 @@ def cost_of_edit(min_identity: float) -> float:
 
 def last_at_least(values: np.ndarray, bars: np.ndarray) -> np.ndarray:
     """For each bar, the last place of a value that reaches it, or -1."""
-    return len(values) - 1 - np.searchsorted(np.maximum.accumulate(values[::-1]), bars)
+    return len(values) - 1 - np.maximum.accumulate(values[::-1]).searchsorted(bars)
 
 
 def align_chain(
@@ -150,30 +156,36 @@ def align_chain(
     chain: Sequence[Anchor],
     min_identity: float,
     max_edits: int,
+    walked: Walked | None = None,
 ) -> Iterator[Passage]:
     """The passages along a chain, each with at least `min_identity` of its words unedited.
 
     A gap that takes more than `max_edits` edits ends a passage. At either end, a passage grows
     over edits for as long as the equal words beyond them make up for them. Identity is that of the
     whole passage, so a part of it may be edited more densely. Passages may overlap.
+
+    Calls for the same two texts and limits can share `walked`, so that no end is walked twice.
     """
     edit_cost = cost_of_edit(min_identity)
-    for pieces, gaps in _bridged(text, source, chain, edit_cost, max_edits):
-        starts, ends, _, _, own = np.array(pieces).T
-        through = np.cumsum(own + gaps)
-        before = through - own
-        lasts = last_at_least(ends - edit_cost * through, starts - edit_cost * before)
-        reached = -1
-        for first, last in enumerate(lasts.tolist()):
-            if last > reached:
-                reached, head = last, pieces[first]
-                back = _Walk(text, source, head.start - 1, head.source_start - 1, -1, -1, -1)
-                words, source_words, edits = back.extension(edit_cost, max_edits)
-                yield pieces[last]._replace(
-                    start=head.start - words,
-                    source_start=head.source_start - source_words,
-                    edits=int(through[last] - before[first]) + edits,
-                )
+    for pieces, gaps in _bridged(text, source, chain, edit_cost, max_edits, walked):
+        for passage in pieces if len(pieces) == 1 else _joined(pieces, gaps, edit_cost):
+            start, end, source_start, source_end, edits = passage
+            back = _Walk(text, source, start - 1, source_start - 1, -1, -1, -1)
+            words, source_words, more = back.extension(edit_cost, max_edits, walked)
+            yield Passage(start - words, end, source_start - source_words, source_end, edits + more)
+
+
+def _joined(pieces: list[Passage], gaps: list[int], edit_cost: float) -> Iterator[Passage]:
+    """The longest ranges of pieces whose words make up for their edits."""
+    through = [*accumulate(piece.edits + gap for piece, gap in zip(pieces, gaps))]
+    scores = [piece.end - edit_cost * edits for piece, edits in zip(pieces, through)]
+    highest, reached = [*accumulate(reversed(scores), max)], -1
+    for head, edits in zip(pieces, through):
+        before = edits - head.edits
+        last = len(pieces) - 1 - bisect_left(highest, head.start - edit_cost * before)
+        if last > reached:
+            reached, (_, end, _, source_end, _) = last, pieces[last]
+            yield Passage(head.start, end, head.source_start, source_end, through[last] - before)
 
 
 def with_ragged_ends(
@@ -182,11 +194,13 @@ def with_ragged_ends(
     passage: Passage,
     min_identity: float,
     max_edits: int,
+    walked: Walked | None = None,
 ) -> Passage:
     """A passage grown over ends that have more equal words than edits, if its identity allows."""
     start, end, source_start, source_end, edits = passage
-    back = _Walk(text, source, start - 1, source_start - 1, -1, -1, -1).extension(2, max_edits)
-    ahead = _Walk(text, source, end, source_end, 1, len(text), len(source)).extension(2, max_edits)
+    back = _Walk(text, source, start - 1, source_start - 1, -1, -1, -1)
+    ahead = _Walk(text, source, end, source_end, 1, len(text), len(source))
+    back, ahead = back.extension(2, max_edits, walked), ahead.extension(2, max_edits, walked)
     start, end, edits = start - back[0], end + ahead[0], edits + back[2] + ahead[2]
     if edits * cost_of_edit(min_identity) > end - start:
         return passage
@@ -199,6 +213,7 @@ def _bridged(
     chain: Sequence[Anchor],
     edit_cost: float,
     max_edits: int,
+    walked: Walked | None,
 ) -> list[tuple[list[Passage], list[int]]]:
     """Anchors grown forwards, and the edits before each, in groups that no long gap divides."""
     groups, last = [], None
@@ -215,7 +230,7 @@ def _bridged(
         else:
             start, source_start = stops
         ahead = _Walk(text, source, end, source_end, 1, len(text), len(source))
-        words, source_words, edits = ahead.extension(edit_cost, max_edits)
+        words, source_words, edits = ahead.extension(edit_cost, max_edits, walked)
         last = Passage(start, end + words, source_start, source_end + source_words, edits)
         groups[-1][0].append(last)
         groups[-1][1].append(gap or 0)
@@ -231,6 +246,12 @@ class _Walk:
 
     def distance(self, max_edits: int) -> int | None:
         """The edits between the two whole ranges, or None if there are more than `max_edits`."""
+        if abs(self.room - self.source_room) > max_edits:
+            return None
+        if self.room > max_edits:
+            ours, theirs = self._next_words(4 * max_edits, 5 * max_edits)
+            if len(ours) - sum(map(set(theirs).__contains__, ours)) > max_edits:
+                return None
         front = {0: self._slide(0, 0)}
         for edits in range(max_edits + 1):
             if front.get(self.source_room - self.room) == self.room:
@@ -238,22 +259,54 @@ class _Walk:
             front = self._edit(front)
         return None
 
-    def extension(self, edit_cost: float, patience: int) -> tuple[int, int, int]:
+    def extension(
+        self, edit_cost: float, patience: int, walked: Walked | None = None
+    ) -> tuple[int, int, int]:
         """Words of text and source, and edits, of the prefixes where words outweigh edits most."""
         front = {0: self._slide(0, 0)}
         best_score, best = front[0], (front[0], front[0], 0)
-        edits = 0
+        edits, passed, step = 0, {}, self.step
         while front and edits - best[2] < patience:
             if self.room - (edits + 1) * edit_cost <= best_score:
                 break
+            if edits == best[2] and walked is not None:
+                at = edit_cost, step, self.at + step * best[0], self.source_at + step * best[1]
+                if at in walked:
+                    best = tuple(map(add, best, walked[at]))
+                    break
+                passed[at] = best
+            if edits == best[2] and not self._may_gain(*best[:2], int(edit_cost), patience):
+                break
             front, edits = self._edit(front), edits + 1
             for shift, words in front.items():
                 if words - edits * edit_cost > best_score:
                     best_score, best = words - edits * edit_cost, (words, words + shift, edits)
             if best[2] == edits:
                 front = {best[1] - best[0]: best[0]}
+        for at, so_far in passed.items():
+            walked[at] = tuple(map(sub, best, so_far))
         return best
 
+    def _may_gain(self, words: int, source_words: int, run: int, patience: int) -> bool:
+        """Edits after these prefixes pay off only if `run` equal words follow one of them."""
+        reach = patience * run + 1
+        ours, theirs = self._next_words(reach, reach, words, source_words)
+        if run < 4:
+            return run < 2 or not set(pairwise(ours)).isdisjoint(pairwise(theirs))
+        fours = set(zip(ours, ours[1:], ours[2:], ours[3:]))
+        return not fours.isdisjoint(zip(theirs, theirs[1:], theirs[2:], theirs[3:]))
+
+    def _next_words(
+        self, count: int, source_count: int, words: int = 0, source_words: int = 0
+    ) -> tuple[list[int], list[int]]:
+        """Up to so many words beyond these prefixes, in the order that the texts have them."""
+        count = min(count, self.room - words)
+        source_count = min(source_count, self.source_room - source_words)
+        at, source_at = self.at + self.step * words, self.source_at + self.step * source_words
+        if self.step < 0:
+            at, source_at = at + 1 - count, source_at + 1 - source_count
+        return [*self.text[at : at + count]], [*self.source[source_at : source_at + source_count]]
+
     def _edit(self, front: dict[int, int]) -> dict[int, int]:
         """How far one more edit leads on each diagonal, named by the source's lead in words."""
         further: dict[int, int] = {}

@@ -12,17 +12,23 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from pointmill.llm.workers import prepare_workers
+from pointmill.llm.workers import prepare_workers, settle_worker
 
 # Working arrays are tens of times larger than their input, so tasks take it in slices.
 SLICE_SIZE = 1 << 19
 
+# Fewer keys than this are not worth packing for a sort.
+_FEW_KEYS = 400
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values one to one, with the finaliser of SplitMix64."""
-    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> np.uint64(31))
+    values = values ^ (values >> np.uint64(30))
+    values *= np.uint64(0xBF58476D1CE4E5B9)
+    values ^= values >> np.uint64(27)
+    values *= np.uint64(0x94D049BB133111EB)
+    values ^= values >> np.uint64(31)
+    return values
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
@@ -51,11 +57,59 @@ def sums(values: np.ndarray, bounds: np.ndarray, dtype=np.int64) -> np.ndarray:
 
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """Whether each row differs from the one before it in any column. The first row does."""
-    differs = np.ones(len(columns[0]), bool)
-    differs[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    differs = np.zeros(len(columns[0]), bool)
+    differs[:1] = True
+    for column in columns:
+        differs[1:] |= column[1:] != column[:-1]
     return differs
 
 
+def consecutive(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first and last places of the runs in which each value is one more than the one before."""
+    is_bound = np.ones(len(values) + 1, bool)
+    is_bound[1:-1] = values[1:] - values[:-1] != 1
+    bounds = is_bound.nonzero()[0]
+    return bounds[:-1], bounds[1:] - 1
+
+
+def order_of(keys: np.ndarray) -> np.ndarray:
+    """The stable order of unsigned 64-bit keys.
+
+    Sorting values is several times faster than sorting places, so each key's leading bits are
+    sorted with its place packed behind them.
+    """
+    if len(keys) < _FEW_KEYS:
+        return keys.argsort(kind="stable")
+    bits = len(keys).bit_length()
+    lost = max(int(keys.max()).bit_length() + bits - 64, 0)
+    packed = keys >> np.uint64(lost)
+    packed <<= np.uint64(bits)
+    packed |= np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    order = packed.view(np.int64)
+    order &= (1 << bits) - 1
+    if lost and ((nearly := keys[order])[1:] < nearly[:-1]).any():
+        return order[nearly.argsort(kind="stable")]
+    return order
+
+
+def order_by(*columns: np.ndarray) -> np.ndarray:
+    """The stable order of rows by columns of signed integers, of which the first counts most."""
+    order = np.arange(len(columns[0]))
+    if not len(order):
+        return order
+    keys, used = np.zeros(len(order), np.uint64), 0
+    for column in reversed(columns):
+        values = column.astype(np.int64)
+        values = (values - values.min()).view(np.uint64)
+        width = int(values.max()).bit_length()
+        if used and used + width + len(order).bit_length() > 64:
+            order, keys, used = order[order_of(keys[order])], np.zeros_like(keys), 0
+        keys |= values << np.uint64(used)
+        used += width
+    return order[order_of(keys[order])]
+
+
 def unpack_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string or binary column and their bounds. Null counts as empty."""
     strings = strings.cast(pa.large_binary()).fill_null(b"")
@@ -88,6 +142,7 @@ def row_bounds(matrix: np.ndarray) -> np.ndarray:
 
 def slices(column: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
     """Cut a column into runs of whole rows with about `size` bytes or list elements each."""
+    settle_worker()
     measure = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length
     starts = bounds_of(measure(column).fill_null(0).to_numpy())[:-1]
     cuts = np.flatnonzero(run_starts(starts // size)).tolist()

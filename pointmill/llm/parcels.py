@@ -45,7 +45,7 @@ def pack(records: np.ndarray, buckets: np.ndarray, turn: int = 0) -> pa.RecordBa
     bounds, codec = np.append(firsts, len(records)), pa.Codec("zstd", 1)
     # The same byte of all records side by side compresses far better than record after record.
     planes = records.view(np.uint8).reshape(-1, records.itemsize).T
-    packed = [codec.compress(planes[:, a:b].tobytes(), asbytes=True) for a, b in pairwise(bounds)]
+    packed = [codec.compress(planes[:, a:b].ravel(), asbytes=True) for a, b in pairwise(bounds)]
     return pa.record_batch(
         {
             "bucket": buckets[firsts].astype(np.int64),

@@ -19,6 +19,7 @@ and words are fetched only for those that remain. Equal words have equal bytes,
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial, reduce
@@ -32,10 +33,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from pointmill.llm import arrays, brackets, parcels
+from pointmill.llm import arrays, brackets, overlaps, parcels
 from pointmill.llm.alignment import (
     Anchor,
     Passage,
+    Walked,
     align_chain,
     chain_anchors,
     cost_of_edit,
@@ -68,7 +70,11 @@ _WORDS_PER_MATCH = 4
 _HASH_BYTES = 8
 _EXCERPTS_AT_ONCE = 4096
 _MATCHES_AT_ONCE = 1 << 16
-_COMPACT = {"spark.sql.parquet.compression.codec": "zstd"}
+_WALKS_REMEMBERED = 1 << 18
+_COMPACT = {
+    "spark.sql.parquet.compression.codec": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+}
 _IDENTITY = ["id", "text_key"]
 _INTS = pa.list_(pa.int32())
 _SEEDS = "id long, key long, start int"
@@ -88,6 +94,7 @@ _CHAINED = pa.schema(
         "excerpts": pa.list_(pa.struct(_EXCERPT)),
     }
 )
+_SCREENED = pa.schema([_CHAINED.field("id"), _CHAINED.field("excerpts")])
 _PASSAGE = pa.struct({**dict.fromkeys(Passage._fields, pa.int32()), "source_id": pa.int64()})
 _STATE = pa.schema(
     {
@@ -155,6 +162,7 @@ def find_repeated_passages(
     id_col: str = "doc_id",
     text_col: str = "text",
     search: PassageSearch = PassageSearch(),
+    reread: bool = False,
 ) -> DataFrame:
     """List the passages that a document with a smaller integer id has as well.
 
@@ -165,9 +173,12 @@ def find_repeated_passages(
     Repeats within one document do not count. Null and short texts, and rows without an id, take no
     part. Of rows that share an id, one text, chosen by hash, stands for it. Other columns are
     ignored, and an empty table gives an empty result.
+
+    The texts are read several times, so they are copied to the shared folder first. If `docs` come
+    straight from files, `reread` spares that copy.
     """
     with scratch(docs.sparkSession) as store:
-        found = _find(docs, id_col, text_col, search, store)
+        found = _find(docs, id_col, text_col, search, reread, store)
         return materialise(found.select(F.col("id").alias(id_col), *PASSAGE_COLUMNS))
 
 
@@ -177,6 +188,7 @@ def remove_repeated_passages(
     id_col: str = "doc_id",
     text_col: str = "text",
     search: PassageSearch = PassageSearch(),
+    reread: bool = False,
 ) -> DataFrame:
     """Cut what `find_repeated_passages` lists out of the texts.
 
@@ -188,7 +200,7 @@ def remove_repeated_passages(
     key, found = spare_name(), spare_name()
     with scratch(docs.sparkSession) as store:
         by_text = materialise(
-            _find(docs, id_col, text_col, search, store)
+            _find(docs, id_col, text_col, search, reread, store)
             .groupBy(F.struct(*_IDENTITY).alias(key))
             .agg(F.sort_array(F.collect_set(F.struct(*PASSAGE_COLUMNS))).alias(found))
         )
@@ -206,26 +218,33 @@ def _identity(id_col: str, text_col: str) -> list[Column]:
     return [F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("text_key")]
 
 
+class _Corpus(NamedTuple):
+    """One row per `id` in each: its `text`, and its `text_key` and `sketch`."""
+
+    texts: DataFrame
+    sketches: DataFrame
+
+
 def _find(
-    docs: DataFrame, id_col: str, text_col: str, search: PassageSearch, store: Store
+    docs: DataFrame, id_col: str, text_col: str, search: PassageSearch, reread: bool, store: Store
 ) -> DataFrame:
     with configured(docs.sparkSession, _COMPACT):
-        texts = store(_sketched_texts(docs, id_col, text_col))
-        n_words = texts.agg(F.sum(F.length("sketch"))).first()[0] or 0
+        corpus = _corpus(docs, id_col, text_col, reread, store)
+        n_words = corpus.sketches.agg(F.sum(F.length("sketch"))).first()[0] or 0
         stride = max(search.min_words // 2, 1)
-        repeats = repeated_seeds(texts, n_words, search.seed_words, stride, store)
+        repeats = repeated_seeds(corpus.texts, n_words, search.seed_words, stride, store)
         first = partial(_meet_first_occurrences, search)
         chained = parcels.delivered(repeats).mapInArrow(first, from_arrow_schema(_CHAINED))
-        states = [_pass(chained, texts, n_words, 1, search, store)]
-        states += _later_passes(states[0], repeats, texts, n_words, search, store)
+        states = [_pass(chained, corpus, n_words, 1, search, store)]
+        states += _later_passes(states[0], repeats, corpus, n_words, search, store)
     found = reduce(DataFrame.union, states)
-    return found.select("id", F.inline("passages")).join(texts.select(_IDENTITY), "id")
+    return found.select("id", F.inline("passages")).join(corpus.sketches.select(_IDENTITY), "id")
 
 
 def _later_passes(
     state: DataFrame,
     repeats: DataFrame,
-    texts: DataFrame,
+    corpus: _Corpus,
     n_words: int,
     search: PassageSearch,
     store: Store,
@@ -238,7 +257,7 @@ def _later_passes(
         for shift in _shifts(probes, load, n_words, "matches") if load else []:
             hits = _by_document(match(shift, partners), state, _parts(reach))
             chained = hits.mapInArrow(partial(_chain, search), from_arrow_schema(_CHAINED))
-            states.append(_pass(chained, texts, n_words, reach, search, store))
+            states.append(_pass(chained, corpus, n_words, reach, search, store))
         found.extend(states)
         return reduce(DataFrame.union, states, state.limit(0))
 
@@ -262,8 +281,8 @@ def _later_passes(
     return found
 
 
-def _sketched_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """One `text` for each id, with its `sketch`. Texts are shuffled only if an id is repeated."""
+def _corpus(docs: DataFrame, id_col: str, text_col: str, reread: bool, store: Store) -> _Corpus:
+    """Texts are shuffled only if an id is repeated, and then they are always stored."""
     texts = docs.select(*_identity(id_col, text_col), F.col(text_col).alias("text"))
     texts = texts.where("id IS NOT NULL")
     ids_repeat = not texts.groupBy("id").count().where("count > 1").isEmpty()
@@ -271,7 +290,11 @@ def _sketched_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     if ids_repeat:
         texts = one_row_per_id(texts, *_IDENTITY)
     sketch = arrays.sliced_udf(partial(_word_hashes, np.uint8), "binary")
-    return texts.withColumn("sketch", sketch("text"))
+    sketched = texts.withColumn("sketch", sketch("text"))
+    if reread and not ids_repeat:
+        return _Corpus(texts, store(sketched.drop("text")))
+    stored = store(sketched)
+    return _Corpus(stored, stored)
 
 
 def _word_hashes(dtype: type, texts: pa.Array) -> pa.Array:
@@ -292,21 +315,24 @@ def _shifts(docs: DataFrame, load: int, n_words: int, salt: str) -> list[DataFra
 
 def _pass(
     chained: DataFrame,
-    texts: DataFrame,
+    corpus: _Corpus,
     n_words: int,
     tried: int,
     search: PassageSearch,
     store: Store,
 ) -> DataFrame:
     """The documents' state after their excerpts. Nothing else outlasts the pass on disk."""
-    span = search.min_words if tried > 1 else search.min_core
-    with scratch(texts.sparkSession) as step:
+    span, is_whole = search.min_words if tried > 1 else search.min_core, _parts(tried) == 1
+    with scratch(corpus.texts.sparkSession) as step:
         chained = step(chained)
         shifts = _shifts(chained, _load(chained) // _HASH_BYTES, n_words, "sketches")
-        kept = [_screened(shift, texts, span, _parts(tried) == 1, search, step) for shift in shifts]
-        screened = reduce(DataFrame.union, kept)
-        shifts = _shifts(screened, _load(screened), n_words, "excerpts")
-        states = [_state(shift, texts, span, tried, search, store) for shift in shifts]
+        kept = [_screened(shift, corpus, span, is_whole, search, step) for shift in shifts]
+        screened, docs = reduce(DataFrame.union, kept), chained.select("id", "shared", "cut")
+        if not is_whole:
+            docs = docs.dropDuplicates(["id"])
+        load = _load(screened)
+        shifts = zip(*(_shifts(rows, load, n_words, "excerpts") for rows in (docs, screened)))
+        states = [_state(*shift, corpus, span, tried, search, store) for shift in shifts]
     return reduce(DataFrame.union, states)
 
 
@@ -316,37 +342,38 @@ def _load(chained: DataFrame) -> int:
 
 def _screened(
     chained: DataFrame,
-    texts: DataFrame,
+    corpus: _Corpus,
     span: int,
     is_whole: bool,
     search: PassageSearch,
     store: Store,
 ) -> DataFrame:
-    with scratch(texts.sparkSession) as step:
-        sketches = _wanted(texts.select("id", F.col("sketch").alias("words")), chained, step)
+    with scratch(corpus.texts.sparkSession) as step:
+        sketches = _wanted(corpus.sketches.selectExpr("id", "sketch AS words"), chained, step)
         sketches = sketches.where("id IS NOT NULL").select("id", "words")
         key = ["id"] if is_whole else ["id", "part"]
-        sketched = _with_words(chained, key, sketches, sketches, 1)
+        sketched = _with_words(chained.select(*key, "cut"), chained, key, sketches, sketches, 1)
         screen = partial(_screen, search, span, is_whole)
-        return store(sketched.mapInArrow(screen, from_arrow_schema(_CHAINED)))
+        return store(sketched.mapInArrow(screen, from_arrow_schema(_SCREENED)))
 
 
 def _state(
+    docs: DataFrame,
     screened: DataFrame,
-    texts: DataFrame,
+    corpus: _Corpus,
     span: int,
     tried: int,
     search: PassageSearch,
     store: Store,
 ) -> DataFrame:
-    with scratch(texts.sparkSession) as step:
-        wanted = _wanted(texts.select("id", "text"), screened, step)
+    with scratch(corpus.texts.sparkSession) as step:
+        wanted = _wanted(corpus.texts.select("id", "text"), screened, step)
         hashes = arrays.sliced_udf(partial(_word_hashes, np.uint64), "binary")
         own, sources = (
             wanted.where(role).select("id", hashes("text").alias("words"))
             for role in ("is_later", "is_source")
         )
-        worded = _with_words(screened, ["id"], own, sources, _HASH_BYTES)
+        worded = _with_words(docs, screened, ["id"], own, sources, _HASH_BYTES)
         align = partial(_align, search, span, min(tried, _SINGLY))
         return store(worded.mapInArrow(align, from_arrow_schema(_STATE)))
 
@@ -372,44 +399,64 @@ def _within(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     return np.cumsum(steps[:size]) > 0
 
 
+def _least_edits(
+    heads: np.ndarray, tails: np.ndarray, search: PassageSearch, lenient: bool = False
+) -> np.ndarray:
+    """The edits before each run of the seeds at `heads .. tails`.
+
+    If `lenient`, they are rounded down, so that no stretch is lost to false seeds in its gaps.
+    """
+    # An edit spoils no more seeds than a seed has words.
+    spare = min(search.seed_words - 2, 0) if lenient else search.seed_words - 2
+    edits = np.zeros(len(heads), np.int64)
+    edits[1:] = (heads[1:] - tails[:-1] + spare) // search.seed_words
+    return np.minimum(edits, search.max_edits + 1)
+
+
 def _stretches(
-    starts: np.ndarray,
+    heads: np.ndarray,
+    tails: np.ndarray,
+    edits: np.ndarray,
     uncut: np.ndarray,
     span: int,
     search: PassageSearch,
-    lenient: bool = False,
-    foreign: np.ndarray | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers of the first and last seeds of the stretches of `span` words not wholly cut.
-
-    If `lenient`, edits are rounded down, so that no stretch is lost to false seeds in its gaps.
-    Each `foreign` word, one that the source does not have, is known to be an edit.
-    """
-    # An edit spoils no more seeds than a seed has words.
-    steps = np.ones(len(starts), np.int64)
-    steps[1:] = starts[1:] - starts[:-1]
-    edits = (steps + (search.seed_words - 2)) // search.seed_words
-    if lenient:
-        edits = np.minimum(edits, steps // search.seed_words)
-    if foreign is not None:
-        so_far = foreign.nonzero()[0].searchsorted(starts)
-        edits[1:] = np.maximum(edits[1:], so_far[1:] - so_far[:-1])
-    scores = starts - edits.cumsum() * cost_of_edit(search.min_identity)
+    """The numbers of the first and last runs of the stretches of `span` words not wholly cut."""
+    costs, ends = edits.cumsum() * cost_of_edit(search.min_identity), tails + search.seed_words
     breaks = (edits > search.max_edits).cumsum() * (len(uncut) + 1)
-    lasts = last_at_least(scores + search.seed_words - breaks, scores - breaks)
-    ends = starts[lasts] + search.seed_words
-    firsts = (ends - starts >= span).nonzero()[0]
+    lasts = last_at_least(ends - costs - breaks, heads - costs - breaks)
+    ends = ends[lasts]
+    firsts = (ends - heads >= span).nonzero()[0]
     if len(firsts) and not uncut.all():
         left = uncut.nonzero()[0]
-        firsts = firsts[left.searchsorted(ends[firsts]) > left.searchsorted(starts[firsts])]
+        firsts = firsts[left.searchsorted(ends[firsts]) > left.searchsorted(heads[firsts])]
     return firsts, lasts[firsts]
 
 
 def _in_stretches(
     starts: np.ndarray, uncut: np.ndarray, span: int, search: PassageSearch
 ) -> np.ndarray:
-    firsts, lasts = _stretches(starts, uncut, span, search)
-    return _within(firsts, lasts + 1, len(starts))
+    opens, closes = arrays.consecutive(starts)
+    runs = starts[opens], starts[closes]
+    firsts, lasts = _stretches(*runs, _least_edits(*runs, search), uncut, span, search)
+    return _within(firsts, lasts + 1, len(opens)).repeat(closes + 1 - opens)
+
+
+def _shared_stretches(
+    overlap: overlaps.Overlap,
+    uncut: np.ndarray,
+    span: int,
+    search: PassageSearch,
+    lenient: bool = False,
+    words: np.ndarray | None = None,
+) -> tuple[np.ndarray, np.ndarray]:
+    """The stretches shared with one source each. Any `words` that it lacks count as edits."""
+    runs = overlap.heads, overlap.tails
+    edits = _least_edits(*runs, search, lenient)
+    edits[arrays.run_starts(overlap.sources)] = search.max_edits + 1
+    if words is not None and len(gaps := (edits <= search.max_edits).nonzero()[0]):
+        edits[gaps] = np.maximum(edits[gaps], overlap.foreign_words(words, gaps))
+    return _stretches(*runs, edits, uncut, span, search)
 
 
 def _probes(
@@ -439,13 +486,11 @@ def _meet_first_occurrences(
     for _, parts in parcels.unpack(batches, REPEAT):
         found = parcels.joined(parts)
         found = found.compress(found["id"] > found["source_id"])
-        ids, rows = np.unique(found["id"], return_inverse=True)
-        lengths = np.zeros(len(ids), np.int32)
-        np.maximum.at(lengths, rows, found["start"] + apart)
-        bounds = arrays.bounds_of(lengths)
+        found = found.take(arrays.order_by(found["id"], found["start"]))
+        opens = arrays.run_starts(found["id"])
+        ids, rows = found["id"][opens], opens.cumsum() - 1
+        bounds = arrays.bounds_of(found["start"][np.roll(opens, -1)] + apart)
         places = bounds[rows] + found["start"]
-        order = np.argsort(places)
-        found, rows, places = found.take(order), rows[order], places[order]
         uncut = np.ones(bounds[-1], bool)
         chosen = _probes(places, found["count"], uncut, 0, search) & found["may_probe"]
         if not chosen.any():
@@ -527,7 +572,7 @@ def _held_brackets(
     """The brackets of frequent seeds in possible sources, but for those inside periodic runs."""
     for _, parts in parcels.unpack(repeats, REPEAT):
         found = parcels.joined(parts)
-        found = found.take(np.lexsort((found["start"], found["id"])))
+        found = found.take(arrays.order_by(found["id"], found["start"]))
         found = found.compress(_may_be_source(_laid_out(found, search), search))
         if not len(found):
             continue
@@ -606,8 +651,8 @@ def _anchors(
     seed_words: int, starts: np.ndarray, source_starts: np.ndarray, *groups: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Merge a group's matches that overlap on a diagonal. Also gives each anchor's first match."""
-    keys = (source_starts - starts, *groups[::-1])
-    order = np.lexsort((starts, *keys))
+    keys = (*groups, source_starts - starts)
+    order = arrays.order_by(*keys, starts)
     opens = arrays.run_starts(*(key[order] for key in keys))
     opens[1:] |= np.diff(starts[order]) > seed_words
     firsts, lasts = order[opens], order[np.append(opens[1:], opens[:1])]
@@ -624,7 +669,7 @@ def _chain(search: PassageSearch, batches: Iterator[pa.RecordBatch]) -> Iterator
     for batch in arrays.sliced(batches, "matches", _MATCHES_AT_ONCE):
         matches, bounds = arrays.unpack_lists(batch["matches"])
         columns = np.array([arrays.owners(bounds), *matches.flatten()])
-        columns = columns[:, np.lexsort(columns)]
+        columns = columns[:, arrays.order_by(*columns[::-1])]
         rows, starts, sources, source_starts, seeds = columns[:, arrays.run_starts(*columns)]
         at, ahead = brackets.set_bits(seeds)
         excerpts = _excerpts(
@@ -680,9 +725,14 @@ def _excerpts(
 
 
 def _with_words(
-    chained: DataFrame, key: list[str], own: DataFrame, sources: DataFrame, width: int
+    docs: DataFrame,
+    chained: DataFrame,
+    key: list[str],
+    own: DataFrame,
+    sources: DataFrame,
+    width: int,
 ) -> DataFrame:
-    """One row per key, where the document and its `excerpts` have `words` of `width` bytes."""
+    """The documents with the `excerpts` of their key, all with `words` of `width` bytes."""
     words = F.col("words").substr(F.col("offset") * width + 1, F.expr("end - offset") * width)
     # The work on a row far outweighs its bytes, so the tasks are not left to be merged by size.
     tasks = shuffle_tasks(chained.sparkSession)
@@ -694,7 +744,6 @@ def _with_words(
         .groupBy(key)
         .agg(F.collect_list(F.struct(*_EXCERPT, "words")).alias("excerpts"))
     )
-    docs = chained.select(*key, "shared", "cut").dropDuplicates(key)
     return docs.join(own, "id", "left").join(excerpts, key, "left")
 
 
@@ -708,202 +757,280 @@ def _uncut(size: int, cut: list[list[int]]) -> np.ndarray:
 def _screen(
     search: PassageSearch, span: int, is_whole: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Drop the excerpts that cannot change what is cut, and the documents that are then done."""
-    for batch in arrays.sliced(batches, "excerpts", _EXCERPTS_AT_ONCE):
-        docs = batch.to_pylist()
-        for doc in docs:
-            sketch = _Sketch(doc["words"], doc["cut"], span, search)
-            doc["excerpts"] = sketch.screen(doc["excerpts"], is_whole)
-        docs = [doc for doc in docs if doc["excerpts"] or doc["shared"]]
-        yield pa.RecordBatch.from_pylist(docs, _CHAINED)
+    """The excerpts that can change what is cut, for the documents that have any."""
+    for batch in arrays.sliced(arrays.sliced(batches, "excerpts", _EXCERPTS_AT_ONCE), "words"):
+        words, bounds = arrays.unpack_bytes(batch["words"])
+        cuts = zip(bounds.tolist(), batch["cut"].to_pylist())
+        cut = [[first + start, first + end] for first, ranges in cuts for start, end in ranges]
+        excerpts, ends = arrays.unpack_lists(batch["excerpts"])
+        rows, sources = arrays.owners(ends), excerpts.field("words").to_numpy(zero_copy_only=False)
+        sketch = _Sketch(words.tobytes(), cut, span, search, bounds)
+        if kept := sketch.screen([{"words": source} for source in sources], is_whole, rows):
+            places, is_likely = map(np.array, zip(*kept))
+            fields = {name: excerpts.field(name).take(places) for name in _EXCERPT}
+            fields["hits"] = pc.if_else(is_likely, fields["hits"], b"")
+            excerpts = pa.StructArray.from_arrays([*fields.values()], [*fields])
+            rows, firsts = np.unique(rows[places], return_index=True)
+            excerpts = arrays.pack_lists(excerpts, np.append(firsts, len(places)))
+            yield pa.record_batch([batch["id"].take(rows), excerpts], _SCREENED)
 
 
 class _Sketch:
-    """A document at one byte per word. Its tests may pass an excerpt wrongly, but never fail it."""
+    """Documents at one byte per word. Its tests may pass an excerpt wrongly, but never fail it.
 
-    def __init__(self, words: bytes, cut: list[list[int]], span: int, search: PassageSearch):
+    Several documents are laid end to end and told apart by `bounds`.
+    """
+
+    def __init__(
+        self,
+        words: bytes,
+        cut: list[list[int]],
+        span: int,
+        search: PassageSearch,
+        bounds: np.ndarray | None = None,
+    ) -> None:
         self.words, self.span, self.search = words, span, search
-        self.uncut = _uncut(len(words), cut)
-        self.pairs, self.absent = self._pairs(words), np.ones(1 << 16, bool)
+        self.bounds = np.array([0, len(words)]) if bounds is None else bounds
+        self.uncut, self.pairs = _uncut(len(words), cut), self._pairs(words)
 
     @staticmethod
     def _pairs(words: bytes) -> np.ndarray:
         return np.ndarray(len(words) - 1, np.uint16, words, strides=(1,)).astype(np.intp)
 
-    def _seeds(self, words: bytes) -> np.ndarray:
-        return hash_runs(np.frombuffer(words, np.uint8).astype(np.uint64), self.search.seed_words)
+    def _own_pairs(self, row: int) -> np.ndarray:
+        return self.pairs[self.bounds[row] : self.bounds[row + 1] - 1]
 
-    @cached_property
-    def _own_seeds(self) -> np.ndarray:
-        return self._seeds(self.words)
+    def screen(
+        self, excerpts: list[dict], is_whole: bool, rows: np.ndarray | int = 0
+    ) -> list[tuple[int, bool]]:
+        """Which excerpts share a stretch with their `rows`, and whether each may hold a passage.
 
-    def screen(self, excerpts: list[dict], is_whole: bool) -> list[dict]:
-        """The excerpts that share a stretch with the document.
-
-        Those that can hold no passage lose their hits, and only put words in doubt for the others.
-        So if they are the whole of a document's excerpts, none is needed.
+        Those that cannot only put words in doubt for the others. So if they are the whole of a
+        document's excerpts, none is needed.
         """
-        likely, others = [], []
-        for excerpt, is_dense in zip(excerpts, self._dense([each["words"] for each in excerpts])):
-            is_likely = (
-                is_dense
-                and self._may_hold_passage(excerpt["words"])
-                and self._shares_stretch(excerpt, self._foreign(excerpt["words"]))
-            )
-            (likely if is_likely else others).append(excerpt)
-        if is_whole and not likely:
-            return []
-        return likely + [other | {"hits": b""} for other in filter(self._shares_stretch, others)]
-
-    def _dense(self, sources: list[bytes]) -> np.ndarray:
+
+        def needed() -> np.ndarray:
+            return (np.isin(rows, rows[is_likely]) | (not is_whole)).nonzero()[0]
+
+        sources = [excerpt["words"] for excerpt in excerpts]
+        rows = np.broadcast_to(rows, len(sources))
+        is_likely = self._dense(sources, rows)
+        shares, fills, is_long = self._share_stretches(sources, rows, needed())
+        is_likely &= fills
+        for at in (is_likely & ~is_long).nonzero()[0].tolist():
+            is_likely[at] = self._may_hold_passage(sources[at], rows[at])
+        kept = needed()
+        kept = kept[shares[kept]]
+        return [*zip(kept.tolist(), is_likely[kept].tolist())]
+
+    def _dense(self, sources: list[bytes], rows: np.ndarray) -> np.ndarray:
         """Which sources have a range with enough of the document's pairs of words for a passage."""
         cost = cost_of_edit(self.search.min_identity) / 2
         least = math.ceil(self.search.min_words * (1 - 1 / cost)) - 1
         if least < 1:
             return np.ones(len(sources), bool)
-        present, dense = np.zeros(1 << 16, bool), np.zeros(len(sources), bool)
-        present[self.pairs] = True
-        kept = present.take(self._pairs(b"".join(sources))).nonzero()[0]
+        theirs, bounds = self._pairs(b"".join(sources)), arrays.bounds_of([*map(len, sources)])
+        firsts, found = arrays.run_starts(rows).nonzero()[0], []
+        for row, own in zip(rows[firsts].tolist(), pairwise([*bounds[firsts].tolist(), None])):
+            present = np.zeros(1 << 16, bool)
+            present[self._own_pairs(row)] = True
+            found.append(present.take(theirs[slice(*own)]))
+        kept, dense = np.concatenate(found).nonzero()[0], np.zeros(len(sources), bool)
         if len(kept) >= least:
-            owners = np.cumsum([*map(len, sources)]).searchsorted(kept, "right")
+            owners = arrays.owners(kept.searchsorted(bounds))
             scores = np.arange(len(kept)) * cost - kept * (cost - 1) - owners * (len(kept) + 3)
             lowest = np.minimum.accumulate(scores[: len(scores) - least + 1])
             dense[owners[least - 1 :][scores[least - 1 :] - lowest >= -2.001]] = True
         return dense
 
-    def _may_hold_passage(self, source: bytes) -> bool:
+    def _may_hold_passage(self, source: bytes, row: int) -> bool:
         """An edit spoils two pairs of neighbouring words at most, and the source has the rest."""
-        theirs, least = self._pairs(source), self.search.min_words
-        self.absent[theirs] = False
-        spoilt = self.absent[self.pairs]
-        self.absent[theirs] = True
+        present, least = np.zeros(1 << 16, bool), self.search.min_words
+        present[self._pairs(source)] = True
+        spoilt = ~present.take(self._own_pairs(row))
         cost = cost_of_edit(self.search.min_identity) / 2
         kept = len(spoilt) - np.count_nonzero(spoilt)
-        if len(self.words) < least or cost > 1 and kept + 1 < least - least / cost:
+        if len(spoilt) + 1 < least or cost > 1 and kept + 1 < least - least / cost:
             return False
-        scores = np.arange(len(self.words), dtype=float)
+        scores = np.arange(len(spoilt) + 1, dtype=float)
         scores[1:] -= spoilt.cumsum() * cost
         lowest = np.minimum.accumulate(scores[: len(scores) - least + 1])
         return (scores[least - 1 :] - lowest).max() >= -1.001
 
-    def _foreign(self, source: bytes) -> np.ndarray:
-        absent = np.ones(1 << 8, bool)
-        absent[np.frombuffer(source, np.uint8)] = False
-        return np.frombuffer(self.words.translate(absent.tobytes()), bool)
+    def _share_stretches(
+        self, sources: list[bytes], rows: np.ndarray, asked: np.ndarray
+    ) -> np.ndarray:
+        """Which `asked` sources share a stretch, one whose gaps they can fill, and a long run."""
+        found, sizes, search = np.zeros((3, len(sources)), bool), np.diff(self.bounds), self.search
+        words = _kept_apart(np.frombuffer(self.words, np.uint8), np.arange(len(sizes)), sizes)
+        seeds = hash_runs(words, search.seed_words)
+        for some in (asked[group] for group in overlaps.groups(sizes[rows[asked]])):
+            theirs = _end_to_end([sources[at] for at in some.tolist()], np.uint8, rows[some])
+            overlap = overlaps.Overlap(seeds, *theirs, search.seed_words)
+            stretches = partial(_shared_stretches, overlap, self.uncut, self.span, search, True)
+            is_long = overlap.tails + search.seed_words - overlap.heads >= search.min_words
+            for answers, runs in zip(found, (stretches()[0], stretches(words)[0], is_long)):
+                answers[some[overlap.sources[runs]]] = True
+        return found
 
-    def _shares_stretch(self, excerpt: dict, foreign: np.ndarray | None = None) -> bool:
-        common = _common(self._own_seeds, np.sort(self._seeds(excerpt["words"])))
-        uncut = self.uncut[common[0] : common[-1] + self.search.seed_words]
-        if len(uncut) < self.span or not uncut.any():
-            return False
-        return len(_stretches(common, self.uncut, self.span, self.search, True, foreign)[0]) > 0
 
+def _kept_apart(words: np.ndarray, rows: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The words of texts of these sizes, salted so that they match only within a row."""
+    salted = arrays.mix(rows.astype(np.uint64)).repeat(sizes)
+    salted ^= words
+    return salted
 
-def _common(seeds: np.ndarray, theirs: np.ndarray) -> np.ndarray:
-    """The places of the seeds that are among the sorted `theirs`."""
-    seen = np.zeros(1 << 16, bool)
-    seen[theirs.astype(np.uint16)] = True
-    places = seen.take(seeds.astype(np.uint16)).nonzero()[0]
-    return places[theirs.take(theirs.searchsorted(seeds[places]), mode="clip") == seeds[places]]
+
+def _end_to_end(texts: list[bytes], dtype: type, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words of all texts, kept apart by row, and their bounds."""
+    words = np.frombuffer(b"".join(texts), dtype)
+    sizes = np.array([*map(len, texts)]) // words.itemsize
+    return _kept_apart(words, rows, sizes), arrays.bounds_of(sizes)
 
 
 def _align(
     search: PassageSearch, span: int, tried: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Per document, its new `passages`, all ranges `cut` so far, and the seeds still needed."""
-    for batch in arrays.sliced(batches, "excerpts", _EXCERPTS_AT_ONCE):
-        states = batch.to_pylist()
+    for batch in arrays.sliced(arrays.sliced(batches, "excerpts", _EXCERPTS_AT_ONCE), "words"):
+        is_open = pc.or_(batch["excerpts"].is_valid(), pc.not_equal(batch["shared"], b""))
+        states = batch.filter(is_open).to_pylist()
+        if matched := [state for state in states if state["excerpts"]]:
+            for state, passages in zip(matched, _new_passages(matched, span, search)):
+                state["passages"] = passages
+                state["cut"] += [passage[:2] for passage in passages]
         for state in states:
-            if state["excerpts"]:
-                words = np.frombuffer(state["words"], np.uint64)
-                uncut = _uncut(len(words), state["cut"])
-                state["passages"] = _cut_along(state["excerpts"], words, uncut, span, search)
-                state["cut"] += [passage[:2] for passage in state["passages"]]
             shared = np.frombuffer(state["shared"], _SHARED)
             if len(shared := shared.compress(shared["count"] - 1 > tried)):
                 uncut = _uncut(shared["start"][-1] + search.seed_words, state["cut"])
-                shared = shared[_in_stretches(shared["start"], uncut, search.min_words, search)]
+                needed = _in_stretches(shared["start"], uncut, search.min_words, search)
+                shared = shared.compress(needed)
             state["shared"] = shared.tobytes()
         yield pa.RecordBatch.from_pylist(states, _STATE)
 
 
-class _Source(NamedTuple):
-    """A document's `words` from `offset` on, sorted as a `bag`, and sorted `seeds` by `places`."""
+@dataclass(eq=False)
+class _Source:
+    """A document's `words` and `seeds` from `offset` on.
+
+    It `claims` the ranges of the text's stretches whose gaps it has the words to fill.
+    """
 
     id: int
     offset: int
     words: np.ndarray
-    bag: np.ndarray
     seeds: np.ndarray
-    places: np.ndarray
+    claims: list[tuple[int, int]]
 
-    @classmethod
-    def of(cls, excerpt: dict, seed_words: int) -> "_Source":
-        words = np.frombuffer(excerpt["words"], np.uint64)
-        seeds = hash_runs(words, seed_words)
-        bag, places = np.sort(words), np.argsort(seeds, kind="stable")
-        return cls(excerpt["source_id"], excerpt["offset"], words, bag, seeds[places], places)
+    @cached_property
+    def bag(self) -> np.ndarray:
+        return np.sort(self.words)
+
+    @cached_property
+    def index(self) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted seeds and their places."""
+        places = arrays.order_of(self.seeds)
+        return self.seeds[places], places
+
+    @cached_property
+    def _repeats(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each entry of the index, a key of its seed's first entry and place, and the last."""
+        seeds, places = self.index
+        firsts = arrays.run_starts(seeds).nonzero()[0]
+        ends = np.concatenate([firsts[1:], [len(seeds)]])
+        return (firsts * len(seeds)).repeat(ends - firsts) + places, ends.repeat(ends - firsts) - 1
+
+    def nearest(self, lows: np.ndarray, expected: np.ndarray) -> np.ndarray:
+        """For seeds by their first entries in the index, the places nearest to those expected."""
+        places, (keys, lasts) = self.index[1], self._repeats
+        expected = np.minimum(np.maximum(expected, 0), len(keys) - 1)
+        at = keys.searchsorted(lows * len(keys) + expected)
+        below, above = places[np.maximum(at - 1, lows)], places[np.minimum(at, lasts[lows])]
+        return np.where(expected - below < above - expected, below, above)
+
+
+def _new_passages(
+    docs: list[dict], span: int, search: PassageSearch
+) -> Iterator[list[tuple[int, ...]]]:
+    """For each document, the passages at its excerpts that hold words not yet cut.
+
+    The documents are laid end to end and compared with all their excerpts at once.
+    """
+    words, bounds = _end_to_end([doc["words"] for doc in docs], np.uint64, np.arange(len(docs)))
+    seeds, sizes, starts = hash_runs(words, search.seed_words), np.diff(bounds), bounds.tolist()
+    uncut = np.concatenate([_uncut(size, doc["cut"]) for size, doc in zip(sizes, docs)])
+    in_doubt, chains = np.zeros_like(uncut), [[] for _ in docs]
+    excerpts = [excerpt for doc in docs for excerpt in doc["excerpts"]]
+    rows = np.arange(len(docs)).repeat([len(doc["excerpts"]) for doc in docs])
+    for some in overlaps.groups(sizes[rows]):
+        sources = [excerpt["words"] for excerpt in excerpts[some]]
+        theirs, ends = _end_to_end(sources, np.uint64, rows[some])
+        overlap = overlaps.Overlap(seeds, theirs, ends, search.seed_words)
+        stretches = partial(_shared_stretches, overlap, uncut, span, search)
+        sharing, claims = set(), defaultdict(list)
+        for at, start, end in _ranges(overlap, *stretches()):
+            sharing.add(at)
+            in_doubt[start:end] = True
+        for at, start, end in _ranges(overlap, *stretches(True, words)):
+            first = starts[rows[some.start + at]]
+            claims[at].append((start - first, end - first))
+        for at in filter(sharing.__contains__, claims):
+            excerpt, own = excerpts[some.start + at], slice(ends[at], ends[at + 1])
+            held = theirs[own], overlap.their_seeds[own.start : own.stop - search.seed_words + 1]
+            source = _Source(excerpt["source_id"], excerpt["offset"], *held, claims[at])
+            hits = _chained_hits(excerpt["hits"], search)
+            chains[rows[some.start + at]] += [(chain, source) for chain in hits]
+    in_doubt &= uncut
+    for (start, end), own in zip(pairwise(starts), chains):
+        text = words[start:end], seeds[start : end - search.seed_words + 1]
+        yield _cut_along(own, *text, uncut[start:end], in_doubt[start:end], search)
+
+
+def _ranges(
+    overlap: overlaps.Overlap, firsts: np.ndarray, lasts: np.ndarray
+) -> Iterator[tuple[int, int, int]]:
+    """The sources, starts and ends of stretches, merged where they have a run in common."""
+    reached, opens = np.maximum.accumulate(lasts), np.ones(len(firsts) + 1, bool)
+    opens[1:-1] = firsts[1:] > reached[:-1]
+    firsts, ends = firsts[opens[:-1]], overlap.tails[reached[opens[1:]]] + overlap.seed_words
+    return zip(overlap.sources[firsts].tolist(), overlap.heads[firsts].tolist(), ends.tolist())
 
 
 def _cut_along(
-    excerpts: list[dict],
+    chains: list[tuple[list[Anchor], _Source]],
     words: np.ndarray,
+    seeds: np.ndarray,
     uncut: np.ndarray,
-    span: int,
+    in_doubt: np.ndarray,
     search: PassageSearch,
 ) -> list[tuple[int, ...]]:
-    """The passages at the excerpts' chains that hold `uncut` words, which they clear."""
-    seeds, chains = hash_runs(words, search.seed_words), []
-    passages, in_doubt = [], np.zeros_like(uncut)
-    for excerpt in excerpts:
-        source = _Source.of(excerpt, search.seed_words)
-        common = _common(seeds, source.seeds)
-        if common[-1] + search.seed_words - common[0] < span:
-            continue
-        firsts, lasts = _stretches(common, uncut, span, search)
-        if not len(firsts):
-            continue
-        in_doubt |= _within(common[firsts], common[lasts] + search.seed_words, len(uncut)) & uncut
-        if excerpt["hits"] and (claims := _claims(source, words, common, uncut, span, search)):
-            chains += [(chain, source, claims) for chain in _chained_hits(excerpt["hits"], search)]
-    chains.sort(key=lambda c: (-sum(anchor.length for anchor in c[0]), c[1].id, c[0]))
+    """The passages at the chains, each with `uncut` words that none before it holds."""
+    passages, uncut, in_doubt = [], bytearray(uncut), bytearray(in_doubt)
+    walks, remembered = defaultdict(dict), 0
+    chains.sort(key=lambda c: (-sum([anchor.length for anchor in c[0]]), c[1].id, c[0]))
     # Periodic text matches anew in every period, so chains within cut words wait until last.
     for margin in (0, search.margin):
         waiting = []
-        for chain, source, claims in chains:
-            if not in_doubt[_around(chain, margin)].any():
-                waiting.append((chain, source, claims))
+        for chain, source in chains:
+            if True not in in_doubt[_around(chain, margin)]:
+                waiting.append((chain, source))
                 continue
-            near = _around(chain, search.margin)
-            if not any(uncut[max(a, near.start) : min(b, near.stop)].any() for a, b in claims):
+            low, high, _ = _around(chain, search.margin).indices(len(words))
+            if not any(True in uncut[max(a, low) : min(b, high)] for a, b in source.claims):
                 continue
-            for start, end, *rest in _aligned(words, in_doubt, chain, source, search):
-                if uncut[start:end].any():
-                    uncut[start:end] = in_doubt[start:end] = False
+            if remembered > _WALKS_REMEMBERED:
+                walks, remembered = defaultdict(dict), 0
+            known = len(walked := walks[source])
+            found = _aligned(words, seeds, in_doubt, chain, source, walked, search)
+            for start, end, *rest in found:
+                if True in uncut[start:end]:
+                    uncut[start:end] = in_doubt[start:end] = bytes(end - start)
                     passages.append((start, end, *rest))
+            remembered += len(walked) - known
         chains = waiting
     return passages
 
 
-def _claims(
-    source: _Source,
-    words: np.ndarray,
-    common: np.ndarray,
-    uncut: np.ndarray,
-    span: int,
-    search: PassageSearch,
-) -> list[list[int]]:
-    """The ranges of the stretches of `common` seeds whose gaps the source has the words to fill."""
-    if common[-1] - common[0] < len(common):
-        return [[common[0], common[-1] + search.seed_words]]
-    foreign, inner = np.zeros_like(uncut), slice(common[0], common[-1])
-    nearest = source.bag.take(source.bag.searchsorted(words[inner]), mode="clip")
-    foreign[inner] = nearest != words[inner]
-    firsts, lasts = _stretches(common, uncut, span, search, True, foreign)
-    claimed = _within(common[firsts], common[lasts] + search.seed_words, len(uncut))
-    return np.flatnonzero(np.diff(claimed, prepend=False, append=False)).reshape(-1, 2).tolist()
-
-
 def _chained_hits(packed: bytes, search: PassageSearch) -> list[list[Anchor]]:
     hits = np.frombuffer(packed, np.int32).reshape(-1, 4)
     if len(hits) and hits[0, 3] == _UNCHAINED:
@@ -920,29 +1047,32 @@ def _around(chain: list[Anchor], margin: int) -> slice:
 
 def _aligned(
     words: np.ndarray,
-    in_doubt: np.ndarray,
+    seeds: np.ndarray,
+    in_doubt: bytearray,
     hits: list[Anchor],
     source: _Source,
+    walked: Walked,
     search: PassageSearch,
 ) -> Iterator[tuple[int, ...]]:
-    nearby = np.sort(words[_around(hits, search.margin)])
-    repeats = np.arange(len(nearby)) - np.searchsorted(nearby, nearby)
-    held = np.searchsorted(source.bag, nearby, "right") - np.searchsorted(source.bag, nearby)
     # The source must have a word of its own for each unedited word of a passage.
-    if (repeats < held).sum() < int(search.min_words * search.min_identity):
-        return
-    hits = [hit._replace(source_start=hit.source_start - source.offset) for hit in hits]
-    anchors = _anchors_around(words, source, hits, search)
+    unedited = int(search.min_words * search.min_identity)
+    if sum([hit.length for hit in hits]) < unedited:
+        nearby = np.sort(words[_around(hits, search.margin)])
+        repeats = np.arange(len(nearby)) - nearby.searchsorted(nearby)
+        held = source.bag.searchsorted(nearby, "right") - source.bag.searchsorted(nearby)
+        if np.count_nonzero(repeats < held) < unedited:
+            return
     texts, limits = (words.data, source.words.data), (search.min_identity, search.max_edits)
-    diagonals = {hit.source_start - hit.start for hit in hits}
-    for chain in _chains(anchors, search):
+    diagonals = {source_start - source.offset - start for start, source_start, _ in hits}
+    for chain in chain_anchors(_anchors_around(seeds, source, hits, search), search.gap_cost):
         # A passage off these diagonals has a hit of its own.
-        is_hit = any(anchor.source_start - anchor.start in diagonals for anchor in chain)
-        if not is_hit or not in_doubt[_around(chain, search.margin)].any():
+        if diagonals.isdisjoint([source_start - start for start, source_start, _ in chain]):
+            continue
+        if True not in in_doubt[_around(chain, search.margin)]:
             continue
-        for passage in align_chain(*texts, chain, *limits):
+        for passage in align_chain(*texts, chain, *limits, walked):
             if search.min_core <= passage.end - passage.start < search.min_words:
-                passage = with_ragged_ends(*texts, passage, *limits)
+                passage = with_ragged_ends(*texts, passage, *limits, walked)
             start, end, source_start, source_end, edits = passage
             if end - start >= search.min_words:
                 in_source = source_start + source.offset, source_end + source.offset
@@ -950,23 +1080,32 @@ def _aligned(
 
 
 def _anchors_around(
-    words: np.ndarray, source: _Source, hits: list[Anchor], search: PassageSearch
-) -> np.ndarray:
+    seeds: np.ndarray, source: _Source, hits: list[Anchor], search: PassageSearch
+) -> list[Anchor]:
     """Match all seeds around a chain of hits, each with its occurrence nearest to the chain."""
-    around, theirs = _around(hits, search.margin), source.seeds
-    ours = hash_runs(words[around], search.seed_words)
-    lows, highs = np.searchsorted(theirs, ours), np.searchsorted(theirs, ours, "right")
-    shared = np.flatnonzero(lows < highs)
-    places, lows, highs = shared + around.start, lows[shared], highs[shared]
-
-    starts, source_starts, _ = np.array(hits).T
-    hit = np.maximum(np.searchsorted(starts, places, "right") - 1, 0)
-    expected = np.clip(places + (source_starts - starts)[hit], 0, len(theirs) - 1)
-    by_seed_and_place = np.searchsorted(theirs, theirs) * len(theirs) + source.places
-    at = np.searchsorted(by_seed_and_place, lows * len(theirs) + expected)
-    below, above = source.places[np.maximum(at - 1, lows)], source.places[np.minimum(at, highs - 1)]
-    nearest = np.where(expected - below < above - expected, below, above)
-    return _anchors(search.seed_words, places, nearest)[0]
+    around, (theirs, their_places) = _around(hits, search.margin), source.index
+    ours = seeds[around.start : around.stop - search.seed_words + 1]
+    lows = theirs.searchsorted(ours)
+    shared = (theirs.take(lows, mode="clip") == ours).nonzero()[0]
+    places, lows = shared + around.start, lows[shared]
+    nearest = their_places[lows]
+    if (theirs.take(lows + 1, mode="wrap") == ours[shared]).any():
+        starts = np.array([hit.start for hit in hits[1:]], np.int64)
+        shifts = np.array([hit.source_start - source.offset - hit.start for hit in hits])
+        nearest = source.nearest(lows, places + shifts[starts.searchsorted(places, "right")])
+
+    diagonals = nearest - places
+    opens = arrays.run_starts(diagonals, places - np.arange(len(places))).nonzero()[0]
+    starts, runs = places[opens].tolist(), pairwise([*opens.tolist(), len(places)])
+    anchors, latest = [], {}
+    for start, diagonal, (low, high) in zip(starts, diagonals[opens].tolist(), runs):
+        length, last = high - low + search.seed_words - 1, latest.get(diagonal)
+        if last and start <= last[0] + last[2]:
+            last[2] = start + length - last[0]
+        else:
+            latest[diagonal] = [start, start + diagonal, length]
+            anchors.append(latest[diagonal])
+    return [*map(Anchor._make, anchors)]
 
 
 def _cut(text_col: str, texts: pa.Array, passages: pa.Array) -> pa.Array:

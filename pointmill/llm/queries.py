@@ -71,7 +71,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the passages of 50 words or more that an earlier one has."""
-    cut = remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    cut = remove_repeated_passages(read_table(spark, data_dir, "documents"), reread=True)
     n_passages = F.size("passages").cast("long").alias("n_passages")
     return cut.select("doc_id", "removed_words", n_passages, "text")
 

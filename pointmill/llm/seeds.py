@@ -80,21 +80,34 @@ def _occurrences(seed_words: int, stride: int, part: int, batch: pa.RecordBatch)
     return found
 
 
-def _leads(found: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The occurrences sorted by seed, and for each seed the place of its earliest and its count."""
-    found = found.take(np.argsort(found["seed"].copy()))
-    leads = np.flatnonzero(arrays.run_starts(found["seed"]))
-    counts, sizes = found["count"][leads].astype(np.int64), np.diff(leads, append=len(found))
-    several = np.flatnonzero(sizes > 1)
-    rivals = arrays.ranges(leads[several], sizes[several])
-    bounds = arrays.bounds_of(sizes[several])
-    counts[several], seed = arrays.sums(found["count"][rivals], bounds), arrays.owners(bounds)
+def _leads(found: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """In order of seed: the place of each earliest occurrence, and the seed's count.
+
+    Then the places of all other occurrences, and the number of each one's seed.
+    """
+    seeds = found["seed"].copy()
+    order = arrays.order_of(seeds)
+    opens = arrays.run_starts(seeds[order])
+    leads, later = opens.nonzero()[0], (~opens).nonzero()[0]
+    leads, others, seed = order[leads], order[later], later - np.arange(1, len(later) + 1)
+    counts = found["count"].astype(np.int64)
+    counts, more = counts[leads], counts[others]
+    np.add.at(counts, seed, more)
+
+    # Each seed's earliest other occurrence changes places with its lead, if it comes before it.
+    rivals, is_ahead = np.arange(len(others)), np.zeros(len(others), bool)
     for name in ("is_inner", "id", "start"):
-        values = found[name][rivals]
-        least = values == np.minimum.reduceat(values, np.flatnonzero(arrays.run_starts(seed)))[seed]
-        rivals, seed = rivals[least], seed[least]
-    leads[several] = rivals
-    return found, leads, counts
+        column, own = found[name].copy(), seed[rivals]
+        values, bars = column[others[rivals]], column[leads[own]]
+        left = (is_ahead | (values <= bars)).nonzero()[0]
+        if (is_ahead := is_ahead | (values < bars)).any():
+            opens, values = arrays.run_starts(own[left]), values[left]
+            least = np.minimum.reduceat(values, opens.nonzero()[0])
+            left = left[values == least[opens.cumsum() - 1]]
+        rivals, is_ahead = rivals[left], is_ahead[left]
+    rivals = rivals[is_ahead]
+    leads[seed[rivals]], others[rivals] = others[rivals], leads[seed[rivals]]
+    return leads, counts, others, seed
 
 
 def _by_seed(
@@ -102,33 +115,39 @@ def _by_seed(
 ) -> Iterator[pa.RecordBatch]:
     occurrences = partial(_occurrences, seed_words, stride, part)
     for block in parcels.blocks(map(occurrences, arrays.sliced(batches, "text"))):
-        found, leads, counts = _leads(block)
-        found["count"][leads] = counts
-        followers = np.delete(np.arange(len(found)), leads)
-        for turn, records in ((_LEADS, found.take(leads)), (_FOLLOWERS, found.take(followers))):
+        leads, counts, followers, _ = _leads(block)
+        leads = block.take(leads)
+        leads["count"] = counts
+        for turn, records in ((_LEADS, leads), (_FOLLOWERS, block.take(followers))):
             yield parcels.pack(records, _bucket(records["seed"], buckets), turn)
 
 
 def _by_document(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in parcels.blocks(_repeats(batches)):
         bucket = _bucket(arrays.mix(block["id"].astype(np.uint64)), buckets)
-        order = np.argsort(bucket)
+        order = arrays.order_of(bucket)
         yield parcels.pack(block.take(order), bucket[order])
 
 
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     for turn, parts in parcels.unpack(batches, _OCCURRENCE):
         if turn == _LEADS:
-            found, leads, counts = _leads(parcels.joined(parts))
-            sources, seeds = found.take(leads), found["seed"][leads]
-            is_spent = np.zeros(len(found), bool)
-            is_spent[leads] = counts <= 2
-            parts = [found.compress(~is_spent)]
+            found = parcels.joined(parts)
+            leads, counts, others, at = _leads(found)
+            listed = (counts > 2).nonzero()[0]
+            block, at = found.take(np.append(leads[listed], others)), np.append(listed, at)
+            yield _with_sources(block, found.take(leads[at]), counts[at])
+            continue
+        seeds = found["seed"][leads]
         for block in parcels.blocks(parts):
-            at = np.searchsorted(seeds, block["seed"])
-            repeats = np.empty(len(block), REPEAT)
-            repeats["source_id"], repeats["source_start"] = sources["id"][at], sources["start"][at]
-            repeats["count"] = counts[at]
-            for name, _ in _PLACE:
-                repeats[name] = block[name]
-            yield repeats.compress((repeats["id"] > repeats["source_id"]) | (repeats["count"] > 2))
+            at = seeds.searchsorted(block["seed"])
+            yield _with_sources(block, found.take(leads[at]), counts[at])
+
+
+def _with_sources(found: np.ndarray, sources: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    repeats = np.empty(len(found), REPEAT)
+    repeats["source_id"], repeats["source_start"] = sources["id"], sources["start"]
+    repeats["count"] = counts
+    for name, _ in _PLACE:
+        repeats[name] = found[name]
+    return repeats.compress((repeats["id"] > repeats["source_id"]) | (counts > 2))

@@ -1,8 +1,11 @@
 """Lets the Python workers find this library, and keeps the batches sent to them small."""
 
+import gc
 import os
+from functools import cache
 from pathlib import Path
 
+from pyspark import TaskContext
 from pyspark.sql import SparkSession
 
 from pointmill.session import not_chosen
@@ -20,6 +23,13 @@ def prepare_workers(spark: SparkSession) -> None:
     _share_import_path(spark)
 
 
+@cache
+def settle_worker() -> None:
+    """Keep a worker's imported modules out of the garbage collection that follows every task."""
+    if TaskContext.get():
+        gc.freeze()
+
+
 def _share_import_path(spark: SparkSession) -> None:
     """Have workers look for the library where this process found it.
 

@@ -5,6 +5,7 @@ from collections import defaultdict
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -258,6 +259,64 @@ def test_the_screen_drops_a_source_that_lacks_the_words_of_a_gap():
     assert passes(search.max_edits) and not passes(search.max_edits + 1)
 
 
+def counted(monkeypatch, owner, name):
+    calls, function = [], getattr(owner, name)
+    monkeypatch.setattr(owner, name, lambda *given: calls.append(1) or function(*given))
+    return calls
+
+
+def matched(doc_id, words, source, dtype):
+    """A document with one excerpt, whose first four words are the hit."""
+    texts = pa.array([" ".join(words), " ".join(source)])
+    own, theirs = passages._word_hashes(dtype, texts).to_pylist()
+    hits = np.array([0, 0, 4, passages._UNCHAINED], np.int32).tobytes()
+    excerpt = {"source_id": -1, "offset": 0, "end": len(source), "hits": hits, "words": theirs}
+    return {"id": doc_id, "shared": b"", "cut": [[0, 0]], "words": own, "excerpts": [excerpt]}
+
+
+def test_a_batch_is_compared_at_once_and_each_document_with_its_own_sources(monkeypatch):
+    texts, search = [prose(("in a batch", n), 60) for n in range(200)], passages.PassageSearch()
+    sources = [text if n % 2 else text[:4] + texts[n + 1] for n, text in enumerate(texts)]
+
+    def batches(dtype):
+        docs = [matched(n, *pair, dtype) for n, pair in enumerate(zip(texts, sources))]
+        return [pa.RecordBatch.from_pylist(docs)]
+
+    calls = counted(monkeypatch, passages, "hash_runs")
+    (screened,) = passages._screen(search, search.min_core, True, batches(np.uint8))
+    (aligned,) = passages._align(search, search.min_core, 1, batches(np.uint64))
+    assert screened["id"].to_pylist() == [*range(1, 200, 2)]
+    assert [cut[1:] for cut in aligned["cut"].to_pylist()] == [[], [[0, 60]]] * 100
+    assert len(calls) < 10
+
+
+def test_a_long_near_miss_is_not_walked_again_from_each_of_its_seeds(monkeypatch):
+    calls, search = counted(monkeypatch, alignment._Walk, "_edit"), passages.PassageSearch()
+
+    def steps(length):
+        source = [f"word{at}" for at in range(length)]
+        words = changed(source, {at for at in range(length) if at % 42 in range(12, 42, 3)})
+        doc = matched(1, words, source, np.uint64)
+        hits = [(at, at, 12, passages._UNCHAINED) for at in range(0, length, 42)]
+        doc["excerpts"][0]["hits"] = np.array(hits, np.int32).tobytes()
+        calls.clear()
+        (state,) = passages._align(search, search.min_core, 1, [pa.RecordBatch.from_pylist([doc])])
+        assert state["passages"].to_pylist() == [[]]
+        return len(calls)
+
+    assert steps(42 * 40) < 5 * steps(42 * 10)
+
+
+def test_rereading_finds_the_same_passages_without_a_copy_of_the_texts(spark):
+    passage = prose("read again", 70)
+    texts = [passage, changed(passage, [30]), prose("read once", 70)]
+    docs = documents(spark, [*enumerate(map(" ".join, texts)), (3, None), (None, "no id")])
+    assert find_repeated_passages(docs, reread=True).collect() == [(1, 0, 70, 0, 0, 70, 1)]
+    stored = []
+    passages._corpus(docs, "doc_id", "text", True, stored.append)
+    assert [rows.columns for rows in stored] == [["id", "text_key", "sketch"]]
+
+
 def test_odd_rows_all_come_back(spark):
     shared = " ".join(prose("long", 99_000))
     rows = [*enumerate(ODD_TEXTS * 2), (None, shared)]
