inforce_summary: shuffle policies once, without their amounts

Symptom: inforce_summary wrote and read 70.4 MB of shuffle for a 27 MB extract, 2.6 times its input.
Evidence: Premium and cover sums travelled with every policy through two shuffles: 580,370 rows (19 MB) per policy and model, then 1,584,967 rows (51 MB) after the rollup had tripled them for the distinct count.
Fix: Sum the amounts per model in a scan of their own, and count policies from a single shuffle of keys that each task has already deduplicated.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 271 -> 215 s, shuffle 0.75 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.11 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 352 -> 168 MB; at 6 GB of input CPU 973 -> 500 s, shuffle 3.83 -> 0.83 GB, spill 2.53 -> 0.00 GB, read 0.51 -> 0.66 GB, longest task 32 -> 11 s, peak JVM execution memory of a task 1074 -> 604 MB; with hot keys, at 1 GB of input CPU 201 -> 223 s, shuffle 0.63 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.11 GB, longest task 7 -> 12 s, peak JVM execution memory of a task 319 -> 168 MB.

@@ -32,27 +32,31 @@ def started_in(inforce: DataFrame, year: int) -> DataFrame:
 def inforce_summary(
     inforce: DataFrame, lookups: Lookups, basis: Basis = STANDARD_BASIS
 ) -> DataFrame:
-    """Components, policies, premium and cover at three grains: 'model', 'channel' and 'total'."""
+    """Components, policies, premium and cover at three grains: 'model', 'channel' and 'total'.
+
+    Counting policies shuffles a row per policy and group. To keep those rows narrow, the amounts
+    are summed in a scan of their own, where they shrink to a row per model before any shuffle.
+    """
     field = fields(basis)
     grain = first_match(
         {"total": F.grouping("spcode") == 1, "channel": F.grouping("filename") == 1}, "model"
     )
     sums = [F.sum(name).alias(name) for name in ("component_count", "annual_prem", "cur_sa")]
-    per_policy = (
-        with_lookups(inforce, lookups)
-        .withColumns({"component_count": F.lit(1), "annual_prem": field.annual_prem})
-        .groupBy("spcode", field.filename.alias("filename"), "polno")
-        .agg(*sums)
+    routed = with_lookups(inforce, lookups).withColumns(
+        {"filename": field.filename, "component_count": F.lit(1), "annual_prem": field.annual_prem}
     )
-    rolled_up = per_policy.rollup("spcode", "filename").agg(
-        *named(grain=grain, policy_count=policy_count()), *sums
+    per_model = routed.groupBy("spcode", "filename").agg(*sums)
+    amounts = per_model.rollup("spcode", "filename").agg(grain.alias("grain"), *sums)
+    policies = routed.rollup("spcode", "filename").agg(
+        *named(grain=grain, policy_count=policy_count())
     )
     # A rollup of no rows has no grand total, so an empty one is added in.
     empty_total = inforce.sparkSession.range(1).selectExpr(
         "'total' AS grain", "0L AS component_count", "0L AS policy_count"
     )
     return (
-        rolled_up.unionByName(empty_total, allowMissingColumns=True)
+        amounts.unionByName(policies, allowMissingColumns=True)
+        .unionByName(empty_total, allowMissingColumns=True)
         .groupBy("grain", "spcode", "filename")
         .agg(
             *(F.sum(name).alias(name) for name in ("component_count", "policy_count")),

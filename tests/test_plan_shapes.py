@@ -71,6 +71,12 @@ def test_a_reconciliation_works_out_the_policy_facts_once(spark, small_book):
     assert "dob1" in both_builds and "dob1" not in facts
 
 
+def test_the_summary_shuffles_policy_numbers_once_and_without_amounts(spark, small_book):
+    plan = plan_of(JOBS["inforce_summary"](spark, small_book))
+    by_policy = re.findall(r"\) Exchange\nInput \[\d+\]: (.*polno.*)", plan)
+    assert len(by_policy) == 1 and "sum" not in by_policy[0]
+
+
 def test_top_lists_are_cut_down_before_the_shuffle(spark, small_book):
     assert "row_number(), 20, Partial" in plan_of(JOBS["largest_risks"](spark, small_book))
 
