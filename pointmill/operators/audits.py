policy_consistency_audit: count values only where a policy disagrees

Symptom: policy_consistency_audit wrote and read 50.6 MB of shuffle for a 27 MB extract, to report 9,497 rows.
Evidence: Every policy was unpivoted into five fields and shuffled twice, 1,088,632 rows (21 MB) and then 1,059,583 rows (29 MB), before the fields on which it agrees were dropped.
Fix: Shuffle ordinary policies once, a narrow row per component, and drop their agreed fields before the unpivot; master policies are split off and still combine their values before any shuffle, so no task gets a whole one.
Effect: at 1 GB of input CPU 216 -> 212 s, shuffle 0.52 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.14 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 235 -> 69 MB; at 6 GB of input CPU 561 -> 428 s, shuffle 3.12 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.83 GB, longest task 15 -> 5 s, peak JVM execution memory of a task 705 -> 76 MB; with hot keys, at 1 GB of input CPU 206 -> 199 s, shuffle 0.50 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.14 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 201 -> 69 MB.

@@ -2,14 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField
 
 from pointmill.functions import codes
 from pointmill.functions.columns import first_match, named, quoted, row_count, total
 from pointmill.functions.dates import date_verdict
-from pointmill.operators.ordering import exact_medians
+from pointmill.operators.lanes import over_all_tasks
+from pointmill.operators.ordering import MAX_ROWS_TO_SORT, exact_medians
+from pointmill.operators.skew import split_off_large
 from pointmill.schemas import PACKED_DATE_COLUMNS, TOTAL_MONEY, TOTAL_UNITS
 
 # Fields that the merge and commission rules take to be the same on all of a policy's components.
@@ -88,7 +90,8 @@ def inconsistent_policies(inforce: DataFrame) -> DataFrame:
         }
     )
     value_counts = (
-        comparable.unpivot("polno", list(POLICY_WIDE_FIELDS), "field_name", "value")
+        _without_agreed_values(comparable.select("polno", *POLICY_WIDE_FIELDS))
+        .unpivot("polno", list(POLICY_WIDE_FIELDS), "field_name", "value")
         .where("value IS NOT NULL")
         .groupBy("polno", "field_name", "value")
         .agg(row_count().alias("n"))
@@ -104,6 +107,21 @@ def inconsistent_policies(inforce: DataFrame) -> DataFrame:
     )
 
 
+def _without_agreed_values(rows: DataFrame) -> DataFrame:
+    """Null each field on which a policy's rows agree, which leaves few values to be counted.
+
+    Large policies pass as they are, since no task should get all the rows of one.
+    """
+    ordinary, large = split_off_large(rows, MAX_ROWS_TO_SORT)
+    policy = Window.partitionBy("polno")
+    disputed = {
+        name: F.when(F.min(name).over(policy) != F.max(name).over(policy), F.col(name))
+        for name in POLICY_WIDE_FIELDS
+    }
+    # These rows compress so well that Spark would leave their sorting to too few tasks.
+    return over_all_tasks(ordinary, ["polno"]).withColumns(disputed).unionByName(large)
+
+
 def control_totals(components: DataFrame) -> DataFrame:
     """Rows, policies and amounts by what the run does with a row. They add up to the extract's.
 

@@ -51,6 +51,20 @@ def may_exceed(sizes: Sizes, limit: int) -> Column | None:
     return F.col("polno").isin(exceeding) if exceeding else None
 
 
+def split_off_large(rows: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary policies and those of large ones. Each policy is whole in one part.
+
+    Policies that may have more than `limit` rows are large, and so are smaller ones that stand
+    out and are few enough to name. Rows without a policy number stay together too.
+    """
+    sizes = large_policies(rows)
+    exceeded_by_few = sum(sizes.values()) // MAX_NAMED_POLICIES
+    is_large = may_exceed(sizes, min(limit, exceeded_by_few))
+    if is_large is None:
+        return rows, rows.limit(0)
+    return rows.where(~is_large.eqNullSafe(True)), rows.where(is_large)
+
+
 def spread_join(
     rows: DataFrame, facts: DataFrame, how: str, sizes: Sizes | None = None
 ) -> DataFrame:

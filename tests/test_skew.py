@@ -40,6 +40,25 @@ def test_only_large_policies_are_reported(rows):
     assert skew.large_policies(rows) == {MASTER: pytest.approx(10_000, rel=0.4)}
 
 
+@pytest.mark.parametrize(
+    ("polno", "limit", "large_rows"),
+    [
+        pytest.param("id div 4", 100_000, 0, id="none"),
+        pytest.param("polno", 100_000, 10_000, id="one"),
+        pytest.param("id % 6", 100_000, 0, id="too many to name, within the limit"),
+        pytest.param("id % 6", 1_000, 30_000, id="too many to name, beyond the limit"),
+    ],
+)
+def test_large_policies_are_split_off_and_no_row_is_lost(
+    rows, monkeypatch, polno, limit, large_rows
+):
+    monkeypatch.setattr(skew, "MAX_NAMED_POLICIES", 3)
+    rows = rows.withColumn("polno", F.expr(f"IF(id = 1, NULL, {polno})"))
+    ordinary, large = skew.split_off_large(rows, limit)
+    assert large.count() == large_rows
+    assert_same_rows(ordinary.union(large), rows)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("sizes", [None, {}, {1: 900, 2: 3, 10**12: 900}])
 def test_spread_join_equals_a_plain_join_whatever_the_sizes(rows, facts, how, sizes):
@@ -188,6 +207,7 @@ def master_policy_book(tmp_path_factory):
         "package_relabel",
         "rider_sa_basic",
         "fanout_audit",
+        "policy_consistency_audit",
         "amendment_upsert",
     ],
 )
